@@ -19,8 +19,9 @@ from txnwatch.sources.tables import INPUT_TABLES
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
 _ODD_ACCOUNTS = ["", "c1", "C1 ", 'C"2,x', "L" * 33, "Ｃ", "\U0001f600"]
-_TYPES = ["TRANSFER"] * 6 + ["CASH_OUT"] * 5 + ["PAYMENT", "CASH_IN", "DEBIT", "transfer", "", "T" * 17]
-_AMOUNTS = [0.0, -100.0, -90.0, 0.25, 80.0, 90.0, 100.0, 800.0, 10_000.0, 200_000.0, 200_000.25, 2e6]
+_RARE_TYPES = ["PAYMENT", "CASH_IN", "DEBIT", "transfer", "", "T" * 17]
+_TYPES = ["TRANSFER"] * 6 + ["CASH_OUT"] * 5 + _RARE_TYPES
+_AMOUNTS = [0.0, -100.0, -90.0, 0.25, 80.0, 90.0, 100.0, 800.0, 1e4, 2e5, 200_000.25, 2e6]
 _BALANCES = [0.0, -5.0, 100.0, 125.0, 1_000.0, 1_000.0, 250_000.0, 5e6]
 _MIDNIGHTS = [datetime(2026, 4, day) for day in (11, 12, 13)]
 
@@ -36,7 +37,8 @@ def _account(draw: random.Random) -> str:
 
 
 def _moment(draw: random.Random, around: list[datetime], steps: int = 120) -> datetime:
-    return draw.choice(around) + _ms(draw.randint(-steps, steps) * 10_000 + draw.choice([0, 0, -1, 1]))
+    on_grid = draw.choice(around) + _ms(draw.randint(-steps, steps) * 10_000)
+    return on_grid + _ms(draw.choice([0, 0, -1, 1]))
 
 
 def _events(draw: random.Random, count: int, around: list[datetime]) -> list[dict]:
@@ -101,7 +103,10 @@ def _ledger_line(draw: random.Random, row: dict) -> str | None:
         fields[draw.choice([0, 2, 4, 10])] = draw.choice(odd)
     fields = draw.choice([fields] * 20 + [fields[:10], fields[:3], [*fields, ""], [*fields, "x"]])
     always = draw.random() < 0.1
-    quoted = ('"' + f.replace('"', '""') + '"' if always or set(f) & set('",') else f for f in fields)
+    quoted = (
+        '"' + field.replace('"', '""') + '"' if always or set(field) & set('",') else field
+        for field in fields
+    )
     return draw.choice([",".join(quoted)] * 30 + [None, "", " "])
 
 
@@ -133,7 +138,8 @@ def _alerts(draw: random.Random, count: int, days: range) -> list[dict]:
             "event_time": time,
         }
         for _ in range(draw.choice([1, 1, 2, 3])):
-            rows.append({**row, "detected_at": time + _ms(draw.choice([0, 0, 1, -70_000, 600_000]))})
+            latency = _ms(draw.choice([0, 0, 1, -70_000, 600_000]))
+            rows.append({**row, "detected_at": time + latency})
     return rows
 
 

@@ -1,6 +1,8 @@
 """General expressions shared by the operators."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def each_of(values: Iterable) -> Column:
     """One row for each of a few constants."""
     return F.explode(F.array(*map(F.lit, values)))

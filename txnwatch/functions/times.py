@@ -46,7 +46,7 @@ def utc_now() -> Column:
     return from_instant(F.current_timestamp())
 
 
-def floor_to(millis: Column | str, width_ms: int) -> Column:
+def floor_to(millis: Column | str, width_ms: Column | int) -> Column:
     """The start of the grid cell of the given width that holds ``millis``."""
     return _column(millis) - F.pmod(millis, F.lit(width_ms))
 
@@ -56,7 +56,7 @@ def truncate(time: Column | str, width_ms: int) -> Column:
     return from_millis(floor_to(to_millis(time), width_ms))
 
 
-def each_cell(first_ms: Column | str, last_ms: Column | str, width_ms: int) -> Column:
+def each_cell(first_ms: Column | str, last_ms: Column | str, width_ms: Column | int) -> Column:
     """One row for the start of each grid cell that the closed range touches."""
     first, last = floor_to(first_ms, width_ms), floor_to(last_ms, width_ms)
     return F.explode(F.sequence(first, last, F.lit(width_ms)))

@@ -40,10 +40,10 @@ def merge_alert_topic(messages: DataFrame, table: AlertTable, quarantine: Quaran
     over any stretch of the topic.
     """
     load_id = f"merge-{uuid.uuid4().hex}"
-    checked = conform_alert_messages(messages)
+    checked = conform_alert_messages(messages).stored()
     known = quarantine.read(checked.rejected.schema)
     quarantine.add(checked.rejected.join(known, "msg_offset", "left_anti"), load_id)
-    return table.append(missing_alerts(table.read(), materialize(checked.accepted)), load_id)
+    return table.append(missing_alerts(table.read(), checked.accepted), load_id)
 
 
 def write_without_copies(stored: DataFrame, path: str) -> DataFrame:

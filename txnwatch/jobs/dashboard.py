@@ -32,9 +32,10 @@ class Dashboard(Versions):
         def write_panel(folder: str, name: str) -> None:
             PANELS[name](alerts).write.parquet(f"{folder}/{name}")
 
-        self.publish(
-            lambda folder: side_by_side(self.spark, (partial(write_panel, folder, n) for n in PANELS))
-        )
+        def write_panels(folder: str) -> None:
+            side_by_side(self.spark, (partial(write_panel, folder, name) for name in PANELS))
+
+        self.publish(write_panels)
 
     def panel(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.latest()}/{name}")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from txnwatch.config import DEFAULT_RULES, Rules
 from txnwatch.jobs.alerts import append_alerts
 from txnwatch.jobs.dashboard import Dashboard
-from txnwatch.operators.ledger import LEDGER_ORDER, first_records, parse_ledger
+from txnwatch.operators.ledger import (
+    LEDGER_ORDER,
+    first_records,
+    parse_ledger,
+    with_ledger_position,
+)
 from txnwatch.operators.messages import encode_transactions
 from txnwatch.operators.metrics import minute_metrics
 from txnwatch.operators.reports import rule_summary
@@ -29,7 +34,7 @@ def ingest_ledger(
     """Append the ledger's records to a typed transaction table, and return this load's rows."""
     table = AppendTable(spark, table_path, LEDGER_EVENT)
     table.append(quarantine.screen(parse_ledger(read_ledger(spark, ledger_path)), load_id), load_id)
-    return table.read().where(F.col("load_id") == load_id).drop("load_id")
+    return table.read_load(load_id)
 
 
 def publish_ledger(
@@ -45,14 +50,16 @@ def publish_ledger(
     An account's messages keep the ledger's order, and their headers name their source line.
     A ``record_cap`` above 0 sends only the first records, for a trial run.
     """
-    records = quarantine.screen(parse_ledger(read_ledger(spark, ledger_path)), load_id)
+    lines = read_ledger(spark, ledger_path)
+    records = quarantine.screen(parse_ledger(lines), load_id)
     if record_cap:
-        records = first_records(records, record_cap)
+        records = first_records(records, record_cap).withColumn("position", F.col("record_no") - 1)
+    else:
+        records = with_ledger_position(records, lines)
     origin = F.map_from_arrays(
         F.lit(list(LEDGER_ORDER)), F.array(*(F.col(name).cast("string") for name in LEDGER_ORDER))
     )
-    messages = encode_transactions(records, origin.alias("headers"), *LEDGER_ORDER)
-    sent = topic.publish(messages, load_id, order=LEDGER_ORDER)
+    sent = topic.publish(encode_transactions(records, origin.alias("headers"), "position"), load_id)
     log.info("sent %d transactions from %s", sent, ledger_path)
     return sent
 

@@ -1,4 +1,4 @@
-"""Jobs that train, save and judge the fraud models. Each run adds a version to its folder."""
+"""Jobs that train, save and evaluate the fraud models. Each run adds a version to its folder."""
 
 from datetime import datetime
 

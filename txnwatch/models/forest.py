@@ -55,7 +55,11 @@ class FraudModel:
         if examples.isEmpty():
             raise ValueError("there are no labelled transactions to learn from")
         learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, minInstancesPerNode=5, featureSubsetStrategy="0.5", seed=7
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=5,
+            featureSubsetStrategy="0.5",
+            seed=7,
         )
         return cls(learner.fit(examples), extra)
 

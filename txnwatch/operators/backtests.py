@@ -3,33 +3,31 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
-from itertools import product
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
-from txnwatch.functions.columns import each_of, each_record, record, sum_or_zero
+from txnwatch.functions.columns import all_present, each_of, each_record, record, sum_or_zero
 from txnwatch.functions.times import MINUTE_MS, time_literal
 from txnwatch.operators.rules import (
     Totals,
     drain_account,
     drains,
     event_totals,
-    follow_ups,
     merged_totals,
     rapid_fire,
 )
-from txnwatch.operators.tracing import panes_behind_alerts
+from txnwatch.operators.tracing import PAIR_INPUTS, pair_legs, panes_behind_alerts
 from txnwatch.operators.transactions import (
     distinct_transactions,
-    is_cash_out,
     is_fraud,
     is_labelled,
     is_outflow,
 )
 from txnwatch.primitives.hopping import by_pane, by_window
+from txnwatch.primitives.partners import with_partners
 from txnwatch.primitives.scans import Ordered, total
 from txnwatch.schemas import OUTFLOW_TYPES
 from txnwatch.storage import materialize
@@ -141,7 +139,7 @@ def drain_account_sweep(
         F.max(is_fraud()).alias("has_fraud"),
     )
     worst_case = replace(Totals.named(), balance=F.col("least_balance"))
-    windows = by_window(panes, loosest.hop, lambda block: loosest.could_fire(worst_case, block)).agg(
+    windows = by_window(panes, loosest.hop, partial(loosest.could_fire, worst_case)).agg(
         *merged_totals(), F.min("opening").alias("opening"), F.max("has_fraud").alias("has_fraud")
     )
 
@@ -167,34 +165,29 @@ def type_pattern_sweep(
     share_percents: Sequence[int] = (80, 90, 100),
 ) -> DataFrame:
     """Pairs, transfers, fraudulent transfers and receivers for each time limit and share."""
-    transactions = distinct_transactions(
-        events, "txn_type", "amount", "name_orig", "name_dest", "event_time", "is_fraud"
+    outflows = distinct_transactions(events.where(is_outflow()), *PAIR_INPUTS, "is_fraud")
+    # Each time limit has cells of its own, so it becomes part of the key.
+    transfers, cash_outs = (
+        leg.withColumn("max_minutes", each_of(max_minutes))
+        .withColumn("account", F.struct("account", "max_minutes"))
+        .select("transaction_id", "account", "max_minutes", "ms", "amount", "copies", "is_fraud")
+        for leg in pair_legs(materialize(outflows))
     )
-    amount = F.col("transfer_amount")
-    grid = list(product(max_minutes, share_percents))
-
-    def alerts(minutes: int, percent: int) -> Column:
-        soon = F.col("next_ms") - F.col("transfer_ms") <= minutes * MINUTE_MS
-        matches = soon & (F.col("next_amount") >= amount * (percent / 100))
-        pairs = F.sum(F.when(matches, F.col("transfer_copies") * F.col("next_copies")))
-        return record(max_minutes=minutes, share_percent=percent, alert_count=pairs)
-
-    # For a negative transfer the largest share asks for the least.
-    loosest = F.when(amount < 0, max(share_percents) / 100).otherwise(min(share_percents) / 100)
-    pairs = follow_ups(
-        transactions, is_cash_out(), max(max_minutes) * MINUTE_MS, loosest, ["copies", "is_fraud"]
+    paired = with_partners(
+        transfers.withColumn("share_percent", each_of(share_percents)).withColumn(
+            "bar", F.col("amount") * (F.col("share_percent") / 100)
+        ),
+        cash_outs.withColumn("bar", F.col("amount")),
+        F.col("max_minutes").cast("long") * MINUTE_MS,
     )
     settings = {"max_minutes": max_minutes, "share_percent": share_percents}
     per_receiver = (
-        pairs.groupBy("account", "transfer_id", "transfer_is_fraud")
-        .agg(F.array(*(alerts(*setting) for setting in grid)).alias("settings"))
-        .select("account", "transfer_is_fraud", F.inline("settings"))
-        .where(F.col("alert_count") > 0)
+        paired.where("asks")
         .groupBy(*settings, "account")
         .agg(
-            F.sum("alert_count").alias("alert_count"),
+            F.sum(F.col("copies") * F.col("partners")).alias("alert_count"),
             F.count("*").alias("transfers"),
-            F.count_if(F.col("transfer_is_fraud") == 1).alias("frauds_caught"),
+            F.count_if(is_fraud()).alias("frauds_caught"),
             F.lit(1).alias("receivers"),
         )
     )
@@ -215,7 +208,7 @@ def tune_amount_threshold(
     """
     amount, training = F.col("amount"), F.col("training")
     amounts = materialize(
-        _labelled_outflows(events.dropna(subset=["amount", "event_time"]), "event_time")
+        _labelled_outflows(events.where(all_present("amount", "event_time")), "event_time")
         .withColumn("training", F.col("event_time") < time_literal(test_from))
         .groupBy("txn_type", training, amount)
         .agg(F.count("*").alias("count"), F.count_if(is_fraud()).alias("frauds"))

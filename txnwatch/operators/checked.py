@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, VarcharType
 
+from txnwatch.storage import materialize
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -28,6 +30,10 @@ class Checked:
         """The same split for a stored copy of the rows, or for one micro-batch of them."""
         return replace(self, rows=rows)
 
+    def stored(self) -> "Checked":
+        """Run a costly check once, instead of once for the good rows and once for the bad."""
+        return self.over(materialize(self.rows))
+
 
 def _stored(name: str, kind: DataType) -> Column:
     return F.col(name).try_cast(kind) if isinstance(kind, DecimalType) else F.col(name)

@@ -1,13 +1,24 @@
-"""Thinning alerts to at most one notification per pause, for each account and rule."""
+"""Thinning alerts to at most one notification per pause, for each account and rule.
 
-from collections.abc import Callable, Iterator
+Whether an alert is sent depends on the last one sent, so an ordinary key is decided in one walk
+over its alerts. A hot key is cut into blocks of time, and its chain is resolved in three passes:
+
+1. each block works out, for every way of entering it, which of its alerts would be sent last;
+2. the key walks over those few entries, and so learns the pause that runs into each block;
+3. each block decides its own alerts, starting from that pause.
+"""
+
+from collections import deque
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from txnwatch.functions.times import from_millis, to_millis
+from txnwatch.functions.times import floor_to, from_millis, to_millis
+from txnwatch.primitives.lanes import HOT_KEY_ROWS, find_hot_keys
 from txnwatch.schemas import LONG, TEXT, TIME, struct_of
 
 COOLDOWN_KEY = ("account_orig", "rule_triggered")
@@ -16,67 +27,134 @@ _KEY = dict.fromkeys(COOLDOWN_KEY, TEXT)
 NOTIFICATION = struct_of({"id": LONG, **_KEY, "detected_at": TIME, "held_before": LONG})
 # When a key last notified, and how many of its alerts have been held back since.
 PAUSE = struct_of({**_KEY, "sent_ms": LONG, "held": LONG})
-_DECISION = struct_of({**_KEY, "sent_ms": LONG, "held": LONG, "id": LONG, "held_before": LONG})
+
+_PAUSES_PER_BLOCK = 12
+_BLOCK = (*COOLDOWN_KEY, "block")
 
 
-def _decider(pause_ms: int) -> Callable:
-    names = _DECISION.names
+def _in_sequence(rows: DataFrame, group: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each group's rows together and in order, with ``opens`` true for its first."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("opens", place == 1)
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Walk instants sorted by key and time, and give one row per pause."""
-        schema = pa.schema(zip(names, [pa.string()] * 2 + [pa.int64()] * 4))
 
-        def as_batch(pauses: list) -> pa.RecordBatch:
-            return pa.record_batch(list(map(list, zip(*pauses))), schema=schema)
+def _extended(rows: DataFrame, *numbers: str) -> StructType:
+    return StructType([*rows.schema, *struct_of(dict.fromkeys(numbers, LONG))])
 
-        key = sent_ms = held = sent_id = held_before = None
+
+def _entries(instants: DataFrame, pause_ms: int) -> DataFrame:
+    """Per block: if its first sent alert is at or before ``ms``, its last one is at ``last_ms``."""
+
+    def look_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ended = []
-            for account, rule, ms, first_id, count in zip(*(c.to_pylist() for c in batch.columns)):
-                same_key = key == (account, rule)
-                if same_key and ms < sent_ms + pause_ms:
-                    held += count
-                    continue
-                if key is not None:
-                    ended.append((*key, sent_ms, held, sent_id, held_before))
-                held_before = held if same_key else 0
-                key, sent_ms, held, sent_id = (account, rule), ms, count - 1, first_id
-            if ended:
-                yield as_batch(ended)
-        if key is not None:
-            yield as_batch([(*key, sent_ms, held, sent_id, held_before)])
-
-    return decide
-
-
-def decide_pauses(alerts: DataFrame, running: DataFrame, pause: timedelta) -> DataFrame:
-    """The pauses that the alerts start or fall into, given each key's ``running`` pause.
+            lasts, lengths = [], []
+            for opens, ms in zip(batch["opens"].to_pylist(), batch["ms"].to_pylist()):
+                if opens:
+                    within_pause, last, sends = deque(), None, 0
+                while within_pause and within_pause[0][0] >= ms + pause_ms:
+                    _, last, sends = within_pause.popleft()
+                lasts.append(last if sends else ms)
+                lengths.append(sends + 1)
+                within_pause.append((ms, lasts[-1], lengths[-1]))
+            batch = batch.append_column("last_ms", pa.array(lasts, pa.int64()))
+            yield batch.append_column("sends", pa.array(lengths, pa.int64()))
+
+    backwards = _in_sequence(instants.select(*_BLOCK, "ms"), _BLOCK, F.desc("ms")).withColumn(
+        "previous_ms", F.lead("ms").over(Window.partitionBy(*_BLOCK).orderBy(F.desc("ms")))
+    )
+    # A pause from an earlier block can hold back only what lies in this block's first pause.
+    can_be_first = F.coalesce("previous_ms", "block") < F.col("block") + pause_ms
+    return (
+        backwards.mapInArrow(look_ahead, _extended(backwards, "last_ms", "sends"))
+        .where(can_be_first)
+        .groupBy(*_BLOCK, "last_ms", "sends")
+        .agg(F.max("ms").alias("ms"))
+        .drop("sends")
+    )
+
+
+def _walk(steps: DataFrame, running: DataFrame, group: Sequence[str], pause_ms: int) -> DataFrame:
+    """Add to each step the time of the last alert sent ``before_ms`` it, and ``sent_ms`` after it.
 
-    Whether an alert is sent depends on the last one sent, so a key is decided in sequence. Only
-    an instant's first alert can be sent, and the others are reduced to a count beforehand. What
-    is left of a hot key is bounded by the time that the alerts span, not by their number, and it
-    streams through its task without being held in memory.
+    A step whose ``ms`` lies beyond the pause is taken, and starts a new pause at its ``last_ms``.
+    Each group starts from the ``sent_ms`` of its row in ``running``, if it has one.
     """
-    key = list(COOLDOWN_KEY)
-    instants = alerts.groupBy(*key, to_millis("detected_at").alias("ms")).agg(
-        F.min("id").alias("id"), F.count("*").alias("count")
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = None
+        for batch in batches:
+            before, after = [], []
+            for opens, ms, last in zip(*(batch[n].to_pylist() for n in ("opens", "ms", "last_ms"))):
+                before.append(None if opens else sent)
+                if opens or ms >= sent + pause_ms:
+                    sent = last
+                after.append(sent)
+            batch = batch.append_column("before_ms", pa.array(before, pa.int64()))
+            yield batch.append_column("sent_ms", pa.array(after, pa.int64()))
+
+    resumed = running.select(*group, F.col("sent_ms").alias("last_ms"))
+    together = steps.unionByName(resumed, allowMissingColumns=True)
+    rows = _in_sequence(together, group, F.asc_nulls_first("ms"))
+    return rows.mapInArrow(walk, _extended(rows, "before_ms", "sent_ms")).dropna(subset=["ms"])
+
+
+def _pauses_into_blocks(instants: DataFrame, running: DataFrame, pause_ms: int) -> DataFrame:
+    """For each block, the ``sent_ms`` of the last alert that its key sent before it."""
+    return (
+        _walk(_entries(instants, pause_ms), running, COOLDOWN_KEY, pause_ms)
+        .groupBy(*_BLOCK)
+        .agg(F.min_by("before_ms", "ms").alias("sent_ms"))
+        .dropna(subset=["sent_ms"])
     )
-    # A running pause is replayed first, as an instant without id.
-    resumed = running.join(alerts.select(key).distinct(), key, "left_semi").select(
-        *key, F.col("sent_ms").alias("ms"), (F.col("held") + 1).alias("count")
+
+
+def decide_pauses(
+    alerts: DataFrame, running: DataFrame, pause: timedelta, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The pauses that the alerts start or fall into, given each key's ``running`` pause.
+
+    A pause has the ``id`` of the alert that started it, null if it was already running.
+    """
+    pause_ms, key = pause // timedelta(milliseconds=1), list(COOLDOWN_KEY)
+    if pause_ms <= 0:
+        raise ValueError(f"the pause must be at least a millisecond: {pause}")
+    hot_keys = find_hot_keys(alerts, key, hot_rows)
+    is_hot = F.xxhash64(*key).isin(hot_keys)
+    # Only an instant's first alert can be sent, so the others are reduced to a count.
+    instants = (
+        alerts.groupBy(*key, to_millis("detected_at").alias("ms"))
+        .agg(F.min("id").alias("id"), F.count("*").alias("count"))
+        .withColumn("block", F.when(is_hot, floor_to("ms", pause_ms * _PAUSES_PER_BLOCK)))
     )
+    running = running.join(alerts.select(key).distinct(), key, "left_semi")
+    starts = running.where(~is_hot).select(*key, F.lit(None).cast(LONG).alias("block"), "sent_ms")
+    if hot_keys:
+        starts = starts.unionByName(
+            _pauses_into_blocks(instants.where(is_hot), running.where(is_hot), pause_ms)
+        )
+    is_sent = ~F.col("sent_ms").eqNullSafe(F.col("before_ms"))
+    decided = _walk(instants.withColumn("last_ms", F.col("ms")), starts, _BLOCK, pause_ms)
     return (
-        instants.unionByName(resumed, allowMissingColumns=True)
-        .repartition(*key)
-        .sortWithinPartitions(*key, F.col("id").isNotNull(), "ms")
-        .mapInArrow(_decider(pause // timedelta(milliseconds=1)), _DECISION)
+        decided.select(
+            *key,
+            "sent_ms",
+            F.when(is_sent, F.col("id")).alias("id"),
+            (F.col("count") - is_sent.cast("long")).alias("held"),
+        )
+        .unionByName(running, allowMissingColumns=True)
+        .groupBy(*key, "sent_ms")
+        .agg(F.min("id").alias("id"), F.sum("held").alias("held"))
     )
 
 
 def notifications(pauses: DataFrame) -> DataFrame:
     """The alerts that are sent, each with the number held back since the one before."""
-    sent = pauses.where(F.col("id").isNotNull()).withColumn("detected_at", from_millis("sent_ms"))
-    return sent.select(NOTIFICATION.names)
+    held_before = F.lag("held", 1, 0).over(Window.partitionBy(*COOLDOWN_KEY).orderBy("sent_ms"))
+    return (
+        pauses.withColumns({"held_before": held_before, "detected_at": from_millis("sent_ms")})
+        .where(F.col("id").isNotNull())
+        .select(NOTIFICATION.names)
+    )
 
 
 def running_pauses(pauses: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from txnwatch.functions.money import HALF_CENT
 from txnwatch.functions.times import to_millis
 from txnwatch.operators.messages import decode_transactions
 from txnwatch.operators.transactions import distinct_transactions, sender_balance_error
-from txnwatch.primitives.lanes import join_back, lanes_used
+from txnwatch.primitives.lanes import join_back, join_counted, lanes_used
 from txnwatch.primitives.scans import Ordered, highest
 from txnwatch.schemas import ALERT_LIMITS, EVENT_COLUMNS, KNOWN_TYPES
+from txnwatch.storage import materialize
 
 # The alert column in which each text of an event ends up.
 _STORED_AS = {
@@ -25,9 +26,15 @@ _STORED_AS = {
 
 
 def resent_transactions(events: DataFrame) -> DataFrame:
-    """Transactions that equal an earlier published one in everything but their id."""
+    """Transactions that equal an earlier published one in everything but their id.
+
+    Hashes of the content are counted first, so whole rows are compared only where one repeats.
+    """
     content = [name for name in EVENT_COLUMNS if name != "transaction_id"]
-    transactions = distinct_transactions(events, *content, "published_at")
+    hashed = events.withColumn("hash", F.xxhash64(*content))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    suspects = join_counted(hashed, repeated, "hash")
+    transactions = distinct_transactions(suspects, *content, "published_at")
     originals = (
         transactions.groupBy(*content)
         .agg(

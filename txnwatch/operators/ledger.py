@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import evaluate_once, fingerprint, record
+from txnwatch.functions.columns import evaluate_once, record
 from txnwatch.functions.csv_text import has_fields, read_field, split_fields
 from txnwatch.functions.times import time_literal
 from txnwatch.operators.checked import Checked
+from txnwatch.primitives.lanes import join_back, lanes_used
 from txnwatch.primitives.numbering import rank_rows
+from txnwatch.primitives.scans import Ordered, total
 from txnwatch.schemas import LEDGER_FIELDS, TEXT
+from txnwatch.storage import materialize
 
 # The ledger counts time in steps of one hour from this moment.
 LEDGER_START = datetime(2026, 4, 1)
@@ -44,11 +47,12 @@ def parse_ledger(lines: DataFrame, start: datetime = LEDGER_START) -> Checked:
         .withColumn("bad_field", F.when(F.col("reason") == "bad_number", bad_number))
     )
     event_time = time_literal(start) + F.col("step") * F.expr("INTERVAL 1 HOUR")
+    place_and_text = F.concat_ws(":", "line_no", F.length("file_name"), "file_name", line)
     return Checked(
         parsed,
         accepted_columns=[
             *LEDGER_ORDER,
-            fingerprint(*LEDGER_ORDER, line).alias("transaction_id"),
+            F.sha2(place_and_text, 256).alias("transaction_id"),
             *names,
             event_time.alias("event_time"),
         ],
@@ -67,6 +71,25 @@ def first_records(records: DataFrame, cap: int) -> DataFrame:
     return numbered.where(F.col("record_no") <= cap) if cap else numbered
 
 
+def with_ledger_position(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each record's ``position`` from 0 among all the ``lines`` that it was parsed from.
+
+    Only one row per file is sorted, and the records need no shuffle while those rows are few.
+    """
+    first, last = F.min("line_no"), F.max("line_no")
+    files = lines.groupBy("file_name").agg(
+        first.alias("first"), (last - first + 1).alias("span"), lanes_used("line_no")
+    )
+    shift = (F.coalesce("before", F.lit(0)) - F.col("first")).alias("shift")
+    shifts = materialize(
+        Ordered.by(files, [], ["file_name"])
+        .running(before=total("span"))
+        .rows.select("file_name", "lanes", shift)
+    )
+    shifted = join_back(records, shifts, ["file_name"], by="line_no")
+    return shifted.withColumn("position", F.col("line_no") + F.col("shift")).drop("shift")
+
+
 def load_records(lines: DataFrame, parsed: Checked) -> DataFrame:
     """Per file, even one without records: what was accepted and rejected, and its time range."""
     outcomes = (

@@ -117,7 +117,7 @@ def conform_alert_messages(messages: DataFrame) -> Checked:
         }
     )
     return Checked(
-        rows,
+        rows.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))),
         accepted_columns=["msg_offset", *DETECTED_ALERT_COLUMNS],
         rejected_columns=["msg_offset", "payload", "reason", "bad_field"],
     )

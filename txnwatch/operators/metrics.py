@@ -85,6 +85,7 @@ def minute_trend(events: DataFrame, lookback_minutes: int = 60) -> DataFrame:
     # Each day is worked on by itself, with a copy of the minutes that lead up to it.
     days = minutes.withColumn("day", each_cell("minute_ms", F.col("minute_ms") + lookback, DAY_MS))
     before = Window.partitionBy("txn_type", "day").orderBy("minute_ms").rangeBetween(-lookback, -1)
+    volume_ratio = F.try_divide(F.col("txn_count") * lookback_minutes, "prior_count")
     return (
         days.withColumn("prior_count", F.coalesce(F.sum("txn_count").over(before), F.lit(0)))
         .withColumn("prior_frauds", F.coalesce(F.sum("fraud_count").over(before), F.lit(0)))
@@ -97,7 +98,7 @@ def minute_trend(events: DataFrame, lookback_minutes: int = 60) -> DataFrame:
             "prior_count",
             "prior_frauds",
         )
-        .withColumn("volume_ratio", F.try_divide(F.col("txn_count") * lookback_minutes, "prior_count"))
+        .withColumn("volume_ratio", volume_ratio)
     )
 
 
@@ -107,9 +108,10 @@ def standing_metrics(stored: DataFrame) -> DataFrame:
     The latest ``created_at`` stands, ties going to the largest id.
     """
     others = [name for name in stored.columns if name not in (*METRIC_KEY, "created_at", "id")]
+    latest = F.max(F.struct("created_at", "id", *others))
     return (
         stored.groupBy(*METRIC_KEY)
-        .agg(F.max(F.struct("created_at", "id", *others)).alias("row"), F.count("*").alias("writes"))
+        .agg(latest.alias("row"), F.count("*").alias("writes"))
         .select(*METRIC_KEY, "row.*", "writes")
     )
 

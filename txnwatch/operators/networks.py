@@ -1,13 +1,12 @@
 """Money mules and the networks around them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
-from txnwatch.functions.columns import each_record, record
-from txnwatch.functions.times import from_millis
-from txnwatch.operators.rules import cash_out_pairs, follow_ups
-from txnwatch.operators.tracing import paired_transactions
+from txnwatch.functions.columns import all_present, record
+from txnwatch.operators.rules import follow_ups
+from txnwatch.operators.tracing import PAIR_INPUTS, paired_transactions
 from txnwatch.operators.transactions import (
     distinct_transactions,
     is_fraud,
@@ -26,8 +25,8 @@ from txnwatch.storage import materialize
 
 
 def _distinct_outflows(events: DataFrame) -> DataFrame:
-    columns = ("txn_type", "amount", "name_orig", "name_dest", "event_time")
-    return distinct_transactions(events.where(is_outflow()), *columns)
+    """Stored, because pairing reads them once to find crowded cells and once to work on them."""
+    return materialize(distinct_transactions(events.where(is_outflow()), *PAIR_INPUTS))
 
 
 def mule_accounts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -35,31 +34,18 @@ def mule_accounts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Each transaction counts once, however often it is repeated or paired.
     """
-    incoming, amount = F.col("incoming"), F.col("amount")
-    both_ends = each_record(
-        record(
-            incoming=role == "transfer",
-            transaction_id=F.col(f"{role}_id"),
-            amount=F.col(f"{role}_amount"),
-            sender=F.when(F.lit(role == "transfer"), F.col("transfer_name_orig")),
-        )
-        for role in ("transfer", "next")
-    )
-    delay = (F.col("next_ms") - F.col("transfer_ms")).alias("delay")
+    incoming, amount = is_transfer(), F.col("amount")
     return (
-        cash_out_pairs(_distinct_outflows(events), rules)
-        .select("account", both_ends, delay, "next_ms")
-        .groupBy("account", incoming, "transaction_id", amount, "sender")
-        .agg(F.min("delay").alias("delay"), F.max("next_ms").alias("next_ms"))
+        paired_transactions(_distinct_outflows(events), rules)
         .groupBy("account")
         .agg(
-            F.count_distinct("sender").alias("senders"),
+            F.count_distinct(F.when(incoming, F.col("name_orig"))).alias("senders"),
             F.count_if(incoming).alias("transfers"),
             F.count_if(~incoming).alias("cash_outs"),
             F.sum(F.when(incoming, amount)).alias("amount_in"),
             F.sum(F.when(~incoming, amount)).alias("amount_out"),
-            F.min("delay").alias("fastest_ms"),
-            from_millis(F.max("next_ms")).alias("last_cash_out"),
+            F.min(F.col("first_answer_ms") - F.col("ms")).alias("fastest_ms"),
+            F.max(F.when(~incoming, F.col("event_time"))).alias("last_cash_out"),
         )
     )
 
@@ -102,7 +88,7 @@ def layering_chains(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     ).where(F.col("transfer_id") != F.col("next_id"))
 
     # A node carries all that the result says about its transaction.
-    def node(role: str, sender: str):
+    def node(role: str, sender: str) -> Column:
         return record(id=F.col(f"{role}_id"), sender=F.col(sender), ms=F.col(f"{role}_ms"))
 
     backwards = materialize(
@@ -141,7 +127,7 @@ def _known_mules(links: DataFrame) -> DataFrame:
 
 def fraud_distance(events: DataFrame) -> DataFrame:
     """Every account downstream of a receiver of a fraudulent transfer, and how far it is."""
-    links = _transfer_links(events.where(is_transfer()).dropna(subset=["name_orig", "name_dest"]))
+    links = _transfer_links(events.where(is_transfer() & all_present("name_orig", "name_dest")))
     mules = _known_mules(links).withColumn("origin", F.col("node"))
     return breadth_first(mules, links.select("node", "target"), per_origin=False).select(
         F.col("node").alias("account"), "hops", F.col("origin").alias("nearest_mule")

@@ -65,7 +65,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class WindowRule:
-    """A rule that judges each sliding window of each sender by its totals."""
+    """A rule that tests each sliding window of each sender by its totals."""
 
     name: str
     hop: Hop

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
-from txnwatch.functions.columns import each_record, fingerprint, record
+from txnwatch.functions.columns import all_present, fingerprint
 from txnwatch.functions.times import from_millis, to_millis
 from txnwatch.operators.rules import (
     WindowRule,
-    cash_out_pairs,
     event_totals,
     fired_windows,
     high_amount_alerts,
@@ -19,21 +18,18 @@ from txnwatch.operators.rules import (
     window_alerts,
     window_rules,
 )
-from txnwatch.operators.transactions import (
-    distinct_transactions,
-    is_cash_out,
-    is_outflow,
-    is_transfer,
-)
+from txnwatch.operators.transactions import distinct_transactions, is_cash_out, is_transfer
 from txnwatch.primitives.hopping import by_pane, with_pane
 from txnwatch.primitives.lanes import join_back, lanes_used
-from txnwatch.primitives.scans import around, highest, lowest
+from txnwatch.primitives.partners import with_partners
 from txnwatch.primitives.sessions import merge_spans
 from txnwatch.schemas import HIGH_AMOUNT, RULE_NAMES, TYPE_PATTERN
 from txnwatch.storage import materialize
 
-# The event columns that the rules read, besides the id.
-RULE_INPUTS = ("txn_type", "amount", "name_orig", "old_balance_orig", "name_dest", "event_time")
+# The event columns that the pair rule reads, and that all rules read, besides the id.
+PAIR_INPUTS = ("txn_type", "amount", "name_orig", "name_dest", "event_time")
+RULE_INPUTS = (*PAIR_INPUTS, "old_balance_orig")
+_PAIR_LEG = ("transaction_id", "copies", *PAIR_INPUTS)
 
 # The flag column that ``with_rule_flags`` adds for each rule.
 RULE_FLAGS = {name: name.lower() for name in RULE_NAMES}
@@ -130,68 +126,39 @@ def _behind_window_alerts(transactions: DataFrame, rule: WindowRule) -> DataFram
     return _listed(behind, rule.name)
 
 
-def _behind_pair_alerts(transactions: DataFrame, rules: Rules) -> DataFrame:
-    both_ends = each_record(
-        record(
-            transaction_id=F.col(f"{role}_id"),
-            name_orig=F.col(sender),
-            amount=F.col(f"{role}_amount"),
-        )
-        for role, sender in (("transfer", "transfer_name_orig"), ("next", "account"))
+def pair_legs(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The transfers and the cash-outs that could pair, each with the ``account`` in the middle."""
+
+    def leg(rows: DataFrame, account: str) -> DataFrame:
+        placed = rows.withColumns({"account": F.col(account), "ms": to_millis("event_time")})
+        return placed.where(all_present(account, "event_time", "amount"))
+
+    return (
+        leg(transactions.where(is_transfer()), "name_dest"),
+        leg(transactions.where(is_cash_out()), "name_orig"),
     )
-    behind = (
-        cash_out_pairs(transactions, rules, keep=["copies"])
-        .select(both_ends, (F.col("transfer_copies") * F.col("next_copies")).alias("alerts"))
-        .groupBy("transaction_id", "name_orig", "amount")
-        .agg(F.sum("alerts").alias("alert_count"))
+
+
+def paired_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct transactions that are part of some TYPE_PATTERN pair; see ``with_partners``."""
+    transfers, cash_outs = pair_legs(transactions)
+    return with_partners(
+        transfers.withColumn("bar", F.col("amount") * rules.cash_out_share),
+        cash_outs.withColumn("bar", F.col("amount")),
+        rules.cash_out_ms,
     )
-    return _listed(behind, TYPE_PATTERN)
 
 
 def flagged_transactions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every transaction behind an alert, per rule, with the number of alerts it stands behind."""
     transactions = materialize(distinct_transactions(events, *RULE_INPUTS))
     large = transactions.where(is_high_amount(rules)).withColumnRenamed("copies", "alert_count")
+    paired = paired_transactions(transactions.select(*_PAIR_LEG), rules)
+    pair_count = F.col("copies") * F.col("partners")
     return _union(
         _listed(large, HIGH_AMOUNT),
         *(_behind_window_alerts(transactions, rule) for rule in window_rules(rules)),
-        _behind_pair_alerts(transactions, rules),
-    )
-
-
-def paired_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The transfers and cash-outs that are part of some TYPE_PATTERN pair, without forming pairs.
-
-    A transfer is paired if the largest cash-out ahead of it is large enough, and a cash-out if the
-    smallest transfer behind it is small enough. That takes linear work even where an account's
-    pairs are quadratically many. Adds the ``account`` in the middle.
-    """
-    amount, ahead = F.col("amount"), F.col("ahead")
-    legs = (
-        transactions.where(is_outflow())
-        .withColumns(
-            {
-                "ahead": is_transfer(),
-                "account": F.when(is_transfer(), F.col("name_dest")).otherwise(F.col("name_orig")),
-                "ms": to_millis("event_time"),
-                "needs": F.when(is_transfer(), amount * rules.cash_out_share),
-                "takes": F.when(is_cash_out(), amount),
-            }
-        )
-        .dropna(subset=["account", "event_time", "amount"])
-    )
-    instants = legs.groupBy("account", "ms").agg(
-        F.min("needs").alias("needs"), F.max("takes").alias("takes"), lanes_used()
-    )
-    paired = (ahead & (F.col("needs") <= F.col("most_taken"))) | (
-        ~ahead & (F.col("takes") >= F.col("least_needed"))
-    )
-    extremes = {"most_taken": highest("takes"), "least_needed": lowest("needs")}
-    promising = around(instants, ["account"], rules.cash_out_ms + 1, **extremes).where(paired)
-    return (
-        join_back(legs, promising.drop("needs", "takes"), ["account", "ms", "ahead"])
-        .where(paired)
-        .select(*transactions.columns, "account")
+        _listed(paired.withColumn("alert_count", pair_count), TYPE_PATTERN),
     )
 
 
@@ -203,7 +170,7 @@ def with_rule_flags(events: DataFrame, *columns: str, rules: Rules = DEFAULT_RUL
     kept = dict.fromkeys([*RULE_INPUTS, *columns])
     transactions = materialize(distinct_transactions(events, *kept))
     behind = {rule.name: _behind_window_alerts(transactions, rule) for rule in window_rules(rules)}
-    behind[TYPE_PATTERN] = paired_transactions(transactions, rules)
+    behind[TYPE_PATTERN] = paired_transactions(transactions.select(*_PAIR_LEG), rules)
 
     flags = [RULE_FLAGS[name] for name in behind]
     marks = (

@@ -34,5 +34,6 @@ def catalog() -> dict[str, Plan]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
     }

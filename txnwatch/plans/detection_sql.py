@@ -135,15 +135,18 @@ FROM ({storable(alerts_of("ledger"))}) GROUP BY rule_triggered
 ALERT_IDENTITIES_SQL = f"""
 SELECT rule_triggered, account_orig, NULL::TIMESTAMP AS window_start, transaction_id,
     NULL::VARCHAR AS transfer_id FROM ({HIGH_AMOUNT_ALERTS_SQL})
-UNION SELECT rule_triggered, account_orig, window_start, NULL, NULL FROM ({RAPID_FIRE_ALERTS_SQL})
-UNION SELECT rule_triggered, account_orig, window_start, NULL, NULL FROM ({DRAIN_ACCOUNT_ALERTS_SQL})
+UNION SELECT rule_triggered, account_orig, window_start, NULL, NULL
+    FROM ({RAPID_FIRE_ALERTS_SQL})
+UNION SELECT rule_triggered, account_orig, window_start, NULL, NULL
+    FROM ({DRAIN_ACCOUNT_ALERTS_SQL})
 UNION SELECT rule_triggered, account_orig, NULL, transaction_id, transfer_id
     FROM ({TYPE_PATTERN_ALERTS_SQL})
 """
 
 ALERT_EPISODES_SQL = f"""
 WITH windows AS (
-    SELECT rule_triggered, account_orig, window_start, window_start + INTERVAL 1 MINUTE AS window_end
+    SELECT rule_triggered, account_orig, window_start,
+        window_start + INTERVAL 1 MINUTE AS window_end
     FROM ({RAPID_FIRE_ALERTS_SQL})
     UNION ALL
     SELECT rule_triggered, account_orig, window_start, window_start + INTERVAL 10 MINUTE
@@ -198,7 +201,8 @@ WHERE name_orig IS NOT NULL AND ms IS NOT NULL
 WINDOW
     one_minute AS (PARTITION BY name_orig ORDER BY ms RANGE 59999 PRECEDING),
     ten_minutes AS (PARTITION BY name_orig ORDER BY ms RANGE 599999 PRECEDING),
-    earlier AS (PARTITION BY name_orig ORDER BY ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    earlier AS (PARTITION BY name_orig ORDER BY ms
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
 IMMEDIATE_CASH_OUTS_SQL = f"""
@@ -208,6 +212,7 @@ SELECT t.transaction_id AS transfer_id, n.transaction_id AS cash_out_id, t.name_
 FROM {TRANSACTIONS} t JOIN {TRANSACTIONS} n ON n.name_orig = t.name_dest
 WHERE t.txn_type = 'TRANSFER' AND n.event_time >= t.event_time
     AND n.transaction_id <> t.transaction_id
-QUALIFY row_number() OVER (PARTITION BY t.transaction_id ORDER BY n.event_time, n.transaction_id) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY t.transaction_id ORDER BY n.event_time, n.transaction_id) = 1
     AND n.txn_type = 'CASH_OUT' AND delay_ms <= 300000
 """

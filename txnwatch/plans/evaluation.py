@@ -1,4 +1,4 @@
-"""Judging and tuning the rules against the fraud labels and the stream's delivery faults."""
+"""Scoring and tuning the rules against the fraud labels and the stream's delivery faults."""
 
 from datetime import datetime
 

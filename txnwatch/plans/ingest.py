@@ -58,7 +58,7 @@ def csv_record_cap(spark: SparkSession, data_dir: str, cap: int = 250) -> DataFr
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the transaction topic into typed events, quarantining bad messages."""
-    decoded = decode_transactions(EVENT_MESSAGES.read(spark, data_dir))
+    decoded = decode_transactions(EVENT_MESSAGES.read(spark, data_dir)).stored()
     return new_quarantine(spark).screen(decoded, LOAD_ID)
 
 

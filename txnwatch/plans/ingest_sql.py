@@ -10,7 +10,8 @@ def _csv_int(place: int) -> str:
 
 
 def _csv_double(place: int) -> str:
-    return rf"""CASE WHEN regexp_full_match(f[{place}], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+    return rf"""CASE
+        WHEN regexp_full_match(f[{place}], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
         AND isfinite(TRY_CAST(f[{place}] AS DOUBLE)) THEN TRY_CAST(f[{place}] AS DOUBLE) END"""
 
 
@@ -22,8 +23,10 @@ WITH split AS (
     FROM txn_csv_lines WHERE line_no <> 1 AND line_text <> ''
 ), typed AS (
     SELECT *, {_csv_int(1)} AS step, f[2] AS txn_type, {_csv_double(3)} AS amount,
-        f[4] AS name_orig, {_csv_double(5)} AS old_balance_orig, {_csv_double(6)} AS new_balance_orig,
-        f[7] AS name_dest, {_csv_double(8)} AS old_balance_dest, {_csv_double(9)} AS new_balance_dest,
+        f[4] AS name_orig, {_csv_double(5)} AS old_balance_orig,
+        {_csv_double(6)} AS new_balance_orig,
+        f[7] AS name_dest, {_csv_double(8)} AS old_balance_dest,
+        {_csv_double(9)} AS new_balance_dest,
         {_csv_int(10)} AS is_fraud, {_csv_int(11)} AS is_flagged_fraud
     FROM split
 )
@@ -69,7 +72,8 @@ def json_is_number(name: str) -> str:
 
 def json_is_time(name: str) -> str:
     return rf"""((j ->> '{name}') IS NULL OR (TRY_CAST(j ->> '{name}' AS TIMESTAMP) IS NOT NULL AND
-        regexp_full_match(j ->> '{name}', '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')))"""
+        regexp_full_match(j ->> '{name}',
+            '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')))"""
 
 
 def _json_is_int(name: str) -> str:
@@ -77,7 +81,7 @@ def _json_is_int(name: str) -> str:
         AND TRY_CAST(j ->> '{name}' AS INTEGER) IS NOT NULL))"""
 
 
-_JUDGED_MESSAGES = rf"""
+_CHECKED_MESSAGES = rf"""
 SELECT *, CASE WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN 'empty'
     WHEN j IS NULL THEN 'malformed'
     WHEN NOT ({_json_is_int("step")} AND {_json_is_int("isFraud")}
@@ -99,12 +103,12 @@ SELECT topic_partition, msg_offset, j ->> 'transaction_id' AS transaction_id,
     TRY_CAST(j ->> 'isFraud' AS INTEGER) AS is_fraud,
     TRY_CAST(j ->> 'isFlaggedFraud' AS INTEGER) AS is_flagged_fraud,
     TRY_CAST(left(j ->> 'event_time', 23) AS TIMESTAMP) AS event_time
-FROM ({_JUDGED_MESSAGES}) WHERE reason IS NULL
+FROM ({_CHECKED_MESSAGES}) WHERE reason IS NULL
 """
 
 JSON_REJECTS_SQL = f"""
 SELECT topic_partition, msg_offset, msg_key, payload, reason
-FROM ({_JUDGED_MESSAGES}) WHERE reason IS NOT NULL
+FROM ({_CHECKED_MESSAGES}) WHERE reason IS NOT NULL
 """
 
 ACCOUNT_POSITIONS_SQL = """

@@ -12,7 +12,8 @@ WITH paired AS MATERIALIZED {pairs(TRANSACTIONS)}, incoming AS (
         max(c.event_time) AS last_cash_out
     FROM (SELECT DISTINCT c FROM paired) GROUP BY ALL
 ), speed AS (
-    SELECT c.name_orig AS account, min(epoch_ms(c.event_time) - epoch_ms(t.event_time)) AS fastest_ms
+    SELECT c.name_orig AS account,
+        min(epoch_ms(c.event_time) - epoch_ms(t.event_time)) AS fastest_ms
     FROM paired GROUP BY ALL
 )
 SELECT account, senders, transfers, cash_outs, amount_in, amount_out, fastest_ms, last_cash_out
@@ -87,9 +88,11 @@ def _risk_step(step: int) -> str:
 
 RISK_PROPAGATION_SQL = f"""
 WITH transfers AS MATERIALIZED (
-    SELECT * FROM {TRANSACTIONS} WHERE txn_type = 'TRANSFER' AND amount > 0 AND name_orig <> name_dest
+    SELECT * FROM {TRANSACTIONS}
+    WHERE txn_type = 'TRANSFER' AND amount > 0 AND name_orig <> name_dest
 ), links AS MATERIALIZED (
-    SELECT name_orig, name_dest, sum(amount) / sum(sum(amount)) OVER (PARTITION BY name_orig) AS share
+    SELECT name_orig, name_dest,
+        sum(amount) / sum(sum(amount)) OVER (PARTITION BY name_orig) AS share
     FROM transfers GROUP BY name_orig, name_dest
 ), scores_0 AS MATERIALIZED (
     SELECT name_dest AS account, 1 / count(*) OVER () AS score

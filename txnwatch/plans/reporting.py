@@ -42,7 +42,9 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recent_alerts(ALERT_HISTORY.read(spark, data_dir))
 
 
-def dashboard_last_day(spark: SparkSession, data_dir: str, end: datetime | None = None) -> DataFrame:
+def dashboard_last_day(
+    spark: SparkSession, data_dir: str, end: datetime | None = None
+) -> DataFrame:
     """Each rule's last 24 hours, beside its alert count in the 24 hours before."""
     return reports.recent_rule_summary(ALERT_HISTORY.read(spark, data_dir), end)
 

@@ -84,7 +84,8 @@ SELECT grain, period_start, grouping(txn_type) = 1 AS all_types, txn_type, count
     sum(is_fraud) / count(*) AS fraud_rate
 FROM (
     SELECT *, unnest(['hour', 'day', 'total']) AS grain,
-        unnest([date_trunc('hour', event_time), date_trunc('day', event_time), NULL]) AS period_start
+        unnest([date_trunc('hour', event_time), date_trunc('day', event_time), NULL])
+            AS period_start
     FROM txn_events WHERE event_time IS NOT NULL)
 GROUP BY GROUPING SETS ((grain, period_start), (grain, period_start, txn_type))
 """

@@ -51,11 +51,12 @@ def _sink_totals(outputs: Outputs) -> DataFrame:
         money = F.col(amount).cast("double").alias("amount")
         return [F.lit(sink).alias("sink"), F.col(label).alias("label"), money]
 
-    published = decode_alerts(outputs.alert_topic.read())
+    alerts, metrics = outputs.alert_table.read(), outputs.metric_table.read()
     return (
-        published.select(entries("alert_topic", "rule_triggered", "amount"))
-        .union(outputs.alert_table.read().select(entries("alert_table", "rule_triggered", "amount")))
-        .union(outputs.metric_table.read().select(entries("metric_table", "txn_type", "total_amount")))
+        decode_alerts(outputs.alert_topic.read())
+        .select(entries("alert_topic", "rule_triggered", "amount"))
+        .union(alerts.select(entries("alert_table", "rule_triggered", "amount")))
+        .union(metrics.select(entries("metric_table", "txn_type", "total_amount")))
         .groupBy("sink", "label")
         .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"))
     )

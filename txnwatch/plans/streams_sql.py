@@ -93,7 +93,8 @@ WHERE txn_type = 'TRANSFER'
 STREAM_ALERT_COOLDOWN_SQL = """
 WITH RECURSIVE placed AS MATERIALIZED (
     SELECT id, account_orig, rule_triggered, detected_at,
-        row_number() OVER (PARTITION BY account_orig, rule_triggered ORDER BY detected_at, id) AS place,
+        row_number() OVER (PARTITION BY account_orig, rule_triggered ORDER BY detected_at, id)
+            AS place,
         1 + count(*) OVER (PARTITION BY account_orig, rule_triggered ORDER BY epoch_ms(detected_at)
             RANGE BETWEEN UNBOUNDED PRECEDING AND 599999 FOLLOWING) AS place_after_pause
     FROM alert_history

@@ -39,7 +39,7 @@ def append_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert messages in the alert table's types, quarantining those it would refuse."""
-    checked = conform_alert_messages(ALERT_MESSAGES.read(spark, data_dir))
+    checked = conform_alert_messages(ALERT_MESSAGES.read(spark, data_dir)).stored()
     return new_quarantine(spark).screen(checked, LOAD_ID)
 
 
@@ -58,14 +58,15 @@ def merge_alert_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_alert_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that the alert table or the alert topic lost or repeated."""
-    topic = conform_alert_messages(ALERT_MESSAGES.read(spark, data_dir)).accepted
+    topic = conform_alert_messages(ALERT_MESSAGES.read(spark, data_dir)).stored().accepted
     return alert_upkeep.reconcile(ALERT_HISTORY.read(spark, data_dir), topic)
 
 
 def dedupe_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alert table without the copies that windows and restarts left in it."""
     path = f"{new_folder(spark, 'cleaned')}/alerts"
-    return alert_jobs.write_without_copies(ALERT_HISTORY.read(spark, data_dir), path).drop("details")
+    cleaned = alert_jobs.write_without_copies(ALERT_HISTORY.read(spark, data_dir), path)
+    return cleaned.drop("details")
 
 
 def alert_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,12 @@ _FAULTS = {
     "detected_at": ("false", ""),
 }
 _FIRST_FAULT = " ".join(
-    f"WHEN (j ->> '{name}') IS NULL THEN ['null_value', '{name}'] WHEN {bad} THEN ['{why}', '{name}']"
+    f"WHEN (j ->> '{name}') IS NULL THEN ['null_value', '{name}'] "
+    f"WHEN {bad} THEN ['{why}', '{name}']"
     for name, (bad, why) in _FAULTS.items()
 )
 
-_JUDGED_ALERTS = f"""
+_CHECKED_ALERTS = f"""
 SELECT *, CASE WHEN j IS NULL OR NOT ({json_is_number("amount")} AND {json_is_number("risk_score")}
     AND {json_is_time("event_time")} AND {json_is_time("detected_at")}) THEN ['unreadable', NULL]
     {_FIRST_FAULT} END AS fault
@@ -41,12 +42,12 @@ FROM (
 """
 
 CONFORM_ALERTS_SQL = f"""
-SELECT msg_offset, {ALERT}, detected_at FROM ({_JUDGED_ALERTS}) WHERE fault IS NULL
+SELECT msg_offset, {ALERT}, detected_at FROM ({_CHECKED_ALERTS}) WHERE fault IS NULL
 """
 
 ALERT_REJECTS_SQL = f"""
 SELECT msg_offset, payload, fault[1] AS reason, fault[2] AS bad_field
-FROM ({_JUDGED_ALERTS}) WHERE fault IS NOT NULL
+FROM ({_CHECKED_ALERTS}) WHERE fault IS NOT NULL
 """
 
 APPENDED_ALERT_TABLE_SQL = f"""

@@ -129,5 +129,5 @@ def personalized_rank(
                 .agg(F.sum(F.col("score") * F.col("share") * damping).alias("score"))
             )
             rest = 1 - F.coalesce(passed.agg(F.sum("score")).scalar(), F.lit(0.0))
-            scores = passed.unionByName(sources.select("node", (rest / source_count).alias("score")))
+            scores = passed.unionByName(sources.withColumn("score", rest / source_count))
     return scores

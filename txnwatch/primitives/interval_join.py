@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.functions.times import SECOND_MS, each_cell, floor_to
+from txnwatch.functions.times import each_cell, floor_to
+
+TILE = ("account", "_cell", "_earlier", "_later")
 
 ROWS_PER_STRIPE = 2_048
 _MOST_STRIPES = 4_096
@@ -68,23 +70,21 @@ def _into_tiles(rows: DataFrame, side: Side, own: str, other: str) -> DataFrame:
     )
 
 
-def interval_join(
+def tiled(
     earlier: Side,
     later: Side,
-    within_ms: int,
-    condition: Column,
+    within_ms: Column | int,
     stripes: Column | None = None,
     rows_per_stripe: int = ROWS_PER_STRIPE,
-) -> DataFrame:
-    """Pairs of equal ``account`` that meet the condition and lie 0 to ``within_ms`` apart.
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides copied into each ``TILE`` in which they can meet a row of the other side.
 
     Tables are counted first to find the crowded cells. Streams cannot be counted, so they pass
     ``stripes``, an expression over ``account`` that says how often to split each side.
     """
-    width = max(within_ms, SECOND_MS)
-    start, end = F.col(earlier.millis), F.col(earlier.millis) + within_ms
+    start, width = F.col(earlier.millis), within_ms + 1
     sides = [
-        earlier.rows.withColumn("_cell", each_cell(start, end, width)),
+        earlier.rows.withColumn("_cell", each_cell(start, start + within_ms, width)),
         later.rows.withColumn("_cell", floor_to(later.millis, width)),
     ]
     stripe_columns = ["_earlier_stripes", "_later_stripes"]
@@ -98,11 +98,25 @@ def interval_join(
         ]
     else:
         sides = [rows.withColumns(dict.fromkeys(stripe_columns, stripes)) for rows in sides]
+    return (
+        _into_tiles(sides[0], earlier, "_earlier", "_later"),
+        _into_tiles(sides[1], later, "_later", "_earlier"),
+    )
+
 
-    tile = ["_cell", "_earlier", "_later"]
+def interval_join(
+    earlier: Side,
+    later: Side,
+    within_ms: int,
+    condition: Column,
+    stripes: Column | None = None,
+    rows_per_stripe: int = ROWS_PER_STRIPE,
+) -> DataFrame:
+    """Pairs of equal ``account`` that meet the condition and lie 0 to ``within_ms`` apart."""
+    first, second = tiled(earlier, later, within_ms, stripes, rows_per_stripe)
+    start = F.col(earlier.millis)
     return (
-        _into_tiles(sides[0], earlier, "_earlier", "_later")
-        .join(_into_tiles(sides[1], later, "_later", "_earlier"), ["account", *tile])
-        .where(F.col(later.millis).between(start, end) & condition)
-        .drop(*tile)
+        first.join(second, list(TILE))
+        .where(F.col(later.millis).between(start, start + within_ms) & condition)
+        .drop(*TILE[1:])
     )

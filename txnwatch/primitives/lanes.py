@@ -49,19 +49,24 @@ def join_back(
     return addressed.join(spread, "_address", how).drop("_address")
 
 
+def _hottest(counts: DataFrame, hot_rows: int) -> list[int]:
+    hottest = counts.where(F.col("count") > hot_rows).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    return [row["hash"] for row in hottest]
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> list[int]:
+    """The ``xxhash64`` of each key that has more than ``hot_rows`` rows."""
+    return _hottest(rows.groupBy(F.xxhash64(*keys).alias("hash")).count(), hot_rows)
+
+
 class SaltedRows:
     """Rows whose hot keys have been found and salted, ready to be joined with any other table."""
 
-    def __init__(self, rows: DataFrame, key: str, by: str, hot_rows: int = HOT_KEY_ROWS):
-        hottest = (
-            rows.groupBy(F.xxhash64(key).alias("hash"))
-            .count()
-            .where(F.col("count") > hot_rows)
-            .orderBy(F.desc("count"))
-            .take(_MOST_HOT_KEYS)
-        )
-        is_hot = F.xxhash64(key).isin([row["hash"] for row in hottest])
-        self._lanes = F.when(is_hot, _HOT_LANE_COUNT).otherwise(1)
+    def __init__(
+        self, rows: DataFrame, key: str, by: Column | str, hot_keys: list[int] | None = None
+    ):
+        hot_keys = find_hot_keys(rows, [key]) if hot_keys is None else hot_keys
+        self._lanes = F.when(F.xxhash64(key).isin(hot_keys), _HOT_LANE_COUNT).otherwise(1)
         self.address = [key, "_lane"]
         self.rows = rows.withColumn("_lane", F.pmod(F.xxhash64(by), self._lanes).cast("int"))
 
@@ -69,3 +74,14 @@ class SaltedRows:
         """Join on the key, copying the other table's rows for hot keys to every lane."""
         spread = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
         return self.rows.join(spread, self.address, how).drop("_lane")
+
+
+def join_counted(
+    rows: DataFrame, counts: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Join rows to stored ``counts`` of their key, which already tell which keys are hot.
+
+    Rows are salted by their input partition, so that even exact copies spread out.
+    """
+    hot_keys = _hottest(counts.withColumn("hash", F.xxhash64(key)), hot_rows)
+    return SaltedRows(rows, key, F.spark_partition_id(), hot_keys).join(counts)

@@ -28,10 +28,6 @@ def highest(value: Column | str) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def lowest(value: Column | str) -> Fold:
-    return Fold(value, F.min, F.least)
-
-
 def _so_far(window: WindowSpec, inclusive: bool = True) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
@@ -124,11 +120,8 @@ class Ordered:
         return self.sliced.drop("_slice")
 
 
-def around(points: DataFrame, keys: Sequence[str], span_ms: int, **folds: Fold) -> DataFrame:
-    """Each point twice, with the folds over the span behind it and over the span ahead of it.
-
-    ``points`` has one row per key and millisecond ``ms``. The copy with ``ahead`` false covers
-    ``(ms - span_ms, ms]``; the one with ``ahead`` true covers ``[ms, ms + span_ms)``.
+def trailing(points: DataFrame, keys: Sequence[str], span_ms: int, **folds: Fold) -> DataFrame:
+    """Add the folds over ``(ms - span_ms, ms]`` to points, one per key and millisecond ``ms``.
 
     A sliding window frame would add up its whole content again for every row. Instead, time is
     cut at multiples of the span, so that each range crosses one cut and is made of a running
@@ -154,9 +147,4 @@ def around(points: DataFrame, keys: Sequence[str], span_ms: int, **folds: Fold)
         )
 
     folded = copies.withColumns({name: both_sides(fold) for name, fold in folds.items()})
-    return folded.drop("_cut", "_phase")
-
-
-def trailing(points: DataFrame, keys: Sequence[str], span_ms: int, **folds: Fold) -> DataFrame:
-    """Add the folds over ``(ms - span_ms, ms]`` to each point."""
-    return around(points, keys, span_ms, **folds).where(~F.col("ahead")).drop("ahead")
+    return folded.where(~ahead).drop("ahead", "_cut", "_phase")

@@ -1,6 +1,7 @@
 """Small helpers around the Spark session. The library works with any session it is given."""
 
 import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
@@ -17,14 +20,15 @@ def is_single_machine(spark: SparkSession) -> bool:
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the user has not chosen."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in missing:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    with _CHANGING_SETTINGS:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in missing:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 @contextmanager

@@ -1,45 +1,93 @@
 """The alert and metric tables in a relational database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from txnwatch.functions.times import time_literal
-from txnwatch.storage import materialize
+from txnwatch.schemas import ALERT_LIMITS, METRIC_LIMITS, TIME
+from txnwatch.storage import temporary_folder
 
 
 @dataclass(frozen=True)
-class JdbcTable:
-    """An existing database table that fills in ``id`` and the other columns with defaults itself.
+class Layout:
+    """A database table: what Spark writes to it, what it fills in itself, and its indexes.
 
-    ``time_column`` is an indexed time that a repeated load reproduces: ``detected_at`` for alerts
-    and ``window_start`` for metrics. ``options`` go to Spark's JDBC source, and carry the user
-    and password.
+    ``time_column`` is an indexed time that a repeated load reproduces.
     """
 
+    name: str
+    limits: Mapping[str, DataType]
+    filled_in: str
+    time_column: str
+    also_indexed: Sequence[str] = ()
+
+    def create_statements(self) -> list[str]:
+        """PostgreSQL statements that create the table and its indexes where they are missing."""
+        written = (
+            f"{name} {'timestamp' if kind == TIME else kind.simpleString()} NOT NULL"
+            for name, kind in self.limits.items()
+        )
+        serial = "id bigint GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
+        columns = ",\n    ".join([serial, *written, self.filled_in])
+        return [f"CREATE TABLE IF NOT EXISTS {self.name} (\n    {columns}\n);"] + [
+            f"CREATE INDEX IF NOT EXISTS {self.name}_by_{column} ON {self.name} ({column});"
+            for column in (self.time_column, *self.also_indexed)
+        ]
+
+
+ALERT_LAYOUT = Layout(
+    "fraud_alerts", ALERT_LIMITS, "details jsonb", "detected_at", ["account_orig", "rule_triggered"]
+)
+METRIC_LAYOUT = Layout(
+    "txn_metrics",
+    METRIC_LIMITS,
+    "created_at timestamp NOT NULL DEFAULT (now() AT TIME ZONE 'UTC')",
+    "window_start",
+)
+
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """An existing database table. ``options`` go to Spark's JDBC source, credentials included."""
+
     spark: SparkSession
     url: str = field(repr=False)
-    table: str
-    time_column: str
+    layout: Layout
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def connection_options(self) -> dict[str, str]:
         own = {"preferTimestampNTZ": "true", "numPartitions": "16", "batchsize": "10000"}
-        return {"url": self.url, "dbtable": self.table, **own, **self.options}
+        return {"url": self.url, "dbtable": self.layout.name, **own, **self.options}
+
+    def scan(self, **options: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.connection_options() | options).load()
 
     def read(self) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self.connection_options()).load()
+        """The rows up to the present last id, read in parallel ranges of ids."""
+        bounds = f"(SELECT min(id) AS low, max(id) AS high FROM {self.layout.name}) AS bounds"
+        low, high = (bound or 0 for bound in self.scan(dbtable=bounds).first())
+        ranges = {"partitionColumn": "id", "lowerBound": str(low), "upperBound": str(high)}
+        return self.scan(**ranges, fetchsize="10000").where(F.col("id") <= high)
 
     def insert(self, rows: DataFrame) -> None:
         rows.write.format("jdbc").options(**self.connection_options()).mode("append").save()
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Insert the rows, less those that an interrupted attempt has stored already."""
-        first, last = rows.agg(F.min(self.time_column), F.max(self.time_column)).first()
+        time = F.col(self.layout.time_column)
+        first, last = rows.agg(F.min(time), F.max(time)).first()
         if first is None:
             return
-        in_range = F.col(self.time_column).between(time_literal(first), time_literal(last))
-        stored = self.read().where(in_range).select(rows.columns)
-        self.insert(rows if stored.isEmpty() else materialize(rows.exceptAll(stored)))
+        in_range = time.between(time_literal(first), time_literal(last))
+        stored = self.scan().where(in_range).select(rows.columns)
+        if stored.isEmpty():
+            self.insert(rows)
+            return
+        # The difference is settled first, since inserting changes what it is computed from.
+        with temporary_folder(self.spark, "missing") as folder:
+            rows.exceptAll(stored).write.mode("append").parquet(folder)
+            self.insert(self.spark.read.schema(rows.schema).parquet(folder))

@@ -56,6 +56,10 @@ class AppendTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load, without listing the files of the others."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(load_id))
+
     def _folder(self, load_id: str) -> str:
         return f"{self.path}/load_id={checked_load_id(load_id)}"
 
@@ -69,23 +73,28 @@ class SerialTable(AppendTable):
     """A table that gives appended rows consecutive numbers above all that it holds."""
 
     serial = "id"
-    _next_number: int | None = None
+
+    # The first free number, and how many entries the table's folder had when that was true.
+    _next_number, _entries_seen = 1, 0
 
     def append(self, rows: DataFrame, load_id: str) -> int:
         """Number the rows in their present order and store them; return how many were added."""
         if self.has(load_id):
             return 0
-        first, self._next_number = self._next_number or self._first_free_number(), None
+        first = self._first_free_number()
         with cached(rows):
             numbered, count = number_rows(rows, self.serial, first)
             self._write(self._completed(numbered), load_id)
-        self._next_number = first + count
+        self._next_number, self._entries_seen = first + count, self._entries_seen + 1
         return count
 
     def _first_free_number(self) -> int:
-        if not storage.exists(self.spark, self.path):
-            return 1
-        return max(self.read().agg(F.max(self.serial)).first()[0] or 0, 0) + 1
+        """Reads the table only if a load has come in that this object has not numbered."""
+        entries = storage.count_entries(self.spark, self.path)
+        if entries != self._entries_seen:
+            highest = self.read().agg(F.max(self.serial)).first()[0]
+            self._next_number, self._entries_seen = max(highest or 0, 0) + 1, entries
+        return self._next_number
 
     def _completed(self, rows: DataFrame) -> DataFrame:
         """The rows with the columns that the table fills in, in the order of its files."""
@@ -109,7 +118,6 @@ class AlertTable(SerialTable):
         The id ends the sort order, so a hot account fills several neighbouring files.
         """
         if not self.has(load_id):
-            self._next_number = None
             ranged = self._with_day(stored).repartitionByRange(*self._LAYOUT)
             self._write(ranged.sortWithinPartitions(*self._LAYOUT), load_id)
         return self
@@ -132,7 +140,6 @@ class MetricTable(SerialTable):
     def adopt(self, stored: DataFrame, load_id: str = "adopted") -> "MetricTable":
         """Take in metric rows that already have their ids and times of writing."""
         if not self.has(load_id):
-            self._next_number = None
             self._write(self._completed(stored), load_id)
         return self
 

@@ -1,6 +1,6 @@
 """Message topics: Kafka, and a folder that behaves like a topic where there is no broker."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -20,14 +20,18 @@ _HEADERS = MapType(TEXT, TEXT)
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame, load_id: str, order: Sequence[str] = ()) -> int:
+    def publish(self, messages: DataFrame, load_id: str) -> int:
         """Send ``msg_key``, ``payload`` and an optional ``headers`` map; return the number sent.
 
-        Messages with equal keys share a partition and keep the given order.
+        Messages with equal keys share a partition. If they have a ``position``, a number from 0
+        that is unique in the load, they keep its order.
         """
 
+    def read(self) -> DataFrame:
+        """The messages that the topic holds now, with the columns of ``schemas.MESSAGE``."""
+
     def stream(self) -> DataFrame:
-        """All messages from the first one on, with the columns of ``schemas.MESSAGE``."""
+        """The same, followed by all messages yet to come."""
 
 
 def _with_headers(messages: DataFrame) -> DataFrame:
@@ -49,8 +53,12 @@ class FolderTopic(SerialTable):
         super().__init__(spark, path, StructType([*MESSAGE, StructField("headers", _HEADERS)]))
         self.partitions = partitions
 
-    def publish(self, messages: DataFrame, load_id: str, order: Sequence[str] = ()) -> int:
-        return self.append(messages.orderBy(*order) if order else messages, load_id)
+    def publish(self, messages: DataFrame, load_id: str) -> int:
+        if "position" not in messages.columns or self.has(load_id):
+            return self.append(messages, load_id)
+        offset = F.col("position") + self._first_free_number()
+        self._write(self._completed(messages.withColumn(self.serial, offset)), load_id)
+        return self.read_load(load_id).count()
 
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, storage.make_folder(self.spark, self.path), MESSAGE)
@@ -82,13 +90,17 @@ class KafkaTopic:
         own = {"topic": self.topic, "kafka.acks": "all", "kafka.compression.type": "snappy"}
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
+    def read(self) -> DataFrame:
+        records = self.spark.read.format("kafka").options(**self.source_options()).load()
+        return from_kafka_records(records)
+
     def stream(self) -> DataFrame:
         records = self.spark.readStream.format("kafka").options(**self.source_options()).load()
         return from_kafka_records(records)
 
-    def publish(self, messages: DataFrame, load_id: str, order: Sequence[str] = ()) -> int:
+    def publish(self, messages: DataFrame, load_id: str) -> int:
         with cached(messages):
-            records = to_kafka_records(messages, order)
+            records = to_kafka_records(messages)
             records.write.format("kafka").options(**self.sink_options()).save()
             return messages.count()
 
@@ -103,13 +115,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the connector takes them.
 
     Kafka keeps the order of one producer only, so ordered messages of a key go out from one task.
     """
-    if order:
-        messages = messages.repartition("msg_key").sortWithinPartitions(*order)
+    if "position" in messages.columns:
+        messages = messages.repartition("msg_key").sortWithinPartitions("position")
     headers = F.transform(
         F.map_entries("headers"), lambda h: record(key=h["key"], value=h["value"].cast("binary"))
     )

@@ -47,14 +47,15 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
     Raises ``FileNotFoundError`` if there is no input. Files are told apart by their names.
     """
-    stored_lines = path.rstrip("/").endswith(".parquet")
     try:
-        rows = spark.read.schema(LEDGER_LINE).parquet(path) if stored_lines else spark.read.text(path)
+        if path.rstrip("/").endswith(".parquet"):
+            return spark.read.schema(LEDGER_LINE).parquet(path)
+        text = spark.read.text(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no ledger at {path}") from error
-    return rows if stored_lines else number_lines(materialize(in_scan_order(_with_file(rows))))
+    return number_lines(materialize(in_scan_order(_with_file(text))))
 
 
 def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_entries(spark: SparkSession, path: str) -> int:
+    """How many files and folders a folder holds, hidden ones included; 0 if it is missing."""
+    file_system, location = _locate(spark, path)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -79,6 +86,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like ``new_folder``, but the folder goes away at the end of the block."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Freeze rows in the shared folder, keeping their partitions and their order."""
     _shared_root(rows.sparkSession)

@@ -37,7 +37,9 @@ class AuditedMetrics:
     job counts the rows, and keeps them in ``late_events`` for ``jobs.metrics.merge_late_metrics``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delay_seconds: int = DEFAULT_DELAY_SECONDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, delay_seconds: int = DEFAULT_DELAY_SECONDS
+    ):
         self.minutes = AppendTable(spark, f"{folder}/minutes", _MINUTE)
         self.late_events = AppendTable(spark, f"{folder}/late_events", _LATE_EVENT)
         self.batches = AppendTable(spark, f"{folder}/batches", _BATCH_RECORD)

@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnwatch.session import cached, defaults, is_single_machine, side_by_side
+from txnwatch import storage
+from txnwatch.session import defaults, is_single_machine, side_by_side
 
 # State lives on the executors' disks and only its changes are saved, so it may outgrow memory.
+# Counting its rows would cost a second lookup for each write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk the standard file manager starts shell processes for every file that it saves.
+_LOCAL_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 # Takes the rows of a micro-batch and its load id, which a repeat of that micro-batch keeps.
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -46,6 +54,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
     if is_single_machine(spark):
         # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_FILE_MANAGER
     with defaults(spark, settings):
         return writer.option("checkpointLocation", run.checkpoint).start()
 
@@ -82,21 +91,26 @@ def fan_out(
     """Run several streams as one query, and hand each one's rows to its own writers.
 
     They share one checkpoint and one watermark, and a micro-batch counts as done only when all
-    writers are. Writers are skipped when their stream has no rows.
+    writers are. Its rows are first staged in the shared folder, so the stateful operators run
+    once however many writers there are, even if an executor is lost in between. Writers are
+    skipped when their stream has no rows.
     """
     names = [f"route_{index}" for index in range(len(routes))]
-    packed = (rows.select(F.struct("*").alias(name)) for name, (rows, _) in zip(names, routes))
+    packed = (
+        rows.select(F.lit(name).alias("route"), F.struct("*").alias(name))
+        for name, (rows, _) in zip(names, routes)
+    )
 
     def write(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            counts = batch.agg(*(F.count(name).alias(name) for name in names)).first()
-            writes = (
-                partial(writer, batch.where(F.col(name).isNotNull()).select(f"{name}.*"), load_id)
-                for name, (_, writers) in zip(names, routes)
-                for writer in writers
-                if counts[name]
-            )
-            side_by_side(batch.sparkSession, writes)
+        spark = batch.sparkSession
+        with storage.temporary_folder(spark, "batch") as folder:
+            batch.write.mode("append").partitionBy("route").parquet(folder)
+            writes = []
+            for name, (_, writers) in zip(names, routes):
+                if storage.exists(spark, path := f"{folder}/route={name}"):
+                    rows = spark.read.schema(batch.select(name).schema).parquet(path)
+                    writes += [partial(each, rows.select(f"{name}.*"), load_id) for each in writers]
+            side_by_side(spark, writes)
 
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
     return for_each_batch(together, write, run, mode)
