@@ -15,7 +15,7 @@ def mean_to_tenths(value: Column | str) -> Column:
     """The mean of a decimal column to one decimal place, halves away from zero.
 
     ``round(avg(x), 1)`` would round twice, since ``avg`` keeps only six decimals: a mean of
-    85.0499996 would become 85.1. Integer division of the exact sum rounds once.
+    85.0499996 would become 85.1. Integer division of the exact sum avoids that.
     """
     total, count = F.sum(value), F.nullif(F.count(value), F.lit(0))
     tenths = F.call_function("div", F.abs(total) * 20 + count, count * 2)

@@ -61,8 +61,8 @@ def with_partners(
     inputs apart, and an asking row also gets the time of its ``first_answer_ms``.
     """
     sides = (
-        Side(rows.withColumn("asks", F.lit(rows is asking)), "ms", "transaction_id")
-        for rows in (asking, answering)
+        Side(rows.withColumn("asks", F.lit(asks)), "ms", "transaction_id")
+        for rows, asks in ((asking, True), (answering, False))
     )
     one, other = tiled(*sides, within_ms, rows_per_stripe=rows_per_stripe)
     kept = dict.fromkeys([*asking.columns, *answering.columns, "asks"])
