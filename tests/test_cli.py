@@ -46,6 +46,8 @@ def test_publish_then_detect_then_report(spark, run, ledger, folder, capsys):
 def test_one_batch_over_history_gives_the_same_dashboard(spark, run, ledger, folder):
     assert run("history", "--ledger", ledger, "--load-id", "a", "--amount-threshold", "999") == 0
     assert alerts_by_rule(spark, folder) == ALERTS
+    assert run("compact", "--to", f"{folder}/compacted") == 0
+    assert column(spark.read.parquet(f"{folder}/compacted"), "id") == list(range(1, 13))
 
 
 def test_a_trial_run_sends_only_the_first_records(spark, run, ledger, folder):

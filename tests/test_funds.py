@@ -19,7 +19,8 @@ def simulate(events: list[dict]) -> Counter:
     received, ends = defaultdict(deque), Counter()
     for row in events:
         purse, own = received[row["name_orig"]], (row["transaction_id"],) * row["is_fraud"]
-        cents = [(purse.popleft() if purse else ()) + own for _ in range(round(row["amount"] * 100))]
+        count = round(row["amount"] * 100)
+        cents = [(purse.popleft() if purse else ()) + own for _ in range(count)]
         if row["txn_type"] == "TRANSFER":
             received[row["name_dest"]].extend(cents)
         else:

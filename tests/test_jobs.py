@@ -101,7 +101,7 @@ def test_a_report_range_includes_its_end_and_excludes_its_start(spark):
     assert summary.select("alert_count", "previous_count").collect() == [(2, 1)]
 
 
-def test_a_hot_account_continues_in_order_through_the_files_of_one_bucket(spark, folder, awkward_dir):
+def test_a_hot_account_runs_in_order_through_the_files_of_one_bucket(spark, folder, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     archive_by_account(EVENTS.read(session, awkward_dir), f"{folder}/archive")

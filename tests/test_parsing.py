@@ -11,8 +11,9 @@ from tests.rows import CSV_HEADER, alert, column, frame
 from txnwatch.operators.ledger import first_records, parse_ledger
 from txnwatch.operators.messages import conform_alert_messages, decode_transactions
 from txnwatch.plans import detection, ingest
-from txnwatch.schemas import ALERT_COLUMNS, EVENT_FIELDS, LEDGER_LINE, MESSAGE
+from txnwatch.schemas import ALERT_COLUMNS, EVENT_COLUMNS, EVENT_FIELDS, LEDGER_LINE, MESSAGE
 from txnwatch.sources.ledger import read_ledger
+from txnwatch.sources.tables import EVENTS
 
 
 def ledger(spark, *texts: str):
@@ -119,6 +120,12 @@ def test_published_transactions_hold_the_ledger_in_order_per_account(spark, awkw
     assert len(placed) == len(dict(placed)) and set(dict(placed).values()) == {0, 1, 2}
 
 
+def test_events_survive_encoding_and_decoding(spark, awkward_dir):
+    payloads = column(ingest.json_encode(spark, awkward_dir), "payload")
+    both = decode_transactions(topic(spark, payloads)).accepted, EVENTS.read(spark, awkward_dir)
+    assert_same_rows(*(events.select(*EVENT_COLUMNS) for events in both))
+
+
 def test_published_alerts_keep_every_value(spark, awkward_dir):
     for row in detection.publish_alerts(spark, awkward_dir).collect():
         fields = json.loads(row["payload"])

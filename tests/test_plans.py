@@ -30,6 +30,7 @@ PARTLY_OPEN = {
 # Plans without a statement; other tests hold them to a brute force, a round trip or a quality.
 WITHOUT_SQL = {
     "publish_transactions",
+    "json_encode",
     "detect_fraud_live",
     "trace_stolen_funds",
     "approx_active_accounts",

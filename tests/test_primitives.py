@@ -109,7 +109,8 @@ def test_running_sums_carry_across_slices(points):
 def test_trailing_spans_exclude_their_start(points):
     rows, table = points
     spans = [[v for k, m, v in rows if k == key and ms - 10 < m <= ms] for key, ms, _ in rows]
-    folded = scans.trailing(table, ["key"], 10, sum=scans.total("value"), top=scans.highest("value"))
+    folds = {"sum": scans.total("value"), "top": scans.highest("value")}
+    folded = scans.trailing(table, ["key"], 10, **folds)
     assert_same_rows(folded, [(*row, sum(span), max(span)) for row, span in zip(rows, spans)])
 
 
@@ -145,7 +146,7 @@ def test_salted_joins_keep_every_row_once(points):
 def test_components_of_a_long_path_and_a_large_star(spark):
     path = [(f"p{n}", f"p{n + 1}") for n in range(300)]
     star = [("s", f"s{n}") for n in range(300)]
-    links = spark.createDataFrame([*path, *star, ("loop", "loop"), (None, "x")], "x string, y string")
+    links = spark.createDataFrame([*path, *star, ("x", "x"), (None, "x")], "x string, y string")
     found = graphs.connected_components(graphs.undirected(links, "x", "y"))
     sizes = found.groupBy("component", F.substring("node", 1, 1)).count().drop("component")
     assert_same_rows(sizes, [("p", 301), ("s", 301)])

@@ -150,4 +150,5 @@ def test_the_amount_rule_is_answered_by_the_scan(spark, sample_dir):
 
 def test_no_rule_needs_a_nested_loop_or_python(spark, sample_dir):
     plan = physical_plan(rules.all_alerts(EVENTS.read(spark, sample_dir)))
-    assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))
+    for operator in ("Cartesian", "NestedLoop", "Python", "SinglePartition"):
+        assert operator not in plan

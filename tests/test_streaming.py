@@ -7,7 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
-from tests.rows import CSV_HEADER, Inbox, at, cash_out, column, data_files, event, message, transfer
+from tests.rows import (
+    CSV_HEADER,
+    Inbox,
+    at,
+    cash_out,
+    column,
+    data_files,
+    event,
+    frame,
+    message,
+    transfer,
+)
 from txnwatch.schemas import MESSAGE, TEXT, struct_of
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.streaming import rules
@@ -15,6 +26,7 @@ from txnwatch.streaming.detector import Detector
 from txnwatch.streaming.ingest import LedgerWatcher, without_retries
 from txnwatch.streaming.metrics import AuditedMetrics
 from txnwatch.streaming.runtime import Run, append_to_files
+from txnwatch.streaming.spread import JoinSpread
 
 
 class BrokenTopic:
@@ -67,7 +79,7 @@ def test_rules_forget_what_can_no_longer_matter(spark, folder):
     inbox = Inbox(session, folder)
     pairs = [row for n in range(20) for row in (transfer("A", "hot", n), cash_out("hot", n))]
     inbox.deliver([*pairs, event("clock", 5000)])
-    spread = rules.JoinSpread(hot_accounts=["hot"], hot_stripes=5)
+    spread = JoinSpread(receivers={"hot": 3}, senders={"hot": 5})
     alerts = rules.all_alerts(rules.on_event_time(inbox.stream), spread=spread)
     query = append_to_files(alerts, f"{folder}/alerts", Run(f"{folder}/checkpoint"))
     query.awaitTermination()
@@ -78,6 +90,13 @@ def test_rules_forget_what_can_no_longer_matter(spark, folder):
     assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == 6
 
 
+def test_hot_accounts_are_learned_per_side_and_then_stay_as_they_are(spark, folder):
+    typical = frame(spark, [cash_out("agent"), transfer("A", "mule"), event("shopper")] * 5)
+    spread = JoinSpread.learn_once(typical, f"{folder}/hot")
+    assert (list(spread.receivers), list(spread.senders)) == (["mule"], ["agent"])
+    assert JoinSpread.learn_once(frame(spark, [cash_out("other")]), f"{folder}/hot") == spread
+
+
 def test_rows_for_closed_minutes_are_dropped_counted_and_kept(spark, folder):
     inbox, job = Inbox(spark, folder), AuditedMetrics(spark, folder)
     for times in ([185, 0, 30], [10, 11, 179.999, 180, 400]):

@@ -24,11 +24,11 @@ from txnwatch.schemas import PUBLISHED_EVENT
 from txnwatch.sinks.jdbc import ALERT_LAYOUT, METRIC_LAYOUT, JdbcTable
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sinks.quarantine import Quarantine, RejectedRowError
+from txnwatch.sinks.tables import AlertTable
 from txnwatch.sinks.topics import FolderTopic, KafkaTopic, Topic
 from txnwatch.streaming.detector import DEFAULT_TRIGGER_SECONDS, Detector
 from txnwatch.streaming.ingest import LedgerWatcher
 from txnwatch.streaming.notify import Scorer
-from txnwatch.streaming.rules import JoinSpread
 from txnwatch.streaming.runtime import Run
 
 _KAFKA_SCHEME = "kafka://"
@@ -70,8 +70,8 @@ def _outputs(args: Namespace) -> Outputs:
     return outputs
 
 
-def _events(args: Namespace) -> DataFrame:
-    return _spark().read.schema(PUBLISHED_EVENT).parquet(args.events)
+def _events(path: str) -> DataFrame:
+    return _spark().read.schema(PUBLISHED_EVENT).parquet(path)
 
 
 def _run(args: Namespace) -> Run:
@@ -96,7 +96,7 @@ def detect(args: Namespace) -> None:
         _run(args).checkpoint,
         _rules(args),
         args.delay_seconds,
-        JoinSpread(hot_accounts=args.hot_account),
+        _events(args.typical_events) if args.typical_events else None,
     )
     if args.once:
         detector.run_available()
@@ -131,7 +131,7 @@ def watch(args: Namespace) -> None:
 
 def append_alerts(args: Namespace) -> None:
     """Apply the rules to stored events and append their alerts to the alert table."""
-    alert_jobs.append_alerts(_events(args), _outputs(args), args.load_id, _rules(args))
+    alert_jobs.append_alerts(_events(args.events), _outputs(args), args.load_id, _rules(args))
 
 
 def catch_up(args: Namespace) -> None:
@@ -143,20 +143,26 @@ def catch_up(args: Namespace) -> None:
     print(f"inserted {count} alerts")
 
 
+def compact(args: Namespace) -> None:
+    """Rewrite the alert table's many small loads as a new table of few, well ordered files."""
+    AlertTable(_spark(), args.to).adopt(_outputs(args).alert_table.read())
+
+
 def backfill(args: Namespace) -> None:
     """Recompute one day's alerts from stored events, and replace that day only."""
     table = alert_jobs.daily_alert_table(_spark(), f"{args.output}/daily_alerts")
-    alert_jobs.backfill_day(_events(args), table, args.day, _rules(args))
+    alert_jobs.backfill_day(_events(args.events), table, args.day, _rules(args))
 
 
 def merge_metrics(args: Namespace) -> None:
     """Add stored events to the metric table, updating the minutes already written."""
-    merge_late_metrics(_events(args), _outputs(args), args.load_id).groupBy("action").count().show()
+    merged = merge_late_metrics(_events(args.events), _outputs(args), args.load_id)
+    merged.groupBy("action").count().show()
 
 
 def train(args: Namespace) -> None:
     """Learn a fraud model from labelled events and save it."""
-    training.train_model(_events(args), f"{args.output}/models")
+    training.train_model(_events(args.events), f"{args.output}/models")
 
 
 def score(args: Namespace) -> None:
@@ -208,6 +214,7 @@ _OPTIONS = {
     "--topic": dict(required=True, help="transaction topic: kafka://host:port/name, or a folder"),
     "--output": dict(required=True, help="folder for tables, quarantines and checkpoints"),
     "--load-id": dict(required=True, help="name of this batch; running it again adds nothing"),
+    "--to": dict(required=True, help="folder of the new table"),
     "--day": dict(required=True, type=date.fromisoformat, help="UTC day, such as 2026-04-11"),
     "--alert-topic": dict(help="alert topic, if it is not in the output folder"),
     "--jdbc-url": dict(help="database that holds the alert and metric tables"),
@@ -218,14 +225,14 @@ _OPTIONS = {
     "--once": dict(action="store_true", help="work off what is there and stop"),
     "--every": dict(type=float, default=DEFAULT_TRIGGER_SECONDS, help="seconds between runs"),
     "--delay-seconds": dict(type=int, default=DEFAULT_DELAY_SECONDS, help="wait for late events"),
-    "--hot-account": dict(action="append", default=[], help="account to spread over many tasks"),
+    "--typical-events": dict(help="Parquet table of past events that shows the hot accounts"),
     **_RULE_OPTIONS,
 }
 
 _WRITES = ("--output", "--strict")
 _TOPIC = ("--topic", "--kafka-option")
 _REPEATS = ("--once", "--every")
-_DETECTOR = ("--alert-topic", "--jdbc-url", "--delay-seconds", "--hot-account", *_RULE_OPTIONS)
+_DETECTOR = ("--alert-topic", "--jdbc-url", "--delay-seconds", "--typical-events", *_RULE_OPTIONS)
 
 _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     publish: ("--ledger", *_TOPIC, *_WRITES, "--load-id", "--record-cap", "--partitions"),
@@ -235,6 +242,7 @@ _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     watch: ("--ledger", *_WRITES, *_REPEATS),
     append_alerts: ("--events", *_WRITES, "--load-id", *_RULE_OPTIONS),
     catch_up: (*_WRITES, "--alert-topic", "--kafka-option"),
+    compact: ("--output", "--jdbc-url", "--to"),
     backfill: ("--events", "--output", "--day", *_RULE_OPTIONS),
     merge_metrics: ("--events", *_WRITES, "--load-id"),
     train: ("--events", "--output"),

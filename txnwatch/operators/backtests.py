@@ -19,7 +19,7 @@ from txnwatch.operators.rules import (
     merged_totals,
     rapid_fire,
 )
-from txnwatch.operators.tracing import PAIR_INPUTS, pair_legs, panes_behind_alerts
+from txnwatch.operators.tracing import PAIR_INPUTS, alert_identities, pair_legs, panes_behind_alerts
 from txnwatch.operators.transactions import (
     distinct_transactions,
     is_fraud,
@@ -243,3 +243,36 @@ def tune_amount_threshold(
             test_f1(rules.amount_threshold).alias("default_test_f1"),
         )
     )
+
+
+def rule_change_impact(
+    events: DataFrame, proposed: Rules, current: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per rule, how many distinct alerts a change of settings would keep, lose and gain.
+
+    ``accounts_cleared`` would have no alert of the rule left, and ``accounts_added`` their first.
+    """
+
+    def alerts(rules: Rules, is_proposed: bool) -> DataFrame:
+        return alert_identities(events, rules).withColumn("is_proposed", F.lit(is_proposed))
+
+    before, after = F.col("before"), F.col("after")
+    kept, lost, gained = (F.col(name) for name in ("kept", "lost", "gained"))
+    return (
+        alerts(current, False)
+        .unionByName(alerts(proposed, True))
+        .groupBy("rule_triggered", "account_orig", "alert_id")
+        .agg((~F.min("is_proposed")).alias("before"), F.max("is_proposed").alias("after"))
+        .groupBy("rule_triggered", "account_orig")
+        .agg(
+            F.count_if(before & after).alias("kept"),
+            F.count_if(~after).alias("lost"),
+            F.count_if(~before).alias("gained"),
+        )
+        .groupBy("rule_triggered")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("kept", "lost", "gained")),
+            F.count_if(kept + gained == 0).alias("accounts_cleared"),
+            F.count_if(kept + lost == 0).alias("accounts_added"),
+        )
+    )

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from txnwatch.config import DEFAULT_RULES, Rules
 from txnwatch.functions.columns import each_record, record, sum_or_zero
 from txnwatch.functions.times import to_millis
-from txnwatch.operators.rules import all_alerts
-from txnwatch.operators.tracing import RULE_FLAGS, with_rule_flags
-from txnwatch.operators.transactions import is_fraud, is_labelled
-from txnwatch.primitives.lanes import join_back, lanes_used
+from txnwatch.operators.rules import (
+    high_amount_alerts,
+    in_one_shape,
+    type_pattern_alerts,
+    window_alerts,
+    window_rules,
+)
+from txnwatch.operators.tracing import PAIR_INPUTS, RULE_FLAGS, RULE_INPUTS, with_rule_flags
+from txnwatch.operators.transactions import is_cash_out, is_fraud, is_labelled, is_transfer
+from txnwatch.primitives.lanes import SaltedRows, join_back, lanes_used
 from txnwatch.primitives.scans import highest, running_over_time
 from txnwatch.storage import materialize
 
@@ -85,11 +91,25 @@ def with_last_alert_time(transactions: DataFrame, alerts: DataFrame) -> DataFram
     return join_back(timed, answers, instant, "left").drop("ms", "alert_time")
 
 
+def _alerts_of_senders(events: DataFrame, senders: DataFrame, rules: Rules) -> DataFrame:
+    """The alerts that name one of the senders, without raising those of anybody else."""
+    events = events.select("transaction_id", *RULE_INPUTS)
+    salted = SaltedRows(events, "name_orig", by=F.spark_partition_id())
+    own = materialize(salted.join(senders, "left_semi"))
+    pair_legs = own.where(is_transfer()).unionByName(events.where(is_cash_out()))
+    return in_one_shape(
+        high_amount_alerts(own, rules),
+        *(window_alerts(own, rule) for rule in window_rules(rules)),
+        type_pattern_alerts(pair_legs, rules),
+    )
+
+
 def missed_fraud(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Labelled frauds behind no alert, with the time of their sender's last earlier alert."""
-    missed = (
-        with_rule_flags(events, "is_fraud", rules=rules)
-        .where(is_fraud() & ~flagged_by_any_rule())
-        .select("transaction_id", "txn_type", "amount", "name_orig", "name_dest", "event_time")
+    missed = materialize(
+        with_rule_flags(events, "is_fraud", rules=rules, only=is_fraud())
+        .where(~flagged_by_any_rule())
+        .select("transaction_id", *PAIR_INPUTS)
     )
-    return with_last_alert_time(materialize(missed), all_alerts(events, rules))
+    alerts = _alerts_of_senders(events, missed.select("name_orig").distinct(), rules)
+    return with_last_alert_time(missed, alerts)

@@ -34,7 +34,7 @@ def resent_transactions(events: DataFrame) -> DataFrame:
     hashed = events.withColumn("hash", F.xxhash64(*content))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
     suspects = join_counted(hashed, repeated, "hash")
-    transactions = distinct_transactions(suspects, *content, "published_at")
+    transactions = materialize(distinct_transactions(suspects, *content, "published_at"))
     originals = (
         transactions.groupBy(*content)
         .agg(

@@ -16,7 +16,14 @@ from txnwatch.functions.times import from_millis, to_millis, utc_now
 from txnwatch.operators.transactions import is_cash_out, is_outflow, is_transfer
 from txnwatch.primitives.hopping import by_pane, by_window
 from txnwatch.primitives.interval_join import Side, interval_join
-from txnwatch.schemas import ALERT_COLUMNS, DRAIN_ACCOUNT, HIGH_AMOUNT, RAPID_FIRE, TYPE_PATTERN
+from txnwatch.schemas import (
+    ALERT_COLUMNS,
+    DRAIN_ACCOUNT,
+    HIGH_AMOUNT,
+    RAPID_FIRE,
+    SPLIT_AMOUNT,
+    TYPE_PATTERN,
+)
 
 MAX_RISK = 100.0
 
@@ -34,14 +41,17 @@ def _alert(rule: str, **values: Column | str | float) -> list[Column]:
     return [F.lit(values.get(name, F.col(name))).alias(name) for name in ALERT_COLUMNS]
 
 
+def _amount_risk(amount: Column, rules: Rules) -> Column:
+    return F.least(F.lit(MAX_RISK), amount / rules.amount_per_risk_point)
+
+
 def high_amount_alerts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """An alert for each transfer or cash-out above the threshold. Also takes a stream."""
-    risk = F.least(F.lit(MAX_RISK), F.col("amount") / rules.amount_per_risk_point)
     alert = _alert(
         HIGH_AMOUNT,
         account_orig=F.col("name_orig"),
         account_dest=F.col("name_dest"),
-        risk_score=risk,
+        risk_score=_amount_risk(F.col("amount"), rules),
     )
     return events.where(is_high_amount(rules)).select(alert)
 
@@ -108,6 +118,22 @@ def drain_account(rules: Rules = DEFAULT_RULES) -> WindowRule:
     )
 
 
+def split_amount(rules: Rules = DEFAULT_RULES) -> WindowRule:
+    """An optional rule against splitting a large amount into parts that each pass HIGH_AMOUNT.
+
+    It fires where such parts together exceed the threshold within the drain rule's window.
+    """
+    amount, threshold = F.col("amount"), rules.amount_threshold
+    return WindowRule(
+        SPLIT_AMOUNT,
+        rules.drain_hop,
+        looks_at=is_outflow() & (amount > 0) & (amount <= threshold),
+        fires=lambda window: window.amount > threshold,
+        risk=lambda window: _amount_risk(window.amount, rules),
+        could_fire=lambda pane, block: F.sum(pane.amount).over(block) * _SUM_SLACK > threshold,
+    )
+
+
 def window_rules(rules: Rules = DEFAULT_RULES) -> tuple[WindowRule, WindowRule]:
     return rapid_fire(rules), drain_account(rules)
 
@@ -188,7 +214,7 @@ def follow_ups(
     within_ms: int,
     share: Column | float,
     keep: Sequence[str] = (),
-    stripes: Column | None = None,
+    stripes: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Pair each transfer with every event by which its receiver soon passes on a share of it.
 
@@ -206,7 +232,10 @@ def follow_ups(
 
 
 def cash_out_pairs(
-    events: DataFrame, rules: Rules, keep: Sequence[str] = (), stripes: Column | None = None
+    events: DataFrame,
+    rules: Rules,
+    keep: Sequence[str] = (),
+    stripes: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """The ``follow_ups`` on which TYPE_PATTERN fires."""
     return follow_ups(events, is_cash_out(), rules.cash_out_ms, rules.cash_out_share, keep, stripes)

@@ -10,6 +10,11 @@ from txnwatch.config import DEFAULT_RULES, Rules
 from txnwatch.functions.columns import each_record, record
 from txnwatch.functions.times import DAY_MS, HOUR_MS, truncate
 from txnwatch.operators.metrics import period_columns
+from txnwatch.schemas import LONG, TEXT, struct_of
+
+HEAVY_ACCOUNT = struct_of(
+    {"role": TEXT, "account": TEXT, "estimated_rows": LONG, "role_rows": LONG}
+)
 
 # 2^14 registers give a standard error of 0.8% in about 16 KB.
 _HLL_LOG_REGISTERS = 14

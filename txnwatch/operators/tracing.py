@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
@@ -114,7 +114,10 @@ def _listed(rows: DataFrame, rule: str) -> DataFrame:
     return rows.select("transaction_id", rule_triggered, "alert_count", "name_orig", "amount")
 
 
-def _behind_window_alerts(transactions: DataFrame, rule: WindowRule) -> DataFrame:
+def _behind_window_alerts(
+    transactions: DataFrame, rule: WindowRule, among: DataFrame | None = None
+) -> DataFrame:
+    """Which transactions, or which ``among`` a part of them, stand behind the rule's alerts."""
     seen = transactions.where(rule.looks_at)
     panes = by_pane(seen, rule.hop).agg(*event_totals(F.col("copies")), lanes_used())
     alerted = (
@@ -122,7 +125,8 @@ def _behind_window_alerts(transactions: DataFrame, rule: WindowRule) -> DataFram
         .groupBy("name_orig", "pane_ms", "lanes")
         .agg(F.count("*").alias("alert_count"))
     )
-    behind = join_back(with_pane(seen, rule.hop), alerted, ["name_orig", "pane_ms"])
+    asked = seen if among is None else among.where(rule.looks_at)
+    behind = join_back(with_pane(asked, rule.hop), alerted, ["name_orig", "pane_ms"])
     return _listed(behind, rule.name)
 
 
@@ -162,14 +166,20 @@ def flagged_transactions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def with_rule_flags(events: DataFrame, *columns: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_rule_flags(
+    events: DataFrame, *columns: str, rules: Rules = DEFAULT_RULES, only: Column | None = None
+) -> DataFrame:
     """Each distinct transaction with a flag per rule: does it stand behind such an alert?
 
-    Keeps the id, ``RULE_INPUTS`` and the given further columns.
+    Keeps the id, ``RULE_INPUTS`` and the given further columns. ``only`` narrows the result; the
+    rules still see every event.
     """
     kept = dict.fromkeys([*RULE_INPUTS, *columns])
     transactions = materialize(distinct_transactions(events, *kept))
-    behind = {rule.name: _behind_window_alerts(transactions, rule) for rule in window_rules(rules)}
+    wanted = transactions if only is None else transactions.where(only)
+    behind = {
+        rule.name: _behind_window_alerts(transactions, rule, wanted) for rule in window_rules(rules)
+    }
     behind[TYPE_PATTERN] = paired_transactions(transactions.select(*_PAIR_LEG), rules)
 
     flags = [RULE_FLAGS[name] for name in behind]
@@ -179,7 +189,7 @@ def with_rule_flags(events: DataFrame, *columns: str, rules: Rules = DEFAULT_RUL
     )
     marked = _union(*marks).groupBy("transaction_id").agg(*(F.max(f).alias(f) for f in flags))
     return (
-        transactions.withColumn(RULE_FLAGS[HIGH_AMOUNT], is_high_amount(rules))
+        wanted.withColumn(RULE_FLAGS[HIGH_AMOUNT], is_high_amount(rules))
         .join(marked, "transaction_id", "left")
         .fillna(False, list(RULE_FLAGS.values()))
     )

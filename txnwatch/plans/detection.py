@@ -37,6 +37,11 @@ def all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.all_alerts(EVENTS.read(spark, data_dir))
 
 
+def split_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who move over 200,000 in ten minutes in parts that are each no larger than that."""
+    return rules.window_alerts(EVENTS.read(spark, data_dir), rules.split_amount())
+
+
 def minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, money and labelled frauds per minute and type."""
     return metrics.minute_metrics(EVENTS.read(spark, data_dir))

@@ -38,15 +38,15 @@ def _window_alerts(windows: str, rule: str, risk: str, fires: str) -> str:
     WHERE {fires}"""
 
 
-def _high_amount(events: str) -> str:
+def _high_amount(events: str, threshold: int = 200000) -> str:
     return f"""
     SELECT transaction_id, name_orig AS account_orig, name_dest AS account_dest, txn_type, amount,
         'HIGH_AMOUNT' AS rule_triggered, least(100, amount / 2000) AS risk_score, event_time
-    FROM {events} WHERE {OUTFLOW} AND amount > 200000"""
+    FROM {events} WHERE {OUTFLOW} AND amount > {threshold}"""
 
 
-def rapid_fire(events: str) -> str:
-    return _window_alerts(rapid_windows(events), "RAPID_FIRE", "least(100, 20 * n)", "n > 3")
+def rapid_fire(events: str, limit: int = 3) -> str:
+    return _window_alerts(rapid_windows(events), "RAPID_FIRE", "least(100, 20 * n)", f"n > {limit}")
 
 
 def drain_account(events: str) -> str:
@@ -64,13 +64,13 @@ def pairs(events: str, minutes: int = 5, share: float = 0.9, then: str = "'CASH_
         AND c.amount >= t.amount * {share})"""
 
 
-def _type_pattern(events: str) -> str:
+def _type_pattern(events: str, minutes: int = 5) -> str:
     return f"""
     SELECT c.transaction_id, t.name_orig AS account_orig, t.name_dest AS account_dest,
         'TRANSFER_CASHOUT' AS txn_type, t.amount + c.amount AS amount,
         'TYPE_PATTERN' AS rule_triggered, 85::DOUBLE AS risk_score, c.event_time,
         t.transaction_id AS transfer_id
-    FROM {pairs(events)}"""
+    FROM {pairs(events, minutes)}"""
 
 
 def closed(windows: str, seconds: int, events: str) -> str:
@@ -87,6 +87,16 @@ def alerts_of(events: str, closed_only: bool = False) -> str:
     return " UNION ALL ".join(f"SELECT {ALERT} FROM ({part})" for part in parts)
 
 
+def identities_of(events: str, threshold: int = 200000, limit: int = 3, minutes: int = 5) -> str:
+    windows = f"{rapid_fire(events, limit)} UNION ALL {drain_account(events)}"
+    return f"""
+    SELECT rule_triggered, account_orig, NULL::TIMESTAMP AS window_start, transaction_id,
+        NULL::VARCHAR AS transfer_id FROM ({_high_amount(events, threshold)})
+    UNION SELECT rule_triggered, account_orig, window_start, NULL, NULL FROM ({windows})
+    UNION SELECT rule_triggered, account_orig, NULL, transaction_id, transfer_id
+        FROM ({_type_pattern(events, minutes)})"""
+
+
 def metrics_of(events: str) -> str:
     return f"""
     SELECT date_trunc('minute', event_time) AS window_start,
@@ -125,6 +135,11 @@ TYPE_PATTERN_ALERTS_SQL = _type_pattern("txn_events")
 ALL_ALERTS_SQL = alerts_of("txn_events")
 MINUTE_METRICS_SQL = metrics_of("txn_events")
 
+_SMALL_PARTS = f"(FROM txn_events WHERE {OUTFLOW} AND amount > 0 AND amount <= 200000)"
+SPLIT_AMOUNT_ALERTS_SQL = _window_alerts(
+    in_windows(_SMALL_PARTS, 600, 60), "SPLIT_AMOUNT", "least(100, moved / 2000)", "moved > 200000"
+)
+
 CSV_TO_DASHBOARD_SQL = f"""
 WITH ledger AS MATERIALIZED (SELECT *, 'id' AS transaction_id FROM ({LEDGER_RECORDS_SQL}))
 SELECT rule_triggered, count(*) AS alert_count, count(DISTINCT account_orig) AS accounts,
@@ -132,16 +147,7 @@ SELECT rule_triggered, count(*) AS alert_count, count(DISTINCT account_orig) AS
 FROM ({storable(alerts_of("ledger"))}) GROUP BY rule_triggered
 """
 
-ALERT_IDENTITIES_SQL = f"""
-SELECT rule_triggered, account_orig, NULL::TIMESTAMP AS window_start, transaction_id,
-    NULL::VARCHAR AS transfer_id FROM ({HIGH_AMOUNT_ALERTS_SQL})
-UNION SELECT rule_triggered, account_orig, window_start, NULL, NULL
-    FROM ({RAPID_FIRE_ALERTS_SQL})
-UNION SELECT rule_triggered, account_orig, window_start, NULL, NULL
-    FROM ({DRAIN_ACCOUNT_ALERTS_SQL})
-UNION SELECT rule_triggered, account_orig, NULL, transaction_id, transfer_id
-    FROM ({TYPE_PATTERN_ALERTS_SQL})
-"""
+ALERT_IDENTITIES_SQL = identities_of("txn_events")
 
 ALERT_EPISODES_SQL = f"""
 WITH windows AS (

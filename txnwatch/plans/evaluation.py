@@ -4,9 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.operators import backtests, delivery_effects, evaluation
+from txnwatch.config import Rules
+from txnwatch.operators import backtests, delivery_effects, drift, evaluation
 from txnwatch.sources.tables import EVENTS
 
+_PROPOSED_RULES = Rules(amount_threshold=300_000, rapid_count_limit=4, cash_out_seconds=900)
+
 
 def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each rule, of all together and of the source's own flag."""
@@ -50,6 +53,18 @@ def tune_amount_threshold(
     return backtests.tune_amount_threshold(EVENTS.read(spark, data_dir), test_from)
 
 
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, proposed: Rules = _PROPOSED_RULES
+) -> DataFrame:
+    """The alerts and accounts that new rule settings would lose and gain, before they go live."""
+    return backtests.rule_change_impact(EVENTS.read(spark, data_dir), proposed)
+
+
+def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's amounts differ from the week before, a sign that tuning is due."""
+    return drift.amount_drift(EVENTS.read(spark, data_dir))
+
+
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the minute metrics would lose under waiting times from none to a day."""
     return delivery_effects.watermark_delay_sweep(EVENTS.read(spark, data_dir))

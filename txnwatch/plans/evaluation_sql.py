@@ -8,6 +8,7 @@ from txnwatch.plans.detection_sql import (
     OUTFLOW,
     TRANSACTIONS,
     drain_windows,
+    identities_of,
     in_windows,
     pairs,
     rapid_windows,
@@ -222,3 +223,49 @@ SELECT rule_triggered, account_orig, window_start, row_count, subset_count AS di
 FROM ({_judged_twice("copies", "nth = 1")})
 WHERE on_all AND NOT on_subset
 """
+
+RULE_CHANGE_IMPACT_SQL = f"""
+WITH old AS MATERIALIZED ({identities_of("txn_events")}),
+    new AS MATERIALIZED ({identities_of("txn_events", threshold=300000, limit=4, minutes=15)})
+SELECT rule_triggered, count(*) FILTER (change = 'kept') AS kept,
+    count(*) FILTER (change = 'lost') AS lost, count(*) FILTER (change = 'gained') AS gained,
+    count(*) FILTER (change = 'cleared') AS accounts_cleared,
+    count(*) FILTER (change = 'added') AS accounts_added
+FROM (
+    SELECT rule_triggered, 'kept' AS change FROM (FROM old INTERSECT FROM new)
+    UNION ALL SELECT rule_triggered, 'lost' FROM (FROM old EXCEPT FROM new)
+    UNION ALL SELECT rule_triggered, 'gained' FROM (FROM new EXCEPT FROM old)
+    UNION ALL SELECT rule_triggered, 'cleared' FROM (
+        SELECT rule_triggered, account_orig FROM old
+        EXCEPT SELECT rule_triggered, account_orig FROM new)
+    UNION ALL SELECT rule_triggered, 'added' FROM (
+        SELECT rule_triggered, account_orig FROM new
+        EXCEPT SELECT rule_triggered, account_orig FROM old))
+GROUP BY rule_triggered
+"""
+
+AMOUNT_DRIFT_SQL = """
+WITH bins AS (
+    SELECT high, lag(high, 1, '-inf'::DOUBLE) OVER (ORDER BY high) AS low FROM (
+        SELECT unnest([1, 2, 5]) * 10 ** range AS high FROM range(1, 7)
+        UNION ALL SELECT 'inf'::DOUBLE)
+), counts AS (
+    SELECT event_time::DATE AS event_day, txn_type, high, count(*) AS txn_count,
+        count(*) FILTER (amount > low AND amount <= high) AS n
+    FROM txn_events, bins
+    WHERE amount IS NOT NULL AND event_time IS NOT NULL
+        AND txn_type IN ('PAYMENT', 'CASH_OUT', 'CASH_IN', 'TRANSFER', 'DEBIT')
+    GROUP BY event_day, txn_type, high
+), shares AS (
+    SELECT *, (sum(txn_count) OVER week)::BIGINT AS baseline_txn_count,
+        (n + 0.5) / (txn_count + 9.5) AS today,
+        (sum(n) OVER week + 0.5) / (baseline_txn_count + 9.5) AS usual
+    FROM counts
+    WINDOW week AS (PARTITION BY txn_type, high ORDER BY event_day
+        RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT event_day, txn_type, txn_count, baseline_txn_count,
+    sum((today - usual) * ln(today / usual)) AS psi,
+    CASE WHEN psi >= 0.25 THEN 'shifted' WHEN psi >= 0.1 THEN 'shifting' ELSE 'stable' END AS drift
+FROM shares WHERE baseline_txn_count > 0 GROUP BY 1, 2, 3, 4
+"""

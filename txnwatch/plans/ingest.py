@@ -8,7 +8,7 @@ from txnwatch.jobs.ledger import ingest_ledger, publish_ledger
 from txnwatch.operators import feed_audit
 from txnwatch.operators.checked import Checked
 from txnwatch.operators.ledger import first_records, parse_ledger
-from txnwatch.operators.messages import decode_transactions
+from txnwatch.operators.messages import decode_transactions, encode_transactions
 from txnwatch.plans.common import LOAD_ID, new_quarantine, quarantined
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.topics import FolderTopic
@@ -56,6 +56,11 @@ def csv_record_cap(spark: SparkSession, data_dir: str, cap: int = 250) -> DataFr
     return first_records(records, cap).select("record_no", *shown)
 
 
+def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events as keyed JSON messages, ready to be replayed into a transaction topic."""
+    return encode_transactions(EVENTS.read(spark, data_dir))
+
+
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the transaction topic into typed events, quarantining bad messages."""
     decoded = decode_transactions(EVENT_MESSAGES.read(spark, data_dir)).stored()

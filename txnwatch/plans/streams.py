@@ -10,6 +10,7 @@ from txnwatch.functions.times import time_literal
 from txnwatch.jobs.training import train_model
 from txnwatch.operators import rules, watchlist
 from txnwatch.operators.messages import decode_alerts, decoded_event_time
+from txnwatch.operators.tracing import PAIR_INPUTS
 from txnwatch.plans.common import new_outputs, new_quarantine
 from txnwatch.schemas import ALERT_COLUMNS, METRIC_COLUMNS
 from txnwatch.sinks.outputs import Outputs
@@ -24,6 +25,7 @@ from txnwatch.streaming.ingest import without_retries
 from txnwatch.streaming.notify import Notifier, Scorer
 from txnwatch.streaming.rules import on_event_time
 from txnwatch.streaming.runtime import Run, append_to_files
+from txnwatch.streaming.spread import JoinSpread
 
 
 def _new_run(spark: SparkSession) -> Run:
@@ -39,6 +41,10 @@ def _landed(rows: DataFrame, deliveries: Iterable[int] = (0,)) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _spread(events: DataFrame) -> JoinSpread:
+    return JoinSpread.learn_once(events, f"{new_folder(events.sparkSession, 'spread')}/accounts")
+
+
 def _new_detector(messages: DataFrame) -> Detector:
     spark = messages.sparkSession
     return Detector(messages, new_outputs(spark), _new_run(spark).checkpoint)
@@ -123,8 +129,16 @@ def stream_type_pattern(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2026, 4, 11)
 ) -> DataFrame:
     """Match transfers with cash-outs on the stream, also across a stop at an event time."""
-    replay = Replay.split(EVENTS.read(spark, data_dir), F.col("event_time") < time_literal(stop_at))
-    return _landed(rule_streams.type_pattern_alerts(on_event_time(replay.stream)), replay)
+    events = EVENTS.read(spark, data_dir).select("transaction_id", *PAIR_INPUTS)
+    replay = Replay.split(events, F.col("event_time") < time_literal(stop_at))
+    alerts = rule_streams.type_pattern_alerts(on_event_time(replay.stream), spread=_spread(events))
+    return _landed(alerts, replay)
+
+
+def stream_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four rules in one query over a stream of events that are decoded already."""
+    events, spread = EVENTS.stream(spark, data_dir), _spread(EVENTS.read(spark, data_dir))
+    return _landed(rule_streams.all_alerts(on_event_time(events), spread=spread))
 
 
 def stream_late_metrics(

@@ -47,6 +47,7 @@ STREAM_HIGH_AMOUNT_SQL = HIGH_AMOUNT_ALERTS_SQL
 STREAM_RAPID_FIRE_SQL = closed(RAPID_FIRE_ALERTS_SQL, 60, "txn_events")
 STREAM_DRAIN_ACCOUNT_SQL = closed(DRAIN_ACCOUNT_ALERTS_SQL, 600, "txn_events")
 STREAM_TYPE_PATTERN_SQL = TYPE_PATTERN_ALERTS_SQL
+STREAM_ALL_ALERTS_SQL = alerts_of("txn_events", closed_only=True)
 
 STREAM_LATE_METRICS_SQL = f"""
 WITH first_watermark AS (

@@ -74,13 +74,13 @@ def tiled(
     earlier: Side,
     later: Side,
     within_ms: Column | int,
-    stripes: Column | None = None,
+    stripes: tuple[Column, Column] | None = None,
     rows_per_stripe: int = ROWS_PER_STRIPE,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides copied into each ``TILE`` in which they can meet a row of the other side.
 
     Tables are counted first to find the crowded cells. Streams cannot be counted, so they pass
-    ``stripes``, an expression over ``account`` that says how often to split each side.
+    ``stripes``: for each side, an expression over ``account`` that says how often to split it.
     """
     start, width = F.col(earlier.millis), within_ms + 1
     sides = [
@@ -97,7 +97,7 @@ def tiled(
             for rows in sides
         ]
     else:
-        sides = [rows.withColumns(dict.fromkeys(stripe_columns, stripes)) for rows in sides]
+        sides = [rows.withColumns(dict(zip(stripe_columns, stripes))) for rows in sides]
     return (
         _into_tiles(sides[0], earlier, "_earlier", "_later"),
         _into_tiles(sides[1], later, "_later", "_earlier"),
@@ -109,7 +109,7 @@ def interval_join(
     later: Side,
     within_ms: int,
     condition: Column,
-    stripes: Column | None = None,
+    stripes: tuple[Column, Column] | None = None,
     rows_per_stripe: int = ROWS_PER_STRIPE,
 ) -> DataFrame:
     """Pairs of equal ``account`` that meet the condition and lie 0 to ``within_ms`` apart."""

@@ -24,6 +24,8 @@ def _halved(tiles: DataFrame, within_ms: Column | int) -> DataFrame:
     asks, amount, kind, place = (F.col(name) for name in ("asks", "bar", "_kind", "_place"))
     tile = Window.partitionBy(*TILE)
     moment = F.col("ms") + F.when(kind == _CLOSES, within_ms).otherwise(0)
+    # Neighbours of one kind cannot be partners, so they share a place and are never parted.
+    in_time = tile.orderBy("_moment", kind)
     has_a_chance = F.when(asks, amount <= F.max(F.when(~asks, amount)).over(tile)).otherwise(
         amount >= F.min(F.when(asks, amount)).over(tile)
     )
@@ -39,7 +41,9 @@ def _halved(tiles: DataFrame, within_ms: Column | int) -> DataFrame:
         tiles.withColumn("_has_a_chance", has_a_chance)
         .where("_has_a_chance")
         .withColumn("_kind", F.when(~asks, _ANSWERS).when(in_own_cell, _OPENS).otherwise(_CLOSES))
-        .withColumn("_place", F.row_number().over(tile.orderBy(moment, kind)) - 1)
+        .withColumn("_moment", moment)
+        .withColumn("_turns", kind != F.lag(kind).over(in_time))
+        .withColumn("_place", F.count_if("_turns").over(in_time))
         .withColumn("_halvings", halvings)
         .withColumn("_level", F.explode(F.sequence(F.lit(1), "_halvings")))
         .where(kind != F.when(in_later_half, _OPENS).otherwise(_CLOSES))

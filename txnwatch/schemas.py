@@ -35,6 +35,8 @@ RAPID_FIRE = "RAPID_FIRE"
 DRAIN_ACCOUNT = "DRAIN_ACCOUNT"
 TYPE_PATTERN = "TYPE_PATTERN"
 RULE_NAMES = (HIGH_AMOUNT, RAPID_FIRE, DRAIN_ACCOUNT, TYPE_PATTERN)
+# An optional rule that the detector does not run.
+SPLIT_AMOUNT = "SPLIT_AMOUNT"
 
 
 class WireField(NamedTuple):

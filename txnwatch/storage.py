@@ -26,7 +26,11 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # Fetched as one text, because a JVM call per entry is slow for a table with many versions.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    entries = f",{listing}".split(f",{file_system.getUri().getScheme()}:/")[1:]
+    names = map(posixpath.basename, entries)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType
 from txnwatch.operators.behaviour import sender_records
 from txnwatch.operators.messages import conform_alert_messages
 from txnwatch.operators.reports import account_totals
-from txnwatch.operators.sketches import heavy_accounts
+from txnwatch.operators.sketches import HEAVY_ACCOUNT, heavy_accounts
 from txnwatch.schemas import DOUBLE, LONG, TEXT, TIME, struct_of
 from txnwatch.session import cached
 from txnwatch.sinks.quarantine import Quarantine
@@ -65,8 +65,7 @@ class HeavyAccounts(SnapshotTable):
     """The senders and receivers that dominate the stream so far. The state is two sketches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = {"role": TEXT, "account": TEXT, "estimated_rows": LONG, "role_rows": LONG}
-        super().__init__(spark, path, struct_of(columns))
+        super().__init__(spark, path, HEAVY_ACCOUNT)
 
     def start(self, events: DataFrame, run: Run) -> StreamingQuery:
         def write(batch: DataFrame, load_id: str) -> None:

@@ -2,16 +2,20 @@
 
 import time
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
+from txnwatch.operators.checked import Checked
 from txnwatch.operators.messages import decode_transactions
 from txnwatch.operators.rules import detected_now
+from txnwatch.schemas import PUBLISHED_EVENT
 from txnwatch.sinks.outputs import Outputs
-from txnwatch.streaming.rules import JoinSpread, all_alerts, minute_metrics, on_event_time
+from txnwatch.streaming.rules import all_alerts, minute_metrics, on_event_time
 from txnwatch.streaming.runtime import Run, append_to_files, fan_out
+from txnwatch.streaming.spread import JoinSpread
 
 # Progress is saved with every micro-batch, so this also bounds the work that a restart repeats.
 DEFAULT_TRIGGER_SECONDS = 10
@@ -55,6 +59,9 @@ class Detector:
     It runs in two stages, because Spark reads a source once per branch of a query and the rules,
     the metric and the quarantine make seven. The first stage reads and decodes each message once
     and lands it as Parquet beside the checkpoint; the second reads only the columns it needs.
+
+    On its first start it learns which accounts are hot, from ``typical_events`` or else from the
+    messages decoded by then.
     """
 
     messages: DataFrame
@@ -62,7 +69,7 @@ class Detector:
     checkpoint: str
     rules: Rules = DEFAULT_RULES
     delay_seconds: int = DEFAULT_DELAY_SECONDS
-    spread: JoinSpread = JoinSpread()
+    typical_events: DataFrame | None = None
 
     def run_available(self) -> None:
         """Work off the messages that are waiting, as one backlog, and stop."""
@@ -83,20 +90,28 @@ class Detector:
             raise
         return running
 
+    @cached_property
+    def _decoded(self) -> Checked:
+        return decode_transactions(self.messages)
+
     @property
     def _landing(self) -> str:
         return f"{self.checkpoint}/decoded"
 
     def _decode(self, run: Run) -> StreamingQuery:
-        decoded = decode_transactions(self.messages).rows
-        return append_to_files(decoded, self._landing, run.stage("decode"))
+        return append_to_files(self._decoded.rows, self._landing, run.stage("decode"))
+
+    def _spread(self) -> JoinSpread:
+        typical = self.typical_events
+        if typical is None:
+            typical = self.messages.sparkSession.read.schema(PUBLISHED_EVENT).parquet(self._landing)
+        return JoinSpread.learn_once(typical, f"{self.checkpoint}/hot_accounts")
 
     def _detect(self, run: Run) -> StreamingQuery:
-        decoded = decode_transactions(self.messages)
-        reader = self.messages.sparkSession.readStream.schema(decoded.rows.schema)
-        landed = decoded.over(reader.parquet(self._landing))
+        reader = self.messages.sparkSession.readStream.schema(self._decoded.rows.schema)
+        landed = self._decoded.over(reader.parquet(self._landing))
         events = on_event_time(landed.accepted, self.delay_seconds)
-        alerts = detected_now(all_alerts(events, self.rules, self.spread))
+        alerts = detected_now(all_alerts(events, self.rules, self._spread()))
         routes = [
             (alerts, [self.outputs.store_alerts, self.outputs.publish_alerts]),
             (minute_metrics(events), [self.outputs.store_metrics]),

@@ -1,8 +1,11 @@
 """Streaming jobs that land transactions: CSV files as they arrive, and events without retries."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,8 +64,17 @@ def without_retries(events: DataFrame, memory: timedelta = timedelta(hours=1)) -
     bounded. An old or missing event time loses nothing. The stream must follow ``published_at``
     to within ``memory``.
     """
+
+    # Spark's streaming de-duplication shuffles every copy to one task, so a storm of retries is
+    # thinned where it is read.
+    def first_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["transaction_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
     return (
-        events.withColumn("_published", to_instant("published_at"))
+        events.mapInArrow(first_in_each_batch, events.schema)
+        .withColumn("_published", to_instant("published_at"))
         .withWatermark("_published", f"{memory // timedelta(milliseconds=1)} milliseconds")
         .dropDuplicates(["transaction_id", "_published"])
         .drop("_published")

@@ -4,10 +4,7 @@ A window is emitted once, when the watermark passes its end, and is then forgott
 moves between micro-batches, so rows that arrive together are never late for each other.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
@@ -15,24 +12,7 @@ from txnwatch.functions.times import from_instant, to_instant
 from txnwatch.operators import rules as batch_rules
 from txnwatch.operators.metrics import as_metric_rows, metric_measures
 from txnwatch.operators.rules import Totals, WindowRule
-
-
-@dataclass(frozen=True)
-class JoinSpread:
-    """Over how many stripes the streaming pair rule deals each side of an account.
-
-    Every waiting row is kept once per stripe, so only accounts known to be hot get many; find
-    them with ``sketches.heavy_accounts``. These values shape the saved state and must not change
-    while a checkpoint is in use.
-    """
-
-    stripes: int = 2
-    hot_accounts: Sequence[str] = ()
-    hot_stripes: int = 32
-
-    def column(self) -> Column:
-        is_hot = F.col("account").isin(list(self.hot_accounts))
-        return F.when(is_hot, self.hot_stripes).otherwise(self.stripes)
+from txnwatch.streaming.spread import NO_SPREAD, JoinSpread
 
 
 def on_event_time(events: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
@@ -61,10 +41,10 @@ def window_alerts(events: DataFrame, rule: WindowRule) -> DataFrame:
 
 
 def type_pattern_alerts(
-    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = JoinSpread()
+    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = NO_SPREAD
 ) -> DataFrame:
     """An alert as soon as both rows of a pair are in. Rows are kept only while they can match."""
-    pairs = batch_rules.cash_out_pairs(events, rules, keep=["instant"], stripes=spread.column())
+    pairs = batch_rules.cash_out_pairs(events, rules, keep=["instant"], stripes=spread.stripes())
     # Restating the time limit on the watermarked columns tells Spark when to forget a row.
     start = F.col("transfer_instant")
     end = start + F.expr(f"INTERVAL {rules.cash_out_seconds} SECONDS")
@@ -72,7 +52,7 @@ def type_pattern_alerts(
 
 
 def all_alerts(
-    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = JoinSpread()
+    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = NO_SPREAD
 ) -> DataFrame:
     return batch_rules.in_one_shape(
         batch_rules.high_amount_alerts(events, rules),
