@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_data import awkward_tables, write_tables
 from tests.compare import assert_same_rows
-from tests.rows import at
+from tests.rows import at, message
 from txnwatch.jobs import training
 from txnwatch.models.anomaly import anomaly_scores
 from txnwatch.plans import estimates, ingest, streams
@@ -16,14 +17,23 @@ from txnwatch.sources.tables import EVENTS
 HELD_OUT_FROM = at(3 * 86_400)
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root) -> str:
-    return f"{data_root}/sf0.1"
+@pytest.fixture(scope="module", params=["made up", "sf0.1"])
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    """Realistic data, and awkward rows whose frauds are exactly their very large amounts."""
+    if request.param != "made up":
+        return f"{data_root}/{request.param}"
+    rows = [
+        {**row, "is_fraud": None if row["is_fraud"] is None else int((row["amount"] or 0) > 1e6)}
+        for row in awkward_tables(seed=2)["txn_events"]
+    ]
+    messages = [*map(message, rows), {"payload": "cut off on purpose {"}]
+    tables = {"txn_events": rows, "txn_messages": messages}
+    return write_tables(str(tmp_path_factory.mktemp("learnable")), tables)
 
 
 @pytest.fixture(scope="module")
-def events(large_dir) -> pd.DataFrame:
-    return pd.read_parquet(EVENTS.path(large_dir))
+def events(data_dir) -> pd.DataFrame:
+    return pd.read_parquet(EVENTS.path(data_dir))
 
 
 def as_pandas(rows) -> pd.DataFrame:
@@ -36,13 +46,13 @@ def auc(scored: pd.DataFrame, score: str) -> float:
     return (labelled[score].rank()[fraud].mean() - (fraud.sum() + 1) / 2) / (~fraud).sum()
 
 
-def test_active_accounts_are_within_five_percent(spark, large_dir, events):
+def test_active_accounts_are_within_five_percent(spark, data_dir, events):
     timed = events.dropna(subset="event_time")
     periods = {("total", None): timed}
     for grain, unit in (("hour", "h"), ("day", "D")):
         starts = timed["event_time"].dt.floor(unit)
         periods |= {(grain, start.to_pydatetime()): rows for start, rows in timed.groupby(starts)}
-    for row in estimates.approx_active_accounts(spark, large_dir).collect():
+    for row in estimates.approx_active_accounts(spark, data_dir).collect():
         period = periods.pop((row["grain"], row["period_start"]))
         assert row["txn_count"] == len(period)
         assert row["senders"] == pytest.approx(period["name_orig"].nunique(), rel=0.05, abs=2)
@@ -50,9 +60,9 @@ def test_active_accounts_are_within_five_percent(spark, large_dir, events):
     assert not periods
 
 
-def test_quantiles_are_within_a_thousandth_of_their_rank(spark, large_dir, events):
+def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir, events):
     types = events["txn_type"]
-    for row in estimates.approx_amount_quantiles(spark, large_dir).collect():
+    for row in estimates.approx_amount_quantiles(spark, data_dir).collect():
         of_type = types.isna() if row["txn_type"] is None else types == row["txn_type"]
         amounts, share = events["amount"][of_type].dropna(), row["per_mille"] / 1000
         assert (row["txn_count"], row["above_threshold"]) == (len(amounts), (amounts > 2e5).sum())
@@ -60,8 +70,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, large_dir, event
         assert (amounts <= row["amount"]).mean() >= share - 0.001
 
 
-def test_no_heavy_account_is_missed_and_no_light_one_reported(spark, large_dir, events):
-    heavy = streams.stream_heavy_accounts(spark, large_dir).collect()
+def test_no_heavy_account_is_missed_and_no_light_one_reported(spark, data_dir, events):
+    heavy = streams.stream_heavy_accounts(spark, data_dir).collect()
     for role, accounts in (("sender", "name_orig"), ("receiver", "name_dest")):
         counts, total = events[accounts].value_counts(), events[accounts].count()
         found = {row["account"]: row for row in heavy if row["role"] == role}
@@ -71,8 +81,8 @@ def test_no_heavy_account_is_missed_and_no_light_one_reported(spark, large_dir,
             assert abs(row["estimated_rows"] - counts[account]) <= 0.001 * total
 
 
-def test_the_classifier_ranks_later_days_well_and_reports_it(spark, large_dir, folder):
-    events = EVENTS.read(spark, large_dir)
+def test_the_classifier_ranks_later_days_well_and_reports_it(spark, data_dir, folder):
+    events = EVENTS.read(spark, data_dir)
     scored = as_pandas(training.train_and_score(events, HELD_OUT_FROM, folder))
     probability = scored["fraud_probability"]
     assert scored["transaction_id"].is_unique and probability.between(0, 1).all()
@@ -82,22 +92,22 @@ def test_the_classifier_ranks_later_days_well_and_reports_it(spark, large_dir, f
     assert reported == pytest.approx(auc(scored, "fraud_probability"), abs=0.005)
 
 
-def test_the_triage_queue_puts_fraud_first(spark, large_dir):
-    queue = as_pandas(estimates.alert_triage_model(spark, large_dir))
+def test_the_triage_queue_puts_fraud_first(spark, data_dir):
+    queue = as_pandas(estimates.alert_triage_model(spark, data_dir))
     in_order = queue.sort_values(["priority", "transaction_id"], ascending=[False, True])
     assert list(in_order["queue_place"]) == list(range(1, len(queue) + 1))
     assert auc(queue, "priority") > 0.85
 
 
-def test_a_saved_model_scores_every_decodable_message(spark, large_dir):
-    scored = as_pandas(streams.stream_fraud_scoring(spark, large_dir))
-    assert len(scored) == ingest.json_decode(spark, large_dir).count()
+def test_a_saved_model_scores_every_decodable_message(spark, data_dir):
+    scored = as_pandas(streams.stream_fraud_scoring(spark, data_dir))
+    assert len(scored) == ingest.json_decode(spark, data_dir).count()
     assert scored["fraud_probability"].between(0, 1).all()
     assert auc(scored, "fraud_probability") > 0.85
 
 
-def test_outliers_are_the_top_percent_and_lean_towards_fraud(spark, large_dir, events):
-    scored = as_pandas(estimates.anomaly_scores(spark, large_dir))
+def test_outliers_are_the_top_percent_and_lean_towards_fraud(spark, data_dir, events):
+    scored = as_pandas(estimates.anomaly_scores(spark, data_dir))
     assert scored["anomaly_score"].count() == events["transaction_id"].nunique()
     in_order = scored.sort_values(["anomaly_score", "transaction_id"], ascending=[False, True])
     top = math.ceil(len(scored) / 100)
@@ -110,8 +120,9 @@ def test_outliers_are_the_top_percent_and_lean_towards_fraud(spark, large_dir, e
     [training.train_and_score, training.build_triage_queue, lambda rows, *_: anomaly_scores(rows)],
     ids=["classifier", "triage", "anomaly"],
 )
-def test_labels_of_scored_transactions_change_no_score(spark, awkward_dir, folder, score):
+def test_neither_row_order_nor_held_out_labels_change_a_score(spark, awkward_dir, folder, score):
     events, label = EVENTS.read(spark, awkward_dir), F.col("is_fraud")
     held_out = F.col("event_time").cast("date") >= HELD_OUT_FROM.date()
-    flipped = events.withColumn("is_fraud", F.when(held_out, 1 - label).otherwise(label))
+    shuffled = events.repartition(5)
+    flipped = shuffled.withColumn("is_fraud", F.when(held_out, 1 - label).otherwise(label))
     assert_same_rows(*(score(e, HELD_OUT_FROM, folder).drop("is_fraud") for e in (events, flipped)))

@@ -47,7 +47,7 @@ def matching(asking: list[tuple], answering: list[tuple], within: int) -> list[t
 
 def side(spark, rows: list[tuple], role: str) -> Side:
     names = (f"{role}_id", "account", f"{role}_ms", f"{role}_bar", f"{role}_copies")
-    return Side(spark.createDataFrame(rows, LEG).toDF(*names), f"{role}_ms", f"{role}_id")
+    return Side(spark.createDataFrame(rows, LEG).toDF(*names), f"{role}_ms")
 
 
 @pytest.mark.parametrize("within", [0, 100])

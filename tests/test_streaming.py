@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_data import write_tables
 from tests.compare import assert_same_rows
 from tests.rows import (
     CSV_HEADER,
@@ -19,6 +20,7 @@ from tests.rows import (
     message,
     transfer,
 )
+from txnwatch.plans.streams import detect_fraud_live
 from txnwatch.schemas import MESSAGE, TEXT, struct_of
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.streaming import rules
@@ -62,14 +64,15 @@ def test_the_detector_resumes_after_a_stop_and_after_a_half_written_batch(spark,
 
 
 def test_the_live_detector_keeps_late_events_out_of_closed_windows_only(spark, folder):
-    inbox, outputs = Inbox(spark, folder, MESSAGE), Outputs.in_folder(spark, f"{folder}/out")
+    in_time = [*(event("burst", 0) for _ in range(4)), event("clock", 1000)]
     late = [*(event("late burst", 0) for _ in range(4)), cash_out("late and large", 0, 1e6)]
-    with Detector(inbox.stream, outputs, f"{folder}/checkpoint").start(every_seconds=0) as running:
-        for delivery in ([event("clock", 1000)], late):
-            inbox.deliver([*map(message, delivery)])
-            running.catch_up()
-    assert column(outputs.alert_table.read(), "account_orig") == ["late and large"]
-    assert outputs.metric_table.read().isEmpty()
+    messages = [
+        {**message(row), "published_at": at(arrival)}
+        for arrival, rows in ((1000, in_time), (2000, late))
+        for row in rows
+    ]
+    alerts = detect_fraud_live(spark, write_tables(folder, {"txn_messages": messages}))
+    assert Counter(column(alerts, "account_orig")) == {"burst": 6, "late and large": 1}
     assert not spark.streams.active
 
 

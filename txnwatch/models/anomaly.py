@@ -1,9 +1,11 @@
 """Label-free outlier scores from per-type histograms (Goldstein and Dengel, 2012)."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.models.features import FEATURE_INPUTS, share_of_balance
+from txnwatch.models.features import share_of_balance
 from txnwatch.operators.transactions import distinct_transactions
 from txnwatch.primitives.numbering import rank_rows
 from txnwatch.schemas import KNOWN_TYPES
@@ -12,6 +14,9 @@ from txnwatch.storage import materialize
 # Bins per feature. Bin 0 holds missing values and bin 1 negative ones.
 _BINS = 64
 
+# The rank of an estimated quantile is off by at most one part in this many.
+_QUANTILE_ACCURACY = 10_000
+
 
 def _log_bin(value: Column, unit: float) -> Column:
     """Bins that double in width from ``unit`` upwards."""
@@ -19,8 +24,8 @@ def _log_bin(value: Column, unit: float) -> Column:
     return F.when(value >= 0, doublings + 2).when(value < 0, 1).otherwise(0)
 
 
-def _bins() -> Column:
-    """An array with the transaction's bin for each feature; no two features share a number."""
+def _bins() -> dict[str, Column]:
+    """The transaction's bin for each feature; no two features share a number."""
     bins = [
         _log_bin(F.col("amount"), unit=1),
         _log_bin(share_of_balance(), unit=1e-4),
@@ -28,22 +33,42 @@ def _bins() -> Column:
         _log_bin(F.col("old_balance_dest"), unit=1_000),
         F.coalesce(F.hour("event_time") + 2, F.lit(0)),
     ]
-    return F.array(*((number + place * _BINS).cast("int") for place, number in enumerate(bins)))
+    return {f"bin_{place}": (bin_ + place * _BINS).cast("int") for place, bin_ in enumerate(bins)}
 
 
-def _surprise_by_type(binned: DataFrame) -> DataFrame:
-    """Per type, a map from each bin to the log of how much rarer it is than its feature's mode."""
+def _surprise_by_type(binned: DataFrame, features: list[str]) -> DataFrame:
+    """Per type, for each bin, the log of how much rarer it is than its feature's mode."""
     feature = Window.partitionBy("kind", F.floor(F.col("bin") / _BINS))
+    all_bins = F.sequence(F.lit(0), F.lit(len(features) * _BINS - 1))
     return (
-        binned.select("kind", F.explode("bins").alias("bin"))
+        binned.select("kind", F.explode(F.array(*features)).alias("bin"))
         .groupBy("kind", "bin")
         .count()
         .withColumn("surprise", F.log(F.max("count").over(feature) / F.col("count")))
         .groupBy("kind")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "surprise"))).alias("surprise"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "surprise"))).alias("seen"))
+        .select("kind", F.transform(all_bins, lambda bin_: F.col("seen")[bin_]).alias("surprise"))
     )
 
 
+def _is_among_top(scored: DataFrame, percent: int) -> Column:
+    """True for exactly the top ``percent`` of the rows, rounded up, ties going to smaller ids.
+
+    An estimated quantile, set safely low, leaves few rows to rank in search of the last one.
+    """
+    score, name = F.col("anomaly_score"), F.col("transaction_id")
+    safely_low = max(1 - percent / 100 - 10 / _QUANTILE_ACCURACY, 0.0)
+    count, least = scored.agg(
+        F.count("*"), F.percentile_approx(score, safely_low, _QUANTILE_ACCURACY)
+    ).first()
+    ranked, _ = rank_rows(scored.where(score >= least), [score.desc(), name], "place")
+    last = ranked.where(F.col("place") == math.ceil(count * percent / 100)).first()
+    if last is None:
+        return F.lit(False)
+    tied = (score == last["anomaly_score"]) & (name <= last["transaction_id"])
+    return (score > last["anomaly_score"]) | tied
+
+
 def anomaly_scores(events: DataFrame, outlier_percent: int = 1) -> DataFrame:
     """How unusual each distinct transaction is for its type, and whether it is among the top.
 
@@ -51,15 +76,13 @@ def anomaly_scores(events: DataFrame, outlier_percent: int = 1) -> DataFrame:
     also bounds the broadcast profiles to six rows.
     """
     kind = F.when(F.col("txn_type").isin(*KNOWN_TYPES), F.col("txn_type")).otherwise("")
+    bins = _bins()
     binned = materialize(
-        distinct_transactions(events, *FEATURE_INPUTS, "is_fraud").select(
-            "transaction_id", "is_fraud", kind.alias("kind"), _bins().alias("bins")
-        )
+        distinct_transactions(events.withColumns({"kind": kind, **bins}), "is_fraud", "kind", *bins)
     )
-    score = F.aggregate("bins", F.lit(0.0), lambda so_far, bin_: so_far + F.col("surprise")[bin_])
-    scored = binned.join(F.broadcast(_surprise_by_type(binned)), "kind").select(
+    profiles = materialize(_surprise_by_type(binned, list(bins)))
+    score = sum(F.col("surprise")[F.col(feature)] for feature in bins)
+    scored = binned.join(F.broadcast(profiles), "kind").select(
         "transaction_id", "is_fraud", score.alias("anomaly_score")
     )
-    ranked, count = rank_rows(scored, [F.desc("anomaly_score"), "transaction_id"], "place")
-    is_outlier = (F.col("place") - 1) * 100 < count * outlier_percent
-    return ranked.withColumn("is_outlier", is_outlier).drop("place")
+    return scored.withColumn("is_outlier", _is_among_top(scored, outlier_percent))

@@ -8,14 +8,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.models.features import transaction_features
+from txnwatch.models.features import FEATURE_INPUTS, transaction_features
 from txnwatch.operators.transactions import is_fraud, is_labelled
-from txnwatch.storage import checkpoint
+from txnwatch.storage import materialize
 
 # Trees only compare values, so extremes can be clamped and a missing value sorted below them.
 _LARGEST = 1e15
 _MISSING = -2 * _LARGEST
 
+_LEAST_PARTITIONS = 8
+_ROWS_PER_PARTITION = 500_000
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -43,17 +46,22 @@ class FraudModel:
     ) -> "FraudModel":
         """Learn from the labelled ones among distinct transactions.
 
-        The examples are put in a fixed order and checkpointed, because each tree's sample is
-        drawn by position: a rerun, or a task retried on another executor, draws the same rows.
+        Each tree draws its sample by position, so the examples are partitioned and sorted by id
+        alone. The same examples then give the same model, on any cluster and after any retry.
         """
+        labelled = materialize(
+            transactions.where(is_labelled()).select(
+                "transaction_id", "is_fraud", *FEATURE_INPUTS, *extra
+            )
+        )
+        if not (count := labelled.count()):
+            raise ValueError("there are no labelled transactions to learn from")
         label = F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES)
-        examples = checkpoint(
-            transactions.where(is_labelled())
+        examples = (
+            labelled.repartition(_LEAST_PARTITIONS + count // _ROWS_PER_PARTITION, "transaction_id")
             .sortWithinPartitions("transaction_id")
             .select(label, _feature_vector(extra).alias("features"))
         )
-        if examples.isEmpty():
-            raise ValueError("there are no labelled transactions to learn from")
         learner = RandomForestClassifier(
             numTrees=trees,
             maxDepth=depth,

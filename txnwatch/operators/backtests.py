@@ -19,7 +19,13 @@ from txnwatch.operators.rules import (
     merged_totals,
     rapid_fire,
 )
-from txnwatch.operators.tracing import PAIR_INPUTS, alert_identities, pair_legs, panes_behind_alerts
+from txnwatch.operators.tracing import (
+    PAIR_INPUTS,
+    alert_identities,
+    cash_out_legs,
+    panes_behind_alerts,
+    transfer_legs,
+)
 from txnwatch.operators.transactions import (
     distinct_transactions,
     is_fraud,
@@ -165,21 +171,22 @@ def type_pattern_sweep(
     share_percents: Sequence[int] = (80, 90, 100),
 ) -> DataFrame:
     """Pairs, transfers, fraudulent transfers and receivers for each time limit and share."""
-    outflows = distinct_transactions(events.where(is_outflow()), *PAIR_INPUTS, "is_fraud")
-    # Each time limit has cells of its own, so it becomes part of the key.
-    transfers, cash_outs = (
-        leg.withColumn("max_minutes", each_of(max_minutes))
-        .withColumn("account", F.struct("account", "max_minutes"))
-        .select("transaction_id", "account", "max_minutes", "ms", "amount", "copies", "is_fraud")
-        for leg in pair_legs(materialize(outflows))
-    )
-    paired = with_partners(
-        transfers.withColumn("share_percent", each_of(share_percents)).withColumn(
-            "bar", F.col("amount") * (F.col("share_percent") / 100)
+    transfers = transfer_legs(
+        distinct_transactions(events, *PAIR_INPUTS, "is_fraud").withColumn(
+            "share_percent", each_of(share_percents)
         ),
-        cash_outs.withColumn("bar", F.col("amount")),
-        F.col("max_minutes").cast("long") * MINUTE_MS,
+        share=F.col("share_percent") / 100,
+    ).select("transaction_id", "account", "ms", "bar", "copies", "is_fraud", "share_percent")
+    cash_outs = cash_out_legs(events).groupBy("account", "ms", "bar").count()
+
+    # Each time limit has cells of its own, so it becomes part of the key.
+    sides = (
+        side.withColumn("max_minutes", each_of(max_minutes)).withColumn(
+            "account", F.concat_ws(":", "account", "max_minutes")
+        )
+        for side in (transfers, cash_outs.withColumnRenamed("count", "copies"))
     )
+    paired = with_partners(*sides, F.col("max_minutes").cast("long") * MINUTE_MS)
     settings = {"max_minutes": max_minutes, "share_percent": share_percents}
     per_receiver = (
         paired.where("asks")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
 from txnwatch.functions.columns import all_present, record
+from txnwatch.functions.times import from_millis
 from txnwatch.operators.rules import follow_ups
 from txnwatch.operators.tracing import PAIR_INPUTS, paired_transactions
 from txnwatch.operators.transactions import (
@@ -34,9 +35,9 @@ def mule_accounts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Each transaction counts once, however often it is repeated or paired.
     """
-    incoming, amount = is_transfer(), F.col("amount")
+    incoming, amount = F.col("asks"), F.col("amount")
     return (
-        paired_transactions(_distinct_outflows(events), rules)
+        paired_transactions(_distinct_outflows(events), rules, "name_orig", "amount")
         .groupBy("account")
         .agg(
             F.count_distinct(F.when(incoming, F.col("name_orig"))).alias("senders"),
@@ -45,15 +46,15 @@ def mule_accounts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.sum(F.when(incoming, amount)).alias("amount_in"),
             F.sum(F.when(~incoming, amount)).alias("amount_out"),
             F.min(F.col("first_answer_ms") - F.col("ms")).alias("fastest_ms"),
-            F.max(F.when(~incoming, F.col("event_time"))).alias("last_cash_out"),
+            from_millis(F.max(F.when(~incoming, F.col("ms")))).alias("last_cash_out"),
         )
     )
 
 
 def mule_rings(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Accounts connected by TYPE_PATTERN alerts; a ring is named after its smallest account."""
-    cashed_out = paired_transactions(_distinct_outflows(events), rules).where(is_transfer())
-    links = materialize(undirected(cashed_out, "name_orig", "name_dest"))
+    cashed_out = paired_transactions(_distinct_outflows(events), rules, "name_orig").where("asks")
+    links = materialize(undirected(cashed_out, "name_orig", "account"))
     # Each link is counted at its smaller end.
     own_links = links.groupBy(F.col("a").alias("node")).count()
     members = connected_components(links)

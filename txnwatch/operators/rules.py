@@ -205,7 +205,7 @@ def _side(rows: DataFrame, role: str, account: str, keep: Sequence[str]) -> Side
         to_millis("event_time").alias(f"{role}_ms"),
         *(F.col(name).alias(f"{role}_{name}") for name in ("amount", *keep)),
     )
-    return Side(selected, f"{role}_ms", f"{role}_id")
+    return Side(selected, f"{role}_ms")
 
 
 def follow_ups(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
 from txnwatch.functions.columns import all_present, fingerprint
-from txnwatch.functions.times import from_millis, to_millis
+from txnwatch.functions.times import each_cell, from_millis, to_millis
 from txnwatch.operators.rules import (
     WindowRule,
     event_totals,
@@ -29,7 +29,6 @@ from txnwatch.storage import materialize
 # The event columns that the pair rule reads, and that all rules read, besides the id.
 PAIR_INPUTS = ("txn_type", "amount", "name_orig", "name_dest", "event_time")
 RULE_INPUTS = (*PAIR_INPUTS, "old_balance_orig")
-_PAIR_LEG = ("transaction_id", "copies", *PAIR_INPUTS)
 
 # The flag column that ``with_rule_flags`` adds for each rule.
 RULE_FLAGS = {name: name.lower() for name in RULE_NAMES}
@@ -120,44 +119,46 @@ def _behind_window_alerts(
     """Which transactions, or which ``among`` a part of them, stand behind the rule's alerts."""
     seen = transactions.where(rule.looks_at)
     panes = by_pane(seen, rule.hop).agg(*event_totals(F.col("copies")), lanes_used())
+    extent = (F.min("pane_ms").alias("first_ms"), F.max("pane_ms").alias("last_ms"))
     alerted = (
-        panes_behind_alerts(panes, rule)
-        .groupBy("name_orig", "pane_ms", "lanes")
-        .agg(F.count("*").alias("alert_count"))
+        fired_windows(panes, rule, *extent, F.bit_or("lanes").alias("lanes"))
+        .withColumn("pane_ms", each_cell("first_ms", "last_ms", rule.hop.slide_ms))
+        .groupBy("name_orig", "pane_ms")
+        .agg(F.count("*").alias("alert_count"), F.bit_and("lanes").alias("lanes"))
     )
     asked = seen if among is None else among.where(rule.looks_at)
     behind = join_back(with_pane(asked, rule.hop), alerted, ["name_orig", "pane_ms"])
     return _listed(behind, rule.name)
 
 
-def pair_legs(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The transfers and the cash-outs that could pair, each with the ``account`` in the middle."""
+def _legs(rows: DataFrame, account: str) -> DataFrame:
+    placed = rows.withColumns({"account": F.col(account), "ms": to_millis("event_time")})
+    return placed.where(all_present(account, "event_time", "amount"))
 
-    def leg(rows: DataFrame, account: str) -> DataFrame:
-        placed = rows.withColumns({"account": F.col(account), "ms": to_millis("event_time")})
-        return placed.where(all_present(account, "event_time", "amount"))
 
-    return (
-        leg(transactions.where(is_transfer()), "name_dest"),
-        leg(transactions.where(is_cash_out()), "name_orig"),
-    )
+def transfer_legs(events: DataFrame, share: Column | float) -> DataFrame:
+    """Transfers as the asking side of ``with_partners``: each needs a share of its amount."""
+    transfers = _legs(events.where(is_transfer()), "name_dest")
+    return transfers.withColumn("bar", F.col("amount") * share)
 
 
-def paired_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def cash_out_legs(events: DataFrame) -> DataFrame:
+    """Cash-outs as the answering side of ``with_partners``."""
+    return _legs(events.where(is_cash_out()), "name_orig").withColumn("bar", F.col("amount"))
+
+
+def paired_transactions(transactions: DataFrame, rules: Rules, *keep: str) -> DataFrame:
     """The distinct transactions that are part of some TYPE_PATTERN pair; see ``with_partners``."""
-    transfers, cash_outs = pair_legs(transactions)
-    return with_partners(
-        transfers.withColumn("bar", F.col("amount") * rules.cash_out_share),
-        cash_outs.withColumn("bar", F.col("amount")),
-        rules.cash_out_ms,
-    )
+    columns = ("transaction_id", "account", "ms", "bar", "copies", *keep)
+    transfers = transfer_legs(transactions, rules.cash_out_share).select(*columns)
+    return with_partners(transfers, cash_out_legs(transactions).select(*columns), rules.cash_out_ms)
 
 
 def flagged_transactions(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every transaction behind an alert, per rule, with the number of alerts it stands behind."""
     transactions = materialize(distinct_transactions(events, *RULE_INPUTS))
     large = transactions.where(is_high_amount(rules)).withColumnRenamed("copies", "alert_count")
-    paired = paired_transactions(transactions.select(*_PAIR_LEG), rules)
+    paired = paired_transactions(transactions, rules, "name_orig", "amount")
     pair_count = F.col("copies") * F.col("partners")
     return _union(
         _listed(large, HIGH_AMOUNT),
@@ -180,7 +181,7 @@ def with_rule_flags(
     behind = {
         rule.name: _behind_window_alerts(transactions, rule, wanted) for rule in window_rules(rules)
     }
-    behind[TYPE_PATTERN] = paired_transactions(transactions.select(*_PAIR_LEG), rules)
+    behind[TYPE_PATTERN] = paired_transactions(transactions, rules)
 
     flags = [RULE_FLAGS[name] for name in behind]
     marks = (

@@ -24,11 +24,10 @@ _MOST_TILED_CELLS = 100_000
 
 
 class Side(NamedTuple):
-    """One input: rows with an ``account`` column, and the names of their time and id columns."""
+    """One input: rows with an ``account`` column, and the name of their time column."""
 
     rows: DataFrame
     millis: str
-    row_id: str
 
 
 def _cell_hash() -> Column:
@@ -61,11 +60,12 @@ def _stripe_counts(earlier: DataFrame, later: DataFrame, rows_per_stripe: int) -
 
 def _into_tiles(rows: DataFrame, side: Side, own: str, other: str) -> DataFrame:
     # The partition id deals out copies of one row, and a retried task deals them the same way.
-    dealt = F.xxhash64(side.row_id, side.millis, F.spark_partition_id())
+    dealt = F.xxhash64(*side.rows.columns, F.spark_partition_id())
+    stripes = F.col(f"{own}_stripes")
     return rows.select(
         *side.rows.columns,
         "_cell",
-        F.pmod(dealt, F.col(f"{own}_stripes")).cast("int").alias(own),
+        F.when(stripes > 1, F.pmod(dealt, stripes).cast("int")).otherwise(0).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}_stripes") - 1)).alias(other),
     )
 

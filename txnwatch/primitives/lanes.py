@@ -42,11 +42,11 @@ def join_back(
     spread = (
         summary.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANE_COUNT - 1))))
         .where(F.getbit("lanes", "_lane") == 1)
-        .withColumn("_address", F.struct(*keys, "_lane"))
-        .drop(*keys, "lanes", "_lane")
+        .withColumnsRenamed({key: f"_{key}" for key in keys})
     )
-    addressed = rows.withColumn("_address", F.struct(*keys, _lane(by).alias("_lane")))
-    return addressed.join(spread, "_address", how).drop("_address")
+    same_group = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    joined = rows.join(spread, [*same_group, _lane(by) == F.col("_lane")], how)
+    return joined.drop("lanes", "_lane", *(f"_{key}" for key in keys))
 
 
 def _hottest(counts: DataFrame, hot_rows: int) -> list[int]:

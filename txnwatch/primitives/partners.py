@@ -59,13 +59,13 @@ def with_partners(
 ) -> DataFrame:
     """The rows of both inputs that have a partner in the other, with totals over their partners.
 
-    Both inputs hold distinct rows with ``transaction_id``, ``account``, ``ms``, ``bar`` and
-    ``copies``. An answer is a partner if it has the same account, comes 0 to ``within_ms`` later
-    and its bar is at least as high. ``partners`` sums the partners' copies, ``asks`` tells the
-    inputs apart, and an asking row also gets the time of its ``first_answer_ms``.
+    Both inputs hold distinct rows with at least ``account``, ``ms``, ``bar`` and ``copies``. An
+    answer is a partner if it has the same account, comes 0 to ``within_ms`` later and its bar is
+    at least as high. ``partners`` sums the partners' copies, ``asks`` tells the inputs apart, and
+    an asking row also gets the time of its ``first_answer_ms``.
     """
     sides = (
-        Side(rows.withColumn("asks", F.lit(asks)), "ms", "transaction_id")
+        Side(rows.withColumn("asks", F.lit(asks)), "ms")
         for rows, asks in ((asking, True), (answering, False))
     )
     one, other = tiled(*sides, within_ms, rows_per_stripe=rows_per_stripe)

@@ -27,7 +27,7 @@ def _merge(spans: DataFrame, keys: Sequence[str], measures: dict[str, Callable])
 
 
 def merge_spans(
-    spans: DataFrame, keys: Sequence[str], longest_ms: int, /, **measures: Callable[[str], Column]
+    spans: DataFrame, /, keys: Sequence[str], longest_ms: int, **measures: Callable[[str], Column]
 ) -> DataFrame:
     """Merge a key's spans ``[start_ms, end_ms)`` that overlap, directly or through others.
 

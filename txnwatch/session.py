@@ -18,17 +18,22 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the user has not chosen."""
+def configured(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
+    """For the length of the block, apply the overrides and the defaults the user has not set."""
     with _CHANGING_SETTINGS:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *overrides)}
         try:
-            for key in missing:
-                spark.conf.set(key, settings[key])
+            for key, value in before.items():
+                spark.conf.set(key, overrides.get(key) or value or defaults[key])
             yield
         finally:
-            for key in missing:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager

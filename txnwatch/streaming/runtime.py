@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnwatch import storage
-from txnwatch.session import defaults, is_single_machine, side_by_side
+from txnwatch.session import configured, is_single_machine, side_by_side
 
 # State lives on the executors' disks and only its changes are saved, so it may outgrow memory.
 # Counting its rows would cost a second lookup for each write.
@@ -50,12 +50,12 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(run.every_seconds * 1000)} milliseconds")
-    settings = dict(_STATE_DEFAULTS)
+    defaults, overrides = dict(_STATE_DEFAULTS), {}
     if is_single_machine(spark):
-        # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_FILE_MANAGER
-    with defaults(spark, settings):
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_FILE_MANAGER
+        # State partitions are never coalesced, so more of them than cores only adds overhead.
+        overrides["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with configured(spark, defaults, overrides):
         return writer.option("checkpointLocation", run.checkpoint).start()
 
 
