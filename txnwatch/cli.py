@@ -23,7 +23,7 @@ from txnwatch.jobs.metrics import merge_late_metrics
 from txnwatch.schemas import PUBLISHED_EVENT
 from txnwatch.sinks.jdbc import ALERT_LAYOUT, METRIC_LAYOUT, JdbcTable
 from txnwatch.sinks.outputs import Outputs
-from txnwatch.sinks.quarantine import Quarantine, RejectedRowError
+from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AlertTable
 from txnwatch.sinks.topics import FolderTopic, KafkaTopic, Topic
 from txnwatch.streaming.detector import DEFAULT_TRIGGER_SECONDS, Detector
@@ -272,7 +272,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.action(args)
-    except (FileNotFoundError, RejectedRowError) as error:
+    except (FileNotFoundError, ValueError) as error:
         print(f"txnwatch: {error}", file=sys.stderr)
         return 1
     return 0

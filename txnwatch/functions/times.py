@@ -11,6 +11,7 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MILLISECOND = "INTERVAL '0.001' SECOND"
 
 
 def _column(value: Column | str) -> Column:
@@ -24,12 +25,11 @@ def time_literal(moment: date | datetime) -> Column:
 
 def to_millis(time: Column | str) -> Column:
     """Whole milliseconds since 1970."""
-    seconds = (_column(time) - F.expr(_EPOCH)).cast("decimal(19,6)")
-    return F.floor(seconds * 1000).cast("long")
+    return F.call_function("div", _column(time) - F.expr(_EPOCH), F.expr(_MILLISECOND))
 
 
 def from_millis(millis: Column | str) -> Column:
-    return F.expr(_EPOCH) + _column(millis) * F.expr("INTERVAL '0.001' SECOND")
+    return F.expr(_EPOCH) + _column(millis) * F.expr(_MILLISECOND)
 
 
 def to_instant(time: Column | str) -> Column:

@@ -18,12 +18,13 @@ from txnwatch.operators.messages import encode_transactions
 from txnwatch.operators.metrics import minute_metrics
 from txnwatch.operators.reports import rule_summary
 from txnwatch.schemas import LEDGER_EVENT
-from txnwatch.session import cached
+from txnwatch.session import side_by_side
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AppendTable
 from txnwatch.sinks.topics import Topic
 from txnwatch.sources.ledger import read_ledger
+from txnwatch.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +80,13 @@ def process_history(
     outputs = Outputs.in_folder(spark, folder, strict)
     bad_lines = Quarantine(spark, f"{folder}/quarantine/lines", strict)
     events = ingest_ledger(spark, ledger_path, f"{folder}/transactions", bad_lines, load_id)
-    append_alerts(events, outputs, load_id, rules)
-    with cached(minute_metrics(events)) as metrics:
-        outputs.store_metrics(metrics, load_id)
+    side_by_side(
+        spark,
+        [
+            lambda: append_alerts(events, outputs, load_id, rules),
+            lambda: outputs.store_metrics(materialize(minute_metrics(events)), load_id),
+        ],
+    )
     stored = outputs.alert_table.read()
     Dashboard(spark, f"{folder}/dashboard").refresh(stored)
     return rule_summary(stored)

@@ -115,8 +115,7 @@ def interval_join(
     """Pairs of equal ``account`` that meet the condition and lie 0 to ``within_ms`` apart."""
     first, second = tiled(earlier, later, within_ms, stripes, rows_per_stripe)
     start = F.col(earlier.millis)
-    return (
-        first.join(second, list(TILE))
-        .where(F.col(later.millis).between(start, start + within_ms) & condition)
-        .drop(*TILE[1:])
-    )
+    # As one opaque condition, because a streaming join logs a stack trace in every micro-batch
+    # for each plain comparison from which it cannot derive a watermark.
+    matches = F.col(later.millis).between(start, start + within_ms) & condition
+    return first.join(second, list(TILE)).where(F.coalesce(matches, F.lit(False))).drop(*TILE[1:])

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHANGING_SETTINGS = threading.RLock()
 
+# Otherwise a cached result keeps every shuffle partition, and writing it makes as many files.
+_CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
@@ -43,7 +46,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if level.useMemory or level.useDisk:
         yield rows
         return
-    rows.persist()
+    with configured(rows.sparkSession, _CACHE_DEFAULTS, {}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -137,14 +137,22 @@ class MetricTable(SerialTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_METRIC, day="window_day")
 
+    def append(self, rows: DataFrame, load_id: str) -> int:
+        return super().append(self._gathered_by_day(rows), load_id)
+
     def adopt(self, stored: DataFrame, load_id: str = "adopted") -> "MetricTable":
         """Take in metric rows that already have their ids and times of writing."""
         if not self.has(load_id):
-            self._write(self._completed(stored), load_id)
+            self._write(self._completed(self._gathered_by_day(stored)), load_id)
         return self
 
     def _completed(self, rows: DataFrame) -> DataFrame:
         if "created_at" not in rows.columns:
             rows = rows.withColumn("created_at", utc_now())
+        return rows.sortWithinPartitions("window_day", "window_start")
+
+    @staticmethod
+    def _gathered_by_day(rows: DataFrame) -> DataFrame:
+        """Without this, every task would write a small file for every day."""
         dated = rows.withColumn("window_day", F.col("window_start").cast("date"))
-        return dated.sortWithinPartitions("window_day", "window_start")
+        return dated.hint("rebalance", "window_day")

@@ -61,7 +61,7 @@ class Detector:
     and lands it as Parquet beside the checkpoint; the second reads only the columns it needs.
 
     On its first start it learns which accounts are hot, from ``typical_events`` or else from the
-    messages decoded by then.
+    backlog.
     """
 
     messages: DataFrame
@@ -78,9 +78,13 @@ class Detector:
         self._detect(run).awaitTermination()
 
     def start(self, every_seconds: float = DEFAULT_TRIGGER_SECONDS) -> RunningDetector:
-        """Run without end. Events whose windows have closed are left out of those windows."""
+        """Take what is waiting as one backlog, then run without end.
+
+        Events whose windows have closed are left out of those windows.
+        """
         if every_seconds > LONGEST_TRIGGER_SECONDS:
             raise ValueError(f"progress must be saved every {LONGEST_TRIGGER_SECONDS} s or sooner")
+        self._decode(Run(self.checkpoint)).awaitTermination()
         running = RunningDetector()
         try:
             for stage in (self._decode, self._detect):

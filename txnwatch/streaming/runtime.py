@@ -100,9 +100,11 @@ def fan_out(
         rows.select(F.lit(name).alias("route"), F.struct("*").alias(name))
         for name, (rows, _) in zip(names, routes)
     )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        spark = batch.sparkSession
+        # The caller's session, since a stateful query's own has adaptive execution switched off.
+        spark = together.sparkSession
         with storage.temporary_folder(spark, "batch") as folder:
             batch.write.mode("append").partitionBy("route").parquet(folder)
             writes = []
@@ -112,5 +114,4 @@ def fan_out(
                     writes += [partial(each, rows.select(f"{name}.*"), load_id) for each in writers]
             side_by_side(spark, writes)
 
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
     return for_each_batch(together, write, run, mode)
