@@ -7,6 +7,7 @@ from txnwatch.cli import main
 from txnwatch.jobs.dashboard import Dashboard
 from txnwatch.plans import catalog
 from txnwatch.sources.tables import EVENTS
+from txnwatch.streaming.dashboard import LiveDashboard
 
 LEDGER = f"""{CSV_HEADER}
 1,TRANSFER,1000,victim,1000,0,mule,0,1000,1,0
@@ -38,17 +39,28 @@ def test_publish_then_detect_then_report(spark, run, ledger, folder, capsys):
     assert run("publish", "--ledger", ledger, *topic, "--load-id", "april") == 0
     assert run("detect", *topic, "--once", "--amount-threshold", "999") == 0
     assert run("catch-up") == 0
-    assert run("dashboard", "--once") == 0
+    assert run("dashboard") == 0
     assert capsys.readouterr().out.startswith("sent 3 transactions\ninserted 0 alerts\n")
     assert alerts_by_rule(spark, folder) == ALERTS
 
 
-def test_one_batch_over_history_gives_the_same_dashboard(spark, run, ledger, folder):
+def test_one_batch_over_history_feeds_every_reader_of_the_tables(spark, run, ledger, folder):
     assert run("history", "--ledger", ledger, "--load-id", "a", "--amount-threshold", "999") == 0
     assert alerts_by_rule(spark, folder) == ALERTS
+
+    assert run("live-dashboard", "--once") == 0
+    live = LiveDashboard(spark, f"{folder}/live_dashboard")
+    assert dict(live.panel("alerts_by_rule").collect()) == ALERTS
+
+    assert run("notify", "--once") == 0
+    assert column(spark.read.parquet(f"{folder}/notifications"), "rule_triggered") == sorted(ALERTS)
+
     assert run("compact", "--to", f"{folder}/compacted") == 0
     assert column(spark.read.parquet(f"{folder}/compacted"), "id") == list(range(1, 13))
 
+    assert run("sql", "SELECT sum(txn_count) AS n FROM txn_metrics", "--save", f"{folder}/n") == 0
+    assert column(spark.read.parquet(f"{folder}/n"), "n") == [3]
+
 
 def test_a_trial_run_sends_only_the_first_records(spark, run, ledger, folder):
     target = ("--topic", f"{folder}/topic", "--load-id", "a")
@@ -70,7 +82,6 @@ def test_missing_input_and_strict_mode_end_with_an_error(run, ledger, folder, ca
         (["append-alerts", "--load-id", "a"], "alerts"),
         (["merge-metrics", "--load-id", "a"], "metrics"),
         (["backfill", "--day", "2026-04-11"], "daily_alerts"),
-        (["train"], "models"),
     ],
 )
 def test_commands_over_stored_events(run, awkward_dir, tmp_path, command, table):
@@ -78,6 +89,21 @@ def test_commands_over_stored_events(run, awkward_dir, tmp_path, command, table)
     assert any((tmp_path / table).rglob("*.parquet"))
 
 
+def test_a_trained_model_scores_a_folder_of_json_lines(spark, run, awkward_dir, tmp_path):
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "a.json").write_text('{"transaction_id": "t"}\n{"cut off on purpose\n')
+    assert run("train", "--events", EVENTS.path(awkward_dir)) == 0
+    assert run("score", "--topic", f"{tmp_path}/export", "--json-lines", "--once") == 0
+    assert column(spark.read.parquet(f"{tmp_path}/scores"), "transaction_id") == ["t"]
+    (source,) = column(spark.read.parquet(f"{tmp_path}/quarantine/input"), "msg_key")
+    assert source.endswith("a.json")
+
+
+def test_watching_a_folder_loads_its_files(spark, run, ledger, folder):
+    assert run("watch", "--ledger", ledger, "--once") == 0
+    assert column(spark.read.parquet(f"{folder}/transactions"), "line_no") == [2, 3, 5]
+
+
 def test_queries_can_be_listed_and_saved(spark, sample_dir, folder, capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

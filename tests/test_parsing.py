@@ -58,7 +58,7 @@ def test_rejected_lines_do_not_use_up_the_record_cap(spark, cap, expected):
 
 
 def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
-    lines = [f"line {number}" if number % 9 else "" for number in range(1, 3001)]
+    lines = [CSV_HEADER, *(f"line {number}" if number % 9 else "" for number in range(2, 3001))]
     (tmp_path / "a +%é.csv").write_bytes("\r\n".join(lines).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
@@ -66,6 +66,16 @@ def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
     assert_same_rows(read_ledger(session, str(tmp_path)), expected)
 
 
+def test_an_empty_folder_and_swapped_columns_are_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_ledger(spark, str(tmp_path))
+    (tmp_path / "quoted.csv").write_text(CSV_HEADER.replace("step", '"step"'), "utf-8-sig")
+    assert read_ledger(spark, str(tmp_path)).count() == 1
+    (tmp_path / "swapped.csv").write_text(CSV_HEADER.replace("step,type", "type,step"))
+    with pytest.raises(ValueError, match="swapped.csv"):
+        read_ledger(spark, str(tmp_path))
+
+
 def test_json_faults_are_told_apart(spark):
     reasons = {
         None: ["{}", ' {"Amount": "x", "more": {"step": []}} ', '{"amount": 7, "step": null}'],

@@ -20,10 +20,14 @@ from tests.rows import (
     message,
     transfer,
 )
+from txnwatch.jobs.dashboard import PANELS
 from txnwatch.plans.streams import detect_fraud_live
 from txnwatch.schemas import MESSAGE, TEXT, struct_of
 from txnwatch.sinks.outputs import Outputs
+from txnwatch.sources.replay import Replay
+from txnwatch.sources.tables import ALERT_HISTORY
 from txnwatch.streaming import rules
+from txnwatch.streaming.dashboard import LiveDashboard
 from txnwatch.streaming.detector import Detector
 from txnwatch.streaming.ingest import LedgerWatcher, without_retries
 from txnwatch.streaming.metrics import AuditedMetrics
@@ -111,6 +115,14 @@ def test_rows_for_closed_minutes_are_dropped_counted_and_kept(spark, folder):
     assert column(job.late_events.read(), "event_time") == [at(10), at(11), at(179.999)]
 
 
+def test_the_live_dashboard_shows_what_a_full_refresh_would(spark, folder, awkward_dir):
+    history, live = ALERT_HISTORY.read(spark, awkward_dir), LiveDashboard(spark, folder)
+    out_of_order = Replay(history, history["id"] % 3, deliveries=3)
+    out_of_order.feed(lambda alerts: live.start(alerts, Run(f"{folder}/checkpoint")))
+    for name, panel in PANELS.items():
+        assert_same_rows(live.panel(name), panel(history))
+
+
 def test_a_stop_between_two_copies_lands_only_one(spark, folder):
     inbox, retried = Inbox(spark, folder), event("retried", None)
     very_late = event("very late", -(10**6), published_at=at(1))

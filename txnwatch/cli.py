@@ -6,7 +6,6 @@ import inspect
 import logging
 import os
 import sys
-import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -20,18 +19,22 @@ from txnwatch.jobs import ledger as ledger_jobs
 from txnwatch.jobs import training
 from txnwatch.jobs.dashboard import Dashboard
 from txnwatch.jobs.metrics import merge_late_metrics
+from txnwatch.operators.metrics import standing_metrics
 from txnwatch.schemas import PUBLISHED_EVENT
 from txnwatch.sinks.jdbc import ALERT_LAYOUT, METRIC_LAYOUT, JdbcTable
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AlertTable
 from txnwatch.sinks.topics import FolderTopic, KafkaTopic, Topic
+from txnwatch.sources.json_lines import stream_json_lines
+from txnwatch.streaming.dashboard import LiveDashboard
 from txnwatch.streaming.detector import DEFAULT_TRIGGER_SECONDS, Detector
 from txnwatch.streaming.ingest import LedgerWatcher
-from txnwatch.streaming.notify import Scorer
+from txnwatch.streaming.notify import Notifier, Scorer
 from txnwatch.streaming.runtime import Run
 
 _KAFKA_SCHEME = "kafka://"
+_ROWS_SHOWN = 50
 
 # Database credentials come from the environment, so they never show in a process list.
 _CREDENTIAL_VARIABLES = {"user": "TXNWATCH_DB_USER", "password": "TXNWATCH_DB_PASSWORD"}
@@ -55,6 +58,12 @@ def _topic(args: Namespace, address: str, partitions: int = 1) -> Topic:
     return KafkaTopic(_spark(), servers, name, dict(args.kafka_option))
 
 
+def _incoming(args: Namespace) -> DataFrame:
+    if args.json_lines:
+        return stream_json_lines(_spark(), args.topic)
+    return _topic(args, args.topic).stream()
+
+
 def _outputs(args: Namespace) -> Outputs:
     """The sinks in the output folder, except those that the options put somewhere else."""
     outputs = Outputs.in_folder(_spark(), args.output, args.strict)
@@ -78,6 +87,13 @@ def _run(args: Namespace) -> Run:
     return Run(f"{args.output}/checkpoints/{args.command}", None if args.once else args.every)
 
 
+def _show_or_save(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(_ROWS_SHOWN, truncate=False)
+
+
 def publish(args: Namespace) -> None:
     """Send the records of ledger CSV files to the transaction topic, keyed by sender."""
     topic = _topic(args, args.topic, args.partitions)
@@ -91,7 +107,7 @@ def publish(args: Namespace) -> None:
 def detect(args: Namespace) -> None:
     """Apply the fraud rules and the minute metric to the transaction topic."""
     detector = Detector(
-        _topic(args, args.topic).stream(),
+        _incoming(args),
         _outputs(args),
         _run(args).checkpoint,
         _rules(args),
@@ -106,14 +122,23 @@ def detect(args: Namespace) -> None:
 
 
 def dashboard(args: Namespace) -> None:
-    """Recompute the dashboard's panels from the alert table."""
-    board, alert_table = Dashboard(_spark(), f"{args.output}/dashboard"), _outputs(args).alert_table
-    while True:
-        board.refresh(alert_table.read())
-        board.panel("headline").show()
-        if args.once:
-            return
-        time.sleep(args.every)
+    """Recompute the dashboard's panels from the whole alert table."""
+    board = Dashboard(_spark(), f"{args.output}/dashboard")
+    board.refresh(_outputs(args).alert_table.read())
+    board.panel("headline").show()
+
+
+def live_dashboard(args: Namespace) -> None:
+    """Keep the dashboard's panels current by reading only new alerts."""
+    board = LiveDashboard(_spark(), f"{args.output}/live_dashboard")
+    board.start(_outputs(args).alert_table.stream(), _run(args)).awaitTermination()
+    board.panel("headline").show()
+
+
+def notify(args: Namespace) -> None:
+    """Follow the alert table and pass on one alert per ten minutes for each account and rule."""
+    alerts = _outputs(args).alert_table.stream()
+    Notifier(_spark(), args.output).start(alerts, _run(args)).awaitTermination()
 
 
 def history(args: Namespace) -> None:
@@ -167,17 +192,21 @@ def train(args: Namespace) -> None:
 
 def score(args: Namespace) -> None:
     """Give each message of the transaction topic a fraud probability from the saved model."""
-    scorer, messages = Scorer(_spark(), args.output, args.strict), _topic(args, args.topic).stream()
-    scorer.start(messages, f"{args.output}/models", _run(args)).awaitTermination()
+    scorer = Scorer(_spark(), args.output, args.strict)
+    scorer.start(_incoming(args), f"{args.output}/models", _run(args)).awaitTermination()
+
+
+def sql(args: Namespace) -> None:
+    """Run Spark SQL over the tables fraud_alerts and txn_metrics."""
+    outputs = _outputs(args)
+    outputs.alert_table.read().createOrReplaceTempView(ALERT_LAYOUT.name)
+    standing_metrics(outputs.metric_table.read()).createOrReplaceTempView(METRIC_LAYOUT.name)
+    _show_or_save(_spark().sql(args.statement), args)
 
 
 def query(args: Namespace) -> None:
-    """Run a ready-made query over a data folder, and show or save its result."""
-    result = plans.catalog()[args.name](_spark(), args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    """Run a ready-made query over a data folder."""
+    _show_or_save(plans.catalog()[args.name](_spark(), args.data), args)
 
 
 def queries(args: Namespace) -> None:
@@ -207,11 +236,13 @@ _RULE_OPTIONS = {
 
 _OPTIONS = {
     "name": dict(choices=plans.catalog(), metavar="NAME", help="see the command 'queries'"),
+    "statement": dict(help="a SELECT statement"),
     "--data": dict(required=True, help="folder of Parquet tables"),
     "--save": dict(help="new folder for the whole result, as Parquet"),
     "--ledger": dict(required=True, help="CSV file or folder"),
     "--events": dict(required=True, help="Parquet table of transaction events"),
     "--topic": dict(required=True, help="transaction topic: kafka://host:port/name, or a folder"),
+    "--json-lines": dict(action="store_true", help="the topic is a folder of JSON-lines files"),
     "--output": dict(required=True, help="folder for tables, quarantines and checkpoints"),
     "--load-id": dict(required=True, help="name of this batch; running it again adds nothing"),
     "--to": dict(required=True, help="folder of the new table"),
@@ -236,8 +267,10 @@ _DETECTOR = ("--alert-topic", "--jdbc-url", "--delay-seconds", "--typical-events
 
 _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     publish: ("--ledger", *_TOPIC, *_WRITES, "--load-id", "--record-cap", "--partitions"),
-    detect: (*_TOPIC, *_WRITES, *_REPEATS, *_DETECTOR),
-    dashboard: ("--output", "--jdbc-url", *_REPEATS),
+    detect: (*_TOPIC, "--json-lines", *_WRITES, *_REPEATS, *_DETECTOR),
+    dashboard: ("--output", "--jdbc-url"),
+    live_dashboard: ("--output", *_REPEATS),
+    notify: ("--output", *_REPEATS),
     history: ("--ledger", *_WRITES, "--load-id", *_RULE_OPTIONS),
     watch: ("--ledger", *_WRITES, *_REPEATS),
     append_alerts: ("--events", *_WRITES, "--load-id", *_RULE_OPTIONS),
@@ -246,7 +279,8 @@ _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     backfill: ("--events", "--output", "--day", *_RULE_OPTIONS),
     merge_metrics: ("--events", *_WRITES, "--load-id"),
     train: ("--events", "--output"),
-    score: (*_TOPIC, *_WRITES, *_REPEATS),
+    score: (*_TOPIC, "--json-lines", *_WRITES, *_REPEATS),
+    sql: ("statement", "--output", "--jdbc-url", "--save"),
     query: ("name", "--data", "--save"),
     queries: (),
     ddl: (),

@@ -11,13 +11,13 @@ def exact_total(amount: Column | str) -> Column:
     return F.sum(amount).cast("decimal(25,2)")
 
 
-def mean_to_tenths(value: Column | str) -> Column:
-    """The mean of a decimal column to one decimal place, halves away from zero.
+def mean_to_tenths(value: Column | str, count: Column) -> Column:
+    """The sum of a decimal column over ``count``, to one decimal place, halves away from zero.
 
     ``round(avg(x), 1)`` would round twice, since ``avg`` keeps only six decimals: a mean of
     85.0499996 would become 85.1. Integer division of the exact sum avoids that.
     """
-    total, count = F.sum(value), F.nullif(F.count(value), F.lit(0))
+    total, count = F.sum(value), F.nullif(count, F.lit(0))
     tenths = F.call_function("div", F.abs(total) * 20 + count, count * 2)
     signed = F.when(total < 0, -tenths).otherwise(tenths)
     return (signed.cast("decimal(18,0)") / 10).cast("decimal(5,1)")

@@ -1,19 +1,23 @@
 """The dashboard's panels, stored as small tables for any front end to draw."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from txnwatch.operators import reports
-from txnwatch.session import side_by_side
+from txnwatch.session import cached, side_by_side
 from txnwatch.sinks.versions import Versions
 
-# The headline table holds four panels, one per figure.
-PANELS = {
+# These can be read off ``reports.minute_tallies``. The headline holds four panels, one per figure.
+TALLY_PANELS = {
     "headline": reports.headline,
     "alerts_by_rule": reports.alerts_by_rule,
     "avg_risk_by_rule": reports.avg_risk_by_rule,
     "alerts_over_time": reports.alerts_over_time,
+}
+PANELS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
+    **TALLY_PANELS,
     "top_flagged_accounts": reports.top_flagged_accounts,
     "recent_alerts": reports.recent_alerts,
 }
@@ -23,19 +27,22 @@ class Dashboard(Versions):
     """A folder in which each refresh replaces all panels at once."""
 
     def refresh(self, alerts: DataFrame) -> None:
-        """Compute every panel from ``alerts``.
+        """Compute every panel from ``alerts``, in three scans.
 
         A DataFrame over files lists them once, so all panels see the same state of the table
         even while the detector appends to it.
         """
+        tallies = reports.minute_tallies(alerts)
 
         def write_panel(folder: str, name: str) -> None:
-            PANELS[name](alerts).write.parquet(f"{folder}/{name}")
+            panel = PANELS[name](tallies if name in TALLY_PANELS else alerts)
+            panel.write.parquet(f"{folder}/{name}")
 
         def write_panels(folder: str) -> None:
             side_by_side(self.spark, (partial(write_panel, folder, name) for name in PANELS))
 
-        self.publish(write_panels)
+        with cached(tallies):
+            self.publish(write_panels)
 
     def panel(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.latest()}/{name}")

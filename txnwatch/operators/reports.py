@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import band
+from txnwatch.functions.columns import band, sum_or_zero
 from txnwatch.functions.money import exact_total, mean_to_tenths
 from txnwatch.functions.times import (
     MINUTE_MS,
@@ -30,6 +30,9 @@ from txnwatch.schemas import DRAIN_ACCOUNT, HIGH_AMOUNT
 ALERT_COUNT_BANDS = {"yellow": 1_000, "red": 10_000}
 RISK_BANDS = {"orange": 50, "red": 80}
 
+TALLY_KEY = ("detected_at", "rule_triggered")
+TOP_ACCOUNT_COLUMNS = ("account_orig", "alert_count", "total_amount", "max_risk", "place")
+
 
 def _alert_count() -> Column:
     return F.count("*").alias("alert_count")
@@ -45,20 +48,35 @@ def _first(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(count).withColumn("place", place)
 
 
+def minute_tallies(alerts: DataFrame) -> DataFrame:
+    """Alerts summed per minute and rule. The next four panels take these in place of alerts."""
+    return (
+        alerts.withColumn("detected_at", truncate("detected_at", MINUTE_MS))
+        .groupBy(*TALLY_KEY)
+        .agg(_alert_count(), *(F.sum(name).alias(name) for name in ("amount", "risk_score")))
+    )
+
+
+def _alerts_behind(rows: DataFrame, where: Column | None = None) -> Column:
+    """The number of alerts that a group of alerts, or of tallies, stands for."""
+    return sum_or_zero("alert_count" if "alert_count" in rows.columns else F.lit(1), where)
+
+
 def headline(alerts: DataFrame) -> DataFrame:
     """The four single-figure panels in one row, with the colour band of the alert total."""
     rule = F.col("rule_triggered")
     return alerts.agg(
-        F.count("*").alias("total_alerts"),
-        band(F.count("*"), "green", **ALERT_COUNT_BANDS).alias("severity"),
+        _alerts_behind(alerts).alias("total_alerts"),
+        band(_alerts_behind(alerts), "green", **ALERT_COUNT_BANDS).alias("severity"),
         exact_total("amount").alias("total_amount"),
-        F.count_if(rule == HIGH_AMOUNT).alias("high_amount_alerts"),
-        F.count_if(rule == DRAIN_ACCOUNT).alias("drain_account_alerts"),
+        _alerts_behind(alerts, rule == HIGH_AMOUNT).alias("high_amount_alerts"),
+        _alerts_behind(alerts, rule == DRAIN_ACCOUNT).alias("drain_account_alerts"),
     )
 
 
 def alerts_by_rule(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("rule_triggered").agg(_alert_count())
+    """The number of alerts of each rule that has any."""
+    return alerts.groupBy("rule_triggered").agg(_alerts_behind(alerts).alias("alert_count"))
 
 
 def avg_risk_by_rule(alerts: DataFrame) -> DataFrame:
@@ -66,7 +84,7 @@ def avg_risk_by_rule(alerts: DataFrame) -> DataFrame:
     by_risk = Window.orderBy(F.desc("avg_risk"), "rule_triggered")
     return (
         alerts.groupBy("rule_triggered")
-        .agg(mean_to_tenths("risk_score").alias("avg_risk"))
+        .agg(mean_to_tenths("risk_score", _alerts_behind(alerts)).alias("avg_risk"))
         .withColumn("severity", band(F.col("avg_risk"), "green", **RISK_BANDS))
         .withColumn("place", F.row_number().over(by_risk))
     )
@@ -75,22 +93,28 @@ def avg_risk_by_rule(alerts: DataFrame) -> DataFrame:
 def alerts_over_time(alerts: DataFrame) -> DataFrame:
     """Alerts per minute of detection and rule, oldest first."""
     minute = truncate("detected_at", MINUTE_MS).alias("detected_minute")
-    return alerts.groupBy(minute, "rule_triggered").agg(_alert_count()).orderBy("detected_minute")
+    count = _alerts_behind(alerts).alias("alert_count")
+    return alerts.groupBy(minute, "rule_triggered").agg(count).orderBy("detected_minute")
 
 
-def top_flagged_accounts(alerts: DataFrame, count: int = 20) -> DataFrame:
-    """The senders with the most alerts, ties going to the smaller account."""
-    accounts = alerts.groupBy("account_orig").agg(
-        _alert_count(),
-        exact_total("amount").alias("total_amount"),
-        F.max("risk_score").alias("max_risk"),
-    )
-    return _first(accounts, count, F.desc("alert_count"), "account_orig")
+def top_senders(totals: DataFrame, count: int = 20) -> DataFrame:
+    """The ``account_totals`` with the most alerts, ties going to the smaller account."""
+    return _first(totals, count, F.desc("alert_count"), "account_orig")
 
 
-def recent_alerts(alerts: DataFrame, count: int = 50) -> DataFrame:
+def top_flagged_accounts(alerts: DataFrame) -> DataFrame:
+    """The panel of the 20 senders with the most alerts."""
+    return top_senders(account_totals(alerts)).select(*TOP_ACCOUNT_COLUMNS)
+
+
+def latest_alerts(alerts: DataFrame, count: int = 50) -> DataFrame:
     """The alerts detected last, ties going to the larger id."""
-    return _first(alerts, count, F.desc("detected_at"), F.desc("id")).select(
+    return _first(alerts, count, F.desc("detected_at"), F.desc("id"))
+
+
+def recent_alerts(alerts: DataFrame) -> DataFrame:
+    """The panel of the 50 alerts detected last."""
+    return latest_alerts(alerts).select(
         "id",
         "place",
         "detected_at",
@@ -104,11 +128,12 @@ def recent_alerts(alerts: DataFrame, count: int = 50) -> DataFrame:
 
 
 def _rule_figures(counted: Column) -> list[Column]:
+    count = F.count_if(counted)
     return [
-        F.count_if(counted).alias("alert_count"),
+        count.alias("alert_count"),
         F.count_distinct(F.when(counted, F.col("account_orig"))).alias("accounts"),
         exact_total(F.when(counted, F.col("amount"))).alias("total_amount"),
-        mean_to_tenths(F.when(counted, F.col("risk_score"))).alias("avg_risk"),
+        mean_to_tenths(F.when(counted, F.col("risk_score")), count).alias("avg_risk"),
     ]
 
 

@@ -20,6 +20,7 @@ from txnwatch.storage import materialize, new_folder
 from txnwatch.streaming import metrics as metric_streams
 from txnwatch.streaming import rules as rule_streams
 from txnwatch.streaming.accounts import AlertTotals, HeavyAccounts, SenderRecords
+from txnwatch.streaming.dashboard import LiveDashboard
 from txnwatch.streaming.detector import Detector
 from txnwatch.streaming.ingest import without_retries
 from txnwatch.streaming.notify import Notifier, Scorer
@@ -166,6 +167,14 @@ def stream_alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
+def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all dashboard panels current from new alerts alone; return the headline figures."""
+    dashboard, run = LiveDashboard(spark, new_folder(spark, "dashboard")), _new_run(spark)
+    replay = Replay.in_order_of(ALERT_HISTORY.read(spark, data_dir), "detected_at")
+    replay.feed(lambda alerts: dashboard.start(alerts, run))
+    return dashboard.panel("headline")
+
+
 def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each sender's totals and last known balance current."""
     records, run = SenderRecords(spark, new_folder(spark, "senders")), _new_run(spark)

@@ -14,6 +14,7 @@ from txnwatch.plans.detection_sql import (
     storable,
 )
 from txnwatch.plans.ingest_sql import JSON_DECODE_SQL
+from txnwatch.plans.reporting_sql import DASHBOARD_REFRESH_SQL
 from txnwatch.plans.upkeep_sql import CONFORM_ALERTS_SQL
 
 
@@ -72,6 +73,8 @@ SELECT account_orig, count(*) AS alert_count,
 FROM ({CONFORM_ALERTS_SQL}) GROUP BY account_orig
 """
 
+STREAM_DASHBOARD_SQL = DASHBOARD_REFRESH_SQL
+
 STREAM_ACCOUNT_STATE_SQL = f"""
 SELECT name_orig, count(*) OVER sender AS txn_count,
     coalesce(sum(amount) FILTER ({OUTFLOW}) OVER sender, 0) AS outflow,

@@ -19,9 +19,11 @@ from txnwatch.storage import materialize, scratch_folder
 
 @contextmanager
 def prepared_links(links: DataFrame) -> Iterator[SaltedRows]:
-    """Links from ``node`` to ``target``, partitioned once for many joins on ``node``."""
-    salted = SaltedRows(materialize(links), "node", by="target")
-    with cached(salted.rows.repartition(*salted.address)) as salted.rows:
+    """Links from ``node`` to ``target``, partitioned and sorted once for many joins on ``node``."""
+    stored = materialize(links)
+    salted = SaltedRows(stored, "node", by="target")
+    arranged = salted.rows.repartition(max(stored.rdd.getNumPartitions(), 1), *salted.address)
+    with cached(arranged.sortWithinPartitions(*salted.address)) as salted.rows:
         yield salted
 
 

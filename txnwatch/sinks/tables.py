@@ -17,12 +17,16 @@ from txnwatch.functions.times import utc_now
 from txnwatch.primitives.numbering import number_rows
 from txnwatch.schemas import STORED_ALERT, STORED_METRIC, TEXT
 from txnwatch.session import cached
+from txnwatch.sources.tables import stream_parquet
 
 
 class TableSink(Protocol):
     def append(self, rows: DataFrame, load_id: str) -> object:
         """Add the rows. Repeating a load after a failure must not add them twice."""
 
+    def read(self) -> DataFrame:
+        """The rows that the table holds now."""
+
 
 def checked_load_id(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", load_id):
@@ -56,6 +60,10 @@ class AppendTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def stream(self) -> DataFrame:
+        """The rows of all loads so far and to come."""
+        return stream_parquet(self.spark, storage.make_folder(self.spark, self.path), self.schema)
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load, without listing the files of the others."""
         return self.spark.read.schema(self.schema).parquet(self._folder(load_id))

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField, StructType
 
-from txnwatch import storage
 from txnwatch.functions.columns import record
 from txnwatch.functions.times import from_instant, utc_now
 from txnwatch.schemas import MESSAGE, TEXT
 from txnwatch.session import cached
 from txnwatch.sinks.tables import SerialTable
-from txnwatch.sources.tables import stream_parquet
 
 _HEADERS = MapType(TEXT, TEXT)
 
@@ -60,9 +58,6 @@ class FolderTopic(SerialTable):
         self._write(self._completed(messages.withColumn(self.serial, offset)), load_id)
         return self.read_load(load_id).count()
 
-    def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, storage.make_folder(self.spark, self.path), MESSAGE)
-
     def _completed(self, rows: DataFrame) -> DataFrame:
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         stamps = {"topic_partition": partition, "published_at": utc_now()}

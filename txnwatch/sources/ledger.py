@@ -4,7 +4,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.schemas import LEDGER_LINE
+from txnwatch.schemas import LEDGER_FIELDS, LEDGER_LINE
 from txnwatch.storage import materialize
 
 _SPLIT = ("file_path", "split_start")
@@ -42,10 +42,19 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return scanned.join(splits, list(_SPLIT)).select("file_name", line_no, "line_text")
 
 
+def _check_headers(lines: DataFrame) -> None:
+    """Fields are read by position, so columns in another order would be silently mixed up."""
+    expected = ",".join(field.wire_name for field in LEDGER_FIELDS)
+    header = F.regexp_replace("line_text", r'[\uFEFF"\s]', "")
+    if other := lines.where((F.col("line_no") == 1) & ~header.startswith(expected)).first():
+        raise ValueError(f"{other['file_name']} does not start with the header {expected}")
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a CSV file, folder or glob, or of a ``.parquet`` table of such lines.
 
-    Raises ``FileNotFoundError`` if there is no input. Files are told apart by their names.
+    Files are told apart by their names. Raises ``FileNotFoundError`` if there is no input, and
+    ``ValueError`` if a file has another header.
     """
     try:
         if path.rstrip("/").endswith(".parquet"):
@@ -55,7 +64,11 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no ledger at {path}") from error
-    return number_lines(materialize(in_scan_order(_with_file(text))))
+    if text.isEmpty():
+        raise FileNotFoundError(f"no ledger at {path}")
+    scanned = materialize(in_scan_order(_with_file(text)))
+    _check_headers(number_lines(scanned.where(F.col("split_start") == 0)))
+    return number_lines(scanned)
 
 
 def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
