@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -142,6 +143,12 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert not Path(path).exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.new_folder(SimpleNamespace(sparkContext=cluster, conf={}), "test")
+
+
 def test_existing_output_is_never_overwritten(spark, folder):
     with pytest.raises(FileExistsError):
         storage.write_atomically(spark, folder, spark.range(1).write.parquet)

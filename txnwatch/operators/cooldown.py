@@ -32,10 +32,11 @@ _PAUSES_PER_BLOCK = 12
 _BLOCK = (*COOLDOWN_KEY, "block")
 
 
-def _in_sequence(rows: DataFrame, group: Sequence[str], *order: Column | str) -> DataFrame:
-    """Each group's rows together and in order, with ``opens`` true for its first."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("opens", place == 1)
+def _in_sequence(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
+    """Each group's rows together and in order, marked with ``opens`` and the ``following_ms``."""
+    window = Window.partitionBy(*group).orderBy(order)
+    marks = {"opens": F.row_number().over(window) == 1, "following_ms": F.lead("ms").over(window)}
+    return rows.repartition(*group).withColumns(marks).sortWithinPartitions(*group, order)
 
 
 def _extended(rows: DataFrame, *numbers: str) -> StructType:
@@ -46,6 +47,7 @@ def _entries(instants: DataFrame, pause_ms: int) -> DataFrame:
     """Per block: if its first sent alert is at or before ``ms``, its last one is at ``last_ms``."""
 
     def look_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        within_pause, last, sends = deque(), None, 0
         for batch in batches:
             lasts, lengths = [], []
             for opens, ms in zip(batch["opens"].to_pylist(), batch["ms"].to_pylist()):
@@ -59,11 +61,9 @@ def _entries(instants: DataFrame, pause_ms: int) -> DataFrame:
             batch = batch.append_column("last_ms", pa.array(lasts, pa.int64()))
             yield batch.append_column("sends", pa.array(lengths, pa.int64()))
 
-    backwards = _in_sequence(instants.select(*_BLOCK, "ms"), _BLOCK, F.desc("ms")).withColumn(
-        "previous_ms", F.lead("ms").over(Window.partitionBy(*_BLOCK).orderBy(F.desc("ms")))
-    )
+    backwards = _in_sequence(instants.select(*_BLOCK, "ms"), _BLOCK, F.desc("ms"))
     # A pause from an earlier block can hold back only what lies in this block's first pause.
-    can_be_first = F.coalesce("previous_ms", "block") < F.col("block") + pause_ms
+    can_be_first = F.coalesce("following_ms", "block") < F.col("block") + pause_ms
     return (
         backwards.mapInArrow(look_ahead, _extended(backwards, "last_ms", "sends"))
         .where(can_be_first)

@@ -10,6 +10,7 @@ once. Every window refines the tile's partitioning, so all of this takes one shu
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnwatch.functions.columns import record
 from txnwatch.primitives.interval_join import TILE, Side, tiled
 
 # A tile is sorted rather than paired, so it can be far larger than in a join.
@@ -19,34 +20,49 @@ ROWS_PER_STRIPE = 100_000
 _OPENS, _ANSWERS, _CLOSES = 0, 1, 2
 
 
-def _halved(tiles: DataFrame, within_ms: Column | int) -> DataFrame:
-    """Each row once for every halving that parts it from possible partners, named by ``_group``."""
-    asks, amount, kind, place = (F.col(name) for name in ("asks", "bar", "_kind", "_place"))
-    tile = Window.partitionBy(*TILE)
-    moment = F.col("ms") + F.when(kind == _CLOSES, within_ms).otherwise(0)
-    # Neighbours of one kind cannot be partners, so they share a place and are never parted.
-    in_time = tile.orderBy("_moment", kind)
-    has_a_chance = F.when(asks, amount <= F.max(F.when(~asks, amount)).over(tile)).otherwise(
-        amount >= F.min(F.when(asks, amount)).over(tile)
-    )
-    halvings = F.length(F.bin(F.max(place).over(tile)))
-    in_later_half = F.getbit(place, F.col("_level") - 1) == 1
-    group = F.struct(
-        "_level",
-        F.call_function("shiftright", place, F.col("_level")).alias("part"),
-        (in_later_half != asks).alias("forward"),
-    )
-    in_own_cell = F.col("ms") >= F.col("_cell")
+def _with_a_chance(tiles: DataFrame) -> DataFrame:
+    """Leave out rows that no bar in their tile suits; for ordinary accounts that is most rows."""
+    asks, bar, tile = F.col("asks"), F.col("bar"), Window.partitionBy(*TILE)
+    highest_answer = F.max(F.when(~asks, bar)).over(tile)
+    lowest_ask = F.min(F.when(asks, bar)).over(tile)
+    has_a_chance = F.when(asks, bar <= highest_answer).otherwise(bar >= lowest_ask)
+    return tiles.withColumn("_has_a_chance", has_a_chance).where("_has_a_chance")
+
+
+def _numbered(tiles: DataFrame, within_ms: Column | int) -> DataFrame:
+    """Add each row's ``_kind``, and its ``_place`` in its tile's time order.
+
+    Neighbours of one kind cannot be partners, so they share a place and are never parted.
+    """
+    ms, kind = F.col("ms"), F.col("_kind")
+    kinds = F.when(~F.col("asks"), _ANSWERS).when(ms >= F.col("_cell"), _OPENS).otherwise(_CLOSES)
+    in_time = Window.partitionBy(*TILE).orderBy("_moment", kind)
     return (
-        tiles.withColumn("_has_a_chance", has_a_chance)
-        .where("_has_a_chance")
-        .withColumn("_kind", F.when(~asks, _ANSWERS).when(in_own_cell, _OPENS).otherwise(_CLOSES))
-        .withColumn("_moment", moment)
+        tiles.withColumn("_kind", kinds)
+        .withColumn("_moment", F.when(kind == _CLOSES, ms + within_ms).otherwise(ms))
         .withColumn("_turns", kind != F.lag(kind).over(in_time))
         .withColumn("_place", F.count_if("_turns").over(in_time))
-        .withColumn("_halvings", halvings)
+    )
+
+
+def _halved(numbered: DataFrame) -> DataFrame:
+    """Copy rows into each ``_group`` in which every ask is in time for every answer.
+
+    Each halving of a part makes two groups: the asks that open in its first half with the answers
+    of its second, and the answers of its first half with the asks that close in its second.
+    """
+    place, level = F.col("_place"), F.col("_level")
+    in_second_half = F.getbit(place, level - 1) == 1
+    group = record(
+        level=level,
+        part=F.call_function("shiftright", place, level),
+        asks_first=in_second_half != F.col("asks"),
+    )
+    halvings = F.length(F.bin(F.max(place).over(Window.partitionBy(*TILE))))
+    return (
+        numbered.withColumn("_halvings", halvings)
         .withColumn("_level", F.explode(F.sequence(F.lit(1), "_halvings")))
-        .where(kind != F.when(in_later_half, _OPENS).otherwise(_CLOSES))
+        .where(F.col("_kind") != F.when(in_second_half, _OPENS).otherwise(_CLOSES))
         .withColumn("_group", group)
     )
 
@@ -69,6 +85,7 @@ def with_partners(
         for rows, asks in ((asking, True), (answering, False))
     )
     one, other = tiled(*sides, within_ms, rows_per_stripe=rows_per_stripe)
+    candidates = _with_a_chance(one.unionByName(other, allowMissingColumns=True))
     kept = dict.fromkeys([*asking.columns, *answering.columns, "asks"])
 
     asks, copies = F.col("asks"), F.col("copies")
@@ -79,7 +96,7 @@ def with_partners(
     partners = F.when(asks, answered.over(above)).otherwise(asked.over(whole) - asked.over(above))
     first_answer = F.when(asks, F.min(F.when(~asks, F.col("ms"))).over(above))
     return (
-        _halved(one.unionByName(other, allowMissingColumns=True), within_ms)
+        _halved(_numbered(candidates, within_ms))
         .withColumns({"partners": partners, "first_answer_ms": first_answer})
         .where(F.col("partners") > 0)
         .groupBy(*kept)
