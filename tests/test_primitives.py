@@ -106,12 +106,20 @@ def test_running_sums_carry_across_slices(points):
     assert_same_rows(scans.Ordered.by(table, ["key"], ["ms"]).running(**fold).rows, expected)
 
 
-def test_trailing_spans_exclude_their_start(points):
+@pytest.mark.parametrize("short, long", [(1, 2), (7, 10)])
+def test_trailing_spans_exclude_their_start(points, short, long):
     rows, table = points
-    spans = [[v for k, m, v in rows if k == key and ms - 10 < m <= ms] for key, ms, _ in rows]
-    folds = {"sum": scans.total("value"), "top": scans.highest("value")}
-    folded = scans.trailing(table, ["key"], 10, **folds)
-    assert_same_rows(folded, [(*row, sum(span), max(span)) for row, span in zip(rows, spans)])
+    expected = [
+        (
+            *(key, ms, value),
+            max(v for k, m, v in rows if k == key and ms - short < m <= ms),
+            sum(v for k, m, v in rows if k == key and ms - long < m <= ms),
+            max((m for k, m, _ in rows if k == key and m < ms), default=None),
+        )
+        for key, ms, value in rows
+    ]
+    spans = [(short, {"top": scans.highest("value")}), (long, {"sum": scans.total("value")})]
+    assert_same_rows(scans.trailing(table, ["key"], spans), expected)
 
 
 def test_sessions_continue_through_blocks_and_split_where_spans_only_touch(spark):

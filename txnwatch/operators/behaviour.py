@@ -15,7 +15,7 @@ from txnwatch.operators.transactions import (
     is_transfer,
 )
 from txnwatch.primitives.lanes import join_back, lanes_used
-from txnwatch.primitives.scans import highest, running_over_time, total, trailing
+from txnwatch.primitives.scans import highest, total, trailing
 
 _LIMITS_PER_BLOCK = 16
 
@@ -47,15 +47,12 @@ def trailing_velocity(
         F.max(F.when(is_outflow(), F.col("old_balance_orig"))).alias("balance"),
         lanes_used(),
     )
-    instants = running_over_time(instants, sender, previous_ms=highest("ms"))
-    instants = trailing(instants, sender, count_span // millisecond, recent_count=total("count"))
-    instants = trailing(
-        instants,
-        sender,
-        outflow_span // millisecond,
-        recent_outflow=total("outflow"),
-        recent_max_balance=highest("balance"),
-    )
+    outflows = {"recent_outflow": total("outflow"), "recent_max_balance": highest("balance")}
+    spans = [
+        (count_span // millisecond, {"recent_count": total("count")}),
+        (outflow_span // millisecond, outflows),
+    ]
+    instants = trailing(instants, sender, spans)
     return join_back(transactions, instants, [*sender, "ms"]).select(
         "transaction_id",
         "name_orig",

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
@@ -13,7 +13,6 @@ from txnwatch.operators.rules import (
     Totals,
     WindowRule,
     event_totals,
-    fired_windows,
     merged_totals,
     window_rules,
 )
@@ -100,8 +99,13 @@ def _lateness_impact(clocked: DataFrame, rule: WindowRule, delay_ms: int) -> Dat
         F.sum(F.when(on_time, pane.amount)),
         F.max(F.when(on_time, pane.balance)),
     )
+
+    def could_differ(block: WindowSpec) -> Column:
+        has_late_rows = F.max(F.col("closed_ms") > F.col("pane_ms")).over(block)
+        return has_late_rows & rule.could_fire(pane, block)
+
     return (
-        by_window(panes, hop, lambda block: rule.could_fire(pane, block))
+        by_window(panes, hop, could_differ)
         .agg(*merged_totals(), live.count.alias("live_count"), _fires(rule, live).alias("live"))
         .where(_fires(rule, Totals.named()) != F.col("live"))
         .select(
@@ -130,9 +134,16 @@ def _retry_impact(transactions: DataFrame, rule: WindowRule) -> DataFrame:
     panes = by_pane(transactions.where(rule.looks_at), rule.hop).agg(
         *event_totals(F.col("copies")), *event_totals(prefix="once_")
     )
+    totals = Totals.named()
+
+    def could_differ(block: WindowSpec) -> Column:
+        has_repeats = F.max(totals.count > F.col("once_txn_count")).over(block)
+        return has_repeats & rule.could_fire(totals, block)
+
     return (
-        fired_windows(panes, rule, *merged_totals("once_"))
-        .where(~_fires(rule, Totals.named("once_")))
+        by_window(panes, rule.hop, could_differ)
+        .agg(*merged_totals(), *merged_totals("once_"))
+        .where(rule.fires(totals) & ~_fires(rule, Totals.named("once_")))
         .select(
             *_window_key(rule),
             F.col("txn_count").alias("row_count"),

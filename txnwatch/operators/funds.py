@@ -35,7 +35,8 @@ def _payments(events: DataFrame) -> DataFrame:
     )
     typed = events.withColumns({"amount": F.col("amount").try_cast(_MONEY), "outcome": outcome})
     columns = ("outcome", "amount", "name_orig", "name_dest", "event_time", "is_fraud")
-    return distinct_transactions(typed.where(F.col("amount") > 0), *columns).drop("copies")
+    relevant = (F.col("amount") > 0) & (is_fraud() | (F.col("outcome") != UNTRACEABLE))
+    return distinct_transactions(typed.where(relevant), *columns).drop("copies")
 
 
 def _stretches(payments: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def _stretches(payments: DataFrame) -> DataFrame:
 
     A received transfer starts where the account's earlier payments end or where the transfer
     before it ends, whichever is later. Unrolled, that recursion is a running sum of what was
-    received plus a running maximum of what the account had paid from its own money.
+    received plus a running maximum of what the account had paid from its own money. Payments
+    made wholly from its own money are left out.
     """
     received, amount, outcome = F.col("received"), F.col("amount"), F.col("outcome")
     sides = each_record(
@@ -61,11 +63,13 @@ def _stretches(payments: DataFrame) -> DataFrame:
     order = ["event_time", outcome != MOVED, "transaction_id", received]
     got, paid = (F.coalesce(name, F.lit(0)).cast(_RUNNING_MONEY) for name in ("got", "paid"))
     start = F.when(received, got + F.col("own_money")).otherwise(paid)
+    holds_received_money = paid < got + F.col("own_money")
     return (
         Ordered.by(entries, ["account"], order)
         .running(got=total(F.when(received, amount)), paid=total(F.when(~received, amount)))
         .running(inclusive=True, own_money=highest(F.when(received, paid - got)))
-        .rows.select(*entries.columns, start.alias("start"), (start + amount).alias("end"))
+        .rows.where(received | holds_received_money)
+        .select(*entries.columns, start.alias("start"), (start + amount).alias("end"))
     )
 
 

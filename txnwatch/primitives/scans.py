@@ -1,15 +1,16 @@
 """Running and sliding aggregates per key that never put a whole key into one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import each_of
-from txnwatch.functions.times import HOUR_MS, floor_to
+from txnwatch.functions.times import HOUR_MS, each_cell, floor_to
 from txnwatch.storage import checkpoint
 
+_SPANS_PER_BLOCK = 12
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -120,31 +121,70 @@ class Ordered:
         return self.sliced.drop("_slice")
 
 
-def trailing(points: DataFrame, keys: Sequence[str], span_ms: int, **folds: Fold) -> DataFrame:
-    """Add the folds over ``(ms - span_ms, ms]`` to points, one per key and millisecond ``ms``.
+def _with_lead_up(points: DataFrame, keys: Sequence[str], reach_ms: int) -> DataFrame:
+    """Points by ``_block`` of time. A block also gets the points within reach before it.
 
-    A sliding window frame would add up its whole content again for every row. Instead, time is
-    cut at multiples of the span, so that each range crosses one cut and is made of a running
-    fold towards the cut and a running fold away from it. That takes two sorts, and as nothing is
-    subtracted, a huge amount leaves no trace once it is out of range.
+    Where there are none, it gets the bare time of the key's last earlier point instead.
     """
-    ahead = F.col("ahead")
-    copies = points.withColumn("ahead", each_of([False, True])).withColumns(
-        {
-            "_cut": floor_to("ms", span_ms) + F.when(ahead, span_ms).otherwise(0),
-            "_phase": F.pmod("ms", F.lit(span_ms)),
-        }
+    ms, block, width = F.col("ms"), F.col("_block"), reach_ms * _SPANS_PER_BLOCK
+    distant = (
+        points.groupBy(*keys, floor_to(ms, width).alias("_block"))
+        .agg(F.max(ms).alias("ms"))
+        .withColumn("ms", F.lag(ms).over(Window.partitionBy(*keys).orderBy(block)))
+        .where(ms < block - reach_ms)
     )
-    cut = Window.partitionBy(*keys, "_cut")
-    after_cut = _so_far(cut.orderBy(F.asc("_phase"), F.desc("ahead")))
-    before_cut = _so_far(cut.orderBy(F.desc("_phase"), F.asc("ahead")))
-
-    def both_sides(fold: Fold) -> Column:
-        value = F.col(fold.value) if isinstance(fold.value, str) else fold.value
-        return fold.combine(
-            fold.aggregate(F.when(ahead, value)).over(before_cut),
-            fold.aggregate(F.when(~ahead, value)).over(after_cut),
-        )
+    near = points.withColumn("_block", each_cell(ms, ms + reach_ms, width))
+    return near.unionByName(distant, allowMissingColumns=True)
+
+
+def _add_trailing(
+    blocks: DataFrame, block: Sequence[str], span_ms: int, folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Fold each point's own cell up to it, and add the part of the cell before that is in range."""
+    cell = Window.partitionBy(*block, "_cell")
+    up_to = _so_far(cell.orderBy("ms"))
+    beyond = _so_far(cell.orderBy(F.desc("ms")), inclusive=False)
+
+    def folded(frame: WindowSpec) -> Column:
+        parts = (fold.aggregate(fold.value).over(frame).alias(name) for name, fold in folds.items())
+        return F.struct("_cell", *parts)
+
+    def if_of_previous_cell(part: str) -> Column:
+        return F.when(F.col(f"{part}._cell") == F.col("_cell") - span_ms, F.col(part))
+
+    # In range is what lies beyond that cell's last point out of range, or else the whole cell.
+    in_time = Window.partitionBy(*block).orderBy("ms")
+    tail = F.last("_beyond").over(in_time.rangeBetween(Window.unboundedPreceding, -span_ms))
+    at_cell_end = F.when(F.col("_ends_cell"), F.col("_up_to"))
+    whole = F.last(at_cell_end, ignorenulls=True).over(_so_far(in_time, inclusive=False))
+    before = F.coalesce(if_of_previous_cell("_tail"), if_of_previous_cell("_whole"))
+
+    ends_cell, own = F.count("*").over(beyond) == 0, F.col("_up_to")
+    results = (fold.combine(before[name], own[name]).alias(name) for name, fold in folds.items())
+    return (
+        blocks.withColumn("_cell", floor_to("ms", span_ms))
+        .withColumns({"_beyond": folded(beyond), "_ends_cell": ends_cell, "_up_to": folded(up_to)})
+        .withColumns({"_tail": tail, "_whole": whole})
+        .select(*blocks.columns, *results)
+    )
+
+
+def trailing(
+    points: DataFrame, keys: Sequence[str], spans: Sequence[tuple[int, Mapping[str, Fold]]]
+) -> DataFrame:
+    """For each ``(span_ms, folds)``, add the folds over ``(ms - span_ms, ms]`` to each point.
 
-    folded = copies.withColumns({name: both_sides(fold) for name, fold in folds.items()})
-    return folded.where(~ahead).drop("ahead", "_cut", "_phase")
+    ``points`` has one row per key and millisecond ``ms``, and is shuffled once. Each point
+    also gets the ``previous_ms`` of its key, however long ago.
+
+    A sliding window frame would add up its whole content again for every row. Instead, time is
+    cut into cells as long as the span, so that each range is the end of one cell and the start of
+    the next. Nothing is subtracted, so a huge amount leaves no trace once it is out of range.
+    """
+    in_block = Window.partitionBy(*keys, "_block").orderBy("ms")
+    blocks = _with_lead_up(points, keys, max(span_ms for span_ms, _ in spans))
+    blocks = blocks.repartition(*keys, "_block")
+    for span_ms, folds in spans:
+        blocks = _add_trailing(blocks, [*keys, "_block"], span_ms, folds)
+    blocks = blocks.withColumn("previous_ms", F.lag("ms").over(in_block))
+    return blocks.where(F.col("ms") >= F.col("_block")).drop("_block")

@@ -45,16 +45,22 @@ class Run:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """They are never coalesced, so on one machine more of them than cores only adds overhead."""
+    if is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     if run.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(run.every_seconds * 1000)} milliseconds")
-    defaults, overrides = dict(_STATE_DEFAULTS), {}
+    defaults = dict(_STATE_DEFAULTS)
     if is_single_machine(spark):
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_FILE_MANAGER
-        # State partitions are never coalesced, so more of them than cores only adds overhead.
-        overrides["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    overrides = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
     with configured(spark, defaults, overrides):
         return writer.option("checkpointLocation", run.checkpoint).start()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnwatch import storage
 from txnwatch.operators.sketches import HEAVY_ACCOUNT, heavy_accounts
 from txnwatch.operators.transactions import is_cash_out, is_outflow, is_transfer
+from txnwatch.streaming.runtime import state_partitions
 
 # Accounts with less than this share of their side are never split, which bounds the lists.
 _LEAST_SHARE = 0.005
@@ -37,14 +38,14 @@ class JoinSpread:
                 F.when(is_cash_out(), F.col("name_orig")).alias("name_orig"),
                 F.when(is_transfer(), F.col("name_dest")).alias("name_dest"),
             )
-            cores = F.lit(spark.sparkContext.defaultParallelism)
-            heavy = heavy_accounts(legs, _LEAST_SHARE).withColumn("cores", cores)
+            partitions = F.lit(state_partitions(spark))
+            heavy = heavy_accounts(legs, _LEAST_SHARE).withColumn("partitions", partitions)
             storage.write_atomically(spark, path, heavy.write.parquet)
 
         stripes = {"receiver": {}, "sender": {}}
-        saved = spark.read.schema(f"{HEAVY_ACCOUNT.toDDL()}, cores int").parquet(path)
-        for role, account, rows, role_rows, cores in saved.collect():
-            if (needed := math.ceil(2 * cores * rows / role_rows)) > 1:
+        saved = spark.read.schema(f"{HEAVY_ACCOUNT.toDDL()}, partitions int").parquet(path)
+        for role, account, rows, role_rows, partitions in saved.collect():
+            if (needed := math.ceil(2 * partitions * rows / role_rows)) > 1:
                 stripes[role][account] = min(needed, _MOST_STRIPES)
         return cls(stripes["receiver"], stripes["sender"])
 
