@@ -1,4 +1,4 @@
-"""The command line, from CSV files to the dashboard. The ledger below is made up."""
+"""The command line, from CSV files to the dashboard. All input, good and broken, is made up."""
 
 import pytest
 

@@ -19,7 +19,7 @@ HELD_OUT_FROM = at(3 * 86_400)
 
 @pytest.fixture(scope="module", params=["made up", "sf0.1"])
 def data_dir(request, data_root, tmp_path_factory) -> str:
-    """Realistic data, and awkward rows whose frauds are exactly their very large amounts."""
+    """Realistic data, and made-up odd rows whose frauds are exactly their very large amounts."""
     if request.param != "made up":
         return f"{data_root}/{request.param}"
     rows = [

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from tests.awkward_data import write_tables
 from tests.compare import assert_same_rows
 from tests.rows import CSV_HEADER, alert, column, frame
 from txnwatch.operators.ledger import first_records, parse_ledger
@@ -57,6 +58,13 @@ def test_rejected_lines_do_not_use_up_the_record_cap(spark, cap, expected):
     assert_same_rows(kept, enumerate(expected, start=1))
 
 
+def test_a_trial_run_reads_on_past_any_number_of_bad_lines(spark, folder):
+    texts = enumerate(["broken"] * 20 + ["1,T,1,A,0,0,B,0,0,0,0"] * 300, start=1)
+    lines = [{"file_name": "f", "line_no": number, "line_text": text} for number, text in texts]
+    kept = ingest.csv_record_cap(spark, write_tables(folder, {"txn_csv_lines": lines}), cap=2)
+    assert column(kept, "line_no") == [21, 22]
+
+
 def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
     lines = [CSV_HEADER, *(f"line {number}" if number % 9 else "" for number in range(2, 3001))]
     (tmp_path / "a +%é.csv").write_bytes("\r\n".join(lines).encode())

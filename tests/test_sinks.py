@@ -10,8 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import DETECTED_ALERT, alert, column, frame
+from tests.rows import DETECTED_ALERT, START, alert, column, frame
 from txnwatch import storage
+from txnwatch.operators.alert_upkeep import missing_alerts
+from txnwatch.operators.reports import recent_rule_summary
 from txnwatch.schemas import LONG, TEXT, struct_of
 from txnwatch.sinks.jdbc import ALERT_LAYOUT, JdbcTable
 from txnwatch.sinks.outputs import Outputs
@@ -54,13 +56,17 @@ def test_ids_stay_unique_when_loads_repeat_and_writers_take_turns(spark, folder)
     assert column(one.alert_table.read(), "id") == list(range(1, 13))
 
 
-def test_reading_one_day_opens_no_file_of_another(spark, folder):
+def test_reading_recent_days_opens_no_older_file(spark, folder):
     outputs = Outputs.in_folder(spark, folder)
-    outputs.store_alerts(frame(spark, [alert("A"), alert("B", DAY)], DETECTED_ALERT), "a")
-    (other_day,) = Path(folder).rglob("detected_day=2026-04-11/*.parquet")
-    other_day.write_bytes(b"corrupted on purpose")
-    one_day = outputs.alert_table.read().where("detected_day = '2026-04-10'")
+    outputs.store_alerts(frame(spark, [alert("A"), alert("B", -5 * DAY)], DETECTED_ALERT), "a")
+    (older,) = Path(folder).rglob("detected_day=2026-04-05/*.parquet")
+    # Made-up garbage, so that any attempt to read the file fails.
+    older.write_bytes(b"corrupted on purpose")
+    table = outputs.alert_table.read()
+    one_day = table.where("detected_day = '2026-04-10'")
     assert column(one_day, "account_orig") == ["A"]
+    assert column(recent_rule_summary(table, end=START), "alert_count") == [1]
+    assert missing_alerts(table, one_day).isEmpty()
 
 
 def test_a_failed_load_shows_nothing_and_can_be_repeated(spark, folder):

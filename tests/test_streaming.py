@@ -1,4 +1,4 @@
-"""Streams under late data, stops and failures."""
+"""Streams under late data, stops and failures. Events, broken messages and outages are made up."""
 
 from collections import Counter
 from dataclasses import replace

@@ -11,6 +11,7 @@ from txnwatch.jobs.dashboard import Dashboard
 from txnwatch.operators.ledger import (
     LEDGER_ORDER,
     first_records,
+    leading_lines,
     parse_ledger,
     with_ledger_position,
 )
@@ -51,7 +52,7 @@ def publish_ledger(
     An account's messages keep the ledger's order, and their headers name their source line.
     A ``record_cap`` above 0 sends only the first records, for a trial run.
     """
-    lines = read_ledger(spark, ledger_path)
+    lines = leading_lines(read_ledger(spark, ledger_path), record_cap)
     records = quarantine.screen(parse_ledger(lines), load_id)
     if record_cap:
         records = first_records(records, record_cap).withColumn("position", F.col("record_no") - 1)

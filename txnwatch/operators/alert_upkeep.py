@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from txnwatch.schemas import ALERT_COLUMNS, DETECTED_ALERT_COLUMNS
 
 
+def detected_since(alerts: DataFrame, start: Column) -> DataFrame:
+    """The alerts from ``start`` on. Of a table divided by day, earlier days are not opened."""
+    if "detected_day" in alerts.columns:
+        alerts = alerts.where(F.col("detected_day") >= start.cast("date"))
+    return alerts.where(F.col("detected_at") >= start)
+
+
 def _first_detection(alerts: DataFrame) -> Column:
     return alerts.agg(F.min("detected_at")).scalar()
 
@@ -20,7 +27,7 @@ def _occurrences(table: DataFrame, topic: DataFrame) -> DataFrame:
         return alerts.select(*DETECTED_ALERT_COLUMNS, F.lit(in_table).alias("in_table"))
 
     return (
-        tagged(table.where(F.col("detected_at") >= _first_detection(topic)), True)
+        tagged(detected_since(table, _first_detection(topic)), True)
         .unionByName(tagged(topic, False))
         .groupBy(*DETECTED_ALERT_COLUMNS)
         .agg(

@@ -60,6 +60,20 @@ def parse_ledger(lines: DataFrame, start: datetime = LEDGER_START) -> Checked:
     )
 
 
+def leading_lines(lines: DataFrame, cap: int) -> DataFrame:
+    """Enough of the ledger's first lines to hold ``cap`` records, so that a trial parses few.
+
+    All lines if the cap is 0 or large, or if bad lines keep a short start from sufficing.
+    """
+    wanted = 2 * cap
+    while 0 < wanted <= _LARGEST_TOP_K:
+        start = materialize(lines.orderBy(*LEDGER_ORDER).limit(wanted))
+        if parse_ledger(start).accepted.count() >= cap or start.count() < wanted:
+            return start
+        wanted *= 8
+    return lines
+
+
 def first_records(records: DataFrame, cap: int) -> DataFrame:
     """The first ``cap`` records in ledger order, numbered by ``record_no``; 0 keeps them all."""
     if cap < 0:

@@ -21,6 +21,7 @@ from txnwatch.functions.times import (
     to_millis,
     truncate,
 )
+from txnwatch.operators.alert_upkeep import detected_since
 from txnwatch.primitives.lanes import join_back, lanes_used
 from txnwatch.primitives.scans import running_over_time, total
 from txnwatch.primitives.sessions import merge_spans
@@ -153,7 +154,8 @@ def recent_rule_summary(
     until = alerts.agg(F.max(detected)).scalar() if end is None else time_literal(end)
     current = F.col("current")
     return (
-        alerts.where((detected <= until) & (detected > until - length * 2))
+        detected_since(alerts, until - length * 2)
+        .where((detected <= until) & (detected > until - length * 2))
         .withColumn("current", detected > until - length)
         .groupBy("rule_triggered")
         .agg(*_rule_figures(current), F.count_if(~current).alias("previous_count"))

@@ -25,6 +25,9 @@ _QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch that tracks n items is off by at most this many n-ths of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# A group's partial summaries, one per task, are merged in a single task. This bounds their number.
+_MOST_SUMMARISING_TASKS = 8_192
+
 
 def hourly_account_sketches(events: DataFrame) -> DataFrame:
     """Per hour of event time: the row count and HyperLogLog sketches of senders and receivers."""
@@ -76,6 +79,7 @@ def amount_quantiles(
     )
     return (
         events.where(amount.isNotNull())
+        .coalesce(_MOST_SUMMARISING_TASKS)
         .groupBy("txn_type")
         .agg(
             F.count("*").alias("txn_count"),
@@ -105,6 +109,7 @@ def heavy_accounts(events: DataFrame, share: float = 0.005, error: float = 0.001
     return (
         events.select(roles)
         .where(F.col("account").isNotNull())
+        .coalesce(_MOST_SUMMARISING_TASKS)
         .groupBy("role")
         .agg(top.alias("top"), F.count("*").alias("role_rows"))
         .select("role", F.inline("top").alias("account", "estimated_rows"), "role_rows")

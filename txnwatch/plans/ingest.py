@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from txnwatch.jobs.archive import archive_by_account
 from txnwatch.jobs.ledger import ingest_ledger, publish_ledger
 from txnwatch.operators import feed_audit
-from txnwatch.operators.checked import Checked
-from txnwatch.operators.ledger import first_records, parse_ledger
+from txnwatch.operators.ledger import first_records, leading_lines, parse_ledger
 from txnwatch.operators.messages import decode_transactions, encode_transactions
 from txnwatch.plans.common import LOAD_ID, new_quarantine, quarantined
 from txnwatch.sinks.quarantine import Quarantine
@@ -16,10 +15,6 @@ from txnwatch.sources.tables import EVENT_MESSAGES, EVENTS, LEDGER_LINES
 from txnwatch.storage import new_folder
 
 
-def _parsed_ledger(spark: SparkSession, data_dir: str) -> Checked:
-    return parse_ledger(LEDGER_LINES.read(spark, data_dir))
-
-
 def publish_transactions(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Publish the ledger as JSON events keyed by sender, and read the topic back."""
     folder = new_folder(spark, "publish")
@@ -46,13 +41,14 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the ledger lines that cannot be ingested, each with its reason."""
-    return quarantined(_parsed_ledger(spark, data_dir))
+    return quarantined(parse_ledger(LEDGER_LINES.read(spark, data_dir)))
 
 
 def csv_record_cap(spark: SparkSession, data_dir: str, cap: int = 250) -> DataFrame:
     """The ledger's first good records, for a trial run; a cap of 0 means all of them."""
     shown = ["file_name", "line_no", "txn_type", "amount", "name_orig", "name_dest", "event_time"]
-    records = _parsed_ledger(spark, data_dir).accepted.select(shown)
+    lines = leading_lines(LEDGER_LINES.read(spark, data_dir), cap)
+    records = parse_ledger(lines).accepted.select(shown)
     return first_records(records, cap).select("record_no", *shown)
 
 
