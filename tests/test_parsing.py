@@ -74,7 +74,7 @@ def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
     assert_same_rows(read_ledger(session, str(tmp_path)), expected)
 
 
-def test_an_empty_folder_and_swapped_columns_are_refused(spark, tmp_path):
+def test_no_files_swapped_columns_and_namesakes_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_ledger(spark, str(tmp_path))
     (tmp_path / "quoted.csv").write_text(CSV_HEADER.replace("step", '"step"'), "utf-8-sig")
@@ -82,6 +82,11 @@ def test_an_empty_folder_and_swapped_columns_are_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text(CSV_HEADER.replace("step,type", "type,step"))
     with pytest.raises(ValueError, match="swapped.csv"):
         read_ledger(spark, str(tmp_path))
+    for day in ("1", "2"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "same.csv").write_text(CSV_HEADER)
+    with pytest.raises(ValueError, match="several files"):
+        read_ledger(spark, f"{tmp_path}/*/same.csv")
 
 
 def test_json_faults_are_told_apart(spark):

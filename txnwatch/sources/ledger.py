@@ -26,35 +26,47 @@ def in_scan_order(raw_lines: DataFrame) -> DataFrame:
     return raw_lines.withColumn("scanned", F.monotonically_increasing_id())
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn stored or cached ``in_scan_order`` lines into ``(file_name, line_no, line_text)``.
+def split_shifts(scanned: DataFrame) -> DataFrame:
+    """For each split of stored or cached ``in_scan_order`` lines, the way to its line numbers.
 
     A line's number is its place in its split plus the sizes of the file's earlier splits, so
     only one row per split is ever ordered.
     """
     through_split = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    splits = (
+    return (
         scanned.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.max("scanned").alias("last_scanned"))
         .select(*_SPLIT, (through_split - F.col("last_scanned")).alias("shift"))
     )
+
+
+def number_lines(scanned: DataFrame, shifts: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line_text)``.
+
+    Store or cache the ``split_shifts`` first: Spark then knows their size, and spares the lines
+    a shuffle whenever it allows a broadcast.
+    """
     line_no = (F.col("scanned") + F.col("shift")).alias("line_no")
-    return scanned.join(splits, list(_SPLIT)).select("file_name", line_no, "line_text")
+    return scanned.join(shifts, list(_SPLIT)).select("file_name", line_no, "line_text")
 
 
-def _check_headers(lines: DataFrame) -> None:
-    """Fields are read by position, so columns in another order would be silently mixed up."""
+def _check_files(lines: DataFrame) -> None:
+    """Refuse what would be silently mixed up: columns in another order, or files of one name."""
     expected = ",".join(field.wire_name for field in LEDGER_FIELDS)
-    header = F.regexp_replace("line_text", r'[\uFEFF"\s]', "")
-    if other := lines.where((F.col("line_no") == 1) & ~header.startswith(expected)).first():
-        raise ValueError(f"{other['file_name']} does not start with the header {expected}")
+    fits = F.regexp_replace("line_text", r'[\uFEFF"\s]', "").startswith(expected)
+    fault = F.when(F.count("*") > 1, "is the name of several files").when(
+        ~F.every(fits), f"does not start with the header {expected}"
+    )
+    files = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(fault.alias("fault"))
+    if bad := files.dropna().first():
+        raise ValueError(f"{bad['file_name']} {bad['fault']}")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a CSV file, folder or glob, or of a ``.parquet`` table of such lines.
 
     Files are told apart by their names. Raises ``FileNotFoundError`` if there is no input, and
-    ``ValueError`` if a file has another header.
+    ``ValueError`` if a file has another header or shares its name.
     """
     try:
         if path.rstrip("/").endswith(".parquet"):
@@ -67,8 +79,9 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     if text.isEmpty():
         raise FileNotFoundError(f"no ledger at {path}")
     scanned = materialize(in_scan_order(_with_file(text)))
-    _check_headers(number_lines(scanned.where(F.col("split_start") == 0)))
-    return number_lines(scanned)
+    shifts = materialize(split_shifts(scanned))
+    _check_files(number_lines(scanned.where(F.col("split_start") == 0), shifts))
+    return number_lines(scanned, shifts)
 
 
 def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from txnwatch.schemas import LEDGER_EVENT, LONG, TEXT, TIME, struct_of
 from txnwatch.session import cached, side_by_side
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AppendTable
-from txnwatch.sources.ledger import in_scan_order, number_lines, stream_ledger
+from txnwatch.sources.ledger import in_scan_order, number_lines, split_shifts, stream_ledger
 from txnwatch.streaming.runtime import Run, for_each_batch
 
 _LOAD_RECORD = struct_of(
@@ -44,8 +44,10 @@ class LedgerWatcher:
         return for_each_batch(stream_ledger(self._spark, watched), self._load, run)
 
     def _load(self, raw_lines: DataFrame, load_id: str) -> None:
-        with cached(in_scan_order(raw_lines)) as scanned:
-            parsed = parse_ledger(number_lines(scanned))
+        with cached(in_scan_order(raw_lines)) as scanned, cached(split_shifts(scanned)) as shifts:
+            if not shifts.count():
+                return
+            parsed = parse_ledger(number_lines(scanned, shifts))
             with cached(parsed.rows):
                 records = self.bad_lines.screen(parsed, load_id)
                 side_by_side(
