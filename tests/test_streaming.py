@@ -2,12 +2,14 @@
 
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
     CSV_HEADER,
     Inbox,
@@ -20,12 +22,15 @@ from tests.rows import (
     message,
     transfer,
 )
+from txnwatch.functions.times import time_literal
 from txnwatch.jobs.dashboard import PANELS
+from txnwatch.operators.messages import decoded_event_time
 from txnwatch.plans.streams import detect_fraud_live
-from txnwatch.schemas import MESSAGE, TEXT, struct_of
+from txnwatch.plans.streams_sql import DETECT_FRAUD_RESTART_SQL, DETECT_FRAUD_SQL
+from txnwatch.schemas import ALERT_COLUMNS, MESSAGE, TEXT, struct_of
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sources.replay import Replay
-from txnwatch.sources.tables import ALERT_HISTORY
+from txnwatch.sources.tables import ALERT_HISTORY, EVENT_MESSAGES
 from txnwatch.streaming import rules
 from txnwatch.streaming.dashboard import LiveDashboard
 from txnwatch.streaming.detector import Detector
@@ -67,6 +72,25 @@ def test_the_detector_resumes_after_a_stop_and_after_a_half_written_batch(spark,
     assert data_files(f"{folder}/out") == files
 
 
+def test_a_large_backlog_is_handed_over_without_gap_or_repeat(spark, folder, awkward_dir):
+    outputs = Outputs.in_folder(spark, f"{folder}/out")
+    first = decoded_event_time(F.col("payload")) < time_literal(datetime(2026, 4, 16, 0, 10))
+    replay = Replay.split(EVENT_MESSAGES.read(spark, awkward_dir), first)
+    detector = Detector(replay.stream, outputs, f"{folder}/checkpoint", large_backlog=1)
+    failing = replace(detector, outputs=replace(outputs, alert_topic=BrokenTopic()))
+    for delivery in replay:
+        if delivery == 0:
+            with pytest.raises(ConnectionError):
+                failing.run_available()
+        detector.run_available()
+
+    alerts = outputs.alert_table.read()
+    assert_matches_sql(alerts.select(*ALERT_COLUMNS), DETECT_FRAUD_SQL, awkward_dir)
+    assert_matches_sql(outputs.totals(), DETECT_FRAUD_RESTART_SQL, awkward_dir)
+    writers = alerts.selectExpr("rule_triggered", "load_id LIKE 'backlog-%'").distinct()
+    assert writers.count() == 7, "each stateful rule should fire on both sides of the handover"
+
+
 def test_the_live_detector_keeps_late_events_out_of_closed_windows_only(spark, folder):
     in_time = [*(event("burst", 0) for _ in range(4)), event("clock", 1000)]
     late = [*(event("late burst", 0) for _ in range(4)), cash_out("late and large", 0, 1e6)]

@@ -3,17 +3,16 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.times import time_literal
 from txnwatch.jobs.training import train_model
 from txnwatch.operators import rules, watchlist
-from txnwatch.operators.messages import decode_alerts, decoded_event_time
+from txnwatch.operators.messages import decoded_event_time
 from txnwatch.operators.tracing import PAIR_INPUTS
 from txnwatch.plans.common import new_outputs, new_quarantine
 from txnwatch.schemas import ALERT_COLUMNS, METRIC_COLUMNS
-from txnwatch.sinks.outputs import Outputs
 from txnwatch.sources.replay import Replay
 from txnwatch.sources.tables import ALERT_HISTORY, ALERT_MESSAGES, EVENT_MESSAGES, EVENTS
 from txnwatch.storage import materialize, new_folder
@@ -51,24 +50,6 @@ def _new_detector(messages: DataFrame) -> Detector:
     return Detector(messages, new_outputs(spark), _new_run(spark).checkpoint)
 
 
-def _sink_totals(outputs: Outputs) -> DataFrame:
-    """Rows and money in each of the detector's sinks, by rule or transaction type."""
-
-    def entries(sink: str, label: str, amount: str) -> list[Column]:
-        money = F.col(amount).cast("double").alias("amount")
-        return [F.lit(sink).alias("sink"), F.col(label).alias("label"), money]
-
-    alerts, metrics = outputs.alert_table.read(), outputs.metric_table.read()
-    return (
-        decode_alerts(outputs.alert_topic.read())
-        .select(entries("alert_topic", "rule_triggered", "amount"))
-        .union(alerts.select(entries("alert_table", "rule_triggered", "amount")))
-        .union(metrics.select(entries("metric_table", "txn_type", "total_amount")))
-        .groupBy("sink", "label")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"))
-    )
-
-
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector over the transaction topic, and return the alert table."""
     detector = _new_detector(EVENT_MESSAGES.stream(spark, data_dir))
@@ -85,7 +66,7 @@ def detect_fraud_restart(
     detector = _new_detector(replay.stream)
     for _ in replay:
         detector.run_available()
-    return _sink_totals(detector.outputs)
+    return detector.outputs.totals()
 
 
 def detect_fraud_live(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

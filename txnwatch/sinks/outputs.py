@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnwatch.operators.checked import check_limits
-from txnwatch.operators.messages import encode_alerts
+from txnwatch.operators.messages import decode_alerts, encode_alerts
 from txnwatch.schemas import ALERT_LIMITS, METRIC_LIMITS
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AlertTable, MetricTable, TableSink
@@ -50,3 +51,19 @@ class Outputs:
         """Append the metric rows that fit the table, and quarantine the others."""
         fitting = self.bad_metrics.screen(check_limits(metrics, METRIC_LIMITS), load_id)
         self.metric_table.append(fitting, load_id)
+
+    def totals(self) -> DataFrame:
+        """Rows and money in each of the three sinks, by rule or transaction type."""
+
+        def entries(rows: DataFrame, sink: str, label: str, amount: str) -> DataFrame:
+            money = F.col(amount).cast("double").alias("amount")
+            return rows.select(F.lit(sink).alias("sink"), F.col(label).alias("label"), money)
+
+        published = decode_alerts(self.alert_topic.read())
+        return (
+            entries(published, "alert_topic", "rule_triggered", "amount")
+            .union(entries(self.alert_table.read(), "alert_table", "rule_triggered", "amount"))
+            .union(entries(self.metric_table.read(), "metric_table", "txn_type", "total_amount"))
+            .groupBy("sink", "label")
+            .agg(F.count("*").alias("row_count"), F.sum("amount").alias("total_amount"))
+        )

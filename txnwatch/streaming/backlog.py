@@ -1,0 +1,93 @@
+"""Working off the history that a stream finds at its first start, without putting it in state.
+
+A stream would store every window of the backlog only to close it in the next micro-batch. The
+batch rules give the same alerts several times faster. So they take the alerts up to a handover
+time shortly before the latest event, and the stream takes those from then on.
+"""
+
+import uuid
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnwatch import storage
+from txnwatch.config import Rules
+from txnwatch.functions.times import MINUTE_MS, SECOND_MS, floor_to, to_millis
+from txnwatch.operators.metrics import minute_metrics
+from txnwatch.operators.rules import all_alerts, detected_now
+from txnwatch.schemas import HIGH_AMOUNT
+from txnwatch.session import side_by_side
+from txnwatch.sinks.outputs import Outputs
+
+# Below this many events a separate batch costs more than it saves.
+LARGE_BACKLOG = 500_000
+
+
+@dataclass(frozen=True)
+class Handover:
+    """The event time, in milliseconds, from which the stream is in charge; None for all time."""
+
+    millis: int | None
+
+    def from_then(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
+        """The rows whose ``event_time`` is at most the margin before the handover."""
+        if self.millis is None:
+            return rows
+        return rows.where(to_millis("event_time") >= self.millis - margin_seconds * SECOND_MS)
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The events that are waiting, and a folder in which to remember what was done with them."""
+
+    events: DataFrame
+    folder: str
+    rules: Rules
+    delay_seconds: int
+    large_from: int = LARGE_BACKLOG
+
+    def work_off_once(self, outputs: Outputs) -> Handover:
+        """Write the alerts and metrics before the handover. Later calls only repeat the answer.
+
+        Results are stored before any sink sees them, so an attempt that follows a failure writes
+        the very same rows, even if more events have arrived in between.
+        """
+        spark = self.events.sparkSession
+        if not storage.exists(spark, self.folder):
+            storage.write_atomically(spark, self.folder, self._compute)
+        millis, load_id = self._decision(self.folder)
+        if millis is not None and not storage.exists(spark, done := f"{self.folder}/done"):
+            alerts = spark.read.parquet(f"{self.folder}/alerts")
+            metrics = spark.read.parquet(f"{self.folder}/metrics")
+            writes = [
+                partial(outputs.store_alerts, alerts, load_id),
+                partial(outputs.publish_alerts, alerts, load_id),
+                partial(outputs.store_metrics, metrics, load_id),
+            ]
+            side_by_side(spark, writes)
+            storage.make_folder(spark, done)
+        return Handover(millis)
+
+    def _decision(self, folder: str) -> tuple[int | None, str]:
+        reader = self.events.sparkSession.read.schema("handover_ms long, load_id string")
+        return reader.parquet(f"{folder}/decision").first()
+
+    def _compute(self, folder: str) -> None:
+        # Every window that holds an event before this time has been closed by the latest event.
+        still_open_ms = (self.delay_seconds + self.rules.reach_seconds) * SECOND_MS
+        handover = floor_to(to_millis(F.max("event_time")) - still_open_ms, MINUTE_MS)
+        self.events.agg(
+            F.when(F.count("*") >= self.large_from, handover).alias("handover_ms"),
+            F.lit(f"backlog-{uuid.uuid4().hex}").alias("load_id"),
+        ).write.parquet(f"{folder}/decision")
+
+        millis, _ = self._decision(folder)
+        if millis is not None:
+            before = to_millis("event_time") < millis
+            # The amount rule needs no state and accepts late events, so it stays with the stream.
+            needs_state = F.col("rule_triggered") != HIGH_AMOUNT
+            alerts = all_alerts(self.events, self.rules).where(before & needs_state)
+            detected_now(alerts).write.parquet(f"{folder}/alerts")
+            minute_metrics(self.events.where(before)).write.parquet(f"{folder}/metrics")

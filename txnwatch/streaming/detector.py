@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
 from txnwatch.operators.checked import Checked
 from txnwatch.operators.messages import decode_transactions
-from txnwatch.operators.rules import detected_now
-from txnwatch.schemas import PUBLISHED_EVENT
+from txnwatch.operators.rules import detected_now, high_amount_alerts
 from txnwatch.sinks.outputs import Outputs
-from txnwatch.streaming.rules import all_alerts, minute_metrics, on_event_time
+from txnwatch.streaming.backlog import LARGE_BACKLOG, Backlog, Handover
+from txnwatch.streaming.rules import minute_metrics, on_event_time, stateful_alerts
 from txnwatch.streaming.runtime import Run, append_to_files, fan_out
 from txnwatch.streaming.spread import JoinSpread
 
@@ -61,7 +61,7 @@ class Detector:
     and lands it as Parquet beside the checkpoint; the second reads only the columns it needs.
 
     On its first start it learns which accounts are hot, from ``typical_events`` or else from the
-    backlog.
+    backlog, and has the batch rules work off a backlog of ``large_backlog`` events or more.
     """
 
     messages: DataFrame
@@ -70,6 +70,7 @@ class Detector:
     rules: Rules = DEFAULT_RULES
     delay_seconds: int = DEFAULT_DELAY_SECONDS
     typical_events: DataFrame | None = None
+    large_backlog: int = LARGE_BACKLOG
 
     def run_available(self) -> None:
         """Work off the messages that are waiting, as one backlog, and stop."""
@@ -105,20 +106,31 @@ class Detector:
     def _decode(self, run: Run) -> StreamingQuery:
         return append_to_files(self._decoded.rows, self._landing, run.stage("decode"))
 
-    def _spread(self) -> JoinSpread:
-        typical = self.typical_events
-        if typical is None:
-            typical = self.messages.sparkSession.read.schema(PUBLISHED_EVENT).parquet(self._landing)
-        return JoinSpread.learn_once(typical, f"{self.checkpoint}/hot_accounts")
+    def _prepare(self) -> tuple[Handover, JoinSpread]:
+        """What is settled at the first start and read back at every later one."""
+        waiting = self.messages.sparkSession.read.schema(self._decoded.rows.schema)
+        events = self._decoded.over(waiting.parquet(self._landing)).accepted
+        typical = events if self.typical_events is None else self.typical_events
+        backlog = Backlog(
+            events, f"{self.checkpoint}/backlog", self.rules, self.delay_seconds, self.large_backlog
+        )
+        return (
+            backlog.work_off_once(self.outputs),
+            JoinSpread.learn_once(typical, f"{self.checkpoint}/hot_accounts"),
+        )
 
     def _detect(self, run: Run) -> StreamingQuery:
+        handover, spread = self._prepare()
         reader = self.messages.sparkSession.readStream.schema(self._decoded.rows.schema)
         landed = self._decoded.over(reader.parquet(self._landing))
-        events = on_event_time(landed.accepted, self.delay_seconds)
-        alerts = detected_now(all_alerts(events, self.rules, self._spread()))
+        recent = handover.from_then(landed.accepted, self.rules.reach_seconds)
+        events = on_event_time(recent, self.delay_seconds)
+        alerts = high_amount_alerts(landed.accepted, self.rules).unionByName(
+            handover.from_then(stateful_alerts(events, self.rules, spread))
+        )
         routes = [
-            (alerts, [self.outputs.store_alerts, self.outputs.publish_alerts]),
-            (minute_metrics(events), [self.outputs.store_metrics]),
+            (detected_now(alerts), [self.outputs.store_alerts, self.outputs.publish_alerts]),
+            (minute_metrics(handover.from_then(events)), [self.outputs.store_metrics]),
             (landed.rejected, [self.outputs.bad_input.add]),
         ]
         return fan_out(routes, run.stage("detect"))

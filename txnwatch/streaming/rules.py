@@ -51,16 +51,25 @@ def type_pattern_alerts(
     return batch_rules.as_pair_alerts(pairs.where(F.col("next_instant").between(start, end)), rules)
 
 
-def all_alerts(
+def stateful_alerts(
     events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = NO_SPREAD
 ) -> DataFrame:
+    """The alerts of the three rules that look at more than one event."""
     return batch_rules.in_one_shape(
-        batch_rules.high_amount_alerts(events, rules),
         *(window_alerts(events, rule) for rule in batch_rules.window_rules(rules)),
         type_pattern_alerts(events, rules, spread),
     )
 
 
+def all_alerts(
+    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = NO_SPREAD
+) -> DataFrame:
+    """The alerts of all four rules."""
+    large = batch_rules.high_amount_alerts(events, rules)
+    return large.unionByName(stateful_alerts(events, rules, spread))
+
+
 def minute_metrics(events: DataFrame) -> DataFrame:
+    """Each minute's metric rows, once the minute has closed."""
     minutes = events.groupBy(F.window("instant", "1 minute"), "txn_type").agg(*metric_measures())
     return as_metric_rows(minutes, F.unix_millis("window.start"))
