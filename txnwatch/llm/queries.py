@@ -6,10 +6,19 @@ A query applies one operator with its standard settings to a whole table of the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm import decontamination, mixing, near_duplicates, quality, sharding
+from txnwatch.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    sharding,
+    warc,
+)
 from txnwatch.llm.expressions import word_count
-from txnwatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from txnwatch.storage import materialize
+from txnwatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from txnwatch.storage import materialize, scratch_folder
 
 # The standard mix deals these weights in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -78,3 +87,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.sort_array(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licenses that it names, and the notices that show them."""
+    return licenses.scan_licenses(DOCUMENTS.read(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a WARC archive, and describe each record as it is read back."""
+    path = f"{scratch_folder(spark, 'warc')}/archive"
+    warc.write_archive(PAGES.read(spark, data_dir), path)
+    return warc.read_archive(spark, path).drop("payload")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where its secrets are. A source is an owner, and a document a repository."""
+
+    def count(field: str, value: str) -> Column:
+        chosen = F.filter("secrets", lambda secret: secret[field] == value)
+        return F.size(chosen).cast("long").alias(f"n_{value}")
+
+    def spans(secrets: Column | str) -> Column:
+        return F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+
+    base_kinds = [kind.name for kind in secret_scan.BASE_KINDS]
+    base = F.filter("secrets", lambda secret: secret.kind.isin(base_kinds))
+    return secret_scan.scan_secrets(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        *(count("kind", kind) for kind in base_kinds),
+        _digest(spans(base)).alias("base_sha256"),
+        F.array_join(spans("secrets"), ",").alias("spans"),
+        *(count("verdict", verdict) for verdict in ("live", "copied", "placeholder")),
+    )
