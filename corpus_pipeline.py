@@ -5,6 +5,7 @@ it kept and ``sf_dir`` is the data folder, which also holds the labels and the b
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnwatch.llm import decontamination, mixing, near_duplicates, quality, sharding
 from txnwatch.llm.queries import SOURCE_WEIGHTS
@@ -31,7 +32,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights; a document appears as often as the mix takes it."""
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
-    return plan.mix(docs).select(docs.columns)
+    return plan.mix(docs.select("doc_id", "source", F.struct("*").alias("doc"))).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
