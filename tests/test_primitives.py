@@ -164,7 +164,7 @@ def test_breadth_first_ends_on_a_cycle_and_prefers_the_smaller_origin(spark):
     ring = [(n, (n + 1) % 12) for n in range(12)]
     links = spark.createDataFrame([*ring, (20, 1)], "node long, target long")
     starts = spark.createDataFrame([(0, 0), (20, 20)], "node long, origin long")
-    reached = graphs.breadth_first(starts, links, per_origin=False)
+    reached = graphs.breadth_first(starts, links)
     assert_same_rows(reached, [(20, 20, 0), *((n, 0, n) for n in range(12))])
 
 

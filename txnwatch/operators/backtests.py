@@ -21,10 +21,10 @@ from txnwatch.operators.rules import (
 )
 from txnwatch.operators.tracing import (
     PAIR_INPUTS,
-    alert_identities,
     cash_out_legs,
     panes_behind_alerts,
     transfer_legs,
+    unpaired_alert_keys,
 )
 from txnwatch.operators.transactions import (
     distinct_transactions,
@@ -35,7 +35,7 @@ from txnwatch.operators.transactions import (
 from txnwatch.primitives.hopping import by_pane, by_window
 from txnwatch.primitives.partners import with_partners
 from txnwatch.primitives.scans import Ordered, total
-from txnwatch.schemas import OUTFLOW_TYPES
+from txnwatch.schemas import OUTFLOW_TYPES, TYPE_PATTERN
 from txnwatch.storage import materialize
 
 
@@ -252,6 +252,43 @@ def tune_amount_threshold(
     )
 
 
+def _pair_changes(events: DataFrame, proposed: Rules, current: Rules) -> DataFrame:
+    """Per sender, the TYPE_PATTERN pairs that are kept, lost and gained, without forming any.
+
+    Pairs are counted under each setting and under the stricter parts of both, which gives those
+    that are kept. The others follow by subtraction.
+    """
+
+    def by_setting(before: Column, after: Column, both: Column) -> Column:
+        setting = F.col("setting")
+        return F.when(setting == "before", before).when(setting == "after", after).otherwise(both)
+
+    bars = [F.col("amount") * rules.cash_out_share for rules in (current, proposed)]
+    limits = [F.lit(rules.cash_out_ms).cast("long") for rules in (current, proposed)]
+    outflows = materialize(distinct_transactions(events.where(is_outflow()), *PAIR_INPUTS))
+    transfers, cash_outs = (
+        legs.groupBy("account", "ms", "amount", "name_orig")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("setting", each_of(["before", "after", "both"]))
+        .withColumns({"account": F.concat_ws(":", "account", "setting"), "bar": bar})
+        for legs, bar in (
+            (transfer_legs(outflows, share=1.0), by_setting(*bars, F.greatest(*bars))),
+            (cash_out_legs(outflows), F.col("amount")),
+        )
+    )
+    before, after, kept = (
+        sum_or_zero(F.col("copies") * F.col("partners"), F.col("setting") == setting)
+        for setting in ("before", "after", "both")
+    )
+    return (
+        with_partners(transfers, cash_outs, by_setting(*limits, F.least(*limits)))
+        .where("asks")
+        .groupBy(F.col("name_orig").alias("account_orig"))
+        .agg(kept.alias("kept"), (before - kept).alias("lost"), (after - kept).alias("gained"))
+        .withColumn("rule_triggered", F.lit(TYPE_PATTERN))
+    )
+
+
 def rule_change_impact(
     events: DataFrame, proposed: Rules, current: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -261,14 +298,14 @@ def rule_change_impact(
     """
 
     def alerts(rules: Rules, is_proposed: bool) -> DataFrame:
-        return alert_identities(events, rules).withColumn("is_proposed", F.lit(is_proposed))
+        return unpaired_alert_keys(events, rules).withColumn("is_proposed", F.lit(is_proposed))
 
     before, after = F.col("before"), F.col("after")
     kept, lost, gained = (F.col(name) for name in ("kept", "lost", "gained"))
     return (
         alerts(current, False)
         .unionByName(alerts(proposed, True))
-        .groupBy("rule_triggered", "account_orig", "alert_id")
+        .groupBy("rule_triggered", "account_orig", "window_start", "transaction_id")
         .agg((~F.min("is_proposed")).alias("before"), F.max("is_proposed").alias("after"))
         .groupBy("rule_triggered", "account_orig")
         .agg(
@@ -276,6 +313,7 @@ def rule_change_impact(
             F.count_if(~after).alias("lost"),
             F.count_if(~before).alias("gained"),
         )
+        .unionByName(_pair_changes(events, proposed, current))
         .groupBy("rule_triggered")
         .agg(
             *(F.sum(name).alias(name) for name in ("kept", "lost", "gained")),

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
 from txnwatch.functions.columns import each_record, record, sum_or_zero
-from txnwatch.functions.times import to_millis
-from txnwatch.operators.rules import (
-    high_amount_alerts,
-    in_one_shape,
-    type_pattern_alerts,
-    window_alerts,
-    window_rules,
+from txnwatch.functions.times import from_millis, to_millis
+from txnwatch.operators.rules import high_amount_alerts, in_one_shape, window_alerts, window_rules
+from txnwatch.operators.tracing import (
+    PAIR_INPUTS,
+    RULE_FLAGS,
+    RULE_INPUTS,
+    cash_out_legs,
+    transfer_legs,
+    with_rule_flags,
 )
-from txnwatch.operators.tracing import PAIR_INPUTS, RULE_FLAGS, RULE_INPUTS, with_rule_flags
-from txnwatch.operators.transactions import is_cash_out, is_fraud, is_labelled, is_transfer
+from txnwatch.operators.transactions import is_fraud, is_labelled
+from txnwatch.primitives.interval_join import Side, interval_join
 from txnwatch.primitives.lanes import SaltedRows, join_back, lanes_used
+from txnwatch.primitives.partners import with_partners
 from txnwatch.primitives.scans import highest, running_over_time
 from txnwatch.storage import materialize
 
@@ -91,17 +94,45 @@ def with_last_alert_time(transactions: DataFrame, alerts: DataFrame) -> DataFram
     return join_back(timed, answers, instant, "left").drop("ms", "alert_time")
 
 
-def _alerts_of_senders(events: DataFrame, senders: DataFrame, rules: Rules) -> DataFrame:
-    """The alerts that name one of the senders, without raising those of anybody else."""
+def _last_pair_alerts(
+    transfers: DataFrame, cash_outs: DataFrame, missed: DataFrame, within_ms: int
+) -> DataFrame:
+    """The TYPE_PATTERN alerts that can be a sender's last before a missed fraud, without pairs.
+
+    Such an alert is a transfer's last cash-out up to a cut-off: the end of its time limit, or a
+    missed fraud of its sender within that limit, of which RAPID_FIRE leaves only a few. With time
+    reversed, this is the first answer after the cut-off.
+    """
+    starts = transfers.select("name_orig", "account", "bar", F.col("ms").alias("start_ms"))
+    by_sender = starts.withColumns({"receiver": F.col("account"), "account": F.col("name_orig")})
+    frauds = missed.select(F.col("name_orig").alias("account"), to_millis("event_time").alias("ms"))
+    at_frauds = interval_join(
+        Side(by_sender, "start_ms"), Side(frauds.dropna().distinct(), "ms"), within_ms, F.lit(True)
+    ).select("name_orig", "receiver", "bar", "start_ms", "ms")
+    cut_offs = starts.withColumn("ms", F.col("start_ms") + within_ms).union(at_frauds)
+    backwards = (
+        rows.distinct().withColumns({"ms": -F.col("ms"), "copies": F.lit(1)})
+        for rows in (materialize(cut_offs), cash_outs.select("account", "bar", "ms"))
+    )
+    last_ms = -F.col("first_answer_ms")
+    return (
+        with_partners(*backwards, within_ms)
+        .where(last_ms >= F.col("start_ms"))
+        .select("name_orig", from_millis(last_ms))
+    )
+
+
+def _earlier_alerts(events: DataFrame, missed: DataFrame, rules: Rules) -> DataFrame:
+    """``(account_orig, event_time)`` of alerts for the senders of missed frauds, and no others."""
     events = events.select("transaction_id", *RULE_INPUTS)
     salted = SaltedRows(events, "name_orig", by=F.spark_partition_id())
-    own = materialize(salted.join(senders, "left_semi"))
-    pair_legs = own.where(is_transfer()).unionByName(events.where(is_cash_out()))
-    return in_one_shape(
-        high_amount_alerts(own, rules),
-        *(window_alerts(own, rule) for rule in window_rules(rules)),
-        type_pattern_alerts(pair_legs, rules),
+    own = materialize(salted.join(missed.select("name_orig").distinct(), "left_semi"))
+    unpaired = in_one_shape(
+        high_amount_alerts(own, rules), *(window_alerts(own, rule) for rule in window_rules(rules))
     )
+    legs = transfer_legs(own, rules.cash_out_share), cash_out_legs(events)
+    paired = _last_pair_alerts(*legs, missed, rules.cash_out_ms)
+    return unpaired.select("account_orig", "event_time").union(paired)
 
 
 def missed_fraud(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -111,5 +142,4 @@ def missed_fraud(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .where(~flagged_by_any_rule())
         .select("transaction_id", *PAIR_INPUTS)
     )
-    alerts = _alerts_of_senders(events, missed.select("name_orig").distinct(), rules)
-    return with_last_alert_time(missed, alerts)
+    return with_last_alert_time(missed, _earlier_alerts(events, missed, rules))

@@ -1,29 +1,32 @@
 """Money mules and the networks around them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULT_RULES, Rules
 from txnwatch.functions.columns import all_present, record
-from txnwatch.functions.times import from_millis
-from txnwatch.operators.rules import follow_ups
+from txnwatch.functions.times import floor_to, from_millis, to_millis
 from txnwatch.operators.tracing import PAIR_INPUTS, paired_transactions
 from txnwatch.operators.transactions import (
     distinct_transactions,
+    is_cash_out,
     is_fraud,
     is_outflow,
     is_transfer,
 )
 from txnwatch.primitives.graphs import (
+    Steps,
     breadth_first,
     connected_components,
     personalized_rank,
     undirected,
 )
+from txnwatch.primitives.interval_join import Side, interval_join
 from txnwatch.primitives.lanes import join_back, lanes_used
-from txnwatch.schemas import CASH_OUT
 from txnwatch.storage import materialize
 
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
 
 def _distinct_outflows(events: DataFrame) -> DataFrame:
     """Stored, because pairing reads them once to find crowded cells and once to work on them."""
@@ -73,43 +76,59 @@ def mule_rings(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def _best_continuations(frontier: DataFrame, within_ms: int) -> DataFrame:
+    """Of an account's payments towards one cash-out, those that no other makes redundant.
+
+    A transfer's time limit covers an end or a start of each cell of time. So it reaches a large
+    enough payment only if it reaches one that beats all later, or all earlier, ones of its cell.
+    """
+    amount = F.col("amount")
+    cell = Window.partitionBy("sender", "origin", floor_to("ms", within_ms + 1))
+    beaten = [
+        amount <= F.max(amount).over(cell.orderBy(time, amount.desc()).rowsBetween(*_ALL_BEFORE))
+        for time in (F.asc("ms"), F.desc("ms"))
+    ]
+    is_redundant = F.coalesce(beaten[0] & beaten[1], F.lit(False))
+    return frontier.withColumn("is_redundant", is_redundant).where(~F.col("is_redundant"))
+
+
 def layering_chains(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each transfer with each cash-out that it leads to through any number of further transfers.
 
     Every step must meet the time limit and share of TYPE_PATTERN. ``hops`` counts the transfers
-    of the shortest chain. The search runs backwards from the cash-outs, so it never explores a
-    chain that leads nowhere.
+    of the shortest chain. The search runs backwards from the cash-outs and pairs transfers only
+    with its frontier, so it never forms a link that leads nowhere.
     """
-    steps = follow_ups(
-        _distinct_outflows(events),
-        is_outflow(),
-        rules.cash_out_ms,
-        rules.cash_out_share,
-        keep=["txn_type"],
-    ).where(F.col("transfer_id") != F.col("next_id"))
-
-    # A node carries all that the result says about its transaction.
-    def node(role: str, sender: str) -> Column:
-        return record(id=F.col(f"{role}_id"), sender=F.col(sender), ms=F.col(f"{role}_ms"))
-
-    backwards = materialize(
-        steps.select(
-            node("next", "account").alias("node"),
-            node("transfer", "transfer_name_orig").alias("target"),
-            (F.col("next_txn_type") == CASH_OUT).alias("ends_chain"),
+    outflows = _distinct_outflows(events.where(all_present("amount", "event_time")))
+    fields = {
+        "id": F.col("transaction_id"),
+        "sender": F.col("name_orig"),
+        "ms": to_millis("event_time"),
+        "amount": F.col("amount"),
+    }
+    node = [value.alias(name) for name, value in fields.items()]
+    transfers = outflows.where(is_transfer()).select(F.col("name_dest").alias("account"), *node)
+    enough = F.col("next_amount") >= F.col("amount") * rules.cash_out_share
+
+    def feeding(frontier: DataFrame) -> DataFrame:
+        payments = frontier.selectExpr(
+            "sender AS account", "ms AS next_ms", "amount AS next_amount", "origin"
         )
-    )
-    last_steps = backwards.where("ends_chain").select(
-        F.col("target").alias("node"), F.col("node").alias("origin")
-    )
-    links = backwards.where(~F.col("ends_chain")).select("node", "target")
-    return breadth_first(last_steps, links, per_origin=True).select(
-        F.col("node.id").alias("transfer_id"),
+        sides = Side(transfers, "ms"), Side(payments, "next_ms")
+        return interval_join(*sides, rules.cash_out_ms, enough).select(*fields, "origin")
+
+    cash_outs = outflows.where(is_cash_out()).select(*node, record(**fields).alias("origin"))
+    steps = Steps(feeding(cash_outs))
+    while not steps.last.isEmpty():
+        reached = feeding(_best_continuations(steps.last, rules.cash_out_ms)).distinct()
+        steps.add(reached.join(steps.all, ["id", "origin"], "left_anti"))
+    return steps.all.select(
+        F.col("id").alias("transfer_id"),
         F.col("origin.id").alias("cash_out_id"),
         (F.col("hops") + 1).alias("hops"),
-        F.col("node.sender").alias("source_account"),
+        F.col("sender").alias("source_account"),
         F.col("origin.sender").alias("cash_out_account"),
-        (F.col("origin.ms") - F.col("node.ms")).alias("duration_ms"),
+        (F.col("origin.ms") - F.col("ms")).alias("duration_ms"),
     )
 
 
@@ -130,7 +149,7 @@ def fraud_distance(events: DataFrame) -> DataFrame:
     """Every account downstream of a receiver of a fraudulent transfer, and how far it is."""
     links = _transfer_links(events.where(is_transfer() & all_present("name_orig", "name_dest")))
     mules = _known_mules(links).withColumn("origin", F.col("node"))
-    return breadth_first(mules, links.select("node", "target"), per_origin=False).select(
+    return breadth_first(mules, links.select("node", "target")).select(
         F.col("node").alias("account"), "hops", F.col("origin").alias("nearest_mule")
     )
 

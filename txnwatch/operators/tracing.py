@@ -33,27 +33,35 @@ RULE_INPUTS = (*PAIR_INPUTS, "old_balance_orig")
 # The flag column that ``with_rule_flags`` adds for each rule.
 RULE_FLAGS = {name: name.lower() for name in RULE_NAMES}
 
+_WHO = ("rule_triggered", "account_orig")
+
 
 def _union(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def unpaired_alert_keys(events: DataFrame, rules: Rules) -> DataFrame:
+    """What tells apart the distinct alerts of the rules other than TYPE_PATTERN."""
+    windows = (window_alerts(events, rule) for rule in window_rules(rules))
+    return _union(
+        *(alerts.select(*_WHO, "window_start") for alerts in windows),
+        high_amount_alerts(events, rules).select(*_WHO, "transaction_id").distinct(),
+    )
+
+
 def alert_identities(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each distinct alert with an ``alert_id`` that every rerun and backfill reproduces.
 
     A window alert is identified by its sender and window, not by the transaction it names, so
     it keeps its id when a late event joins the window.
     """
-    who = ["rule_triggered", "account_orig"]
-    transactions = distinct_transactions(events, *RULE_INPUTS)
+    pairs = type_pattern_alerts(distinct_transactions(events, *RULE_INPUTS), rules)
     identities = _union(
-        *(window_alerts(events, rule).select(*who, "window_start") for rule in window_rules(rules)),
-        high_amount_alerts(events, rules).select(*who, "transaction_id").distinct(),
-        type_pattern_alerts(transactions, rules).select(*who, "transaction_id", "transfer_id"),
+        unpaired_alert_keys(events, rules), pairs.select(*_WHO, "transaction_id", "transfer_id")
     )
     window = to_millis("window_start").alias("window_ms")
     return identities.withColumn(
-        "alert_id", fingerprint(*who, window, "transaction_id", "transfer_id")
+        "alert_id", fingerprint(*_WHO, window, "transaction_id", "transfer_id")
     )
 
 

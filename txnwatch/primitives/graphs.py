@@ -46,22 +46,20 @@ class Steps:
         return self._reader.parquet(self._folder)
 
 
-def breadth_first(starts: DataFrame, links: DataFrame, per_origin: bool) -> DataFrame:
+def breadth_first(starts: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, origin, hops)`` for all that can be reached from distinct ``(node, origin)`` starts.
 
-    With ``per_origin`` a node is reported for every origin that reaches it; otherwise only for
-    the nearest, ties going to the smallest.
+    A node is reported for the nearest origin, ties going to the smallest.
     """
-    identity = ["node", "origin"] if per_origin else ["node"]
     steps = Steps(starts)
     with prepared_links(links) as prepared:
         while not steps.last.isEmpty():
-            reached = prepared.join(steps.last).select(F.col("target").alias("node"), "origin")
-            if per_origin:
-                reached = reached.distinct()
-            else:
-                reached = reached.groupBy("node").agg(F.min("origin").alias("origin"))
-            steps.add(reached.join(steps.all, identity, "left_anti"))
+            reached = (
+                prepared.join(steps.last)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min("origin").alias("origin"))
+            )
+            steps.add(reached.join(steps.all, "node", "left_anti"))
     return steps.all
 
 
