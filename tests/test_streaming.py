@@ -1,12 +1,16 @@
 """Streams under late data, stops and failures. Events, broken messages and outages are made up."""
 
+import os
+import random
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -22,22 +26,31 @@ from tests.rows import (
     message,
     transfer,
 )
-from txnwatch.functions.times import time_literal
 from txnwatch.jobs.dashboard import PANELS
-from txnwatch.operators.messages import decoded_event_time
+from txnwatch.operators.rules import rapid_fire, type_pattern_alerts
 from txnwatch.plans.streams import detect_fraud_live
 from txnwatch.plans.streams_sql import DETECT_FRAUD_RESTART_SQL, DETECT_FRAUD_SQL
 from txnwatch.schemas import ALERT_COLUMNS, MESSAGE, TEXT, struct_of
 from txnwatch.sinks.outputs import Outputs
+from txnwatch.sources.json_lines import stream_json_lines
 from txnwatch.sources.replay import Replay
 from txnwatch.sources.tables import ALERT_HISTORY, EVENT_MESSAGES
 from txnwatch.streaming import rules
 from txnwatch.streaming.dashboard import LiveDashboard
-from txnwatch.streaming.detector import Detector
-from txnwatch.streaming.ingest import LedgerWatcher, without_retries
+from txnwatch.streaming.detector import Detector, RuleStream
+from txnwatch.streaming.ingest import LandedEvents, LedgerWatcher
 from txnwatch.streaming.metrics import AuditedMetrics
-from txnwatch.streaming.runtime import Run, append_to_files
-from txnwatch.streaming.spread import JoinSpread
+from txnwatch.streaming.ordering import Slicing
+from txnwatch.streaming.runtime import Run, append_to_files, batch_number
+from txnwatch.streaming.spread import HotAccounts
+
+
+@pytest.fixture
+def counting_state(spark):
+    """A session whose streams report how many rows their state holds."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    return session
 
 
 class BrokenTopic:
@@ -72,23 +85,74 @@ def test_the_detector_resumes_after_a_stop_and_after_a_half_written_batch(spark,
     assert data_files(f"{folder}/out") == files
 
 
-def test_a_large_backlog_is_handed_over_without_gap_or_repeat(spark, folder, awkward_dir):
-    outputs = Outputs.in_folder(spark, f"{folder}/out")
-    first = decoded_event_time(F.col("payload")) < time_literal(datetime(2026, 4, 16, 0, 10))
-    replay = Replay.split(EVENT_MESSAGES.read(spark, awkward_dir), first)
-    detector = Detector(replay.stream, outputs, f"{folder}/checkpoint", large_backlog=1)
-    failing = replace(detector, outputs=replace(outputs, alert_topic=BrokenTopic()))
-    for delivery in replay:
-        if delivery == 0:
-            with pytest.raises(ConnectionError):
-                failing.run_available()
-        detector.run_available()
+def test_a_backlog_in_slices_resumes_midway_without_gap_or_repeat(spark, folder, awkward_dir):
+    outputs, messages = Outputs.in_folder(spark, f"{folder}/out"), EVENT_MESSAGES
+    quarters = Slicing(1, rows_per_file=messages.read(spark, awkward_dir).count() // 4 + 1)
+    stream = messages.stream(spark, awkward_dir)
+    detector = Detector(stream, outputs, f"{folder}/checkpoint", slicing=quarters)
+
+    class FailingMidway:
+        def publish(self, alerts, load_id):
+            topic = outputs.alert_topic if batch_number(load_id) < 2 else BrokenTopic()
+            return topic.publish(alerts, load_id)
+
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        replace(detector, outputs=replace(outputs, alert_topic=FailingMidway())).run_available()
+    resumed = detector.run_available().queries["detect"].recentProgress
+    assert [progress["batchId"] for progress in resumed][:2] == [2, 3]
 
     alerts = outputs.alert_table.read()
     assert_matches_sql(alerts.select(*ALERT_COLUMNS), DETECT_FRAUD_SQL, awkward_dir)
     assert_matches_sql(outputs.totals(), DETECT_FRAUD_RESTART_SQL, awkward_dir)
-    writers = alerts.selectExpr("rule_triggered", "load_id LIKE 'backlog-%'").distinct()
-    assert writers.count() == 7, "each stateful rule should fire on both sides of the handover"
+
+
+def test_state_follows_the_slice_and_the_alerts_do_not(counting_state, folder):
+    events = [event(f"A{n // 5}", 3 * n) for n in range(400)]
+    random.Random(1).shuffle(events)
+    inbox = Inbox(counting_state, folder)
+    for part in (events[:200], events[200:]):
+        inbox.deliver(part)
+
+    def run(name: str, slicing: Slicing):
+        rule = partial(rules.window_alerts, rule=rapid_fire())
+        job = RuleStream(inbox.stream, rule, f"{folder}/{name}", False, slicing)
+        progress = job.start(Run(f"{folder}/{name}/checkpoint")).queries["detect"].recentProgress
+        return job.read(), max(each["stateOperators"][0]["numRowsTotal"] for each in progress)
+
+    whole, whole_state = run("whole", Slicing())
+    sliced, sliced_state = run("sliced", Slicing(slice_bytes=1, rows_per_file=50))
+    assert_same_rows(sliced, whole)
+    assert whole.count() > 300 and sliced_state < whole_state / 3
+
+
+def test_events_from_before_1970_and_at_its_start_are_not_late(spark, folder):
+    def then(row: dict, *time: int) -> dict:
+        return message({**row, "event_time": datetime(*time)})
+
+    inbox, outputs = Inbox(spark, folder, MESSAGE), Outputs.in_folder(spark, f"{folder}/out")
+    burst = [then(event("burst"), 1969, 7, 20) for _ in range(4)]
+    pair = [then(row, 1970, 1, 1) for row in (transfer("A", "mule"), cash_out("mule"))]
+    inbox.deliver([*burst, *pair, message(event("clock"))])
+    Detector(inbox.stream, outputs, f"{folder}/checkpoint").run_available()
+    raised = Counter(column(outputs.alert_table.read(), "rule_triggered"))
+    assert raised == {"RAPID_FIRE": 6, "TYPE_PATTERN": 1}
+    assert column(outputs.metric_table.read(), "window_start")[0] == datetime(1969, 7, 20)
+    assert column(outputs.metric_table.read(), "txn_count") == [1, 1, 4]
+
+
+@pytest.mark.parametrize("kind", ["json", "parquet"])
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path, kind):
+    inbox = Inbox(spark, str(tmp_path), MESSAGE)
+    stream = inbox.stream if kind == "parquet" else stream_json_lines(spark, f"{tmp_path}/inbox")
+    for payload, days_old in (("new", 0), ("old", 400)):
+        path = tmp_path / "inbox" / payload
+        if kind == "parquet":
+            pq.write_table(pa.table({"payload": [payload]}), path)
+        else:
+            path.write_text(payload)
+        os.utime(path, (0, path.stat().st_mtime - days_old * 86_400))
+        append_to_files(stream, f"{tmp_path}/landed", Run(f"{tmp_path}/saved")).awaitTermination()
+    assert column(spark.read.parquet(f"{tmp_path}/landed"), "payload") == ["new", "old"]
 
 
 def test_the_live_detector_keeps_late_events_out_of_closed_windows_only(spark, folder):
@@ -104,28 +168,47 @@ def test_the_live_detector_keeps_late_events_out_of_closed_windows_only(spark, f
     assert not spark.streams.active
 
 
-def test_rules_forget_what_can_no_longer_matter(spark, folder):
-    session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
-    inbox = Inbox(session, folder)
-    pairs = [row for n in range(20) for row in (transfer("A", "hot", n), cash_out("hot", n))]
+def test_rules_forget_what_can_no_longer_matter(counting_state, folder):
+    inbox = Inbox(counting_state, folder)
+    pairs = [row for n in range(100) for row in (transfer("A", "hot", n), cash_out("hot", n))]
     inbox.deliver([*pairs, event("clock", 5000)])
-    spread = JoinSpread(receivers={"hot": 3}, senders={"hot": 5})
-    alerts = rules.all_alerts(rules.on_event_time(inbox.stream), spread=spread)
-    query = append_to_files(alerts, f"{folder}/alerts", Run(f"{folder}/checkpoint"))
-    query.awaitTermination()
+    job = RuleStream(inbox.stream, rules.all_alerts, folder)
+    query = job.start(Run(f"{folder}/checkpoint")).queries["detect"]
 
-    raised = Counter(column(spark.read.parquet(f"{folder}/alerts"), "rule_triggered"))
-    assert raised["TYPE_PATTERN"] == 20 * 21 // 2
+    assert Counter(column(job.read(), "rule_triggered"))["TYPE_PATTERN"] == 100 * 101 // 2
     # Only the six open windows of the last event are left.
     assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == 6
 
 
-def test_hot_accounts_are_learned_per_side_and_then_stay_as_they_are(spark, folder):
-    typical = frame(spark, [cash_out("agent"), transfer("A", "mule"), event("shopper")] * 5)
-    spread = JoinSpread.learn_once(typical, f"{folder}/hot")
-    assert (list(spread.receivers), list(spread.senders)) == (["mule"], ["agent"])
-    assert JoinSpread.learn_once(frame(spark, [cash_out("other")]), f"{folder}/hot") == spread
+def test_a_running_detector_spreads_an_account_that_turns_hot(spark, folder):
+    inbox, outputs = Inbox(spark, folder, MESSAGE), Outputs.in_folder(spark, f"{folder}/out")
+    rush = [transfer(f"A{n}", "hot", 10 * n) for n in range(1, 120)]
+    deliveries = [[transfer("A0", "hot", 0)], [*rush, *(cash_out("hot", n) for n in (200, 700))]]
+    deliveries.append([cash_out("hot", 1200)])
+    with Detector(inbox.stream, outputs, f"{folder}/checkpoint").start(0) as running:
+        for rows in deliveries:
+            inbox.deliver([*map(message, rows)])
+            running.catch_up()
+
+    expected = type_pattern_alerts(frame(spark, sum(deliveries, [])))
+    assert column(outputs.alert_table.read(), "account_orig") == column(expected, "account_orig")
+    marked = spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/checkpoint/ordered")
+    assert max(column(marked.selectExpr("inline(spread)"), "receiver")) > 1
+    state = spark.read.format("state-metadata").load(f"{folder}/checkpoint/detect")
+    join = state.where("operatorName = 'symmetricHashJoin'").first()["operatorId"]
+    reader = spark.read.format("statestore").options(operatorId=join, joinSide="left")
+    assert len(set(column(reader.load(f"{folder}/checkpoint/detect"), "partition_id"))) > 1
+
+
+def test_stripes_are_learned_per_side_and_never_change_for_an_open_cell(spark, folder):
+    def spreads(rows: list[dict], load_id: str) -> dict:
+        marked = HotAccounts(spark, folder).mark(frame(spark, rows), load_id).collect()
+        return {row.name_orig: [tuple(cells)[2:] for cells in row.spread or []] for row in marked}
+
+    rows = [cash_out("agent"), transfer("A", "mule"), event("shopper")] * 40
+    learned = {"agent": [(None, 2)], "A": [(2, None)], "shopper": []}
+    assert spreads(rows, "first") == spreads(rows, "first") == learned
+    assert spreads([*rows[:3], *[cash_out("other", 1)] * 90], "next") == {**learned, "other": []}
 
 
 def test_rows_for_closed_minutes_are_dropped_counted_and_kept(spark, folder):
@@ -147,14 +230,15 @@ def test_the_live_dashboard_shows_what_a_full_refresh_would(spark, folder, awkwa
         assert_same_rows(live.panel(name), panel(history))
 
 
-def test_a_stop_between_two_copies_lands_only_one(spark, folder):
-    inbox, retried = Inbox(spark, folder), event("retried", None)
-    very_late = event("very late", -(10**6), published_at=at(1))
-    for delivery in ([retried], [retried, very_late]):
+def test_each_transaction_lands_once_however_far_behind_it_comes(spark, folder):
+    inbox, landed = Inbox(spark, folder), LandedEvents(spark, f"{folder}/landed")
+    retried, very_late = event("retried", None), event("very late", -(10**6), published_at=at(1))
+    behind = [event("two hours behind", 10**6 - 7200), retried, very_late]
+    for delivery in ([retried] * 3, [retried, very_late, event("clock", 10**6)], behind):
         inbox.deliver(delivery)
-        landing = without_retries(inbox.stream), f"{folder}/landed", Run(f"{folder}/checkpoint")
-        append_to_files(*landing).awaitTermination()
-    assert column(spark.read.parquet(f"{folder}/landed"), "name_orig") == ["retried", "very late"]
+        landed.start(inbox.stream, Run(f"{folder}/checkpoint")).awaitTermination()
+    senders = ["clock", "retried", "two hours behind", "very late"]
+    assert column(landed.read(), "name_orig") == senders
 
 
 def test_each_csv_file_is_loaded_once(spark, tmp_path):

@@ -27,10 +27,12 @@ from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AlertTable
 from txnwatch.sinks.topics import FolderTopic, KafkaTopic, Topic
 from txnwatch.sources.json_lines import stream_json_lines
+from txnwatch.sources.tables import BYTES_PER_TRIGGER
 from txnwatch.streaming.dashboard import LiveDashboard
 from txnwatch.streaming.detector import DEFAULT_TRIGGER_SECONDS, Detector
 from txnwatch.streaming.ingest import LedgerWatcher
 from txnwatch.streaming.notify import Notifier, Scorer
+from txnwatch.streaming.ordering import Slicing
 from txnwatch.streaming.runtime import Run
 
 _KAFKA_SCHEME = "kafka://"
@@ -112,7 +114,7 @@ def detect(args: Namespace) -> None:
         _run(args).checkpoint,
         _rules(args),
         args.delay_seconds,
-        _events(args.typical_events) if args.typical_events else None,
+        Slicing(args.slice_mb << 20),
     )
     if args.once:
         detector.run_available()
@@ -256,14 +258,14 @@ _OPTIONS = {
     "--once": dict(action="store_true", help="work off what is there and stop"),
     "--every": dict(type=float, default=DEFAULT_TRIGGER_SECONDS, help="seconds between runs"),
     "--delay-seconds": dict(type=int, default=DEFAULT_DELAY_SECONDS, help="wait for late events"),
-    "--typical-events": dict(help="Parquet table of past events that shows the hot accounts"),
+    "--slice-mb": dict(type=int, default=BYTES_PER_TRIGGER >> 20, help="size of a micro-batch"),
     **_RULE_OPTIONS,
 }
 
 _WRITES = ("--output", "--strict")
 _TOPIC = ("--topic", "--kafka-option")
 _REPEATS = ("--once", "--every")
-_DETECTOR = ("--alert-topic", "--jdbc-url", "--delay-seconds", "--typical-events", *_RULE_OPTIONS)
+_DETECTOR = ("--alert-topic", "--jdbc-url", "--delay-seconds", "--slice-mb", *_RULE_OPTIONS)
 
 _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     publish: ("--ledger", *_TOPIC, *_WRITES, "--load-id", "--record-cap", "--partitions"),

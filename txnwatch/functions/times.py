@@ -32,11 +32,6 @@ def from_millis(millis: Column | str) -> Column:
     return F.expr(_EPOCH) + _column(millis) * F.expr(_MILLISECOND)
 
 
-def to_instant(time: Column | str) -> Column:
-    """The same moment as a zoned timestamp, the only type that can carry a watermark."""
-    return F.timestamp_millis(to_millis(time))
-
-
 def from_instant(instant: Column | str) -> Column:
     return from_millis(F.unix_millis(instant))
 

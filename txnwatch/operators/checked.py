@@ -20,7 +20,10 @@ class Checked:
 
     @property
     def accepted(self) -> DataFrame:
-        return self.rows.where(F.col("reason").isNull()).select(*self.accepted_columns)
+        return self.accepted_with()
+
+    def accepted_with(self, *more: str) -> DataFrame:
+        return self.rows.where(F.col("reason").isNull()).select(*self.accepted_columns, *more)
 
     @property
     def rejected(self) -> DataFrame:

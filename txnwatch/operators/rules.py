@@ -208,37 +208,22 @@ def _side(rows: DataFrame, role: str, account: str, keep: Sequence[str]) -> Side
     return Side(selected, f"{role}_ms")
 
 
-def follow_ups(
-    events: DataFrame,
-    follows: Column,
-    within_ms: int,
-    share: Column | float,
-    keep: Sequence[str] = (),
-    stripes: tuple[Column, Column] | None = None,
-) -> DataFrame:
-    """Pair each transfer with every event by which its receiver soon passes on a share of it.
-
-    ``follows`` picks the events that may be the second of a pair. The result has the receiver as
-    ``account``, the sender as ``transfer_name_orig``, and the columns ``id``, ``ms``, ``amount``
-    and ``keep`` of both events, prefixed with ``transfer_`` and ``next_``.
+def pair_sides(events: DataFrame, keep: Sequence[str] = ()) -> tuple[Side, Side]:
+    """The transfers by their receiver and the cash-outs by their sender, both as ``account``.
+
+    The columns ``id``, ``ms``, ``amount`` and ``keep`` are prefixed with ``transfer_`` and
+    ``next_``, and a transfer's sender is ``transfer_name_orig``.
     """
-    return interval_join(
+    return (
         _side(events.where(is_transfer()), "transfer", "name_dest", ["name_orig", *keep]),
-        _side(events.where(follows), "next", "name_orig", keep),
-        within_ms,
-        F.col("next_amount") >= F.col("transfer_amount") * share,
-        stripes,
+        _side(events.where(is_cash_out()), "next", "name_orig", keep),
     )
 
 
-def cash_out_pairs(
-    events: DataFrame,
-    rules: Rules,
-    keep: Sequence[str] = (),
-    stripes: tuple[Column, Column] | None = None,
-) -> DataFrame:
-    """The ``follow_ups`` on which TYPE_PATTERN fires."""
-    return follow_ups(events, is_cash_out(), rules.cash_out_ms, rules.cash_out_share, keep, stripes)
+def cash_out_pairs(transfers: Side, cash_outs: Side, rules: Rules) -> DataFrame:
+    """Each transfer with every cash-out by which its receiver soon takes a share of it out."""
+    enough = F.col("next_amount") >= F.col("transfer_amount") * rules.cash_out_share
+    return interval_join(transfers, cash_outs, rules.cash_out_ms, enough)
 
 
 def as_pair_alerts(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -258,7 +243,7 @@ def as_pair_alerts(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def type_pattern_alerts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """An alert for each transfer and each cash-out by which its receiver takes most of it out."""
-    return as_pair_alerts(cash_out_pairs(events, rules), rules)
+    return as_pair_alerts(cash_out_pairs(*pair_sides(events), rules), rules)
 
 
 def in_one_shape(*alerts: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The streaming jobs run over stored tables, as one backlog or replayed with restarts between."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,35 +15,47 @@ from txnwatch.operators.tracing import PAIR_INPUTS
 from txnwatch.plans.common import new_outputs, new_quarantine
 from txnwatch.schemas import ALERT_COLUMNS, METRIC_COLUMNS
 from txnwatch.sources.replay import Replay
-from txnwatch.sources.tables import ALERT_HISTORY, ALERT_MESSAGES, EVENT_MESSAGES, EVENTS
+from txnwatch.sources.tables import (
+    ALERT_HISTORY,
+    ALERT_MESSAGES,
+    BYTES_PER_TRIGGER,
+    EVENT_MESSAGES,
+    EVENTS,
+)
 from txnwatch.storage import materialize, new_folder
 from txnwatch.streaming import metrics as metric_streams
 from txnwatch.streaming import rules as rule_streams
 from txnwatch.streaming.accounts import AlertTotals, HeavyAccounts, SenderRecords
 from txnwatch.streaming.dashboard import LiveDashboard
-from txnwatch.streaming.detector import Detector
-from txnwatch.streaming.ingest import without_retries
+from txnwatch.streaming.detector import Detector, RuleStream
+from txnwatch.streaming.ingest import LandedEvents
 from txnwatch.streaming.notify import Notifier, Scorer
-from txnwatch.streaming.rules import on_event_time
 from txnwatch.streaming.runtime import Run, append_to_files
-from txnwatch.streaming.spread import JoinSpread
 
 
 def _new_run(spark: SparkSession) -> Run:
     return Run(new_folder(spark, "checkpoint"))
 
 
-def _landed(rows: DataFrame, deliveries: Iterable[int] = (0,)) -> DataFrame:
-    """Append a stream to a new table, resuming it after each delivery, and read the table."""
-    spark = rows.sparkSession
-    path, run = new_folder(spark, "landed"), _new_run(spark)
-    for _ in deliveries:
-        append_to_files(rows, path, run).awaitTermination()
+def _landed(rows: DataFrame) -> DataFrame:
+    """Append a stream to a new table, and read the table."""
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "landed")
+    append_to_files(rows, path, _new_run(spark)).awaitTermination()
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _spread(events: DataFrame) -> JoinSpread:
-    return JoinSpread.learn_once(events, f"{new_folder(events.sparkSession, 'spread')}/accounts")
+def _rule_alerts(
+    events: DataFrame,
+    rule: Callable[[DataFrame], DataFrame],
+    pairs: bool = False,
+    deliveries: Iterable[int] = (0,),
+) -> DataFrame:
+    """Run a stateful rule into a new table, resuming after each delivery, and read the table."""
+    spark = events.sparkSession
+    job, run = RuleStream(events, rule, new_folder(spark, "rule"), pairs), _new_run(spark)
+    for _ in deliveries:
+        job.start(run)
+    return job.read()
 
 
 def _new_detector(messages: DataFrame) -> Detector:
@@ -52,7 +65,7 @@ def _new_detector(messages: DataFrame) -> Detector:
 
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector over the transaction topic, and return the alert table."""
-    detector = _new_detector(EVENT_MESSAGES.stream(spark, data_dir))
+    detector = _new_detector(EVENT_MESSAGES.stream(spark, data_dir, BYTES_PER_TRIGGER))
     detector.run_available()
     return detector.outputs.alert_table.read().select(*ALERT_COLUMNS)
 
@@ -92,19 +105,19 @@ def store_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_high_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each large transfer or cash-out as soon as it arrives."""
-    return _landed(rules.high_amount_alerts(EVENTS.stream(spark, data_dir)))
+    return _landed(rules.high_amount_alerts(EVENTS.stream(spark, data_dir, BYTES_PER_TRIGGER)))
 
 
 def stream_rapid_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on bursts of transactions as each sliding minute closes."""
-    events = on_event_time(EVENTS.stream(spark, data_dir))
-    return _landed(rule_streams.window_alerts(events, rules.rapid_fire()))
+    rule = partial(rule_streams.window_alerts, rule=rules.rapid_fire())
+    return _rule_alerts(EVENTS.stream(spark, data_dir), rule)
 
 
 def stream_drain_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on drained accounts as each sliding ten minutes close."""
-    events = on_event_time(EVENTS.stream(spark, data_dir))
-    return _landed(rule_streams.window_alerts(events, rules.drain_account()))
+    rule = partial(rule_streams.window_alerts, rule=rules.drain_account())
+    return _rule_alerts(EVENTS.stream(spark, data_dir), rule)
 
 
 def stream_type_pattern(
@@ -113,14 +126,13 @@ def stream_type_pattern(
     """Match transfers with cash-outs on the stream, also across a stop at an event time."""
     events = EVENTS.read(spark, data_dir).select("transaction_id", *PAIR_INPUTS)
     replay = Replay.split(events, F.col("event_time") < time_literal(stop_at))
-    alerts = rule_streams.type_pattern_alerts(on_event_time(replay.stream), spread=_spread(events))
-    return _landed(alerts, replay)
+    rule = rule_streams.type_pattern_alerts
+    return _rule_alerts(replay.stream, rule, pairs=True, deliveries=replay)
 
 
 def stream_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four rules in one query over a stream of events that are decoded already."""
-    events, spread = EVENTS.stream(spark, data_dir), _spread(EVENTS.read(spark, data_dir))
-    return _landed(rule_streams.all_alerts(on_event_time(events), spread=spread))
+    return _rule_alerts(EVENTS.stream(spark, data_dir), rule_streams.all_alerts, pairs=True)
 
 
 def stream_late_metrics(
@@ -136,7 +148,9 @@ def stream_late_metrics(
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the event stream in a table without the copies that retries made."""
     replay = Replay.in_order_of(EVENTS.read(spark, data_dir), "published_at")
-    return _landed(without_retries(replay.stream), replay)
+    landed, run = LandedEvents(spark, new_folder(spark, "landed")), _new_run(spark)
+    replay.feed(lambda events: landed.start(events, run))
+    return landed.read().select(landed.schema.names)
 
 
 def stream_alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,14 +174,16 @@ def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each sender's totals and last known balance current."""
     records, run = SenderRecords(spark, new_folder(spark, "senders")), _new_run(spark)
     replay = Replay.in_order_of(EVENTS.read(spark, data_dir), "published_at")
-    replay.feed(lambda events: records.start(events, run))
+    for _ in replay:
+        records.start(replay.stream, run)
     return records.read()
 
 
 def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag transfers to accounts that earlier alerts showed cashing out."""
     listed = materialize(watchlist.build_watchlist(ALERT_HISTORY.read(spark, data_dir)))
-    return _landed(watchlist.watchlist_hits(EVENTS.stream(spark, data_dir), listed))
+    events = EVENTS.stream(spark, data_dir, BYTES_PER_TRIGGER)
+    return _landed(watchlist.watchlist_hits(events, listed))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ stripe of one side meets every stripe of the other in a tile of its own. Each pa
 meets exactly once, and no tile is large.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,10 +25,15 @@ _MOST_TILED_CELLS = 100_000
 
 
 class Side(NamedTuple):
-    """One input: rows with an ``account`` column, and the name of their time column."""
+    """One input: rows with an ``account`` column, and the name of their time column.
+
+    Tables are counted to find the crowded cells. Streams cannot be counted, so they bring
+    ``stripes``: given the start of a cell, how often a row's account is split on either side.
+    """
 
     rows: DataFrame
     millis: str
+    stripes: Callable[[Column], tuple[Column, Column]] | None = None
 
 
 def _cell_hash() -> Column:
@@ -74,21 +80,16 @@ def tiled(
     earlier: Side,
     later: Side,
     within_ms: Column | int,
-    stripes: tuple[Column, Column] | None = None,
     rows_per_stripe: int = ROWS_PER_STRIPE,
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides copied into each ``TILE`` in which they can meet a row of the other side.
-
-    Tables are counted first to find the crowded cells. Streams cannot be counted, so they pass
-    ``stripes``: for each side, an expression over ``account`` that says how often to split it.
-    """
+    """Both sides copied into each ``TILE`` in which they can meet a row of the other side."""
     start, width = F.col(earlier.millis), within_ms + 1
     sides = [
         earlier.rows.withColumn("_cell", each_cell(start, start + within_ms, width)),
         later.rows.withColumn("_cell", floor_to(later.millis, width)),
     ]
     stripe_columns = ["_earlier_stripes", "_later_stripes"]
-    if stripes is None:
+    if earlier.stripes is None:
         crowded = F.broadcast(_stripe_counts(*sides, rows_per_stripe))
         sides = [
             rows.select("*", _cell_hash())
@@ -97,7 +98,10 @@ def tiled(
             for rows in sides
         ]
     else:
-        sides = [rows.withColumns(dict(zip(stripe_columns, stripes))) for rows in sides]
+        sides = [
+            rows.withColumns(dict(zip(stripe_columns, side.stripes(F.col("_cell")))))
+            for rows, side in zip(sides, (earlier, later))
+        ]
     return (
         _into_tiles(sides[0], earlier, "_earlier", "_later"),
         _into_tiles(sides[1], later, "_later", "_earlier"),
@@ -109,11 +113,10 @@ def interval_join(
     later: Side,
     within_ms: int,
     condition: Column,
-    stripes: tuple[Column, Column] | None = None,
     rows_per_stripe: int = ROWS_PER_STRIPE,
 ) -> DataFrame:
     """Pairs of equal ``account`` that meet the condition and lie 0 to ``within_ms`` apart."""
-    first, second = tiled(earlier, later, within_ms, stripes, rows_per_stripe)
+    first, second = tiled(earlier, later, within_ms, rows_per_stripe)
     start = F.col(earlier.millis)
     # As one opaque condition, because a streaming join logs a stack trace in every micro-batch
     # for each plain comparison from which it cannot derive a watermark.

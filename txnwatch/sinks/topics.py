@@ -13,8 +13,10 @@ from txnwatch.functions.times import from_instant, utc_now
 from txnwatch.schemas import MESSAGE, TEXT
 from txnwatch.session import cached
 from txnwatch.sinks.tables import SerialTable
+from txnwatch.sources.tables import BYTES_PER_TRIGGER
 
 _HEADERS = MapType(TEXT, TEXT)
+_MESSAGES_PER_TRIGGER = 2_000_000
 
 
 class Topic(Protocol):
@@ -29,7 +31,7 @@ class Topic(Protocol):
         """The messages that the topic holds now, with the columns of ``schemas.MESSAGE``."""
 
     def stream(self) -> DataFrame:
-        """The same, followed by all messages yet to come."""
+        """The same, followed by all messages yet to come, in micro-batches of bounded size."""
 
 
 def _with_headers(messages: DataFrame) -> DataFrame:
@@ -58,6 +60,9 @@ class FolderTopic(SerialTable):
         self._write(self._completed(messages.withColumn(self.serial, offset)), load_id)
         return self.read_load(load_id).count()
 
+    def stream(self, max_bytes_per_trigger: int | None = BYTES_PER_TRIGGER) -> DataFrame:
+        return super().stream(max_bytes_per_trigger)
+
     def _completed(self, rows: DataFrame) -> DataFrame:
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         stamps = {"topic_partition": partition, "published_at": utc_now()}
@@ -90,8 +95,8 @@ class KafkaTopic:
         return from_kafka_records(records)
 
     def stream(self) -> DataFrame:
-        records = self.spark.readStream.format("kafka").options(**self.source_options()).load()
-        return from_kafka_records(records)
+        options = {"maxOffsetsPerTrigger": str(_MESSAGES_PER_TRIGGER), **self.source_options()}
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, load_id: str) -> int:
         with cached(messages):

@@ -3,22 +3,32 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from txnwatch.schemas import LEDGER_LINE, MESSAGE, PUBLISHED_EVENT, STORED_ALERT, STORED_METRIC
 
+# The usual limit for a micro-batch of a stage that can take its input in parts.
+BYTES_PER_TRIGGER = 256 << 20
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_bytes_per_trigger: int | None = None
-) -> DataFrame:
-    """A Parquet file, or the files that are in or arrive under a folder, as a stream.
+
+def file_stream(spark: SparkSession, max_bytes_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader that passes over no file, however old its date.
 
     Without a limit, all that is waiting forms one micro-batch, within which no row is late.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader.parquet(path)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_bytes_per_trigger is None:
+        return reader
+    return reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet file, or the files that are in or arrive under a folder, as a stream."""
+    reader = file_stream(spark, max_bytes_per_trigger)
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -34,8 +44,10 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return stream_parquet(spark, self.path(data_dir), self.schema)
+    def stream(
+        self, spark: SparkSession, data_dir: str, max_bytes_per_trigger: int | None = None
+    ) -> DataFrame:
+        return stream_parquet(spark, self.path(data_dir), self.schema, max_bytes_per_trigger)
 
 
 EVENTS = InputTable("txn_events", PUBLISHED_EVENT)

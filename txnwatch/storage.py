@@ -4,7 +4,7 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +58,24 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, millis, -1)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text, such as a job's own notes, to a new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_atomically(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a hidden folder, then give it the name ``target``.
 

@@ -1,19 +1,32 @@
 """Streaming jobs that keep a current picture of the accounts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from txnwatch.operators.behaviour import sender_records
 from txnwatch.operators.messages import conform_alert_messages
 from txnwatch.operators.reports import account_totals
 from txnwatch.operators.sketches import HEAVY_ACCOUNT, heavy_accounts
-from txnwatch.schemas import DOUBLE, LONG, TEXT, TIME, struct_of
+from txnwatch.schemas import DOUBLE, LONG, PUBLISHED_EVENT, TEXT, TIME, struct_of
 from txnwatch.session import cached
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.versions import SnapshotTable, UpsertTable
-from txnwatch.streaming.ingest import without_retries
-from txnwatch.streaming.runtime import Run, fan_out, for_each_batch
+from txnwatch.sources.tables import BYTES_PER_TRIGGER
+from txnwatch.streaming.ingest import LandedEvents
+from txnwatch.streaming.runtime import Run, Stages, fan_out, for_each_batch
+
+_SENDER_INPUTS = (
+    "transaction_id",
+    "txn_type",
+    "amount",
+    "name_orig",
+    "new_balance_orig",
+    "event_time",
+    "published_at",
+)
 
 
 class SenderRecords(UpsertTable):
@@ -29,11 +42,18 @@ class SenderRecords(UpsertTable):
             "last_transaction_id": TEXT,
             "last_balance": DOUBLE,
         }
-        super().__init__(spark, path, struct_of(columns), key=["name_orig"])
+        super().__init__(spark, f"{path}/records", struct_of(columns), key=["name_orig"])
+        needed = StructType([PUBLISHED_EVENT[name] for name in _SENDER_INPUTS])
+        self._landed = LandedEvents(spark, f"{path}/transactions", needed)
 
-    def start(self, events: DataFrame, run: Run) -> StreamingQuery:
-        """Upsert the senders that each micro-batch changes."""
-        return fan_out([(sender_records(without_retries(events)), [self.upsert])], run, "update")
+    def start(self, events: DataFrame, run: Run) -> Stages:
+        """Take out the retries, and upsert the senders that each micro-batch changes."""
+        records = sender_records(self._landed.stream(BYTES_PER_TRIGGER))
+        return Stages(
+            run,
+            land=partial(self._landed.start, events),
+            upsert=partial(fan_out, [(records, [self.upsert])], mode="update"),
+        )
 
 
 class AlertTotals(UpsertTable):

@@ -1,8 +1,8 @@
 """The fraud detector: from the transaction topic to the alert table, alert topic and metrics."""
 
-import time
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,58 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
 from txnwatch.operators.checked import Checked
 from txnwatch.operators.messages import decode_transactions
-from txnwatch.operators.rules import detected_now, high_amount_alerts
+from txnwatch.operators.rules import detected_now
+from txnwatch.operators.tracing import RULE_INPUTS
 from txnwatch.sinks.outputs import Outputs
-from txnwatch.streaming.backlog import LARGE_BACKLOG, Backlog, Handover
-from txnwatch.streaming.rules import minute_metrics, on_event_time, stateful_alerts
-from txnwatch.streaming.runtime import Run, append_to_files, fan_out
-from txnwatch.streaming.spread import JoinSpread
+from txnwatch.sources.tables import file_stream
+from txnwatch.streaming.ordering import EventTimeOrder, Slicing
+from txnwatch.streaming.rules import all_alerts, minute_metrics, on_event_time
+from txnwatch.streaming.runtime import Run, Stages, append_to_files, fan_out
+from txnwatch.streaming.spread import HotAccounts
 
 # Progress is saved with every micro-batch, so this also bounds the work that a restart repeats.
 DEFAULT_TRIGGER_SECONDS = 10
 LONGEST_TRIGGER_SECONDS = 60
 
 
-class RunningDetector:
-    """The detector's live queries. As a context manager it stops them on the way out."""
-
-    def __init__(self) -> None:
-        self.queries: list[StreamingQuery] = []
-
-    def __enter__(self) -> "RunningDetector":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.stop()
-
-    def catch_up(self) -> None:
-        """Block until every message that is available now has reached the sinks."""
-        for query in self.queries:
-            query.processAllAvailable()
-
-    def wait(self) -> None:
-        """Block until a stage ends, and raise its error if it failed."""
-        while all(query.isActive for query in self.queries):
-            time.sleep(1)
-        self.stop()
-        for query in self.queries:
-            query.awaitTermination()
-
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-
 @dataclass(frozen=True)
 class Detector:
     """Applies the four rules and the minute metric to a stream of topic messages.
 
-    It runs in two stages, because Spark reads a source once per branch of a query and the rules,
-    the metric and the quarantine make seven. The first stage reads and decodes each message once
-    and lands it as Parquet beside the checkpoint; the second reads only the columns it needs.
+    It runs in the same three stages at every size, each with its own saved progress:
 
-    On its first start it learns which accounts are hot, from ``typical_events`` or else from the
-    backlog, and has the batch rules work off a backlog of ``large_backlog`` events or more.
+    1. ``decode`` reads each message once and lands it as Parquet beside the checkpoint. Spark reads
+       a source once per branch of a query, and the rules, metric and quarantine make seven.
+    2. ``order`` sorts all that has landed by event time, and marks the hot accounts.
+    3. ``detect`` takes the sorted rows slice by slice, and feeds the sinks.
     """
 
     messages: DataFrame
@@ -69,68 +41,81 @@ class Detector:
     checkpoint: str
     rules: Rules = DEFAULT_RULES
     delay_seconds: int = DEFAULT_DELAY_SECONDS
-    typical_events: DataFrame | None = None
-    large_backlog: int = LARGE_BACKLOG
+    slicing: Slicing = Slicing()
+
+    def __post_init__(self) -> None:
+        if self.delay_seconds <= 0:
+            raise ValueError("the delay must be positive, as one instant can fill several slices")
 
-    def run_available(self) -> None:
+    def run_available(self) -> Stages:
         """Work off the messages that are waiting, as one backlog, and stop."""
-        run = Run(self.checkpoint)
-        self._decode(run).awaitTermination()
-        self._detect(run).awaitTermination()
+        return self._stages(Run(self.checkpoint))
 
-    def start(self, every_seconds: float = DEFAULT_TRIGGER_SECONDS) -> RunningDetector:
+    def start(self, every_seconds: float = DEFAULT_TRIGGER_SECONDS) -> Stages:
         """Take what is waiting as one backlog, then run without end.
 
         Events whose windows have closed are left out of those windows.
         """
         if every_seconds > LONGEST_TRIGGER_SECONDS:
             raise ValueError(f"progress must be saved every {LONGEST_TRIGGER_SECONDS} s or sooner")
-        self._decode(Run(self.checkpoint)).awaitTermination()
-        running = RunningDetector()
-        try:
-            for stage in (self._decode, self._detect):
-                running.queries.append(stage(Run(self.checkpoint, every_seconds)))
-        except BaseException:
-            running.stop()
-            raise
-        return running
+        Stages(Run(self.checkpoint), decode=self._decode)
+        return self._stages(Run(self.checkpoint, every_seconds))
+
+    def _stages(self, run: Run) -> Stages:
+        return Stages(run, decode=self._decode, order=self._order, detect=self._detect)
 
     @cached_property
     def _decoded(self) -> Checked:
         return decode_transactions(self.messages)
 
-    @property
-    def _landing(self) -> str:
-        return f"{self.checkpoint}/decoded"
+    @cached_property
+    def _ordered(self) -> EventTimeOrder:
+        spark, folder = self.messages.sparkSession, self.checkpoint
+        landed = file_stream(spark).schema(self._decoded.rows.schema).parquet(f"{folder}/decoded")
+        hot_accounts = HotAccounts(spark, f"{folder}/hot_accounts", self.rules, self.delay_seconds)
+        return EventTimeOrder(landed, f"{folder}/ordered", self.slicing, hot_accounts)
 
     def _decode(self, run: Run) -> StreamingQuery:
-        return append_to_files(self._decoded.rows, self._landing, run.stage("decode"))
-
-    def _prepare(self) -> tuple[Handover, JoinSpread]:
-        """What is settled at the first start and read back at every later one."""
-        waiting = self.messages.sparkSession.read.schema(self._decoded.rows.schema)
-        events = self._decoded.over(waiting.parquet(self._landing)).accepted
-        typical = events if self.typical_events is None else self.typical_events
-        backlog = Backlog(
-            events, f"{self.checkpoint}/backlog", self.rules, self.delay_seconds, self.large_backlog
-        )
-        return (
-            backlog.work_off_once(self.outputs),
-            JoinSpread.learn_once(typical, f"{self.checkpoint}/hot_accounts"),
-        )
+        return append_to_files(self._decoded.rows, f"{self.checkpoint}/decoded", run)
+
+    def _order(self, run: Run) -> StreamingQuery:
+        return self._ordered.start(run)
 
     def _detect(self, run: Run) -> StreamingQuery:
-        handover, spread = self._prepare()
-        reader = self.messages.sparkSession.readStream.schema(self._decoded.rows.schema)
-        landed = self._decoded.over(reader.parquet(self._landing))
-        recent = handover.from_then(landed.accepted, self.rules.reach_seconds)
-        events = on_event_time(recent, self.delay_seconds)
-        alerts = high_amount_alerts(landed.accepted, self.rules).unionByName(
-            handover.from_then(stateful_alerts(events, self.rules, spread))
-        )
+        landed, outputs = self._decoded.over(self._ordered.stream()), self.outputs
+        events = on_event_time(landed.accepted_with("spread"), self.delay_seconds)
+        alerts = detected_now(all_alerts(events, self.rules))
         routes = [
-            (detected_now(alerts), [self.outputs.store_alerts, self.outputs.publish_alerts]),
-            (minute_metrics(handover.from_then(events)), [self.outputs.store_metrics]),
-            (landed.rejected, [self.outputs.bad_input.add]),
+            (alerts, [outputs.store_alerts, outputs.publish_alerts]),
+            (minute_metrics(events), [outputs.store_metrics]),
+            (landed.rejected, [outputs.bad_input.add]),
         ]
-        return fan_out(routes, run.stage("detect"))
+        return fan_out(routes, run)
+
+
+class RuleStream:
+    """Stateful rules over decoded events, ordered and sliced as in the detector, into a folder.
+
+    ``rule`` is a function of ``streaming.rules``. ``pairs`` says whether it includes the pair rule,
+    whose hot accounts are then spread.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        rule: Callable[[DataFrame], DataFrame],
+        folder: str,
+        pairs: bool = True,
+        slicing: Slicing = Slicing(),
+    ):
+        hot_accounts = HotAccounts(events.sparkSession, f"{folder}/hot_accounts") if pairs else None
+        inputs = events.select("transaction_id", *RULE_INPUTS)
+        self._ordered = EventTimeOrder(inputs, f"{folder}/ordered", slicing, hot_accounts)
+        self._alerts, self._path = rule(on_event_time(self._ordered.stream())), f"{folder}/alerts"
+
+    def start(self, run: Run) -> Stages:
+        detect = partial(append_to_files, self._alerts, self._path)
+        return Stages(run, order=self._ordered.start, detect=detect)
+
+    def read(self) -> DataFrame:
+        return self._alerts.sparkSession.read.schema(self._alerts.schema).parquet(self._path)

@@ -1,17 +1,15 @@
 """Streaming jobs that land transactions: CSV files as they arrive, and events without retries."""
 
-from collections.abc import Iterator
-from datetime import timedelta
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from txnwatch.functions.times import to_instant
+from txnwatch.functions.times import time_literal
 from txnwatch.operators.ledger import load_records, parse_ledger
-from txnwatch.schemas import LEDGER_EVENT, LONG, TEXT, TIME, struct_of
+from txnwatch.schemas import LEDGER_EVENT, LONG, PUBLISHED_EVENT, TEXT, TIME, struct_of
 from txnwatch.session import cached, side_by_side
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AppendTable
@@ -59,25 +57,27 @@ class LedgerWatcher:
                 )
 
 
-def without_retries(events: DataFrame, memory: timedelta = timedelta(hours=1)) -> DataFrame:
-    """A stream of events with only the first copy of each transaction.
+class LandedEvents(AppendTable):
+    """A table that takes only the first copy of each transaction, however far apart copies come.
 
-    Copies share their ``published_at``, so ids are forgotten by that clock and the state stays
-    bounded. An old or missing event time loses nothing. The stream must follow ``published_at``
-    to within ``memory``.
+    Copies share their ``published_at``. So a micro-batch is held only against the stored ids of
+    its own days and span of time, which folders and Parquet statistics pick out. No state is kept,
+    and nothing is ever too late.
     """
 
-    # Spark's streaming de-duplication shuffles every copy to one task, so a storm of retries is
-    # thinned where it is read.
-    def first_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["transaction_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = PUBLISHED_EVENT):
+        super().__init__(spark, path, schema, day="published_day")
 
-    return (
-        events.mapInArrow(first_in_each_batch, events.schema)
-        .withColumn("_published", to_instant("published_at"))
-        .withWatermark("_published", f"{memory // timedelta(milliseconds=1)} milliseconds")
-        .dropDuplicates(["transaction_id", "_published"])
-        .drop("_published")
-    )
+    def start(self, events: DataFrame, run: Run) -> StreamingQuery:
+        """Land the table's columns of the events. ``published_at`` must not be null."""
+        return for_each_batch(events.select(self.schema.names), self._land, run)
+
+    def _land(self, batch: DataFrame, load_id: str) -> None:
+        time, day = F.col("published_at"), F.col("published_day")
+        dated = batch.withColumn("published_day", time.cast("date"))
+        first, last, days = dated.agg(F.min(time), F.max(time), F.collect_set(day)).first()
+        new = dated.dropDuplicates(["transaction_id"])
+        if days:
+            nearby = day.isin(days) & time.between(time_literal(first), time_literal(last))
+            new = new.join(self.read().where(nearby), "transaction_id", "left_anti")
+        self.append(new, load_id)

@@ -4,15 +4,21 @@ A window is emitted once, when the watermark passes its end, and is then forgott
 moves between micro-batches, so rows that arrive together are never late for each other.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
-from txnwatch.functions.times import from_instant, to_instant
+from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Hop, Rules
+from txnwatch.functions.times import DAY_MS, MINUTE_MS, from_millis, to_millis
 from txnwatch.operators import rules as batch_rules
 from txnwatch.operators.metrics import as_metric_rows, metric_measures
 from txnwatch.operators.rules import Totals, WindowRule
-from txnwatch.streaming.spread import NO_SPREAD, JoinSpread
+from txnwatch.streaming.spread import SPREAD, stripes
+
+# Spark's watermark starts at 1970 and would count all earlier events as late. So it runs on a
+# clock that is 2,000 years ahead, as the times in a query's progress reports show.
+_AHEAD_MS = 730_485 * DAY_MS
 
 
 def on_event_time(events: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
@@ -22,54 +28,61 @@ def on_event_time(events: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS)
     filter from being pushed below the watermark, which events of every type must advance.
     """
     return (
-        events.withColumn("instant", to_instant("event_time"))
+        events.withColumn("instant", F.timestamp_millis(to_millis("event_time") + _AHEAD_MS))
         .withWatermark("instant", f"{delay_seconds} seconds")
         .observe("transactions", F.count("*").alias("events"))
     )
 
 
+def _windows(hop: Hop) -> Column:
+    spans = (hop.size_ms, hop.slide_ms, _AHEAD_MS % hop.slide_ms)
+    return F.window("instant", *(f"{ms} milliseconds" for ms in spans))
+
+
+def _window_start_ms() -> Column:
+    return F.unix_millis("window.start") - _AHEAD_MS
+
+
 def window_alerts(events: DataFrame, rule: WindowRule) -> DataFrame:
     """The alerts of a window rule. Spark sums each task's rows before they reach the state."""
-    size, slide = (f"{ms} milliseconds" for ms in (rule.hop.size_ms, rule.hop.slide_ms))
     fired = (
         events.where(rule.looks_at)
-        .groupBy("name_orig", F.window("instant", size, slide))
+        .groupBy("name_orig", _windows(rule.hop))
         .agg(*batch_rules.event_totals(), *batch_rules.window_labels())
         .where(rule.fires(Totals.named()))
     )
-    return batch_rules.as_window_alerts(fired, rule, from_instant("window.start"))
+    return batch_rules.as_window_alerts(fired, rule, from_millis(_window_start_ms()))
+
 
+def type_pattern_alerts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """An alert as soon as both rows of a pair are in. Rows are kept only while they can match.
 
-def type_pattern_alerts(
-    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = NO_SPREAD
-) -> DataFrame:
-    """An alert as soon as both rows of a pair are in. Rows are kept only while they can match."""
-    pairs = batch_rules.cash_out_pairs(events, rules, keep=["instant"], stripes=spread.stripes())
+    Hot accounts are striped as the column ``spread`` says, if the events have it.
+    """
+    if "spread" not in events.columns:
+        events = events.withColumn("spread", F.lit(None).cast(SPREAD))
+    transfers, cash_outs = batch_rules.pair_sides(events, keep=["instant", "spread"])
+    pairs = batch_rules.cash_out_pairs(
+        transfers._replace(stripes=partial(stripes, F.col("transfer_spread"))),
+        cash_outs._replace(stripes=partial(stripes, F.col("next_spread"))),
+        rules,
+    )
     # Restating the time limit on the watermarked columns tells Spark when to forget a row.
     start = F.col("transfer_instant")
     end = start + F.expr(f"INTERVAL {rules.cash_out_seconds} SECONDS")
     return batch_rules.as_pair_alerts(pairs.where(F.col("next_instant").between(start, end)), rules)
 
 
-def stateful_alerts(
-    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = NO_SPREAD
-) -> DataFrame:
-    """The alerts of the three rules that look at more than one event."""
+def all_alerts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The alerts of all four rules."""
     return batch_rules.in_one_shape(
+        batch_rules.high_amount_alerts(events, rules),
         *(window_alerts(events, rule) for rule in batch_rules.window_rules(rules)),
-        type_pattern_alerts(events, rules, spread),
+        type_pattern_alerts(events, rules),
     )
 
 
-def all_alerts(
-    events: DataFrame, rules: Rules = DEFAULT_RULES, spread: JoinSpread = NO_SPREAD
-) -> DataFrame:
-    """The alerts of all four rules."""
-    large = batch_rules.high_amount_alerts(events, rules)
-    return large.unionByName(stateful_alerts(events, rules, spread))
-
-
 def minute_metrics(events: DataFrame) -> DataFrame:
     """Each minute's metric rows, once the minute has closed."""
-    minutes = events.groupBy(F.window("instant", "1 minute"), "txn_type").agg(*metric_measures())
-    return as_metric_rows(minutes, F.unix_millis("window.start"))
+    minutes = events.groupBy(_windows(Hop(MINUTE_MS, MINUTE_MS)), "txn_type")
+    return as_metric_rows(minutes.agg(*metric_measures()), _window_start_ms())

@@ -1,5 +1,6 @@
 """Starting streaming queries: triggers, state settings, and writing one query to many sinks."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -45,6 +46,50 @@ class Run:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
+class Stages:
+    """Queries that feed one another, started in order, each with a checkpoint under its name.
+
+    In a run that only works off what is available, each ends before the next starts. As a context
+    manager, this stops all of them on the way out.
+    """
+
+    def __init__(self, run: Run, **starts: Callable[[Run], StreamingQuery]):
+        self.queries: dict[str, StreamingQuery] = {}
+        try:
+            for name, start in starts.items():
+                self.queries[name] = start(run.stage(name))
+                if run.every_seconds is None:
+                    self.queries[name].awaitTermination()
+        except BaseException:
+            self.stop()
+            raise
+
+    def __enter__(self) -> "Stages":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.stop()
+
+    def catch_up(self) -> None:
+        """Block until all input that is available now has passed the last stage."""
+        for query in self.queries.values():
+            # The first call can return on a look for input that began before the input came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+    def wait(self) -> None:
+        """Block until a stage ends, and raise its error if it failed."""
+        while all(query.isActive for query in self.queries.values()):
+            time.sleep(1)
+        self.stop()
+        for query in self.queries.values():
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries.values():
+            query.stop()
+
+
 def state_partitions(spark: SparkSession) -> int:
     """They are never coalesced, so on one machine more of them than cores only adds overhead."""
     if is_single_machine(spark):
@@ -92,14 +137,17 @@ def for_each_batch(
 
 
 def fan_out(
-    routes: list[tuple[DataFrame, list[BatchWriter]]], run: Run, mode: str = "append"
+    routes: list[tuple[DataFrame, list[BatchWriter]]],
+    run: Run,
+    mode: str = "append",
+    finish: Callable[[str], object] | None = None,
 ) -> StreamingQuery:
     """Run several streams as one query, and hand each one's rows to its own writers.
 
     They share one checkpoint and one watermark, and a micro-batch counts as done only when all
     writers are. Its rows are first staged in the shared folder, so the stateful operators run
     once however many writers there are, even if an executor is lost in between. Writers are
-    skipped when their stream has no rows.
+    skipped when their stream has no rows. ``finish`` gets the load id after all have written.
     """
     names = [f"route_{index}" for index in range(len(routes))]
     packed = (
@@ -119,5 +167,7 @@ def fan_out(
                     rows = spark.read.schema(batch.select(name).schema).parquet(path)
                     writes += [partial(each, rows.select(f"{name}.*"), load_id) for each in writers]
             side_by_side(spark, writes)
+        if finish:
+            finish(load_id)
 
     return for_each_batch(together, write, run, mode)

@@ -1,64 +1,100 @@
-"""Which accounts the streaming pair rule spreads over several state partitions."""
+"""Which accounts the streaming pair rule spreads over several state partitions, and when.
 
+The two rows of a pair meet only if they agree on how their account is striped in their cell of
+time. So a cell's stripes are settled by the micro-batch that first reaches it, and travel with
+the rows. An account that turns hot is spread from the next cell that opens, without a restart.
+"""
+
+import json
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
 
-from txnwatch import storage
-from txnwatch.operators.sketches import HEAVY_ACCOUNT, heavy_accounts
+from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
+from txnwatch.functions.times import HOUR_MS, SECOND_MS, floor_to, to_millis
+from txnwatch.operators.sketches import heavy_accounts
 from txnwatch.operators.transactions import is_cash_out, is_outflow, is_transfer
+from txnwatch.schemas import INT, LONG, TEXT, struct_of
+from txnwatch.sinks.versions import Versions
+from txnwatch.storage import read_text, write_text
 from txnwatch.streaming.runtime import state_partitions
 
+# For the cells that start in a range of time, the stripes of an account's transfers and cash-outs.
+SPREAD = ArrayType(struct_of({"from_ms": LONG, "to_ms": LONG, "receiver": INT, "sender": INT}))
+
 # Accounts with less than this share of their side are never split, which bounds the lists.
 _LEAST_SHARE = 0.005
 
 # Each stripe of one side keeps a copy of the account's waiting rows of the other side.
 _MOST_STRIPES = 256
-
-
-@dataclass(frozen=True)
-class JoinSpread:
-    """Stripes for the transfers to hot ``receivers`` and for the cash-outs of hot ``senders``.
-
-    These values shape the saved state and must not change while a checkpoint is in use.
-    """
-
-    receivers: Mapping[str, int] = field(default_factory=dict)
-    senders: Mapping[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def learn_once(cls, typical_events: DataFrame, path: str) -> "JoinSpread":
-        """Give hot accounts stripes in proportion to their rows, the same on every later call."""
-        spark = typical_events.sparkSession
-        if not storage.exists(spark, path):
-            legs = typical_events.where(is_outflow()).select(
-                F.when(is_cash_out(), F.col("name_orig")).alias("name_orig"),
-                F.when(is_transfer(), F.col("name_dest")).alias("name_dest"),
+_LEAST_ROWS_PER_STRIPE = 20
+
+_NOTHING_SETTLED = {"until_ms": -(1 << 62), "accounts": {}}
+
+
+class HotAccounts:
+    """Learns the hot accounts from the stream itself, and remembers its decisions in a folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: Rules = DEFAULT_RULES,
+        delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    ):
+        self._spark, self._versions = spark, Versions(spark, path)
+        self._cell_ms = rules.cash_out_ms + 1
+        self._memory_ms = 2 * self._cell_ms + delay_seconds * SECOND_MS + HOUR_MS
+
+    def mark(self, events: DataFrame, load_id: str) -> DataFrame:
+        """Add the column ``spread`` to a micro-batch. Repeating it gives the same values."""
+        folders = self._versions.folders()
+        settled = self._read(folders[-1]) if folders else _NOTHING_SETTLED
+        # A transfer also waits in the cell after its own.
+        last_cell = floor_to(to_millis(F.max("event_time")), self._cell_ms)
+        until_ms = events.agg(last_cell + 2 * self._cell_ms).first()[0]
+        if until_ms is not None and until_ms > settled["until_ms"]:
+            text = json.dumps(self._extended(settled, events, until_ms))
+            folder = self._versions.publish(
+                lambda new: write_text(self._spark, f"{new}/spread.json", text), load_id
             )
-            partitions = F.lit(state_partitions(spark))
-            heavy = heavy_accounts(legs, _LEAST_SHARE).withColumn("partitions", partitions)
-            storage.write_atomically(spark, path, heavy.write.parquet)
-
-        stripes = {"receiver": {}, "sender": {}}
-        saved = spark.read.schema(f"{HEAVY_ACCOUNT.toDDL()}, partitions int").parquet(path)
-        for role, account, rows, role_rows, partitions in saved.collect():
-            if (needed := math.ceil(2 * partitions * rows / role_rows)) > 1:
-                stripes[role][account] = min(needed, _MOST_STRIPES)
-        return cls(stripes["receiver"], stripes["sender"])
-
-    def stripes(self) -> tuple[Column, Column]:
-        """For each row's ``account``, the stripes of the transfers and those of the cash-outs."""
-
-        def look_up(listed: Mapping[str, int]) -> Column:
-            if not listed:
-                return F.lit(1)
-            table = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values())))
-            return F.coalesce(table[F.col("account")], F.lit(1))
-
-        return look_up(self.receivers), look_up(self.senders)
-
-
-NO_SPREAD = JoinSpread()
+            settled = self._read(folder)
+        accounts = F.from_json(F.lit(json.dumps(settled["accounts"])), MapType(TEXT, SPREAD))
+        return events.withColumn("spread", accounts[F.coalesce(*_pair_accounts())])
+
+    def _read(self, folder: str) -> dict:
+        return json.loads(read_text(self._spark, f"{folder}/spread.json"))
+
+    def _extended(self, settled: dict, events: DataFrame, until_ms: int) -> dict:
+        """Stripe the new cells in proportion to the events, and forget cells long closed."""
+        partitions, stripes = state_partitions(self._spark), defaultdict(dict)
+        legs = events.where(is_outflow()).select(_pair_accounts())
+        for role, account, rows, role_rows in heavy_accounts(legs, _LEAST_SHARE).collect():
+            in_proportion = math.ceil(2 * partitions * rows / role_rows)
+            if (needed := min(in_proportion, rows // _LEAST_ROWS_PER_STRIPE, _MOST_STRIPES)) > 1:
+                stripes[account][role] = needed
+
+        accounts, new_cells = defaultdict(list), {"from_ms": settled["until_ms"], "to_ms": until_ms}
+        for account, ranges in settled["accounts"].items():
+            for cells in ranges:
+                if cells["to_ms"] > settled["until_ms"] - self._memory_ms:
+                    accounts[account].append(cells)
+        for account, sides in stripes.items():
+            accounts[account].append(new_cells | sides)
+        return {"until_ms": until_ms, "accounts": accounts}
+
+
+def _pair_accounts() -> list[Column]:
+    return [
+        F.when(is_cash_out(), F.col("name_orig")).alias("name_orig"),
+        F.when(is_transfer(), F.col("name_dest")).alias("name_dest"),
+    ]
+
+
+def stripes(spread: Column, cell: Column) -> tuple[Column, Column]:
+    """The stripes of the transfers and of the cash-outs in a cell, from a row's ``spread``."""
+    chosen = F.get(F.filter(spread, lambda cells: cell.between(cells.from_ms, cells.to_ms - 1)), 0)
+    return F.coalesce(chosen.receiver, F.lit(1)), F.coalesce(chosen.sender, F.lit(1))
