@@ -4,13 +4,14 @@ Limits are lowered here so that a few hundred rows take the paths that billions
 """
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import alert, frame
+from tests.rows import alert, frame, physical_plan
 from txnwatch.operators import cooldown
 from txnwatch.primitives import graphs, lanes, scans
 from txnwatch.primitives.interval_join import TILE, Side, interval_join, tiled
@@ -168,9 +169,9 @@ def test_breadth_first_ends_on_a_cycle_and_prefers_the_smaller_origin(spark):
     assert_same_rows(reached, [(20, 20, 0), *((n, 0, n) for n in range(12))])
 
 
-@pytest.mark.parametrize("hot_rows", [100, 100_000])
-def test_cooldown_equals_a_plain_walk_wherever_the_input_is_cut(spark, hot_rows):
-    draw, pause = random.Random(6), timedelta(seconds=10)
+@pytest.mark.parametrize("seconds", [10, 170])
+def test_cooldown_equals_a_plain_walk_wherever_the_input_is_cut(spark, seconds):
+    draw, pause = random.Random(6), timedelta(seconds=seconds)
     times = sorted(draw.choice([0, 700, 5000]) + draw.randrange(600) for _ in range(1500))
     alerts = [alert(draw.choice("HHHHHHHHAB"), time, id=n) for n, time in enumerate(times)]
 
@@ -186,7 +187,9 @@ def test_cooldown_equals_a_plain_walk_wherever_the_input_is_cut(spark, hot_rows)
     sent, running = [], []
     for part in (alerts[:700], alerts[700:]):
         inputs = frame(spark, part, STORED_ALERT), frame(spark, running, cooldown.PAUSE)
-        pauses = cooldown.decide_pauses(*inputs, pause, hot_rows).checkpoint()
+        decided = cooldown.decide_pauses(*inputs, pause)
+        assert not re.search("Python|Arrow|Pandas", physical_plan(decided))
+        pauses = decided.checkpoint()
         sent += cooldown.notifications(pauses).collect()
         running = [row.asDict() for row in cooldown.running_pauses(pauses).collect()]
     assert_same_rows(sent, expected)

@@ -1,24 +1,20 @@
 """Thinning alerts to at most one notification per pause, for each account and rule.
 
-Whether an alert is sent depends on the last one sent, so an ordinary key is decided in one walk
-over its alerts. A hot key is cut into blocks of time, and its chain is resolved in three passes:
+Whether an alert is sent depends on the last one sent. So that no key has to pass through one task
+whole, each is cut into blocks of time, and its chain is resolved in three passes:
 
-1. each block works out, for every way of entering it, which of its alerts would be sent last;
-2. the key walks over those few entries, and so learns the pause that runs into each block;
+1. each block works out, for every way of entering it, which of its alerts would be sent;
+2. the key walks over the few different outcomes, and so learns the pause that runs into each block;
 3. each block decides its own alerts, starting from that pause.
 """
 
-from collections import deque
-from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from txnwatch.functions.columns import record
 from txnwatch.functions.times import floor_to, from_millis, to_millis
-from txnwatch.primitives.lanes import HOT_KEY_ROWS, find_hot_keys
 from txnwatch.schemas import LONG, TEXT, TIME, struct_of
 
 COOLDOWN_KEY = ("account_orig", "rule_triggered")
@@ -28,89 +24,47 @@ NOTIFICATION = struct_of({"id": LONG, **_KEY, "detected_at": TIME, "held_before"
 # When a key last notified, and how many of its alerts have been held back since.
 PAUSE = struct_of({**_KEY, "sent_ms": LONG, "held": LONG})
 
-_PAUSES_PER_BLOCK = 12
+_PAUSES_PER_BLOCK = 8
 _BLOCK = (*COOLDOWN_KEY, "block")
 
 
-def _in_sequence(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
-    """Each group's rows together and in order, marked with ``opens`` and the ``following_ms``."""
-    window = Window.partitionBy(*group).orderBy(order)
-    marks = {"opens": F.row_number().over(window) == 1, "following_ms": F.lead("ms").over(window)}
-    return rows.repartition(*group).withColumns(marks).sortWithinPartitions(*group, order)
+def _with_chains(instants: DataFrame, pause_ms: int) -> DataFrame:
+    """Add each instant's ``chain``: the times that its block sends from there on, if it is sent."""
+    backwards = Window.partitionBy(*_BLOCK).orderBy(F.desc("ms"))
+    after_pause = backwards.rangeBetween(Window.unboundedPreceding, -pause_ms)
+    longer = F.array_prepend(F.coalesce(F.last("chain").over(after_pause), F.array()), F.col("ms"))
+    chained = instants.withColumn("chain", F.array("ms"))
+    for _ in range(_PAUSES_PER_BLOCK - 1):
+        chained = chained.withColumn("chain", longer)
+    return chained.withColumn("previous_ms", F.lead("ms").over(backwards))
 
 
-def _extended(rows: DataFrame, *numbers: str) -> StructType:
-    return StructType([*rows.schema, *struct_of(dict.fromkeys(numbers, LONG))])
-
-
-def _entries(instants: DataFrame, pause_ms: int) -> DataFrame:
-    """Per block: if its first sent alert is at or before ``ms``, its last one is at ``last_ms``."""
-
-    def look_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        within_pause, last, sends = deque(), None, 0
-        for batch in batches:
-            lasts, lengths = [], []
-            for opens, ms in zip(batch["opens"].to_pylist(), batch["ms"].to_pylist()):
-                if opens:
-                    within_pause, last, sends = deque(), None, 0
-                while within_pause and within_pause[0][0] >= ms + pause_ms:
-                    _, last, sends = within_pause.popleft()
-                lasts.append(last if sends else ms)
-                lengths.append(sends + 1)
-                within_pause.append((ms, lasts[-1], lengths[-1]))
-            batch = batch.append_column("last_ms", pa.array(lasts, pa.int64()))
-            yield batch.append_column("sends", pa.array(lengths, pa.int64()))
-
-    backwards = _in_sequence(instants.select(*_BLOCK, "ms"), _BLOCK, F.desc("ms"))
+def _pauses_into_blocks(chained: DataFrame, pause_ms: int) -> DataFrame:
+    """For the blocks that a pause runs into, the time ``before_ms`` at which it began."""
+    width = pause_ms * _PAUSES_PER_BLOCK
     # A pause from an earlier block can hold back only what lies in this block's first pause.
-    can_be_first = F.coalesce("following_ms", "block") < F.col("block") + pause_ms
-    return (
-        backwards.mapInArrow(look_ahead, _extended(backwards, "last_ms", "sends"))
-        .where(can_be_first)
-        .groupBy(*_BLOCK, "last_ms", "sends")
+    can_be_first = F.coalesce("previous_ms", "block") < F.greatest("block", "sent_ms") + pause_ms
+    outcomes = (
+        chained.where(can_be_first)
+        .groupBy(*COOLDOWN_KEY, "sent_ms", F.array_max("chain").alias("last_ms"), F.size("chain"))
         .agg(F.max("ms").alias("ms"))
-        .drop("sends")
     )
 
+    def enter(lasts: Column, outcome: Column) -> Column:
+        is_held = outcome.ms < F.element_at(lasts, -1) + pause_ms
+        return F.when(is_held, lasts).otherwise(F.array_append(lasts, outcome.last_ms))
 
-def _walk(steps: DataFrame, running: DataFrame, group: Sequence[str], pause_ms: int) -> DataFrame:
-    """Add to each step the time of the last alert sent ``before_ms`` it, and ``sent_ms`` after it.
-
-    A step whose ``ms`` lies beyond the pause is taken, and starts a new pause at its ``last_ms``.
-    Each group starts from the ``sent_ms`` of its row in ``running``, if it has one.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = None
-        for batch in batches:
-            before, after = [], []
-            for opens, ms, last in zip(*(batch[n].to_pylist() for n in ("opens", "ms", "last_ms"))):
-                before.append(None if opens else sent)
-                if opens or ms >= sent + pause_ms:
-                    sent = last
-                after.append(sent)
-            batch = batch.append_column("before_ms", pa.array(before, pa.int64()))
-            yield batch.append_column("sent_ms", pa.array(after, pa.int64()))
-
-    resumed = running.select(*group, F.col("sent_ms").alias("last_ms"))
-    together = steps.unionByName(resumed, allowMissingColumns=True)
-    rows = _in_sequence(together, group, F.asc_nulls_first("ms"))
-    return rows.mapInArrow(walk, _extended(rows, "before_ms", "sent_ms")).dropna(subset=["ms"])
-
-
-def _pauses_into_blocks(instants: DataFrame, running: DataFrame, pause_ms: int) -> DataFrame:
-    """For each block, the ``sent_ms`` of the last alert that its key sent before it."""
+    in_order = F.sort_array(F.collect_list(record(ms=F.col("ms"), last_ms=F.col("last_ms"))))
     return (
-        _walk(_entries(instants, pause_ms), running, COOLDOWN_KEY, pause_ms)
-        .groupBy(*_BLOCK)
-        .agg(F.min_by("before_ms", "ms").alias("sent_ms"))
-        .dropna(subset=["sent_ms"])
+        outcomes.groupBy(*COOLDOWN_KEY, "sent_ms")
+        .agg(F.aggregate(in_order, F.array("sent_ms"), enter).alias("lasts"))
+        .select(*COOLDOWN_KEY, F.explode("lasts").alias("before_ms"))
+        .groupBy(*COOLDOWN_KEY, (floor_to("before_ms", width) + width).alias("block"))
+        .agg(F.max("before_ms").alias("before_ms"))
     )
 
 
-def decide_pauses(
-    alerts: DataFrame, running: DataFrame, pause: timedelta, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def decide_pauses(alerts: DataFrame, running: DataFrame, pause: timedelta) -> DataFrame:
     """The pauses that the alerts start or fall into, given each key's ``running`` pause.
 
     A pause has the ``id`` of the alert that started it, null if it was already running.
@@ -118,26 +72,26 @@ def decide_pauses(
     pause_ms, key = pause // timedelta(milliseconds=1), list(COOLDOWN_KEY)
     if pause_ms <= 0:
         raise ValueError(f"the pause must be at least a millisecond: {pause}")
-    hot_keys = find_hot_keys(alerts, key, hot_rows)
-    is_hot = F.xxhash64(*key).isin(hot_keys)
     # Only an instant's first alert can be sent, so the others are reduced to a count.
     instants = (
         alerts.groupBy(*key, to_millis("detected_at").alias("ms"))
         .agg(F.min("id").alias("id"), F.count("*").alias("count"))
-        .withColumn("block", F.when(is_hot, floor_to("ms", pause_ms * _PAUSES_PER_BLOCK)))
+        .withColumn("block", floor_to("ms", pause_ms * _PAUSES_PER_BLOCK))
     )
-    running = running.join(alerts.select(key).distinct(), key, "left_semi")
-    starts = running.where(~is_hot).select(*key, F.lit(None).cast(LONG).alias("block"), "sent_ms")
-    if hot_keys:
-        starts = starts.unionByName(
-            _pauses_into_blocks(instants.where(is_hot), running.where(is_hot), pause_ms)
-        )
-    is_sent = ~F.col("sent_ms").eqNullSafe(F.col("before_ms"))
-    decided = _walk(instants.withColumn("last_ms", F.col("ms")), starts, _BLOCK, pause_ms)
+    resumed = instants.select(*_BLOCK).distinct().join(running.drop("held"), key)
+    chained = _with_chains(instants.join(resumed, list(_BLOCK), "left"), pause_ms)
+
+    before = F.greatest("before_ms", "sent_ms")
+    is_free = F.coalesce(F.col("ms") >= before + pause_ms, F.lit(True))
+    sends = F.min(F.when(is_free, F.col("chain"))).over(Window.partitionBy(*_BLOCK))
+    last_send = F.array_max(F.filter("sends", lambda time: time <= F.col("ms")))
+    is_sent = last_send.eqNullSafe(F.col("ms"))
     return (
-        decided.select(
+        chained.join(_pauses_into_blocks(chained, pause_ms), list(_BLOCK), "left")
+        .withColumn("sends", sends)
+        .select(
             *key,
-            "sent_ms",
+            F.coalesce(last_send, before).alias("sent_ms"),
             F.when(is_sent, F.col("id")).alias("id"),
             (F.col("count") - is_sent.cast("long")).alias("held"),
         )

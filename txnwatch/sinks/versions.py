@@ -25,7 +25,7 @@ class Versions:
 
     def folders(self, before: str | None = None) -> list[str]:
         """All versions, oldest first, or those that precede the one written by a load."""
-        names = storage.children(self.spark, self.path)
+        names = [name for name in storage.children(self.spark, self.path) if name[:10].isdigit()]
         loads = [name.partition("-")[2] for name in names]
         end = loads.index(before) if before in loads else None
         return [f"{self.path}/{name}" for name in names[:end]]
@@ -116,9 +116,13 @@ class UpsertTable(Versions):
             rows = self._newest([*self._since_snapshot(earlier), rows])
         self.publish(rows.select(self.schema.names).write.parquet, load_id)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given load."""
-        return self._newest(self._since_snapshot(self.folders(before)))
+    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or was before a load, or its keys that are ``among`` some rows."""
+        versions = self._since_snapshot(self.folders(before))
+        if among is not None:
+            keys = among.select(*self.key).distinct()
+            versions = [rows.join(keys, list(self.key), "left_semi") for rows in versions]
+        return self._newest(versions)
 
     def _since_snapshot(self, folders: list[str]) -> list[DataFrame]:
         changes = (len(folders) - 1) % self.VERSIONS_PER_SNAPSHOT

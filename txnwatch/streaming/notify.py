@@ -44,7 +44,7 @@ class Notifier:
         return for_each_batch(alerts, self._notify, run)
 
     def _notify(self, alerts: DataFrame, load_id: str) -> None:
-        running = self._pauses.read(before=load_id)
+        running = self._pauses.read(before=load_id, among=alerts)
         with cached(cooldown.decide_pauses(alerts, running, self._pause)) as pauses:
             side_by_side(
                 alerts.sparkSession,
