@@ -109,3 +109,11 @@ def test_queries_can_be_listed_and_saved(spark, sample_dir, folder, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
     assert main(["query", "recent_alerts", "--data", sample_dir, "--save", f"{folder}/out"]) == 0
     assert spark.read.parquet(f"{folder}/out").count() == 50
+
+
+def test_table_definitions_have_their_defaults_and_indexes(capsys):
+    assert main(["ddl"]) == 0
+    statements = capsys.readouterr().out
+    assert "detected_at timestamp NOT NULL DEFAULT (now()" in statements
+    assert "fraud_count bigint NOT NULL DEFAULT 0" in statements
+    assert "ON txn_metrics (window_start, window_end)" in statements

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables, write_tables
 from tests.compare import assert_same_rows
-from tests.rows import at, message
+from tests.rows import at, cash_out, column, event, frame, message
 from txnwatch.jobs import training
 from txnwatch.models.anomaly import anomaly_scores
+from txnwatch.models.forest import FraudModel
 from txnwatch.plans import estimates, ingest, streams
 from txnwatch.sources.tables import EVENTS
 
@@ -62,7 +63,9 @@ def test_active_accounts_are_within_five_percent(spark, data_dir, events):
 
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir, events):
     types = events["txn_type"]
-    for row in estimates.approx_amount_quantiles(spark, data_dir).collect():
+    quantiles = estimates.approx_amount_quantiles(spark, data_dir).collect()
+    assert len(quantiles) == 5 * types[events["amount"].notna()].nunique(dropna=False)
+    for row in quantiles:
         of_type = types.isna() if row["txn_type"] is None else types == row["txn_type"]
         amounts, share = events["amount"][of_type].dropna(), row["per_mille"] / 1000
         assert (row["txn_count"], row["above_threshold"]) == (len(amounts), (amounts > 2e5).sum())
@@ -126,3 +129,8 @@ def test_neither_row_order_nor_held_out_labels_change_a_score(spark, awkward_dir
     shuffled = events.repartition(5)
     flipped = shuffled.withColumn("is_fraud", F.when(held_out, 1 - label).otherwise(label))
     assert_same_rows(*(score(e, HELD_OUT_FROM, folder).drop("is_fraud") for e in (events, flipped)))
+
+
+def test_a_model_without_labels_gives_even_odds(spark):
+    unlabelled = frame(spark, [event("A", is_fraud=None), cash_out("B", is_fraud=None)])
+    assert column(FraudModel.train(unlabelled).score(unlabelled), "fraud_probability") == [0.5, 0.5]

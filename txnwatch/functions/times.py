@@ -67,6 +67,18 @@ def parse_iso_time(text: Column, fraction_digits: int) -> Column:
     return F.when(well_formed, F.substring(text, 1, length).try_cast("timestamp_ntz"))
 
 
+def spelled_in_full(text: Column) -> Column:
+    """Any zoneless ISO-8601 calendar time in the form that ``parse_iso_time`` reads, else null.
+
+    It may lack the separators, the seconds or the minutes, and have a comma before its fraction.
+    """
+    extended = r"\d{4}-\d\d-\d\dT\d\d(:\d\d(:\d\d([.,]\d+)?)?)?"
+    basic = extended.replace("-", "").replace(":", "")
+    digits = F.rpad(F.translate(text, "-T:.,", ""), len("20260415080000") + 9, "0")
+    full = F.regexp_replace(digits, r"(.{4})(..)(..)(..)(..)(..)(.+)", "$1-$2-$3T$4:$5:$6.$7")
+    return F.when(text.rlike(rf"\A({extended}|{basic})\z"), full)
+
+
 def format_iso_time(time: Column | str) -> Column:
     """ISO-8601 text without zone; whole seconds are written without a fraction."""
     return F.replace(_column(time).cast("string"), F.lit(" "), F.lit("T"))

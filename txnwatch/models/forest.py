@@ -48,6 +48,7 @@ class FraudModel:
 
         Each tree draws its sample by position, so the examples are partitioned and sorted by id
         alone. The same examples then give the same model, on any cluster and after any retry.
+        Without any label, the model gives every transaction the probability one half.
         """
         labelled = materialize(
             transactions.where(is_labelled()).select(
@@ -55,7 +56,8 @@ class FraudModel:
             )
         )
         if not (count := labelled.count()):
-            raise ValueError("there are no labelled transactions to learn from")
+            either = transactions.sparkSession.range(2).toDF("is_fraud")
+            labelled = labelled.unionByName(either, allowMissingColumns=True)
         label = F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES)
         examples = (
             labelled.repartition(_LEAST_PARTITIONS + count // _ROWS_PER_PARTITION, "transaction_id")
@@ -67,6 +69,7 @@ class FraudModel:
             maxDepth=depth,
             minInstancesPerNode=5,
             featureSubsetStrategy="0.5",
+            bootstrap=count > 0,
             seed=7,
         )
         return cls(learner.fit(examples), extra)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import all_present, band
-from txnwatch.schemas import KNOWN_TYPES
 
 # Bins end at 1, 2 and 5 times the powers of ten from 10 to 1,000,000; the last bin is open.
 AMOUNT_BIN_ENDS = tuple(step * 10**power for power in range(1, 7) for step in (1, 2, 5))
@@ -14,7 +13,7 @@ DRIFT_BANDS = {"shifting": 0.1, "shifted": 0.25}
 
 
 def amount_drift(events: DataFrame, baseline_days: int = 7) -> DataFrame:
-    """Per day and known type, how far its amounts differ from those of the days before.
+    """Per day and type, unknown and null ones too, how far amounts differ from the days before.
 
     ``psi`` is the population stability index. Each bin starts with half a row, so that an empty
     one does not make it infinite. A day without any baseline has no row.
@@ -36,7 +35,7 @@ def amount_drift(events: DataFrame, baseline_days: int = 7) -> DataFrame:
         return (now - usual) * F.log(now / usual)
 
     return (
-        events.where(F.col("txn_type").isin(*KNOWN_TYPES) & all_present("amount", "event_time"))
+        events.where(all_present("amount", "event_time"))
         .select(F.col("event_time").cast("date").alias("event_day"), "txn_type", place.alias("bin"))
         .groupBy("event_day", "txn_type")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from txnwatch.functions.columns import evaluate_once
 from txnwatch.functions.json_text import cents_as_spelled, parse_object, write_object
-from txnwatch.functions.times import format_iso_time, parse_iso_time
+from txnwatch.functions.times import format_iso_time, parse_iso_time, spelled_in_full
 from txnwatch.operators.checked import Checked, check_limits
 from txnwatch.schemas import (
     ALERT_LIMITS,
@@ -51,7 +51,9 @@ def decode_transactions(messages: DataFrame) -> Checked:
     values = {field.column: body[field.wire_name] for field in EVENT_FIELDS}
     time_text = values.pop("event_time")
 
-    decoded = body.isNotNull() & (time_text.isNull() | F.col("event_time").isNotNull())
+    largest = F.greatest(*(F.abs(values[f.column]) for f in EVENT_FIELDS if f.kind == DOUBLE))
+    is_finite = ~largest.eqNullSafe(float("inf"))
+    decoded = body.isNotNull() & is_finite & (time_text.isNull() | F.col("event_time").isNotNull())
     fault = (
         F.when(payload.isNull() | payload.rlike(r"\A\s*\z"), "empty")
         .when(parse_object(payload, {}).isNull(), "malformed")
@@ -92,7 +94,8 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
     )
     readable = body.isNotNull()
     for name in _ALERT_TIMES:
-        rows = rows.withColumn(name, evaluate_once(parse_iso_time(body[name], fraction_digits=6)))
+        rows = rows.withColumn(name, evaluate_once(spelled_in_full(body[name])))
+        rows = rows.withColumn(name, evaluate_once(parse_iso_time(F.col(name), fraction_digits=6)))
         readable &= body[name].isNull() | F.col(name).isNotNull()
     values = (name if name in _ALERT_TIMES else body[name].alias(name) for name in declared)
     return rows.select("msg_offset", "payload", *values, readable.alias("readable"))

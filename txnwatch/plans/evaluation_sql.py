@@ -254,7 +254,6 @@ WITH bins AS (
         count(*) FILTER (amount > low AND amount <= high) AS n
     FROM txn_events, bins
     WHERE amount IS NOT NULL AND event_time IS NOT NULL
-        AND txn_type IN ('PAYMENT', 'CASH_OUT', 'CASH_IN', 'TRANSFER', 'DEBIT')
     GROUP BY event_day, txn_type, high
 ), shares AS (
     SELECT *, (sum(txn_count) OVER week)::BIGINT AS baseline_txn_count,

@@ -16,37 +16,49 @@ from txnwatch.storage import temporary_folder
 class Layout:
     """A database table: what Spark writes to it, what it fills in itself, and its indexes.
 
-    ``time_column`` is an indexed time that a repeated load reproduces.
+    The first index starts with a time that a repeated load reproduces.
     """
 
     name: str
     limits: Mapping[str, DataType]
+    defaults: Mapping[str, str]
     filled_in: str
-    time_column: str
-    also_indexed: Sequence[str] = ()
+    indexes: Sequence[Sequence[str]]
+
+    @property
+    def time_column(self) -> str:
+        return self.indexes[0][0]
 
     def create_statements(self) -> list[str]:
         """PostgreSQL statements that create the table and its indexes where they are missing."""
         written = (
             f"{name} {'timestamp' if kind == TIME else kind.simpleString()} NOT NULL"
+            + (f" DEFAULT {self.defaults[name]}" if name in self.defaults else "")
             for name, kind in self.limits.items()
         )
         serial = "id bigint GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
         columns = ",\n    ".join([serial, *written, self.filled_in])
         return [f"CREATE TABLE IF NOT EXISTS {self.name} (\n    {columns}\n);"] + [
-            f"CREATE INDEX IF NOT EXISTS {self.name}_by_{column} ON {self.name} ({column});"
-            for column in (self.time_column, *self.also_indexed)
+            f"CREATE INDEX IF NOT EXISTS {self.name}_by_{key[0]} ON {self.name} ({', '.join(key)});"
+            for key in self.indexes
         ]
 
 
+_NOW = "(now() AT TIME ZONE 'UTC')"
+
 ALERT_LAYOUT = Layout(
-    "fraud_alerts", ALERT_LIMITS, "details jsonb", "detected_at", ["account_orig", "rule_triggered"]
+    "fraud_alerts",
+    ALERT_LIMITS,
+    defaults={"detected_at": _NOW},
+    filled_in="details jsonb",
+    indexes=[["detected_at"], ["account_orig"], ["rule_triggered"]],
 )
 METRIC_LAYOUT = Layout(
     "txn_metrics",
     METRIC_LIMITS,
-    "created_at timestamp NOT NULL DEFAULT (now() AT TIME ZONE 'UTC')",
-    "window_start",
+    defaults={"fraud_count": "0"},
+    filled_in=f"created_at timestamp NOT NULL DEFAULT {_NOW}",
+    indexes=[["window_start", "window_end"]],
 )
 
 
