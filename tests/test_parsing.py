@@ -5,16 +5,29 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
 from tests.compare import assert_same_rows
 from tests.rows import CSV_HEADER, alert, column, frame
-from txnwatch.operators.ledger import first_records, parse_ledger
+from txnwatch.jobs.ledger import ingest_ledger
+from txnwatch.operators.ledger import first_records, leading_lines, parse_ledger
 from txnwatch.operators.messages import conform_alert_messages, decode_transactions
 from txnwatch.plans import detection, ingest
-from txnwatch.schemas import ALERT_COLUMNS, EVENT_COLUMNS, EVENT_FIELDS, LEDGER_LINE, MESSAGE
+from txnwatch.schemas import (
+    ALERT_COLUMNS,
+    EVENT_COLUMNS,
+    EVENT_FIELDS,
+    LEDGER_FIELDS,
+    LEDGER_LINE,
+    MESSAGE,
+    TEXT,
+    struct_of,
+)
 from txnwatch.sources.ledger import read_ledger
 from txnwatch.sources.tables import EVENTS
+from txnwatch.streaming.ingest import LedgerWatcher
+from txnwatch.streaming.runtime import Run
 
 
 def ledger(spark, *texts: str):
@@ -71,17 +84,57 @@ def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     expected = [("a +%é.csv", number, text) for number, text in enumerate(lines, start=1)]
-    assert_same_rows(read_ledger(session, str(tmp_path)), expected)
+    assert_same_rows(read_ledger(session, str(tmp_path)).drop("places"), expected)
 
 
-def test_no_files_swapped_columns_and_namesakes_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("cap, bad_lines", [(2, [3]), (3, [3, 5]), (60_000, [3, 5, 7])])
+def test_a_trial_run_judges_no_line_after_its_last_record(spark, cap, bad_lines):
+    texts = enumerate([CSV_HEADER, *["1,T,1,A,0,0,B,0,0,0,0", "broken"] * 3], start=1)
+    lines = [{"file_name": "f", "line_no": number, "line_text": text} for number, text in texts]
+    parsed = parse_ledger(leading_lines(frame(spark, lines, LEDGER_LINE), cap))
+    assert column(parsed.rejected, "line_no") == bad_lines
+
+
+def test_a_large_cap_is_exact_too(spark):
+    good = F.col("id") % 1000 != 0
+    text = F.when(good, "1,T,1,A,0,0,B,0,0,0,0").otherwise("broken")
+    lines = spark.range(1, 70_000).select(F.lit("f"), "id", text).toDF(*LEDGER_LINE.names)
+    parsed = parse_ledger(leading_lines(lines, 60_000))
+    assert column(parsed.rejected, "line_no") == list(range(1000, 61_000, 1000))
+
+
+@pytest.mark.parametrize("reader", ["batch", "watcher"])
+def test_both_readers_find_fields_by_their_header(spark, tmp_path, reader):
+    values = dict(zip(CSV_HEADER.split(","), "1,T,2.5,A,3,4,B,5,6,1,0".split(",")))
+    names = sorted(values, key=lambda name: name == "nameOrig")
+    files = {
+        "standard.csv": [CSV_HEADER, ",".join(values.values())],
+        "reordered.csv": [
+            ",".join(['"a, note"', "amount", *names]),
+            ",".join(["", "shadowed", *map(values.get, names)]),
+            ",".join(["", "", *map(values.get, names[:-1])]),
+        ],
+        "other.csv": [CSV_HEADER.lower(), ",".join(values.values())],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines), "utf-8-sig")
+    watcher = LedgerWatcher(spark, str(tmp_path))
+    if reader == "watcher":
+        watcher.start(f"{tmp_path}/in", Run(f"{tmp_path}/checkpoint")).awaitTermination()
+    else:
+        ingest_ledger(spark, f"{tmp_path}/in", watcher.transactions.path, watcher.bad_lines, "a")
+
+    records = watcher.transactions.read().select(*(field.column for field in LEDGER_FIELDS))
+    assert_same_rows(records, [(1, "T", 2.5, "A", 3.0, 4.0, "B", 5.0, 6.0, 1, 0)] * 2)
+    rejected = watcher.bad_lines.read(struct_of({"file_name": TEXT, "reason": TEXT}))
+    faults = [("other.csv", "bad_header"), ("reordered.csv", "too_few_fields")]
+    assert_same_rows(rejected.drop("load_id"), faults)
+
+
+def test_no_files_and_namesakes_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_ledger(spark, str(tmp_path))
-    (tmp_path / "quoted.csv").write_text(CSV_HEADER.replace("step", '"step"'), "utf-8-sig")
-    assert read_ledger(spark, str(tmp_path)).count() == 1
-    (tmp_path / "swapped.csv").write_text(CSV_HEADER.replace("step,type", "type,step"))
-    with pytest.raises(ValueError, match="swapped.csv"):
-        read_ledger(spark, str(tmp_path))
     for day in ("1", "2"):
         (tmp_path / day).mkdir()
         (tmp_path / day / "same.csv").write_text(CSV_HEADER)
@@ -99,6 +152,7 @@ def test_json_faults_are_told_apart(spark):
             '{"step": 2147483648}',
             '{"amount": "12"}',
             '{"amount": "NaN"}',
+            '{"amount": 1e999}',
             '{"amount": ""}',
             '{"event_time": "2026-02-30T00:00:00"}',
             '{"event_time": "2026-04-15T24:00:00"}',
@@ -118,6 +172,21 @@ def test_times_are_cut_to_milliseconds_even_in_an_hour_that_the_session_zone_ski
     assert times == [datetime(2026, 3, 8, 2, 30, 0, 999_000)]
 
 
+def test_alert_times_may_take_every_zoneless_form(spark):
+    times = {
+        "2026-04-05T10": datetime(2026, 4, 5, 10),
+        "2026-04-05T10:01": datetime(2026, 4, 5, 10, 1),
+        "2026-04-05T10:01:02,5": datetime(2026, 4, 5, 10, 1, 2, 500_000),
+        "20260405T100103.1234567": datetime(2026, 4, 5, 10, 1, 3, 123_456),
+    }
+    unreadable = ["2026-04-05", "2026-04-05T10:01Z", "2026-04-05T1001", "2026-02-30T10:01"]
+    alerts = (alert(event_time=text) for text in [*times, *unreadable])
+    payloads = [json.dumps(row, default=datetime.isoformat) for row in alerts]
+    checked = conform_alert_messages(topic(spark, payloads))
+    assert column(checked.accepted, "event_time") == list(times.values())
+    assert column(checked.rejected, "reason") == ["unreadable"] * len(unreadable)
+
+
 def test_alert_amounts_are_rounded_as_they_are_spelled(spark):
     cents = {"1.005": "1.01", "1.0049999999999999": "1.00", "-2.675": "-2.68", "1e2": "100"}
     template = json.dumps(alert(amount="?"), default=datetime.isoformat)

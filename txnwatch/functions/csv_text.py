@@ -1,7 +1,5 @@
 """Strict reading of CSV lines and of the numbers in them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -13,14 +11,21 @@ _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of the line's leading fields as text; empty and missing fields are null."""
-    return F.from_csv(line, struct_of(dict.fromkeys(names, TEXT)).simpleString(), {"escape": '"'})
+def split_fields(line: Column, count: int) -> Column:
+    """A struct of the line's first ``count`` fields as text; empty and missing fields are null."""
+    fields = struct_of({f"field_{place}": TEXT for place in range(count)})
+    return F.from_csv(line, fields.simpleString(), {"escape": '"'})
+
+
+def field_count(line: Column) -> Column:
+    """How many fields the line has, empty ones included."""
+    return F.regexp_count(line, F.lit(rf"\G{_FIELD},")) + 1
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """Whether the line has at least ``count`` fields, empty ones included."""
-    return line.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}")
+def header_names(line: Column) -> Column:
+    """All fields of a header line, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G\uFEFF?({_FIELD}),"))
+    return F.transform(fields, lambda field: F.regexp_replace(field, r'\A"(.*)"\z', "$1"))
 
 
 def read_field(text: Column, kind: DataType) -> Column:

@@ -13,12 +13,13 @@ from txnwatch.operators.ledger import (
     first_records,
     leading_lines,
     parse_ledger,
+    with_field_places,
     with_ledger_position,
 )
 from txnwatch.operators.messages import encode_transactions
 from txnwatch.operators.metrics import minute_metrics
 from txnwatch.operators.reports import rule_summary
-from txnwatch.schemas import LEDGER_EVENT
+from txnwatch.schemas import LEDGER_EVENT, LONG, TEXT, struct_of
 from txnwatch.session import side_by_side
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sinks.quarantine import Quarantine
@@ -30,13 +31,36 @@ from txnwatch.storage import materialize
 log = logging.getLogger(__name__)
 
 
+def ingest_lines(
+    lines: DataFrame, table_path: str, quarantine: Quarantine, load_id: str
+) -> DataFrame:
+    """Append the records of ledger lines to a typed transaction table; return this load's rows."""
+    table = AppendTable(lines.sparkSession, table_path, LEDGER_EVENT)
+    table.append(quarantine.screen(parse_ledger(lines), load_id), load_id)
+    return table.read_load(load_id)
+
+
 def ingest_ledger(
     spark: SparkSession, ledger_path: str, table_path: str, quarantine: Quarantine, load_id: str
 ) -> DataFrame:
-    """Append the ledger's records to a typed transaction table, and return this load's rows."""
-    table = AppendTable(spark, table_path, LEDGER_EVENT)
-    table.append(quarantine.screen(parse_ledger(read_ledger(spark, ledger_path)), load_id), load_id)
-    return table.read_load(load_id)
+    """``ingest_lines`` for the ledger at a path."""
+    return ingest_lines(read_ledger(spark, ledger_path), table_path, quarantine, load_id)
+
+
+def ingest_with_outcomes(lines: DataFrame, folder: str, load_id: str) -> DataFrame:
+    """Ingest lines by their files' headers, and read back each line's ``outcome`` and record."""
+    quarantine = Quarantine(lines.sparkSession, f"{folder}/quarantine/lines")
+    records = ingest_lines(with_field_places(lines), f"{folder}/transactions", quarantine, load_id)
+    fields = records.drop(*LEDGER_ORDER, "transaction_id").columns
+    rejected = quarantine.read(struct_of({"file_name": TEXT, "line_no": LONG, "reason": TEXT}))
+    return (
+        rejected.where(F.col("load_id") == load_id)
+        .select(*LEDGER_ORDER, F.col("reason").alias("outcome"))
+        .unionByName(
+            records.select(*LEDGER_ORDER, F.lit("accepted").alias("outcome"), *fields),
+            allowMissingColumns=True,
+        )
+    )
 
 
 def publish_ledger(

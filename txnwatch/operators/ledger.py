@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import evaluate_once, record
-from txnwatch.functions.csv_text import has_fields, read_field, split_fields
+from txnwatch.functions.csv_text import field_count, header_names, read_field, split_fields
 from txnwatch.functions.times import time_literal
 from txnwatch.operators.checked import Checked
 from txnwatch.primitives.lanes import join_back, lanes_used
@@ -24,26 +24,53 @@ LEDGER_ORDER = ("file_name", "line_no")
 _LARGEST_TOP_K = 100_000
 
 
+def with_field_places(lines: DataFrame) -> DataFrame:
+    """Add ``places``: where the header of a line's file puts each ledger field, counted from 0.
+
+    Names match exactly, the last of a repeated name counts, and other columns are ignored. It is
+    null if the header is missing or lacks a name. Its metadata tells how many fields to read.
+    """
+    names, backwards = F.col("names"), F.reverse("names")
+    wanted = F.lit([field.wire_name for field in LEDGER_FIELDS])
+    places = F.transform(wanted, lambda name: F.size(names) - F.array_position(backwards, name))
+    headers = materialize(
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", header_names(F.col("line_text")).alias("names"))
+        .where(F.size(F.array_except(wanted, names)) == 0)
+        .select("file_name", places.cast("array<int>").alias("places"))
+    )
+    width = headers.agg(F.max(F.array_max("places")) + 1).first()[0] or 1
+    return lines.join(headers, "file_name", "left").withMetadata("places", {"width": width})
+
+
 def parse_ledger(lines: DataFrame, start: datetime = LEDGER_START) -> Checked:
     """Parse ``(file_name, line_no, line_text)`` rows; headers and empty lines are skipped.
 
+    Fields are taken in their standard order, unless the lines come ``with_field_places``.
     An accepted record gets an event time from its step, and an id from its place and text, so
-    equal lines differ and a rerun gives the same ids. A rejected line has the reason
-    too_few_fields, or bad_number together with the header name of the leftmost bad field.
+    equal lines differ and a rerun gives the same ids. A rejected line has the reason bad_header,
+    too_few_fields, or bad_number together with the header name of the first bad field.
     """
     line = F.col("line_text")
     names = [field.column for field in LEDGER_FIELDS]
-    typed = {f.column: read_field(F.col("text")[f.column], f.kind) for f in LEDGER_FIELDS}
+    if "places" in lines.columns:
+        places, width = F.col("places"), lines.schema["places"].metadata["width"]
+    else:
+        places, width = F.lit(list(range(len(names)))), len(names)
+    texts = F.array(*(f"text.field_{place}" for place in range(width)))
+    typed = {f.column: read_field(texts[places[n]], f.kind) for n, f in enumerate(LEDGER_FIELDS)}
+    last_place = F.array_max(places)
+    is_short = texts[last_place].isNull() & (field_count(line) <= last_place)
+    misfit = F.when(places.isNull(), "bad_header").when(is_short, "too_few_fields")
     numbers = [field for field in LEDGER_FIELDS if field.kind != TEXT]
     bad_number = F.coalesce(*(F.when(F.col(f.column).isNull(), f.wire_name) for f in numbers))
-    fault = F.when(has_fields(line, len(names)), "bad_number").otherwise("too_few_fields")
 
     parsed = (
         lines.where((F.col("line_no") != 1) & (line != ""))
-        .select(*LEDGER_ORDER, line, evaluate_once(split_fields(line, names)).alias("text"))
-        .select(*LEDGER_ORDER, line, evaluate_once(record(**typed)).alias("typed"))
+        .withColumn("text", evaluate_once(split_fields(line, width)))
+        .select(*LEDGER_ORDER, line, evaluate_once(record(**typed, reason=misfit)).alias("typed"))
         .select(*LEDGER_ORDER, line, "typed.*")
-        .withColumn("reason", F.when(bad_number.isNotNull(), fault))
+        .withColumn("reason", F.coalesce("reason", F.when(bad_number.isNotNull(), "bad_number")))
         .withColumn("bad_field", F.when(F.col("reason") == "bad_number", bad_number))
     )
     event_time = time_literal(start) + F.col("step") * F.expr("INTERVAL 1 HOUR")
@@ -60,11 +87,8 @@ def parse_ledger(lines: DataFrame, start: datetime = LEDGER_START) -> Checked:
     )
 
 
-def leading_lines(lines: DataFrame, cap: int) -> DataFrame:
-    """Enough of the ledger's first lines to hold ``cap`` records, so that a trial parses few.
-
-    All lines if the cap is 0 or large, or if bad lines keep a short start from sufficing.
-    """
+def _enough_lines(lines: DataFrame, cap: int) -> DataFrame:
+    """A start of the ledger that is seen to hold ``cap`` records, or else all of it."""
     wanted = 2 * cap
     while 0 < wanted <= _LARGEST_TOP_K:
         start = materialize(lines.orderBy(*LEDGER_ORDER).limit(wanted))
@@ -74,6 +98,19 @@ def leading_lines(lines: DataFrame, cap: int) -> DataFrame:
     return lines
 
 
+def leading_lines(lines: DataFrame, cap: int) -> DataFrame:
+    """Exactly the lines up to the record that reaches the cap, where a trial run stops reading.
+
+    All lines if the cap is 0, or if the ledger has fewer records.
+    """
+    if not cap:
+        return lines
+    enough, place = _enough_lines(lines, cap), F.struct(*LEDGER_ORDER)
+    records = first_records(parse_ledger(enough).accepted.select(*LEDGER_ORDER), cap)
+    last = records.where(F.col("record_no") == cap).drop("record_no").first()
+    return enough.where(place <= record(**last.asDict())) if last else enough
+
+
 def first_records(records: DataFrame, cap: int) -> DataFrame:
     """The first ``cap`` records in ledger order, numbered by ``record_no``; 0 keeps them all."""
     if cap < 0:

@@ -15,13 +15,15 @@ def _csv_double(place: int) -> str:
         AND isfinite(TRY_CAST(f[{place}] AS DOUBLE)) THEN TRY_CAST(f[{place}] AS DOUBLE) END"""
 
 
-_PARSED_LINES = f"""
-WITH split AS (
-    SELECT *, list_transform(
-        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda x: CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
-    FROM txn_csv_lines WHERE line_no <> 1 AND line_text <> ''
-), typed AS (
+def csv_fields(line: str) -> str:
+    return f"""list_transform(
+        regexp_extract_all({line} || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+        lambda x: CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END)"""
+
+
+# Reads a table ``split`` whose list ``f`` holds a line's ledger fields in their standard order.
+TYPED_FIELDS = f"""
+WITH typed AS (
     SELECT *, {_csv_int(1)} AS step, f[2] AS txn_type, {_csv_double(3)} AS amount,
         f[4] AS name_orig, {_csv_double(5)} AS old_balance_orig,
         {_csv_double(6)} AS new_balance_orig,
@@ -42,6 +44,14 @@ SELECT *, TIMESTAMP '2026-04-01' + to_hours(step) AS event_time,
 FROM typed
 """
 
+_PARSED_LINES = f"""
+WITH split AS (
+    SELECT *, {csv_fields("line_text")} AS f
+    FROM txn_csv_lines WHERE line_no <> 1 AND line_text <> ''
+)
+FROM ({TYPED_FIELDS})
+"""
+
 LEDGER_RECORDS_SQL = f"""
 SELECT file_name, line_no, {_CONTENT} FROM ({_PARSED_LINES}) WHERE bad_number IS NULL
 """

@@ -1,20 +1,24 @@
 """Ledger CSV files as numbered lines. A large file is read and numbered by many tasks at once."""
 
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.schemas import LEDGER_FIELDS, LEDGER_LINE
-from txnwatch.storage import materialize
+from txnwatch.operators.ledger import with_field_places
+from txnwatch.schemas import LEDGER_LINE
+from txnwatch.sources.tables import BYTES_PER_TRIGGER, file_stream
+from txnwatch.storage import materialize, qualified
 
-_SPLIT = ("file_path", "split_start")
+_SPLIT = ("file_name", "file_path", "split_start")
 
 
-def _with_file(text: DataFrame) -> DataFrame:
+def _with_file(text: DataFrame, name: Column) -> DataFrame:
     # Spark reports file names percent-encoded, with a plus sign standing for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(
-        name.alias("file_name"),
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -50,23 +54,17 @@ def number_lines(scanned: DataFrame, shifts: DataFrame) -> DataFrame:
     return scanned.join(shifts, list(_SPLIT)).select("file_name", line_no, "line_text")
 
 
-def _check_files(lines: DataFrame) -> None:
-    """Refuse what would be silently mixed up: columns in another order, or files of one name."""
-    expected = ",".join(field.wire_name for field in LEDGER_FIELDS)
-    fits = F.regexp_replace("line_text", r'[\uFEFF"\s]', "").startswith(expected)
-    fault = F.when(F.count("*") > 1, "is the name of several files").when(
-        ~F.every(fits), f"does not start with the header {expected}"
-    )
-    files = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(fault.alias("fault"))
-    if bad := files.dropna().first():
-        raise ValueError(f"{bad['file_name']} {bad['fault']}")
+def _refuse_namesakes(shifts: DataFrame) -> None:
+    names = shifts.where(F.col("split_start") == 0).groupBy("file_name").count()
+    if shared := names.where(F.col("count") > 1).first():
+        raise ValueError(f"{shared['file_name']} is the name of several files")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a CSV file, folder or glob, or of a ``.parquet`` table of such lines.
 
-    Files are told apart by their names. Raises ``FileNotFoundError`` if there is no input, and
-    ``ValueError`` if a file has another header or shares its name.
+    The fields of a CSV file are found by its header; a table has them in their standard order.
+    Raises ``FileNotFoundError`` if there is no input, and ``ValueError`` if files share a name.
     """
     try:
         if path.rstrip("/").endswith(".parquet"):
@@ -78,15 +76,18 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no ledger at {path}") from error
     if text.isEmpty():
         raise FileNotFoundError(f"no ledger at {path}")
-    scanned = materialize(in_scan_order(_with_file(text)))
+    scanned = materialize(in_scan_order(_with_file(text, F.col("_metadata.file_name"))))
     shifts = materialize(split_shifts(scanned))
-    _check_files(number_lines(scanned.where(F.col("split_start") == 0), shifts))
-    return number_lines(scanned, shifts)
+    _refuse_namesakes(shifts)
+    return with_field_places(number_lines(scanned, shifts))
 
 
 def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines of the files that arrive in a folder. A file comes whole in one micro-batch.
+    """The raw lines of the files that arrive under a folder, each named by its path from there.
 
-    Files are remembered for good, so one that was copied in with an old date is not passed over.
+    A file comes whole in one micro-batch.
     """
-    return _with_file(spark.readStream.option("maxFileAge", "36500d").text(folder))
+    depth = len(PurePosixPath(urlsplit(qualified(spark, folder)).path).parts) - 1
+    name = F.regexp_replace("_metadata.file_path", rf"\A[^:]+:(//[^/]*)?/([^/]+/){{{depth}}}", "")
+    reader = file_stream(spark, BYTES_PER_TRIGGER).option("recursiveFileLookup", True)
+    return _with_file(reader.text(folder), name)

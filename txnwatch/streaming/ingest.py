@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from txnwatch.functions.times import time_literal
-from txnwatch.operators.ledger import load_records, parse_ledger
+from txnwatch.operators.ledger import load_records, parse_ledger, with_field_places
 from txnwatch.schemas import LEDGER_EVENT, LONG, PUBLISHED_EVENT, TEXT, TIME, struct_of
 from txnwatch.session import cached, side_by_side
 from txnwatch.sinks.quarantine import Quarantine
@@ -45,7 +45,7 @@ class LedgerWatcher:
         with cached(in_scan_order(raw_lines)) as scanned, cached(split_shifts(scanned)) as shifts:
             if not shifts.count():
                 return
-            parsed = parse_ledger(number_lines(scanned, shifts))
+            parsed = parse_ledger(with_field_places(number_lines(scanned, shifts)))
             with cached(parsed.rows):
                 records = self.bad_lines.screen(parsed, load_id)
                 side_by_side(
