@@ -5,10 +5,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import START, alert, at, cash_out, column, data_files, event, frame, transfer
+from txnwatch import storage
 from txnwatch.jobs import alerts as alert_jobs
 from txnwatch.jobs.archive import archive_by_account, read_account
 from txnwatch.jobs.dashboard import PANELS, Dashboard
@@ -16,6 +18,7 @@ from txnwatch.jobs.metrics import merge_late_metrics
 from txnwatch.operators import reports, rules
 from txnwatch.schemas import LONG, STORED_ALERT, struct_of
 from txnwatch.sinks.outputs import Outputs
+from txnwatch.sinks.tables import AlertTable
 from txnwatch.sources.tables import ALERT_HISTORY, ALERT_MESSAGES, EVENTS
 
 DAY = 86_400
@@ -49,6 +52,32 @@ def test_merging_the_topic_again_inserts_and_quarantines_nothing(spark, folder,
     assert rejected and len(rejected) == len(set(rejected))
 
 
+def test_an_interrupted_retirement_is_completed_and_no_id_returns(spark, folder, monkeypatch):
+    table, archive = AlertTable(spark, f"{folder}/table"), AlertTable(spark, f"{folder}/archive")
+    for load in range(3):
+        rows = [alert(seconds=day * DAY, id=3 * load + day + 1) for day in range(3)]
+        table.adopt(frame(spark, rows, STORED_ALERT), f"load-{load}")
+
+    def made_up_outage(*arguments):
+        raise ConnectionError
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(storage, "write_text", made_up_outage)
+        alert_jobs.retire_alerts(table, archive, at(DAY))
+    started_reading = table.read()
+    alert_jobs.retire_alerts(table, archive, at(DAY))
+    assert column(started_reading, "id") == list(range(1, 10))
+    assert column(archive.read(), "id") == [1, 4, 7]
+    assert column(table.read(), "id") == [2, 3, 5, 6, 8, 9]
+    assert len(table.read().inputFiles()) == 2
+
+    alert_jobs.retire_alerts(table, archive, at(3 * DAY))
+    for load in ("load-2", "load-3"):
+        table.append(frame(spark, [alert()], STORED_ALERT), load)
+    assert column(archive.read(), "id") == list(range(1, 10))
+    assert column(table.read(), "id") == [10]
+
+
 def test_a_backfill_sees_across_midnight_and_touches_only_its_day(spark, folder):
     table = alert_jobs.daily_alert_table(spark, folder)
     first = [cash_out("withdrawn later", 50, 1e6), cash_out("next day", DAY, 1e6)]

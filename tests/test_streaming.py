@@ -2,6 +2,7 @@
 
 import os
 import random
+import threading
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
@@ -17,6 +18,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import (
     CSV_HEADER,
     Inbox,
+    alert,
     at,
     cash_out,
     column,
@@ -26,17 +28,17 @@ from tests.rows import (
     message,
     transfer,
 )
-from txnwatch.jobs.dashboard import PANELS
+from txnwatch.jobs.dashboard import PANELS, Dashboard
 from txnwatch.operators.rules import rapid_fire, type_pattern_alerts
 from txnwatch.plans.streams import detect_fraud_live
 from txnwatch.plans.streams_sql import DETECT_FRAUD_RESTART_SQL, DETECT_FRAUD_SQL
-from txnwatch.schemas import ALERT_COLUMNS, MESSAGE, TEXT, struct_of
+from txnwatch.schemas import ALERT_COLUMNS, MESSAGE, STORED_ALERT, TEXT, struct_of
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sources.json_lines import stream_json_lines
 from txnwatch.sources.replay import Replay
 from txnwatch.sources.tables import ALERT_HISTORY, EVENT_MESSAGES
 from txnwatch.streaming import rules
-from txnwatch.streaming.dashboard import LiveDashboard
+from txnwatch.streaming.dashboard import LiveDashboard, follow_alert_table
 from txnwatch.streaming.detector import Detector, RuleStream
 from txnwatch.streaming.ingest import LandedEvents, LedgerWatcher
 from txnwatch.streaming.metrics import AuditedMetrics
@@ -227,7 +229,31 @@ def test_the_live_dashboard_shows_what_a_full_refresh_would(spark, folder, awkwa
     out_of_order = Replay(history, history["id"] % 3, deliveries=3)
     out_of_order.feed(lambda alerts: live.start(alerts, Run(f"{folder}/checkpoint")))
     for name, panel in PANELS.items():
-        assert_same_rows(live.panel(name), panel(history))
+        assert_same_rows(spark.read.parquet(f"{live.latest()}/{name}"), panel(history))
+    assert len(live.folders()) == 4
+    assert live.panel("headline").schema["total_alerts"].metadata["label"] == "Total Alerts"
+
+
+def test_a_database_table_is_polled_and_published_only_when_it_changes(spark, folder):
+    class Database:
+        rows, polls = [alert(id=5)], threading.Semaphore(0)
+
+        def read(self):
+            self.polls.release()
+            return frame(spark, self.rows, STORED_ALERT)
+
+    def after_a_whole_poll() -> int:
+        while Database.polls.acquire(blocking=False):
+            pass
+        assert all(Database.polls.acquire(timeout=120) for _ in range(3))
+        return dashboard.panel("headline").first()["total_alerts"]
+
+    dashboard = Dashboard(spark, folder)
+    with follow_alert_table(spark, Database(), folder, every_seconds=0.1):
+        assert after_a_whole_poll() == 1
+        Database.rows = [alert(id=5), alert(id=2)]
+        assert after_a_whole_poll() == 2
+    assert len(dashboard.folders()) == 2
 
 
 def test_each_transaction_lands_once_however_far_behind_it_comes(spark, folder):

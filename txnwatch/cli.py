@@ -8,7 +8,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,7 @@ from txnwatch.sinks.tables import AlertTable
 from txnwatch.sinks.topics import FolderTopic, KafkaTopic, Topic
 from txnwatch.sources.json_lines import stream_json_lines
 from txnwatch.sources.tables import BYTES_PER_TRIGGER
-from txnwatch.streaming.dashboard import LiveDashboard
+from txnwatch.streaming.dashboard import REFRESH_SECONDS, follow_alert_table, refresh_if_changed
 from txnwatch.streaming.detector import DEFAULT_TRIGGER_SECONDS, Detector
 from txnwatch.streaming.ingest import LedgerWatcher
 from txnwatch.streaming.notify import Notifier, Scorer
@@ -131,9 +131,14 @@ def dashboard(args: Namespace) -> None:
 
 
 def live_dashboard(args: Namespace) -> None:
-    """Keep the dashboard's panels current by reading only new alerts."""
-    board = LiveDashboard(_spark(), f"{args.output}/live_dashboard")
-    board.start(_outputs(args).alert_table.stream(), _run(args)).awaitTermination()
+    """Follow the alert table, and publish all panels anew whenever alerts have come."""
+    table, folder = _outputs(args).alert_table, f"{args.output}/live_dashboard"
+    board = Dashboard(_spark(), folder)
+    if args.once and args.jdbc_url:
+        refresh_if_changed(table, board)
+    else:
+        with follow_alert_table(_spark(), table, folder, _run(args).every_seconds) as running:
+            running.wait()
     board.panel("headline").show()
 
 
@@ -175,6 +180,12 @@ def compact(args: Namespace) -> None:
     AlertTable(_spark(), args.to).adopt(_outputs(args).alert_table.read())
 
 
+def retire(args: Namespace) -> None:
+    """Move the alerts detected before a cutoff to an archive, and merge the files of the rest."""
+    archive = AlertTable(_spark(), args.archive)
+    alert_jobs.retire_alerts(_outputs(args).alert_table, archive, args.cutoff)
+
+
 def backfill(args: Namespace) -> None:
     """Recompute one day's alerts from stored events, and replace that day only."""
     table = alert_jobs.daily_alert_table(_spark(), f"{args.output}/daily_alerts")
@@ -248,6 +259,8 @@ _OPTIONS = {
     "--output": dict(required=True, help="folder for tables, quarantines and checkpoints"),
     "--load-id": dict(required=True, help="name of this batch; running it again adds nothing"),
     "--to": dict(required=True, help="folder of the new table"),
+    "--archive": dict(required=True, help="folder of the table of expired alerts"),
+    "--cutoff": dict(required=True, type=datetime.fromisoformat, help="UTC day or time"),
     "--day": dict(required=True, type=date.fromisoformat, help="UTC day, such as 2026-04-11"),
     "--alert-topic": dict(help="alert topic, if it is not in the output folder"),
     "--jdbc-url": dict(help="database that holds the alert and metric tables"),
@@ -271,13 +284,14 @@ _COMMANDS: dict[Callable[[Namespace], None], Sequence[str]] = {
     publish: ("--ledger", *_TOPIC, *_WRITES, "--load-id", "--record-cap", "--partitions"),
     detect: (*_TOPIC, "--json-lines", *_WRITES, *_REPEATS, *_DETECTOR),
     dashboard: ("--output", "--jdbc-url"),
-    live_dashboard: ("--output", *_REPEATS),
+    live_dashboard: ("--output", "--jdbc-url", *_REPEATS),
     notify: ("--output", *_REPEATS),
     history: ("--ledger", *_WRITES, "--load-id", *_RULE_OPTIONS),
     watch: ("--ledger", *_WRITES, *_REPEATS),
     append_alerts: ("--events", *_WRITES, "--load-id", *_RULE_OPTIONS),
     catch_up: (*_WRITES, "--alert-topic", "--kafka-option"),
     compact: ("--output", "--jdbc-url", "--to"),
+    retire: ("--output", "--archive", "--cutoff"),
     backfill: ("--events", "--output", "--day", *_RULE_OPTIONS),
     merge_metrics: ("--events", *_WRITES, "--load-id"),
     train: ("--events", "--output"),
@@ -299,6 +313,7 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.choices["live-dashboard"].set_defaults(every=REFRESH_SECONDS)
     return parser
 
 

@@ -53,6 +53,25 @@ def write_without_copies(stored: DataFrame, path: str) -> DataFrame:
     return stored.sparkSession.read.schema(cleaned.schema).parquet(path)
 
 
+def retire_alerts(table: AlertTable, archive: AlertTable, cutoff: datetime) -> None:
+    """Move the alerts detected before the cutoff to the archive, and merge the files of the rest.
+
+    The archive is written first, and the table then changes in one step. If a run is interrupted
+    in between, the next one finds what it had archived, whatever its own cutoff.
+    """
+    prefix = f"retired-{table.last_merge().number + 1}-"
+    is_expired = F.col("detected_at") < time_literal(cutoff)
+
+    def archive_expired(alerts: DataFrame) -> DataFrame:
+        archived = archive.read().where(F.col("load_id").startswith(prefix))
+        rest = alerts.join(archived, "id", "left_anti")
+        if not (expired := rest.where(is_expired)).isEmpty():
+            archive.adopt(expired, prefix + uuid.uuid4().hex)
+        return rest.where(~is_expired)
+
+    table.merge(archive_expired)
+
+
 def daily_alert_table(spark: SparkSession, path: str) -> DailyTable:
     """Alerts as the rules raise them, by day of event, so that single days can be recomputed."""
     return DailyTable(spark, path, RAISED_ALERT)

@@ -1,11 +1,16 @@
 """The dashboard's panels, stored as small tables for any front end to draw."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
+from txnwatch.functions.columns import each_record, record
 from txnwatch.operators import reports
+from txnwatch.primitives.numbering import rank_rows
+from txnwatch.schemas import TEXT, TIME
 from txnwatch.session import cached, side_by_side
 from txnwatch.sinks.versions import Versions
 
@@ -22,27 +27,97 @@ PANELS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "recent_alerts": reports.recent_alerts,
 }
 
+# For each stored table, the columns that are drawn: the number of their panel, and their label.
+LABELS = {
+    "headline": {
+        "total_alerts": (1, "Total Alerts"),
+        "total_amount": (7, "Total Amount"),
+        "high_amount_alerts": (8, "High Amount"),
+        "drain_account_alerts": (9, "Drain Account"),
+    },
+    "alerts_by_rule": {"rule_triggered": (2, "Rule"), "alert_count": (2, "Count")},
+    "avg_risk_by_rule": {"rule_triggered": (3, "Rule"), "avg_risk": (3, "Avg Risk")},
+    "alerts_over_time": {
+        "detected_minute": (4, "time"),
+        "rule_triggered": (4, "rule_triggered"),
+        "alert_count": (4, "alerts"),
+    },
+    "top_flagged_accounts": {
+        "account_orig": (5, "Account"),
+        "alert_count": (5, "Alerts"),
+        "total_amount": (5, "Total Amount"),
+        "max_risk": (5, "Max Risk"),
+    },
+    "recent_alerts": {
+        "detected_at": (6, "Time"),
+        "rule_triggered": (6, "Rule"),
+        "account_orig": (6, "From"),
+        "account_dest": (6, "To"),
+        "txn_type": (6, "Type"),
+        "amount": (6, "Amount"),
+        "risk_score": (6, "Risk"),
+    },
+}
+
+# The order of rows in the tables that have several and no ``place``.
+_ROW_ORDER = {
+    "alerts_by_rule": ["rule_triggered"],
+    "alerts_over_time": ["detected_minute", "rule_triggered"],
+}
+_CELL_TYPES = {"text_value": TEXT, "number_value": DecimalType(25, 2), "time_value": TIME}
+
 
 class Dashboard(Versions):
-    """A folder in which each refresh replaces all panels at once."""
+    """A folder in which each refresh replaces all panels at once.
+
+    The columns that are drawn carry their ``panel`` and ``label`` as metadata.
+    """
 
-    def refresh(self, alerts: DataFrame) -> None:
+    def refresh(self, alerts: DataFrame, load_id: str | None = None) -> None:
         """Compute every panel from ``alerts``, in three scans.
 
         A DataFrame over files lists them once, so all panels see the same state of the table
         even while the detector appends to it.
         """
-        tallies = reports.minute_tallies(alerts)
+        with cached(reports.minute_tallies(alerts)) as tallies:
+            inputs = {name: tallies if name in TALLY_PANELS else alerts for name in PANELS}
+            self.show({name: PANELS[name](rows) for name, rows in inputs.items()}, load_id)
+
+    def show(self, panels: Mapping[str, DataFrame], load_id: str | None = None) -> None:
+        """Publish the panels as one version."""
 
         def write_panel(folder: str, name: str) -> None:
-            panel = PANELS[name](tallies if name in TALLY_PANELS else alerts)
-            panel.write.parquet(f"{folder}/{name}")
+            rows = panels[name]
+            for column, (panel, label) in LABELS[name].items():
+                rows = rows.withMetadata(column, {"panel": panel, "label": label})
+            rows.write.parquet(f"{folder}/{name}")
 
         def write_panels(folder: str) -> None:
             side_by_side(self.spark, (partial(write_panel, folder, name) for name in PANELS))
 
-        with cached(tallies):
-            self.publish(write_panels)
+        self.publish(write_panels, load_id)
+
+    def panel(self, name: str, version: str | None = None) -> DataFrame:
+        """One stored table. To read several that belong together, pass them the same version."""
+        return self.spark.read.parquet(f"{version or self.latest()}/{name}")
+
+    def cells(self, version: str | None = None) -> DataFrame:
+        """A whole version in one shape: ``panel``, ``place``, ``label`` and a value by its type."""
+        version = version or self.latest()
+        return reduce(DataFrame.union, (_cells(name, self.panel(name, version)) for name in PANELS))
+
+
+def _cells(name: str, rows: DataFrame) -> DataFrame:
+    def cell(column: StructField) -> Column:
+        own = {TEXT: "text_value", TIME: "time_value"}.get(column.dataType, "number_value")
+        values = {
+            slot: F.lit(F.col(column.name) if slot == own else None).cast(kind)
+            for slot, kind in _CELL_TYPES.items()
+        }
+        panel, label = column.metadata["panel"], column.metadata["label"]
+        return record(panel=panel, place=place.cast("long"), label=label, **values)
 
-    def panel(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.latest()}/{name}")
+    if name in _ROW_ORDER:
+        rows, _ = rank_rows(rows, _ROW_ORDER[name], "place")
+    place = F.col("place") if "place" in rows.columns else F.lit(1)
+    return rows.select(each_record(cell(field) for field in rows.schema if field.metadata))

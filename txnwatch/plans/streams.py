@@ -1,13 +1,14 @@
 """The streaming jobs run over stored tables, as one backlog or replayed with restarts between."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.times import time_literal
+from txnwatch.jobs.dashboard import Dashboard
 from txnwatch.jobs.training import train_model
 from txnwatch.operators import rules, watchlist
 from txnwatch.operators.messages import decoded_event_time
@@ -26,7 +27,7 @@ from txnwatch.storage import materialize, new_folder
 from txnwatch.streaming import metrics as metric_streams
 from txnwatch.streaming import rules as rule_streams
 from txnwatch.streaming.accounts import AlertTotals, HeavyAccounts, SenderRecords
-from txnwatch.streaming.dashboard import LiveDashboard
+from txnwatch.streaming.dashboard import LiveDashboard, follow_alert_table
 from txnwatch.streaming.detector import Detector, RuleStream
 from txnwatch.streaming.ingest import LandedEvents
 from txnwatch.streaming.notify import Notifier, Scorer
@@ -170,6 +171,27 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.panel("headline")
 
 
+def dashboard_auto_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    cuts: Sequence[datetime] = (datetime(2026, 4, 3), datetime(2026, 4, 5)),
+) -> DataFrame:
+    """Fill an alert table while the dashboard follows it; return its cells after each delivery."""
+    history, folder = ALERT_HISTORY.read(spark, data_dir), new_folder(spark, "dashboard")
+    delivery = sum((F.col("detected_at") >= time_literal(cut)).cast("int") for cut in cuts) + 1
+    table, dashboard, versions = new_outputs(spark).alert_table, Dashboard(spark, folder), {}
+    with follow_alert_table(spark, table, folder, every_seconds=0.1) as running:
+        for number in range(1, len(cuts) + 2):
+            table.adopt(history.where(delivery == number), f"delivery-{number}")
+            running.catch_up()
+            versions[number] = dashboard.latest()
+    shown = (
+        dashboard.cells(version).select(F.lit(number).alias("delivery"), "*")
+        for number, version in versions.items()
+    )
+    return reduce(DataFrame.union, shown)
+
+
 def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each sender's totals and last known balance current."""
     records, run = SenderRecords(spark, new_folder(spark, "senders")), _new_run(spark)

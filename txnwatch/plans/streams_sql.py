@@ -1,5 +1,7 @@
 """The final results of ``plans.streams`` in DuckDB SQL."""
 
+from txnwatch.jobs.dashboard import LABELS
+from txnwatch.plans import reporting_sql
 from txnwatch.plans.detection_sql import (
     DRAIN_ACCOUNT_ALERTS_SQL,
     HIGH_AMOUNT_ALERTS_SQL,
@@ -111,3 +113,33 @@ WITH RECURSIVE placed AS MATERIALIZED (
 )
 SELECT id, account_orig, rule_triggered, detected_at, held_before FROM sent
 """
+
+# Each stored table of the dashboard, with the place of its rows.
+_PANELS = {
+    "headline": (DASHBOARD_REFRESH_SQL, "1"),
+    "alerts_by_rule": (reporting_sql.ALERTS_BY_RULE_SQL, "rank() OVER (ORDER BY rule_triggered)"),
+    "avg_risk_by_rule": (reporting_sql.AVG_RISK_BY_RULE_SQL, "place"),
+    "alerts_over_time": (
+        reporting_sql.ALERTS_OVER_TIME_SQL,
+        "rank() OVER (ORDER BY detected_minute, rule_triggered)",
+    ),
+    "top_flagged_accounts": (reporting_sql.TOP_FLAGGED_ACCOUNTS_SQL, "place"),
+    "recent_alerts": (reporting_sql.RECENT_ALERTS_SQL, "place"),
+}
+_CELLS = " UNION ALL ".join(
+    f"""SELECT {panel} AS panel, ({place})::BIGINT AS place, '{label}' AS label,
+        typeof({column}) AS kind, {column}::VARCHAR AS shown FROM ({statement})"""
+    for name, (statement, place) in _PANELS.items()
+    for column, (panel, label) in LABELS[name].items()
+)
+
+DASHBOARD_AUTO_REFRESH_SQL = " UNION ALL ".join(
+    f"""(WITH delivered AS (FROM alert_history WHERE detected_at < TIMESTAMP '{end}')
+    SELECT {delivery} AS delivery, panel, place, label,
+        CASE WHEN kind = 'VARCHAR' THEN shown END AS text_value,
+        CASE WHEN kind NOT IN ('VARCHAR', 'TIMESTAMP') THEN shown::DECIMAL(25, 2) END
+            AS number_value,
+        CASE WHEN kind = 'TIMESTAMP' THEN shown::TIMESTAMP END AS time_value
+    FROM ({_CELLS.replace("alert_history", "delivered")}))"""
+    for delivery, end in enumerate(["2026-04-03", "2026-04-05", "infinity"], start=1)
+)

@@ -1,6 +1,6 @@
 """Loading, checking and repairing the stored alerts and metrics, always on a copy."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from txnwatch.operators.messages import conform_alert_messages
 from txnwatch.plans.common import LOAD_ID, new_outputs, new_quarantine, quarantined
 from txnwatch.schemas import ALERT_COLUMNS, DETECTED_ALERT_COLUMNS
 from txnwatch.sinks.outputs import Outputs
+from txnwatch.sinks.tables import AlertTable
 from txnwatch.sources.tables import ALERT_HISTORY, ALERT_MESSAGES, EVENTS, METRIC_HISTORY
 from txnwatch.storage import new_folder
 
@@ -74,6 +75,28 @@ def alert_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_manifest(_with_alert_history(spark, data_dir).alert_table.read())
 
 
+def alert_retention(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = datetime(2026, 4, 3),
+    run_at: datetime = datetime(2026, 4, 5),
+) -> DataFrame:
+    """Archive the expired alerts in the midst of a writer's loads; return table and archive."""
+    history = ALERT_HISTORY.read(spark, data_dir)
+    table, archive = (AlertTable(spark, new_folder(spark, name)) for name in ("table", "archive"))
+    is_earlier = F.col("detected_at") < time_literal(run_at)
+    for part in range(3):
+        load = history.where(is_earlier & (F.pmod("id", F.lit(3)) == part)), f"part-{part}"
+        table.adopt(*load)
+    alert_jobs.retire_alerts(table, archive, cutoff)
+    table.adopt(*load).adopt(history.where(~is_earlier), "rest")
+
+    def located(stored: AlertTable, location: str) -> DataFrame:
+        return stored.read().select("id", F.lit(location).alias("location"), *history.columns[1:])
+
+    return located(table, "table").union(located(archive, "archive"))
+
+
 def backfill_alert_day(
     spark: SparkSession, data_dir: str, day: date = date(2026, 4, 11)
 ) -> DataFrame:

@@ -115,3 +115,8 @@ SELECT window_start, coalesce(s.window_end, b.window_end) AS window_end, txn_typ
         ELSE 'updated' END AS action
 FROM standing s FULL JOIN batch b USING (window_start, txn_type)
 """
+
+ALERT_RETENTION_SQL = """
+SELECT id, if(detected_at < TIMESTAMP '2026-04-03', 'archive', 'table') AS location, * EXCLUDE (id)
+FROM alert_history
+"""

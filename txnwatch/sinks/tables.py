@@ -5,8 +5,10 @@ A load is one ``load_id=...`` folder that appears in a single rename, so a plain
 one writer at a time.
 """
 
+import json
 import re
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,19 +103,32 @@ class SerialTable(AppendTable):
         """Reads the table only if a load has come in that this object has not numbered."""
         entries = storage.count_entries(self.spark, self.path)
         if entries != self._entries_seen:
-            highest = self.read().agg(F.max(self.serial)).first()[0]
-            self._next_number, self._entries_seen = max(highest or 0, 0) + 1, entries
+            self._next_number, self._entries_seen = self._highest_number() + 1, entries
         return self._next_number
 
+    def _highest_number(self) -> int:
+        return max(self.read().agg(F.max(self.serial)).first()[0] or 0, 0)
+
     def _completed(self, rows: DataFrame) -> DataFrame:
         """The rows with the columns that the table fills in, in the order of its files."""
         return rows
 
 
+class Merge(NamedTuple):
+    """The ``number``-th merge of a table: the loads that it replaces, and their highest id."""
+
+    number: int = 0
+    loads: Sequence[str] = ()
+    highest_id: int = 0
+
+
 class AlertTable(SerialTable):
     """Stored alerts, divided by ``detected_day`` and sorted by rule and account within files.
 
     Folder pruning and Parquet statistics then do what indexes on those three columns would.
+
+    A merge replaces the loads so far with one hidden folder. Their files stay until whoever runs
+    the storage retires them, so after a merge the table must be read through ``read``.
     """
 
     _LAYOUT = ("detected_day", "rule_triggered", "account_orig", "id")
@@ -121,6 +136,34 @@ class AlertTable(SerialTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORED_ALERT, day="detected_day")
 
+    def has(self, load_id: str) -> bool:
+        return super().has(load_id) or load_id in self.last_merge().loads
+
+    def read(self) -> DataFrame:
+        merge = self.last_merge()
+        return self._read_since(merge, self._loads()) if merge.number else super().read()
+
+    def last_merge(self) -> Merge:
+        if not (merges := storage.children(self.spark, f"{self.path}/_merges")):
+            return Merge()
+        note = storage.read_text(self.spark, f"{self.path}/_merges/{merges[-1]}/_merge.json")
+        return Merge(**json.loads(note))
+
+    def merge(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the loads so far, in one step, with what ``keep`` returns of their rows.
+
+        Loads that arrive meanwhile stay as they are. A replaced load still counts as written, and
+        its ids are not given out again.
+        """
+        last, loads = self.last_merge(), self._loads()
+        merge = Merge(last.number + 1, sorted({*last.loads, *loads}), self._highest_number())
+
+        def write(folder: str) -> None:
+            AlertTable(self.spark, folder).adopt(keep(self._read_since(last, loads)), "merged")
+            storage.write_text(self.spark, f"{folder}/_merge.json", json.dumps(merge._asdict()))
+
+        storage.write_atomically(self.spark, self._merge_folder(merge), write)
+
     def adopt(self, stored: DataFrame, load_id: str = "adopted") -> "AlertTable":
         """Take in alerts that already have their ids, giving each file a range of the layout.
 
@@ -131,6 +174,22 @@ class AlertTable(SerialTable):
             self._write(ranged.sortWithinPartitions(*self._LAYOUT), load_id)
         return self
 
+    def _loads(self) -> list[str]:
+        return [name.partition("=")[2] for name in storage.children(self.spark, self.path)]
+
+    def _merge_folder(self, merge: Merge) -> str:
+        return f"{self.path}/_merges/{merge.number:010d}"
+
+    def _read_since(self, merge: Merge, loads: list[str]) -> DataFrame:
+        merged = AlertTable(self.spark, self._merge_folder(merge)).read()
+        if not (newer := set(loads).difference(merge.loads)):
+            return merged
+        reader = self.spark.read.schema(merged.schema).option("basePath", self.path)
+        return merged.unionByName(reader.parquet(*map(self._folder, newer)))
+
+    def _highest_number(self) -> int:
+        return max(super()._highest_number(), self.last_merge().highest_id)
+
     def _completed(self, rows: DataFrame) -> DataFrame:
         complete = self._with_day(rows).withColumn("details", F.lit(None).cast(TEXT))
         return complete.sortWithinPartitions(*self._LAYOUT)

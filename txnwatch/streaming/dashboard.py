@@ -1,45 +1,58 @@
-"""The dashboard kept current from new alerts alone, for a table too large to rescan each time."""
+"""Jobs that keep the dashboard current while another job fills the alert table."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnwatch.jobs.dashboard import TALLY_PANELS
+from txnwatch.jobs.dashboard import TALLY_PANELS, Dashboard
 from txnwatch.operators import reports
 from txnwatch.schemas import STORED_ALERT
-from txnwatch.sinks.tables import no_rows
+from txnwatch.session import cached
+from txnwatch.sinks.tables import AlertTable, TableSink, no_rows
 from txnwatch.sinks.versions import SnapshotTable, UpsertTable
-from txnwatch.streaming.runtime import Run, fan_out
+from txnwatch.storage import temporary_folder
+from txnwatch.streaming.runtime import Run, Stages, fan_out, for_each_batch
+
+REFRESH_SECONDS = 5
 
 
-class LiveDashboard:
-    """Gives the panels of ``jobs.dashboard.Dashboard`` at a cost that follows the new alerts.
+class LiveDashboard(Dashboard):
+    """A dashboard whose cost follows the new alerts, for a table too large to rescan each time.
 
     Alerts are only ever added. So the latest alerts are among the previous latest and the new
     ones, and the top senders are among the previous top and those whose totals have just grown.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         nothing = no_rows(spark, STORED_ALERT)
         tallies, totals = reports.minute_tallies(nothing), reports.account_totals(nothing)
-        self._tallies = UpsertTable(spark, f"{folder}/tallies", tallies.schema, reports.TALLY_KEY)
-        self._top = SnapshotTable(spark, f"{folder}/top_senders", totals.schema)
-        self._latest = SnapshotTable(spark, f"{folder}/latest_alerts", STORED_ALERT)
+        self._tallies = UpsertTable(spark, f"{folder}/_tallies", tallies.schema, reports.TALLY_KEY)
+        self._top = SnapshotTable(spark, f"{folder}/_top_senders", totals.schema)
+        self._latest = SnapshotTable(spark, f"{folder}/_latest_alerts", STORED_ALERT)
 
     def start(self, alerts: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a stream of stored alerts, which may come in any order."""
+        """Follow a stream of stored alerts, which may come in any order.
+
+        Each micro-batch publishes all panels as one version, after an empty one at the outset.
+        """
+        if not self.folders():
+            self._show_all("outset")
         routes = [
             (reports.minute_tallies(alerts), [self._tallies.upsert]),
             (reports.account_totals(alerts), [self._update_top]),
             (alerts, [self._update_latest]),
         ]
-        return fan_out(routes, run, "update")
+        return fan_out(routes, run, "update", finish=self._show_all)
 
-    def panel(self, name: str) -> DataFrame:
-        if name == "top_flagged_accounts":
-            return reports.top_senders(self._top.read()).select(*reports.TOP_ACCOUNT_COLUMNS)
-        if name == "recent_alerts":
-            return reports.recent_alerts(self._latest.read())
-        return TALLY_PANELS[name](self._tallies.read())
+    def _show_all(self, load_id: str) -> None:
+        top = reports.top_senders(self._top.read()).select(*reports.TOP_ACCOUNT_COLUMNS)
+        recent = reports.recent_alerts(self._latest.read())
+        with cached(self._tallies.read()) as tallies:
+            panels = {name: panel(tallies) for name, panel in TALLY_PANELS.items()}
+            self.show(panels | {"top_flagged_accounts": top, "recent_alerts": recent}, load_id)
 
     def _update_top(self, grown: DataFrame, load_id: str) -> None:
         challengers = reports.top_senders(grown).drop("place")
@@ -50,3 +63,36 @@ class LiveDashboard:
     def _update_latest(self, new: DataFrame, load_id: str) -> None:
         latest = reports.latest_alerts(self._latest.read().unionByName(new))
         self._latest.replace(latest.drop("place"), load_id)
+
+
+def refresh_if_changed(table: TableSink, dashboard: Dashboard) -> None:
+    """Refresh from one copy of the table, unless the latest version shows just these alerts."""
+    spark, alerts = dashboard.spark, table.read().drop("details")
+    count, last_id = alerts.agg(F.count("*"), F.max("id")).first()
+    state = f"{count}-up-to-{last_id}"
+    if not any(version.endswith(f"-{state}") for version in dashboard.folders()[-1:]):
+        with temporary_folder(spark, "alerts") as copy:
+            alerts.write.mode("append").parquet(copy)
+            dashboard.refresh(spark.read.schema(alerts.schema).parquet(copy), state)
+
+
+def follow_alert_table(
+    spark: SparkSession,
+    table: TableSink,
+    folder: str,
+    every_seconds: float | None = REFRESH_SECONDS,
+) -> Stages:
+    """Start a job that looks for new alerts at an interval, and publishes the dashboard anew.
+
+    A folder table is read incrementally. A database table, whose ids need not commit in order,
+    is read again whenever it has changed.
+    """
+    run = Run(f"{folder}/_checkpoint", every_seconds)
+    if isinstance(table, AlertTable):
+        return Stages(run, follow=partial(LiveDashboard(spark, folder).start, table.stream()))
+
+    def poll(tick: DataFrame, load_id: str) -> None:
+        refresh_if_changed(table, Dashboard(spark, folder))
+
+    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return Stages(run, poll=partial(for_each_batch, ticks, poll))
