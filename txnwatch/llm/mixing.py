@@ -10,7 +10,6 @@ small tables, so its text crosses the network once.
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +74,7 @@ class MixPlan:
         """A row for each time that the mix takes a document, with its ``epoch`` and ``shard``."""
         streams = self.sources.where(F.col("blocks") > 0).select("source_key", "end", "blocks")
         row = F.struct(documents.drop("epoch", "shard")["*"]).alias("row")
-        epochs = F.sequence(F.lit(0), F.lit(ceil(self.settings.max_epochs) - 1))
+        epochs = F.sequence(F.lit(0), F.lit(self.settings.max_epochs - 1))
         position = F.shiftleft(F.col("epoch").cast("long"), _TICKET_BITS) + F.col("ticket")
         block = F.floor(F.try_divide(position, "end") * F.col("blocks"))
         permuted = F.pmod(block * _BLOCK_STRIDE + F.pmod("source_key", "blocks"), "blocks")
@@ -162,12 +161,14 @@ def _stream_ends(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     The ticket at which the last epoch stops is found digit by digit, like a weighted median. Each
     step ranks only the totals of one digit's values, so no source is ever sorted.
     """
-    epochs = F.floor(F.col("target") / F.col("source_size"))
+    # Halves are exact in a double, so exactly one digit is chosen in each step.
+    wanted = F.floor(2 * F.col("target")) / 2
+    epochs = F.floor(wanted / F.col("source_size"))
     search = targets.where(F.col("target") > 0).select(
         "source_key",
         epochs.alias("epochs"),
         F.lit(0).cast("long").alias("prefix"),
-        (F.col("target") - epochs * F.col("source_size")).alias("missing"),
+        (wanted - epochs * F.col("source_size")).alias("missing"),
     )
     in_order = Window.partitionBy("source_key").orderBy("longer")
     for shift in reversed(range(0, _TICKET_BITS, _DIGIT_BITS)):
@@ -180,13 +181,13 @@ def _stream_ends(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             .where((F.col("missing") >= 0) & (F.col("missing") < F.col("size")))
             .select("source_key", "epochs", F.col("longer").alias("prefix"), "missing", "size")
         )
-    takes_last = (2 * F.col("missing") > F.col("size")).cast("long")
+    takes_last = (2 * F.col("missing") >= F.col("size")).cast("long")
     end = F.shiftleft("epochs", _TICKET_BITS) + F.col("prefix") + takes_last
     return search.select("source_key", end.alias("end"))
 
 
 def _cell(block: Column, shards: int) -> Column:
-    """One of ``shards`` equal parts of a source's blocks; it makes the range lookup an equi-join."""
+    """One of ``shards`` equal parts of a source's blocks, so that ranges can be equi-joined."""
     return F.call_function("div", block * shards, F.col("blocks"))
 
 
