@@ -1,9 +1,8 @@
 """Verdicts on page URLs, from rules and from the reputation of hosts in the link graph.
 
-Hosts that the rules mostly allow are trusted seeds, and those that they mostly block are blocked
-seeds. Trust flows from its seeds along links, as personalised PageRank (TrustRank). Distrust flows
-against the links, so that it falls on the hosts that point to blocked ones (Anti-TrustRank).
-Where no rule fits a URL, its host's two scores decide.
+The rules provide trusted and blocked seeds. Trust flows from its seeds along links, as personalised
+PageRank (TrustRank). Distrust flows against the links, so that it falls on the hosts that point to
+blocked ones (Anti-TrustRank). Where no rule fits a URL, its host's two scores decide.
 """
 
 from collections.abc import Mapping
@@ -138,7 +137,8 @@ def host_reputation(
     shares = edges.groupBy("node").agg(
         (settings.damping / F.count("*")).alias("share"), lanes_used("target")
     )
-    graph = SaltedRows(materialize(join_back(edges, shares, ["node"], by="target")), "node", "target")
+    weighted = materialize(join_back(edges, shares, ["node"], by="target"))
+    graph = SaltedRows(weighted, "node", by="target")
     scores = restarts = materialize(
         seeds.select(node("host", F.col("verdict")).alias("node"))
         .distinct()
@@ -157,6 +157,19 @@ def host_reputation(
     )
 
 
+def _seeds(ruled: DataFrame, links: DataFrame, rules: DataFrame) -> DataFrame:
+    """The hosts with one verdict on most of their pages, or if they have none, on their root."""
+    roots = links.select(F.format_string("://%s/", "target").alias("url")).distinct()
+    linked = apply_rules(roots.withColumn("page_id", F.lit(0)), rules)
+    majority = (
+        F.when(2 * F.count_if(F.col("verdict") == verdict) > F.count("*"), verdict)
+        for verdict in (ALLOW, BLOCK)
+    )
+    crawled = ruled.groupBy("host").agg(F.coalesce(*majority).alias("verdict"))
+    uncrawled = linked.select("host", "verdict").join(crawled, "host", "left_anti")
+    return crawled.union(uncrawled).dropna()
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -173,20 +186,9 @@ def judge_urls(
     HTML has no links. Repeated rows are each judged, and other columns are not read.
     """
     ruled = materialize(apply_rules(pages, rules))
-    hosts = materialize(
-        ruled.groupBy("host").agg(
-            F.coalesce(
-                *(
-                    F.when(2 * F.count_if(F.col("verdict") == verdict) > F.count("*"), verdict)
-                    for verdict in (ALLOW, BLOCK)
-                )
-            ).alias("verdict"),
-            lanes_used("page_id"),
-        )
-    )
-    links = host_links(pages if crawl is None else crawl)
-    reputation = host_reputation(links, hosts.dropna(subset="verdict"), settings)
-    scored = reputation.join(hosts.drop("verdict"), "host")
+    links = materialize(host_links(pages if crawl is None else crawl))
+    reputation = host_reputation(links, _seeds(ruled, links, rules), settings)
+    scored = reputation.join(ruled.groupBy("host").agg(lanes_used("page_id")), "host")
     is_suspect = (F.col("distrust") >= settings.min_distrust) & (
         F.col("distrust") > settings.trust_factor * F.col("trust")
     )
