@@ -81,6 +81,10 @@ TEMPLATES = (
         for identifier, category, name in _NAMED
         for verb in ("Licensed", "Released")
     ),
+    *dict.fromkeys(
+        Template(identifier, category, f"SPDX-License-Identifier: {identifier}")
+        for identifier, category, _ in _NAMED
+    ),
     Template("Unlicense", "public_domain", _UNLICENSE),
     Template("MIT", "permissive", _MIT),
     Template("ISC", "permissive", _ISC),

@@ -21,7 +21,7 @@ from txnwatch.llm.license_wording import confirm, plain_words
 from txnwatch.primitives.lanes import join_back, lanes_used
 from txnwatch.storage import materialize
 
-_CUE = r"(?i)licen[cs]|copyright|reserved|permission|redistribut|public domain|\bcc(?:0|\W{1,5}by\b)"
+_CUE = r"(?i)licen[cs]|copyright|reserved|permission|redistribut|public domain|\bcc(0|\W{1,5}by\b)"
 _SENTENCE_END = re.compile(r"[.!?]\s+(?=[^\W\d][^\sA-Z])|\.\n(?!\d)")
 
 # A block reaches at most this many characters beyond a cue, and cues this close share a block.
@@ -38,7 +38,7 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
             runs.append(list(cue.span()))
     for first, last in runs:
         low, high = max(first - _REACH, 0), min(last + _REACH, len(text))
-        start = max((end.end() for end in _SENTENCE_END.finditer(text, low, first + 2)), default=low)
+        start = max([low, *(end.end() for end in _SENTENCE_END.finditer(text, low, first + 2))])
         after = _SENTENCE_END.search(text, last, high)
         yield min(start, first), after.start() if after else high
 
