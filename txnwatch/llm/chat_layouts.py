@@ -133,7 +133,7 @@ def _fingerprinted(records: DataFrame, column: str, layouts: Layouts) -> DataFra
 def layout_catalog(
     records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS
 ) -> DataFrame:
-    """Per ``fingerprint``: its ``paths``, the ``count`` of records, and their ``layout`` or null."""
+    """Per ``fingerprint``: its ``paths``, its ``count`` of records, and its ``layout`` or null."""
     fitting = (
         F.when(F.size(F.array_except(F.lit(_required(parts)), "paths")) == 0, name)
         for name, parts in layouts.items()

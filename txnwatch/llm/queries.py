@@ -109,7 +109,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(chosen).cast("long").alias(f"n_{value}")
 
     def spans(secrets: Column | str) -> Column:
-        return F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+        return F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
 
     base_kinds = [kind.name for kind in secret_scan.BASE_KINDS]
     base = F.filter("secrets", lambda secret: secret.kind.isin(base_kinds))
