@@ -69,9 +69,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its class of exact and near copies, and whether it is the one that stays."""
+    """Per document: its class of exact and near copies, named by the smallest id in it."""
     classes = near_duplicates.near_duplicate_classes(DOCUMENTS.read(spark, data_dir))
-    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return classes.select("doc_id", "class_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
