@@ -88,14 +88,23 @@ def write_atomically(spark: SparkSession, target: str, write: Callable[[str], No
     rename(spark, pending, target)
 
 
+def _until_exit(spark: SparkSession, own_folder: str) -> str:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    return own_folder
+
+
 def _shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a single machine may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    A single machine may do without one, and gets a new folder until the application ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="txnwatch-")
+        root = _until_exit(spark, tempfile.mkdtemp(prefix="txnwatch-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -108,10 +117,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Like ``new_folder``, but the folder goes away when the application ends."""
-    path = new_folder(spark, label)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return path
+    return _until_exit(spark, new_folder(spark, label))
 
 
 @contextmanager
