@@ -122,7 +122,7 @@ def test_state_follows_the_slice_and_the_alerts_do_not(counting_state, folder):
         return job.read(), max(each["stateOperators"][0]["numRowsTotal"] for each in progress)
 
     whole, whole_state = run("whole", Slicing())
-    sliced, sliced_state = run("sliced", Slicing(slice_bytes=1, rows_per_file=50))
+    sliced, sliced_state = run("sliced", Slicing(bytes_per_core=1, rows_per_file=50))
     assert_same_rows(sliced, whole)
     assert whole.count() > 300 and sliced_state < whole_state / 3
 

@@ -27,7 +27,6 @@ from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.tables import AlertTable
 from txnwatch.sinks.topics import FolderTopic, KafkaTopic, Topic
 from txnwatch.sources.json_lines import stream_json_lines
-from txnwatch.sources.tables import BYTES_PER_TRIGGER
 from txnwatch.streaming.dashboard import REFRESH_SECONDS, follow_alert_table, refresh_if_changed
 from txnwatch.streaming.detector import DEFAULT_TRIGGER_SECONDS, Detector
 from txnwatch.streaming.ingest import LedgerWatcher
@@ -271,7 +270,7 @@ _OPTIONS = {
     "--once": dict(action="store_true", help="work off what is there and stop"),
     "--every": dict(type=float, default=DEFAULT_TRIGGER_SECONDS, help="seconds between runs"),
     "--delay-seconds": dict(type=int, default=DEFAULT_DELAY_SECONDS, help="wait for late events"),
-    "--slice-mb": dict(type=int, default=BYTES_PER_TRIGGER >> 20, help="size of a micro-batch"),
+    "--slice-mb": dict(type=int, default=Slicing.bytes_per_core >> 20, help="per core and batch"),
     **_RULE_OPTIONS,
 }
 

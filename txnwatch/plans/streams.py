@@ -19,7 +19,7 @@ from txnwatch.sources.replay import Replay
 from txnwatch.sources.tables import (
     ALERT_HISTORY,
     ALERT_MESSAGES,
-    BYTES_PER_TRIGGER,
+    BYTES_PER_CORE,
     EVENT_MESSAGES,
     EVENTS,
 )
@@ -66,7 +66,7 @@ def _new_detector(messages: DataFrame) -> Detector:
 
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector over the transaction topic, and return the alert table."""
-    detector = _new_detector(EVENT_MESSAGES.stream(spark, data_dir, BYTES_PER_TRIGGER))
+    detector = _new_detector(EVENT_MESSAGES.stream(spark, data_dir, BYTES_PER_CORE))
     detector.run_available()
     return detector.outputs.alert_table.read().select(*ALERT_COLUMNS)
 
@@ -106,7 +106,7 @@ def store_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_high_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each large transfer or cash-out as soon as it arrives."""
-    return _landed(rules.high_amount_alerts(EVENTS.stream(spark, data_dir, BYTES_PER_TRIGGER)))
+    return _landed(rules.high_amount_alerts(EVENTS.stream(spark, data_dir, BYTES_PER_CORE)))
 
 
 def stream_rapid_fire(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def stream_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag transfers to accounts that earlier alerts showed cashing out."""
     listed = materialize(watchlist.build_watchlist(ALERT_HISTORY.read(spark, data_dir)))
-    events = EVENTS.stream(spark, data_dir, BYTES_PER_TRIGGER)
+    events = EVENTS.stream(spark, data_dir, BYTES_PER_CORE)
     return _landed(watchlist.watchlist_hits(events, listed))
 
 

@@ -62,10 +62,10 @@ class AppendTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def stream(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, bytes_per_core: int | None = None) -> DataFrame:
         """The rows of all loads so far and to come."""
         folder = storage.make_folder(self.spark, self.path)
-        return stream_parquet(self.spark, folder, self.schema, max_bytes_per_trigger)
+        return stream_parquet(self.spark, folder, self.schema, bytes_per_core)
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load, without listing the files of the others."""

@@ -13,10 +13,10 @@ from txnwatch.functions.times import from_instant, utc_now
 from txnwatch.schemas import MESSAGE, TEXT
 from txnwatch.session import cached
 from txnwatch.sinks.tables import SerialTable
-from txnwatch.sources.tables import BYTES_PER_TRIGGER
+from txnwatch.sources.tables import BYTES_PER_CORE
 
 _HEADERS = MapType(TEXT, TEXT)
-_MESSAGES_PER_TRIGGER = 2_000_000
+_MESSAGES_PER_CORE = 250_000
 
 
 class Topic(Protocol):
@@ -60,8 +60,8 @@ class FolderTopic(SerialTable):
         self._write(self._completed(messages.withColumn(self.serial, offset)), load_id)
         return self.read_load(load_id).count()
 
-    def stream(self, max_bytes_per_trigger: int | None = BYTES_PER_TRIGGER) -> DataFrame:
-        return super().stream(max_bytes_per_trigger)
+    def stream(self, bytes_per_core: int | None = BYTES_PER_CORE) -> DataFrame:
+        return super().stream(bytes_per_core)
 
     def _completed(self, rows: DataFrame) -> DataFrame:
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
@@ -95,7 +95,8 @@ class KafkaTopic:
         return from_kafka_records(records)
 
     def stream(self) -> DataFrame:
-        options = {"maxOffsetsPerTrigger": str(_MESSAGES_PER_TRIGGER), **self.source_options()}
+        limit = _MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": str(limit), **self.source_options()}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, load_id: str) -> int:

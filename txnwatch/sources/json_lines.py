@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.times import from_instant
 from txnwatch.schemas import INT, LONG
-from txnwatch.sources.tables import BYTES_PER_TRIGGER, file_stream
+from txnwatch.sources.tables import BYTES_PER_CORE, file_stream
 
 
 def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,7 +13,7 @@ def stream_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A line has no partition or offset. Its key is its file, which leads back to a rejected line.
     """
-    lines = file_stream(spark, BYTES_PER_TRIGGER).text(folder)
+    lines = file_stream(spark, BYTES_PER_CORE).text(folder)
     return lines.select(
         F.lit(None).cast(INT).alias("topic_partition"),
         F.lit(None).cast(LONG).alias("msg_offset"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.operators.ledger import with_field_places
 from txnwatch.schemas import LEDGER_LINE
-from txnwatch.sources.tables import BYTES_PER_TRIGGER, file_stream
+from txnwatch.sources.tables import BYTES_PER_CORE, file_stream
 from txnwatch.storage import materialize, qualified
 
 _SPLIT = ("file_name", "file_path", "split_start")
@@ -89,5 +89,5 @@ def stream_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """
     depth = len(PurePosixPath(urlsplit(qualified(spark, folder)).path).parts) - 1
     name = F.regexp_replace("_metadata.file_path", rf"\A[^:]+:(//[^/]*)?/([^/]+/){{{depth}}}", "")
-    reader = file_stream(spark, BYTES_PER_TRIGGER).option("recursiveFileLookup", True)
+    reader = file_stream(spark, BYTES_PER_CORE).option("recursiveFileLookup", True)
     return _with_file(reader.text(folder), name)

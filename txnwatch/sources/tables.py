@@ -8,26 +8,28 @@ from pyspark.sql.types import StructType
 
 from txnwatch.schemas import LEDGER_LINE, MESSAGE, PUBLISHED_EVENT, STORED_ALERT, STORED_METRIC
 
-# The usual limit for a micro-batch of a stage that can take its input in parts.
-BYTES_PER_TRIGGER = 256 << 20
+# The usual size of a micro-batch for a stage that can take its input in parts.
+BYTES_PER_CORE = 32 << 20
 
 
-def file_stream(spark: SparkSession, max_bytes_per_trigger: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, bytes_per_core: int | None = None) -> DataStreamReader:
     """A reader that passes over no file, however old its date.
 
-    Without a limit, all that is waiting forms one micro-batch, within which no row is late.
+    A micro-batch takes ``bytes_per_core`` for each core of the cluster, in whole files. Without
+    that limit, all that is waiting forms one micro-batch, within which no row is late.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_bytes_per_trigger is None:
+    if bytes_per_core is None:
         return reader
-    return reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", bytes_per_core * cores)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_bytes_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: StructType, bytes_per_core: int | None = None
 ) -> DataFrame:
     """A Parquet file, or the files that are in or arrive under a folder, as a stream."""
-    reader = file_stream(spark, max_bytes_per_trigger)
+    reader = file_stream(spark, bytes_per_core)
     return reader.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
@@ -45,9 +47,9 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(
-        self, spark: SparkSession, data_dir: str, max_bytes_per_trigger: int | None = None
+        self, spark: SparkSession, data_dir: str, bytes_per_core: int | None = None
     ) -> DataFrame:
-        return stream_parquet(spark, self.path(data_dir), self.schema, max_bytes_per_trigger)
+        return stream_parquet(spark, self.path(data_dir), self.schema, bytes_per_core)
 
 
 EVENTS = InputTable("txn_events", PUBLISHED_EVENT)

@@ -14,7 +14,7 @@ from txnwatch.schemas import DOUBLE, LONG, PUBLISHED_EVENT, TEXT, TIME, struct_o
 from txnwatch.session import cached
 from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.versions import SnapshotTable, UpsertTable
-from txnwatch.sources.tables import BYTES_PER_TRIGGER
+from txnwatch.sources.tables import BYTES_PER_CORE
 from txnwatch.streaming.ingest import LandedEvents
 from txnwatch.streaming.runtime import Run, Stages, fan_out, for_each_batch
 
@@ -48,7 +48,7 @@ class SenderRecords(UpsertTable):
 
     def start(self, events: DataFrame, run: Run) -> Stages:
         """Take out the retries, and upsert the senders that each micro-batch changes."""
-        records = sender_records(self._landed.stream(BYTES_PER_TRIGGER))
+        records = sender_records(self._landed.stream(BYTES_PER_CORE))
         return Stages(
             run,
             land=partial(self._landed.start, events),

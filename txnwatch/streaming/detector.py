@@ -109,7 +109,7 @@ class RuleStream:
         slicing: Slicing = Slicing(),
     ):
         hot_accounts = HotAccounts(events.sparkSession, f"{folder}/hot_accounts") if pairs else None
-        inputs = events.select("transaction_id", *RULE_INPUTS)
+        inputs = events.select("transaction_id", *(n for n in RULE_INPUTS if n in events.columns))
         self._ordered = EventTimeOrder(inputs, f"{folder}/ordered", slicing, hot_accounts)
         self._alerts, self._path = rule(on_event_time(self._ordered.stream())), f"{folder}/alerts"
 

@@ -16,20 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from txnwatch import storage
-from txnwatch.sources.tables import BYTES_PER_TRIGGER, stream_parquet
+from txnwatch.sources.tables import stream_parquet
 from txnwatch.streaming.runtime import Run, for_each_batch
 from txnwatch.streaming.spread import SPREAD, HotAccounts
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """A slice is as many files as fit into ``slice_bytes``, and at least one.
+    """The size of a slice and of its files. By default, all rules take under a minute for one."""
 
-    Choose a size that the cluster works off within a minute.
-    """
-
-    slice_bytes: int = BYTES_PER_TRIGGER
-    rows_per_file: int = 250_000
+    bytes_per_core: int = 4 << 20
+    rows_per_file: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +48,7 @@ class EventTimeOrder:
         spark = self.rows.sparkSession
         schema = StructType([*self.rows.schema, StructField("spread", SPREAD)])
         folder = storage.make_folder(spark, self.folder)
-        return stream_parquet(spark, folder, schema, self.slicing.slice_bytes)
+        return stream_parquet(spark, folder, schema, self.slicing.bytes_per_core)
 
     def _sort(self, batch: DataFrame, load_id: str) -> None:
         spark, target = batch.sparkSession, f"{self.folder}/{load_id}"
