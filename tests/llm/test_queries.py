@@ -2,7 +2,9 @@
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_starts_as_sql, prose, write_corpus
+from tests.test_recovery import lose_executors
 from txnwatch.llm import queries, queries_sql
 
 STATEMENTS = {
@@ -56,3 +58,11 @@ def test_query_gives_a_row_per_document(spark, odd_corpus, empty_corpus, name):
     query = getattr(queries, name)
     assert sorted(row.doc_id for row in query(spark, odd_corpus).collect()) == list(range(-3, 8))
     assert query(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("name", ["source_mix", "near_duplicate_classes", "archived_pages"])
+def test_a_result_is_rebuilt_after_all_executors_are_lost(spark, odd_corpus, name):
+    result = getattr(queries, name)(spark, odd_corpus)
+    before = result.collect()
+    lose_executors(spark)
+    assert_same_rows(result, before)
