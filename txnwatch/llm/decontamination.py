@@ -12,6 +12,7 @@ The corpus is scanned and never shuffled: once to count shingles, and once to jo
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,7 @@ from txnwatch.primitives.lanes import SaltedRows
 from txnwatch.storage import materialize
 
 # Words consist of ASCII letters and digits, and of anything outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 # An upper estimate of what a row or a word takes in a broadcast table, besides its text.
 _OVERHEAD_BYTES = 32
@@ -53,8 +53,9 @@ class OverlapSettings:
 
 def words(text: Column | str) -> Column:
     """The words of a text, with A to Z in lower case; none for null."""
-    lowered = F.translate(or_empty(text), _UPPER, _UPPER.lower())
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(or_empty(text), ascii_uppercase + _SEPARATORS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
@@ -96,7 +97,7 @@ def _blocks(windows: DataFrame, most_bytes: int) -> Iterator[DataFrame]:
 def _document_shingles(documents: DataFrame, widths: list[int]) -> DataFrame:
     """``(doc_id, words, place, shingle)`` for every place and width.
 
-    Only generated code may consume this: it passes ``words`` on by reference, whereas a shuffle
+    Only generated code may consume this: it passes ``words`` on uncopied, whereas a shuffle
     or a higher-order function would copy the document for each of its words.
     """
     place = F.col("place")
@@ -202,7 +203,7 @@ def contamination(
             F.collect_list(record(start=F.col("start"), end=F.col("end"))).alias("spans"),
         )
     )
-    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
+    n_words = F.size(words("text")).cast("long")
     return (
         documents.select("doc_id", n_words.alias("n_words"))
         .join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
