@@ -1,14 +1,14 @@
 """Classes of near-duplicate documents, from banded DartMinHash signatures.
 
-Two documents are linked if they share the bucket of some band and their exact similarity reaches
-the threshold. A class is a connected component of these links. All of that is found without
-forming the pairs of a bucket:
+Documents that share the bucket of some band are candidates, and are linked if their exact
+similarity reaches the threshold. A class is a connected component of the links. It is found
+without forming the pairs of a bucket:
 
 1. Exact copies are reduced to one representative.
 2. A bucket's members are compared with a pivot, linked classes merge, and the pivot leaves the
    bucket. A bucket is settled when it holds a single class, which one pass does for most.
-3. For the documents that remain, the weight that each shares with any other class is counted. It
-   bounds every overlap, and so rules out those that merely have boilerplate in common.
+3. The documents that remain are put into buckets by their rarest shingles. That loses no link, and
+   parts those that merely have boilerplate or an ancestor in common.
 4. Step 2 repeats with more and more pivots until every bucket is settled, so no link is lost.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.llm import darts
@@ -144,7 +144,7 @@ def _settle_buckets(
         members = _unsettled(members, pivots, settings)
         if step == 1 and not members.isEmpty():
             texts = materialize(texts.join(_ids(members), "doc_id", "left_semi"))
-            members = _unsettled(_with_shared_weight(members, texts, settings), pivots, settings)
+            members = _unsettled(_prefix_members(members, texts, settings), pivots, settings)
         if members.isEmpty():
             return
         links = materialize(_verified(_pivot_pairs(members, settings), texts, settings))
@@ -200,28 +200,32 @@ def _unsettled(members: DataFrame, pivots: float, settings: SimilaritySettings)
     )
 
 
-def _with_shared_weight(
+def _prefix_members(
     members: DataFrame, texts: DataFrame, settings: SimilaritySettings
 ) -> DataFrame:
-    """Lower ``shared`` to the weight of the shingles that a member of another class has too."""
+    """The same documents in new buckets: one for each of their rarest shingles.
+
+    Two similar documents meet in the bucket of the rarest shingle that they have in common, and
+    have nothing rarer in common. So ``shared`` drops to the weight from that shingle on, and a
+    document joins buckets only while that is enough for a link.
+    """
     shingles = materialize(
         texts.join(members.select("doc_id", "class_id").distinct(), "doc_id").select(
             "doc_id", "class_id", F.inline(darts.weighted_shingles("text", settings.shingle_words))
         )
     )
+    spans_classes = F.min("class_id") < F.max("class_id")
     common = (
         shingles.groupBy("shingle")
-        .agg((F.min("class_id") < F.max("class_id")).alias("is_common"), lanes_used("doc_id"))
-        .where("is_common")
+        .agg(F.when(spans_classes, F.count("*")).alias("documents"), lanes_used("doc_id"))
+        .where(F.col("documents").isNotNull())
     )
-    shared = (
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("documents"), "shingle")
+    shared = F.sum("weight").over(commonest_first).alias("shared")
+    return materialize(
         join_back(shingles, common, ["shingle"], by="doc_id")
-        .groupBy("doc_id")
-        .agg(F.sum("weight").alias("shared"))
-    )
-    return (
-        members.drop("shared")
-        .join(materialize(shared), "doc_id")
+        .select(F.col("shingle").alias("bucket"), "doc_id", shared)
+        .join(members.select("doc_id", "class_id", "weight").distinct(), "doc_id")
         .where(_can_link(F.col("shared"), F.col("weight"), F.col("shared"), settings.threshold))
     )
 
