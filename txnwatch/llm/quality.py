@@ -1,8 +1,8 @@
 """Quality of documents: fixed rules, and a calibrated logistic regression on hashed n-grams.
 
-The features of a text are the relative frequencies of its word and character n-grams, hashed
-into a fixed number of columns. The model is linear in them, so scoring a text is a lookup and a
-sum per n-gram, and needs no shuffle.
+The features of a text are its word and character n-grams, hashed into a fixed number of columns.
+Each counts with the square root of its relative frequency, so that the commonest n-grams, which
+mostly tell the language, do not drown the rest. Scoring needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -10,23 +10,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.batches import Texts, by_chunks, grams, keyed, struct_array
+from txnwatch.llm.batches import Texts, by_chunks, grams, keyed, list_array, struct_array
 from txnwatch.llm.expressions import WORD, or_empty, uniform
 from txnwatch.storage import materialize
 
 FEATURE_BITS = 17
 WORD_GRAMS = (1, 2)
-CHARACTER_GRAMS = (2, 4)
+CHARACTER_GRAMS = (1, 3)
 
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
 _HELD_OUT_SHARE = 0.25
+_FIRST_RATE = 1.0
 
 
 @dataclass(frozen=True)
@@ -53,13 +52,13 @@ class QualityModel:
 
     def log_odds(self, texts: Texts) -> np.ndarray:
         total = np.full(texts.count, self.intercept)
-        for text, feature, unit in _features(texts):
-            total += unit * np.bincount(text, self.weights[feature], texts.count)
+        for text, feature, value in _features(texts):
+            total += np.bincount(text, self.weights[feature] * value, texts.count)
         return total
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per kind of n-gram: the text and column of each occurrence, and its value in each text."""
+    """Per kind of n-gram: the text, the column and the value of each feature that occurs."""
     characters = np.frombuffer(texts.bytes.tobytes().decode().encode("utf-32-le"), np.uint32)
     character_counts = texts.count_bytes(_starts_character(texts))
     for tokens, counts, widths in (
@@ -68,8 +67,10 @@ def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
     ):
         for width in widths:
             text, hashes = grams(tokens, counts, width)
-            feature = (hashes >> (64 - FEATURE_BITS)).view(np.int64)
-            yield text, feature, 1 / np.maximum(counts - width + 1, 1)
+            cells = text << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+            cells, occurrences = np.unique(cells.astype(np.int32), return_counts=True)
+            text, feature = cells >> FEATURE_BITS, cells & ((1 << FEATURE_BITS) - 1)
+            yield text, feature, np.sqrt(occurrences / (counts - width + 1)[text])
 
 
 def _starts_character(texts: Texts) -> np.ndarray:
@@ -159,11 +160,42 @@ def keep_good_documents(
     return documents.where(_is_kept(_measures(model), limits))
 
 
-def _feature_vector(text: str | None) -> SparseVector:
-    kinds = list(_features(Texts(pa.array([text], pa.string()))))
-    values = np.concatenate([unit[row] for row, _, unit in kinds])
-    columns, column = np.unique(np.concatenate([kind[1] for kind in kinds]), return_inverse=True)
-    return SparseVector(1 << FEATURE_BITS, columns, np.bincount(column, values))
+def _feature_lists() -> Column:
+    """A struct of the ``columns`` and ``values`` of the features of the column ``text``."""
+
+    def of_chunk(chunk: pa.Array) -> pa.Array:
+        text, feature, value = map(np.concatenate, zip(*_features(Texts(chunk))))
+        cells, cell = np.unique(text << FEATURE_BITS | feature, return_inverse=True)
+        counts = np.bincount(cells >> FEATURE_BITS, minlength=len(chunk))
+        return struct_array(
+            columns=list_array(counts, cells & ((1 << FEATURE_BITS) - 1)),
+            values=list_array(counts, np.bincount(cell, value).astype(np.float32)),
+        )
+
+    @F.arrow_udf("columns array<int>, values array<float>")
+    def hashed_grams(texts: pa.Array) -> pa.Array:
+        return by_chunks(of_chunk, texts)
+
+    return hashed_grams("text")
+
+
+def _fit(examples: pa.Table, epochs: int) -> QualityModel:
+    """Stochastic gradient descent on the logistic loss, in an order that the ids alone decide."""
+    rows = zip(*(examples[name] for name in ("doc_id", "label", "columns", "values")))
+    ordered = [
+        (label.as_py(), columns.values.to_numpy(), values.values.to_numpy())
+        for _, label, columns, values in sorted(rows, key=lambda row: row[0].as_py())
+    ]
+    turns = np.random.default_rng(0).permutation(epochs * len(ordered)) % len(ordered)
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    for turn, rate in zip(turns, np.linspace(_FIRST_RATE, 0, len(turns))):
+        label, columns, values = ordered[turn]
+        weights[columns] += rate * (label - _logistic(weights[columns] @ values)) * values
+    return QualityModel(weights, 0.0)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _platt_scaling(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -175,7 +207,7 @@ def _platt_scaling(scores: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     targets = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
     design, line = np.column_stack([scores, np.ones(len(scores))]), np.zeros(2)
     for _ in range(50):
-        fitted = (1 + np.tanh(design @ line / 2)) / 2
+        fitted = _logistic(design @ line)
         curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2)
         line -= np.linalg.solve(curvature, design.T @ (fitted - targets))
     return float(line[0]), float(line[1])
@@ -203,28 +235,25 @@ def train_quality_model(
     documents: DataFrame,
     labels: DataFrame,
     limits: QualityThresholds = QualityThresholds(),
-    max_rows: int = 8_000,
-    penalty: float = 1e-5,
+    max_rows: int = 4_000,
+    epochs: int = 15,
 ) -> QualityModel:
     """Fit a model to the texts of at most ``max_rows`` documents with a ``quality`` of 0 or 1.
 
-    A quarter of the texts is held out. Those of them that pass the rules, the only kind whose
-    fate the model decides, calibrate the probabilities. Null and contradictory labels are
-    ignored. Without examples of both labels nothing can be learnt: the model then gives every
-    text the smoothed share of good labels, which is one half if there are no labels at all.
+    Their features, about 12 kB per text, are computed by Spark and collected for the fit. A
+    quarter of the texts is held out. Those of them that pass the rules, the only kind whose fate
+    the model decides, calibrate the probabilities. Null and contradictory labels are ignored.
+    Without examples of both labels nothing can be learnt: the model then gives every text the
+    smoothed share of good labels, which is one half if there are no labels at all.
     """
     sample = _labelled_sample(documents, labels, max_rows)
     is_held_out = uniform("text") < _HELD_OUT_SHARE
-    training = sample.where(~is_held_out)
-    rows, good = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if good in (0, rows):
-        return QualityModel.constant((good + 1) / (rows + 2))
-
-    features = F.udf(_feature_vector, VectorUDT(), useArrow=False)("text")
-    fit = LogisticRegression(regParam=penalty, standardization=False, maxIter=40).fit(
-        training.select("label", features.alias("features"))
-    )
-    raw = QualityModel(fit.coefficients.toArray().astype(np.float32), fit.intercept)
+    training = sample.where(~is_held_out).withColumn("features", _feature_lists())
+    examples = training.select("doc_id", "label", "features.*").toArrow()
+    good = examples["label"].to_numpy().sum()
+    if good in (0, len(examples)):
+        return QualityModel.constant((good + 1) / (len(examples) + 2))
+    raw = _fit(examples, epochs)
 
     held_out = sample.where(is_held_out).select("label", _measures(raw).alias("measures"))
     scored = held_out.where(~_fails_rules(F.col("measures"), limits))
