@@ -9,7 +9,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+_BATCH_BYTES = 4 << 20
 _CHUNK_BYTES = 1 << 18
 _CHUNK_ROWS = 128
 
@@ -19,6 +21,15 @@ _HASH_BITS = 56
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batch_size(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless its owner has chosen their size.
+
+    Python workers outlive their tasks and keep the memory that their largest batch took.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or _BATCH_BYTES)
+
+
 def mix(values: np.ndarray, salt: np.ndarray | int = 1) -> np.ndarray:
     """Scramble 64-bit values with the SplitMix64 finaliser; each salt gives another hash."""
     values = values + np.atleast_1d(salt).astype(np.uint64) * _STRIDE

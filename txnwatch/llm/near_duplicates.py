@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.llm import darts
+from txnwatch.llm.batches import limit_batch_size
 from txnwatch.llm.expressions import or_empty, uniform, without_documents
 from txnwatch.primitives.graphs import connected_components, undirected
 from txnwatch.primitives.lanes import SaltedRows, join_back, lanes_used
@@ -54,6 +55,7 @@ def near_duplicate_classes(
     copies of each other. A row without an id takes no part, and gets a null class of size 1.
     An empty table gives an empty result, and other columns are not read.
     """
+    limit_batch_size(documents.sparkSession)
     texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     sketch = darts.sketch("text", settings.shingle_words, settings.bands, settings.band_size)
     digest = F.unhex(F.sha2(or_empty("text"), 256))

@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.batches import Texts, by_chunks, grams, keyed, list_array, struct_array
+from txnwatch.llm.batches import (
+    Texts,
+    by_chunks,
+    grams,
+    keyed,
+    limit_batch_size,
+    list_array,
+    struct_array,
+)
 from txnwatch.llm.expressions import WORD, or_empty, uniform
 from txnwatch.storage import materialize
 
@@ -136,6 +144,7 @@ def judge_quality(
     ``kept`` that of rules and model together. A null text is empty and fails the rules. Every row
     is judged alone, whatever its id, and other columns are not read.
     """
+    limit_batch_size(documents.sparkSession)
     lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
     measures = F.col("measures")
     return documents.select(
@@ -157,6 +166,7 @@ def keep_good_documents(
     documents: DataFrame, model: QualityModel, limits: QualityThresholds = QualityThresholds()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns and repeats."""
+    limit_batch_size(documents.sparkSession)
     return documents.where(_is_kept(_measures(model), limits))
 
 
@@ -246,6 +256,7 @@ def train_quality_model(
     Without examples of both labels nothing can be learnt: the model then gives every text the
     smoothed share of good labels, which is one half if there are no labels at all.
     """
+    limit_batch_size(documents.sparkSession)
     sample = _labelled_sample(documents, labels, max_rows)
     is_held_out = uniform("text") < _HELD_OUT_SHARE
     training = sample.where(~is_held_out).withColumn("features", _feature_lists())
