@@ -67,7 +67,7 @@ def near_duplicate_classes(
     classes = materialize(_named_by_smallest(sketches.select("doc_id", "digest"), "digest"))
     copies = materialize(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
 
-    members = _bucket_members(without_documents(sketches, copies))
+    members = _bucket_members(without_documents(sketches, copies).drop("digest").distinct())
     for merged in _settle_buckets(members, texts, settings):
         classes = materialize(_rename_classes(classes, merged))
 
@@ -141,7 +141,7 @@ def _settle_buckets(
     members: DataFrame, texts: DataFrame, settings: SimilaritySettings
 ) -> Iterator[DataFrame]:
     """For each pass that finds links, the classes that it merges as ``(node, component)``."""
-    texts = materialize(texts.join(_ids(members), "doc_id", "left_semi"))
+    texts = materialize(texts.join(_ids(members), "doc_id", "left_semi").distinct())
     for step, pivots in enumerate(chain([0, 0], (_PIVOT_GROWTH**power for power in count(1)))):
         members = _unsettled(members, pivots, settings)
         if step == 1 and not members.isEmpty():
