@@ -170,6 +170,17 @@ def test_the_live_detector_keeps_late_events_out_of_closed_windows_only(spark, f
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("slicing", [Slicing(), Slicing(bytes_per_core=1, rows_per_file=1)])
+def test_the_same_events_are_reported_late_at_any_size_of_slice(spark, folder, slicing):
+    inbox = Inbox(spark, folder)
+    job = RuleStream(inbox.stream, rules.minute_metrics, folder, False, slicing)
+    for times in ([100, 0], [1, 95, 96, None]):
+        inbox.deliver([event("A", time) for time in times])
+        job.start(Run(f"{folder}/checkpoint"))
+    assert column(spark.read.parquet(f"{folder}/late_events"), "event_time") == [at(1), at(95)]
+    assert column(job.read(), "txn_count") == [1]
+
+
 def test_rules_forget_what_can_no_longer_matter(counting_state, folder):
     inbox = Inbox(counting_state, folder)
     pairs = [row for n in range(100) for row in (transfer("A", "hot", n), cash_out("hot", n))]
@@ -204,7 +215,7 @@ def test_a_running_detector_spreads_an_account_that_turns_hot(spark, folder):
 
 def test_stripes_are_learned_per_side_and_never_change_for_an_open_cell(spark, folder):
     def spreads(rows: list[dict], load_id: str) -> dict:
-        marked = HotAccounts(spark, folder).mark(frame(spark, rows), load_id).collect()
+        marked = HotAccounts(spark, folder).mark(frame(spark, rows), 0, load_id).collect()
         return {row.name_orig: [tuple(cells)[2:] for cells in row.spread or []] for row in marked}
 
     rows = [cash_out("agent"), transfer("A", "mule"), event("shopper")] * 40

@@ -23,6 +23,7 @@ class Outputs:
     bad_input: Quarantine
     bad_alerts: Quarantine
     bad_metrics: Quarantine
+    late_events: Quarantine
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, strict: bool = False) -> "Outputs":
@@ -36,6 +37,7 @@ class Outputs:
             bad_input=quarantine("input"),
             bad_alerts=quarantine("alerts"),
             bad_metrics=quarantine("metrics"),
+            late_events=Quarantine(spark, f"{folder}/late_events"),
         )
 
     def store_alerts(self, alerts: DataFrame, load_id: str) -> None:

@@ -13,6 +13,7 @@ from txnwatch.operators.messages import decode_transactions
 from txnwatch.operators.rules import detected_now
 from txnwatch.operators.tracing import RULE_INPUTS
 from txnwatch.sinks.outputs import Outputs
+from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sources.tables import file_stream
 from txnwatch.streaming.ordering import EventTimeOrder, Slicing
 from txnwatch.streaming.rules import all_alerts, minute_metrics, on_event_time
@@ -54,7 +55,7 @@ class Detector:
     def start(self, every_seconds: float = DEFAULT_TRIGGER_SECONDS) -> Stages:
         """Take what is waiting as one backlog, then run without end.
 
-        Events whose windows have closed are left out of those windows.
+        Events whose windows have closed are left out of those windows, and kept in ``late_events``.
         """
         if every_seconds > LONGEST_TRIGGER_SECONDS:
             raise ValueError(f"progress must be saved every {LONGEST_TRIGGER_SECONDS} s or sooner")
@@ -73,7 +74,8 @@ class Detector:
         spark, folder = self.messages.sparkSession, self.checkpoint
         landed = file_stream(spark).schema(self._decoded.rows.schema).parquet(f"{folder}/decoded")
         hot_accounts = HotAccounts(spark, f"{folder}/hot_accounts", self.rules, self.delay_seconds)
-        return EventTimeOrder(landed, f"{folder}/ordered", self.slicing, hot_accounts)
+        late, delay = self.outputs.late_events, self.delay_seconds
+        return EventTimeOrder(landed, f"{folder}/ordered", late, self.slicing, hot_accounts, delay)
 
     def _decode(self, run: Run) -> StreamingQuery:
         return append_to_files(self._decoded.rows, f"{self.checkpoint}/decoded", run)
@@ -110,7 +112,8 @@ class RuleStream:
     ):
         hot_accounts = HotAccounts(events.sparkSession, f"{folder}/hot_accounts") if pairs else None
         inputs = events.select("transaction_id", *(n for n in RULE_INPUTS if n in events.columns))
-        self._ordered = EventTimeOrder(inputs, f"{folder}/ordered", slicing, hot_accounts)
+        late = Quarantine(events.sparkSession, f"{folder}/late_events")
+        self._ordered = EventTimeOrder(inputs, f"{folder}/ordered", late, slicing, hot_accounts)
         self._alerts, self._path = rule(on_event_time(self._ordered.stream())), f"{folder}/alerts"
 
     def start(self, run: Run) -> Stages:

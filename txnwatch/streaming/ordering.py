@@ -5,10 +5,11 @@ save no progress until the end. Cut up in order of arrival, the backlog would ma
 late. Sorted first, it can be cut anywhere: state follows the slice, and no row is late.
 """
 
+import json
 import re
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from txnwatch import storage
+from txnwatch.config import DEFAULT_DELAY_SECONDS
+from txnwatch.functions.times import SECOND_MS, to_millis
+from txnwatch.sinks.quarantine import Quarantine
+from txnwatch.sinks.versions import Versions
 from txnwatch.sources.tables import stream_parquet
 from txnwatch.streaming.runtime import Run, for_each_batch
 from txnwatch.streaming.spread import SPREAD, HotAccounts
@@ -23,7 +28,7 @@ from txnwatch.streaming.spread import SPREAD, HotAccounts
 
 @dataclass(frozen=True)
 class Slicing:
-    """The size of a slice and of its files. By default, all rules take under a minute for one."""
+    """The size of a slice and of its files. The defaults aim at under a minute per slice."""
 
     bytes_per_core: int = 4 << 20
     rows_per_file: int = 100_000
@@ -31,18 +36,28 @@ class Slicing:
 
 @dataclass(frozen=True)
 class EventTimeOrder:
-    """Sorts all ``rows`` that are waiting into files under ``folder``, for ``stream`` to read.
+    """Sorts all ``rows`` that are waiting, a delivery, into files that ``stream`` then reads.
 
-    With ``hot_accounts``, the rows also get the ``spread`` that the pair rule needs.
+    A row that is ``delay_seconds`` or more behind an earlier delivery may find its windows closed.
+    It is handed on all the same, and a copy goes to ``late_events``, to show which days need a
+    backfill. With ``hot_accounts``, the rows also get the ``spread`` that the pair rule needs.
     """
 
     rows: DataFrame
     folder: str
+    late_events: Quarantine
     slicing: Slicing = Slicing()
     hot_accounts: HotAccounts | None = None
+    delay_seconds: int = DEFAULT_DELAY_SECONDS
 
     def start(self, run: Run) -> StreamingQuery:
-        return for_each_batch(self.rows, self._sort, run)
+        deliveries = Versions(self.rows.sparkSession, self.folder)
+
+        def deliver(batch: DataFrame, load_id: str) -> None:
+            earlier = deliveries.folders(before=load_id)
+            deliveries.publish(partial(self._sort, batch, load_id, earlier), load_id)
+
+        return for_each_batch(self.rows, deliver, run)
 
     def stream(self) -> DataFrame:
         spark = self.rows.sparkSession
@@ -50,28 +65,31 @@ class EventTimeOrder:
         folder = storage.make_folder(spark, self.folder)
         return stream_parquet(spark, folder, schema, self.slicing.bytes_per_core)
 
-    def _sort(self, batch: DataFrame, load_id: str) -> None:
-        spark, target = batch.sparkSession, f"{self.folder}/{load_id}"
-        if storage.exists(spark, target):
-            return
+    def _sort(self, batch: DataFrame, load_id: str, earlier: list[str], folder: str) -> None:
+        spark, ms = batch.sparkSession, to_millis("event_time")
+        before = json.loads(storage.read_text(spark, f"{earlier[-1]}/_latest")) if earlier else None
+        is_late = ms + self.delay_seconds * SECOND_MS <= F.lit(before)
+        latest = F.greatest(F.max(ms), F.lit(before))
+        latest_ms, any_late = batch.agg(latest, F.some(is_late)).first()
+        if any_late:
+            self.late_events.add(batch.where(is_late), load_id)
+
         # The hash lets the rows of one crowded instant go to several tasks.
         order = ["event_time", F.xxhash64(*batch.columns)]
-        if self.hot_accounts:
-            batch = self.hot_accounts.mark(batch, load_id)
+        if self.hot_accounts and latest_ms is not None:
+            batch = self.hot_accounts.mark(batch, latest_ms, load_id)
         writer = batch.orderBy(order).write.option("maxRecordsPerFile", self.slicing.rows_per_file)
-        storage.write_atomically(spark, target, _in_dated_order(spark, writer.parquet))
+        writer.parquet(folder)
+        storage.write_text(spark, f"{folder}/_latest", json.dumps(latest_ms))
+        _date_in_order(spark, folder)
 
 
-def _in_dated_order(spark: SparkSession, write: Callable[[str], None]) -> Callable[[str], None]:
-    """Date the sorted files a millisecond apart, because a file stream takes the oldest first."""
+def _date_in_order(spark: SparkSession, folder: str) -> None:
+    """Date sorted files a millisecond apart, because a file stream takes the oldest first."""
 
-    def place(name: str) -> list[int]:
+    def task_and_serial(name: str) -> list[int]:
         return [int(number) for number in re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()]
 
-    def write_and_date(folder: str) -> None:
-        write(folder)
-        names, now_ms = sorted(storage.children(spark, folder), key=place), time.time_ns() // 10**6
-        for number, name in enumerate(names):
-            storage.set_modified(spark, f"{folder}/{name}", now_ms + number)
-
-    return write_and_date
+    now_ms = time.time_ns() // 10**6
+    for number, name in enumerate(sorted(storage.children(spark, folder), key=task_and_serial)):
+        storage.set_modified(spark, f"{folder}/{name}", now_ms + number)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
-from txnwatch.functions.times import HOUR_MS, SECOND_MS, floor_to, to_millis
+from txnwatch.functions.times import HOUR_MS, SECOND_MS
 from txnwatch.operators.sketches import heavy_accounts
 from txnwatch.operators.transactions import is_cash_out, is_outflow, is_transfer
 from txnwatch.schemas import INT, LONG, TEXT, struct_of
@@ -49,14 +49,13 @@ class HotAccounts:
         self._cell_ms = rules.cash_out_ms + 1
         self._memory_ms = 2 * self._cell_ms + delay_seconds * SECOND_MS + HOUR_MS
 
-    def mark(self, events: DataFrame, load_id: str) -> DataFrame:
-        """Add the column ``spread`` to a micro-batch. Repeating it gives the same values."""
+    def mark(self, events: DataFrame, latest_ms: int, load_id: str) -> DataFrame:
+        """Add ``spread`` to a micro-batch of events up to ``latest_ms``. Repeats get the same."""
         folders = self._versions.folders()
         settled = self._read(folders[-1]) if folders else _NOTHING_SETTLED
         # A transfer also waits in the cell after its own.
-        last_cell = floor_to(to_millis(F.max("event_time")), self._cell_ms)
-        until_ms = events.agg(last_cell + 2 * self._cell_ms).first()[0]
-        if until_ms is not None and until_ms > settled["until_ms"]:
+        until_ms = (latest_ms // self._cell_ms + 2) * self._cell_ms
+        if until_ms > settled["until_ms"]:
             text = json.dumps(self._extended(settled, events, until_ms))
             folder = self._versions.publish(
                 lambda new: write_text(self._spark, f"{new}/spread.json", text), load_id
