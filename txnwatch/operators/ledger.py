@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import evaluate_once, record
@@ -43,6 +43,26 @@ def with_field_places(lines: DataFrame) -> DataFrame:
     return lines.join(headers, "file_name", "left").withMetadata("places", {"width": width})
 
 
+def _split(lines: DataFrame) -> tuple[DataFrame, list[Column], Column]:
+    """The lines cut into fields, the text of each ledger field, and why a line lacks any."""
+    line, by_name = F.col("line_text"), "places" in lines.columns
+    width = lines.schema["places"].metadata["width"] if by_name else len(LEDGER_FIELDS)
+    split = lines.withColumn("text", evaluate_once(split_fields(line, width)))
+    texts = [F.col(f"text.field_{place}") for place in range(width)]
+
+    def too_few(last_text: Column, last_place: Column | int) -> Column:
+        return F.when(last_text.isNull(), F.when(field_count(line) <= last_place, "too_few_fields"))
+
+    if not by_name:
+        return split, texts, too_few(texts[-1], width - 1)
+    fields, places, last = F.col("fields"), F.col("places"), F.array_max("places")
+    return (
+        split.withColumn("fields", evaluate_once(F.array(*texts))),
+        [fields[places[number]] for number in range(len(LEDGER_FIELDS))],
+        F.when(places.isNull(), "bad_header").otherwise(too_few(fields[last], last)),
+    )
+
+
 def parse_ledger(lines: DataFrame, start: datetime = LEDGER_START) -> Checked:
     """Parse ``(file_name, line_no, line_text)`` rows; headers and empty lines are skipped.
 
@@ -53,22 +73,13 @@ def parse_ledger(lines: DataFrame, start: datetime = LEDGER_START) -> Checked:
     """
     line = F.col("line_text")
     names = [field.column for field in LEDGER_FIELDS]
-    if "places" in lines.columns:
-        places, width = F.col("places"), lines.schema["places"].metadata["width"]
-    else:
-        places, width = F.lit(list(range(len(names)))), len(names)
-    texts = F.array(*(f"text.field_{place}" for place in range(width)))
-    typed = {f.column: read_field(texts[places[n]], f.kind) for n, f in enumerate(LEDGER_FIELDS)}
-    last_place = F.array_max(places)
-    is_short = texts[last_place].isNull() & (field_count(line) <= last_place)
-    misfit = F.when(places.isNull(), "bad_header").when(is_short, "too_few_fields")
+    split, texts, misfit = _split(lines.where((F.col("line_no") != 1) & (line != "")))
+    typed = {f.column: read_field(text, f.kind) for f, text in zip(LEDGER_FIELDS, texts)}
     numbers = [field for field in LEDGER_FIELDS if field.kind != TEXT]
     bad_number = F.coalesce(*(F.when(F.col(f.column).isNull(), f.wire_name) for f in numbers))
 
     parsed = (
-        lines.where((F.col("line_no") != 1) & (line != ""))
-        .withColumn("text", evaluate_once(split_fields(line, width)))
-        .select(*LEDGER_ORDER, line, evaluate_once(record(**typed, reason=misfit)).alias("typed"))
+        split.withColumn("typed", evaluate_once(record(**typed, reason=misfit)))
         .select(*LEDGER_ORDER, line, "typed.*")
         .withColumn("reason", F.coalesce("reason", F.when(bad_number.isNotNull(), "bad_number")))
         .withColumn("bad_field", F.when(F.col("reason") == "bad_number", bad_number))
