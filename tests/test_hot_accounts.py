@@ -4,14 +4,16 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import Inbox, alert, at, cash_out, column, event, frame, transfer
 from txnwatch import DEFAULT_RULES
 from txnwatch.operators.backtests import rule_change_impact
 from txnwatch.operators.evaluation import missed_fraud
 from txnwatch.operators.networks import layering_chains
 from txnwatch.operators.watchlist import build_watchlist, watchlist_hits
+from txnwatch.plans.networks_sql import LAYERING_CHAINS_SQL
 from txnwatch.schemas import STORED_ALERT, TYPE_PATTERN
+from txnwatch.sources.tables import EVENTS
 from txnwatch.storage import materialize
 from txnwatch.streaming.runtime import Run, append_to_files
 
@@ -44,6 +46,12 @@ def test_a_hub_that_reaches_no_cash_out_is_not_explored(spark):
     assert_same_rows(chains.select("source_account", "hops"), [("victim", 2), ("first", 1)])
 
 
+def test_chains_are_the_same_when_no_frontier_is_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("txnwatch.operators.networks._BROADCAST_FRONTIER", 0)
+    chains = layering_chains(EVENTS.read(spark, awkward_dir))
+    assert_matches_sql(chains, LAYERING_CHAINS_SQL, awkward_dir)
+
+
 def test_transfers_to_a_hot_listed_account_are_joined_by_several_tasks(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -27,6 +27,9 @@ from txnwatch.storage import materialize
 
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
+# A frontier of up to this many rows is sent to the transfers, which then need no shuffle.
+_BROADCAST_FRONTIER = 10_000
+
 
 def _distinct_outflows(events: DataFrame) -> DataFrame:
     """Stored, because pairing reads them once to find crowded cells and once to work on them."""
@@ -110,17 +113,23 @@ def layering_chains(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     transfers = outflows.where(is_transfer()).select(F.col("name_dest").alias("account"), *node)
     enough = F.col("next_amount") >= F.col("amount") * rules.cash_out_share
 
-    def feeding(frontier: DataFrame) -> DataFrame:
+    def feeding(frontier: DataFrame, is_small: bool = False) -> DataFrame:
         payments = frontier.selectExpr(
             "sender AS account", "ms AS next_ms", "amount AS next_amount", "origin"
         )
-        sides = Side(transfers, "ms"), Side(payments, "next_ms")
-        return interval_join(*sides, rules.cash_out_ms, enough).select(*fields, "origin")
+        if is_small:
+            in_time = (F.col("next_ms") - F.col("ms")).between(0, rules.cash_out_ms)
+            pairs = transfers.join(F.broadcast(payments), "account").where(in_time & enough)
+        else:
+            sides = Side(transfers, "ms"), Side(payments, "next_ms")
+            pairs = interval_join(*sides, rules.cash_out_ms, enough)
+        return pairs.select(*fields, "origin")
 
     cash_outs = outflows.where(is_cash_out()).select(*node, record(**fields).alias("origin"))
     steps = Steps(feeding(cash_outs))
-    while not steps.last.isEmpty():
-        reached = feeding(_best_continuations(steps.last, rules.cash_out_ms)).distinct()
+    while size := steps.last.count():
+        frontier = _best_continuations(steps.last, rules.cash_out_ms)
+        reached = feeding(frontier, size <= _BROADCAST_FRONTIER).distinct()
         steps.add(reached.join(steps.all, ["id", "origin"], "left_anti"))
     return steps.all.select(
         F.col("id").alias("transfer_id"),
