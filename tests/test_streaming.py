@@ -28,6 +28,7 @@ from tests.rows import (
     message,
     transfer,
 )
+from txnwatch import Rules
 from txnwatch.jobs.dashboard import PANELS, Dashboard
 from txnwatch.operators.rules import rapid_fire, type_pattern_alerts
 from txnwatch.plans.streams import detect_fraud_live
@@ -173,12 +174,13 @@ def test_the_live_detector_keeps_late_events_out_of_closed_windows_only(spark, f
 @pytest.mark.parametrize("slicing", [Slicing(), Slicing(bytes_per_core=1, rows_per_file=1)])
 def test_the_same_events_are_reported_late_at_any_size_of_slice(spark, folder, slicing):
     inbox = Inbox(spark, folder)
-    job = RuleStream(inbox.stream, rules.minute_metrics, folder, False, slicing)
+    rule = partial(rules.window_alerts, rule=rapid_fire(Rules(rapid_count_limit=0)))
+    job = RuleStream(inbox.stream, rule, folder, False, slicing)
     for times in ([100, 0], [1, 95, 96, None]):
         inbox.deliver([event("A", time) for time in times])
         job.start(Run(f"{folder}/checkpoint"))
     assert column(spark.read.parquet(f"{folder}/late_events"), "event_time") == [at(1), at(95)]
-    assert column(job.read(), "txn_count") == [1]
+    assert column(job.read(), "event_time") == [at(0)] * 6
 
 
 def test_rules_forget_what_can_no_longer_matter(counting_state, folder):
