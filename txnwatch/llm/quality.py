@@ -35,6 +35,9 @@ SYMBOLS = b"#*$%&|<>"
 _HELD_OUT_SHARE = 0.25
 _FIRST_RATE = 1.0
 
+# The weight of the squared norm against the summed loss. It keeps wrong labels from being learnt.
+_PENALTY = 0.5
+
 
 @dataclass(frozen=True)
 class QualityThresholds:
@@ -197,11 +200,14 @@ def _fit(examples: pa.Table, epochs: int) -> QualityModel:
         for _, label, columns, values in sorted(rows, key=lambda row: row[0].as_py())
     ]
     turns = np.random.default_rng(0).permutation(epochs * len(ordered)) % len(ordered)
-    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    # The penalty shrinks all weights in every turn, which costs nothing as a common factor.
+    weights, factor = np.zeros(1 << FEATURE_BITS), 1.0
     for turn, rate in zip(turns, np.linspace(_FIRST_RATE, 0, len(turns))):
         label, columns, values = ordered[turn]
-        weights[columns] += rate * (label - _logistic(weights[columns] @ values)) * values
-    return QualityModel(weights, 0.0)
+        error = label - _logistic(factor * (weights[columns] @ values))
+        factor *= 1 - rate * _PENALTY / max(len(ordered), 10)
+        weights[columns] += rate * error / factor * values
+    return QualityModel((factor * weights).astype(np.float32), 0.0)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
