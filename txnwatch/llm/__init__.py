@@ -2,8 +2,8 @@
 
 The operators take and return DataFrames. Documents have an integer ``doc_id`` and a ``text``.
 An operator either returns a narrow table of its findings, or the rows that it was given with all
-their columns; a column that it adds replaces one of the same name. ``queries`` wires each
-operator to the tables of a data folder.
+their columns; a column that it adds replaces one of the same name. Bytes that are not UTF-8 are
+judged as U+FFFD. ``queries`` wires each operator to the tables of a data folder.
 """
 
 import sys

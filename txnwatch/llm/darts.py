@@ -30,6 +30,7 @@ from txnwatch.llm.batches import (
     struct_array,
     unkeyed,
 )
+from txnwatch.llm.expressions import decodable
 
 # The number of darts in an area of size 1, looked up by 16 bits of its hash: Poisson with mean 1.
 _DARTS_IN_AREA = np.searchsorted(
@@ -103,7 +104,7 @@ def sketch(text: Column | str, width: int, bands: int, band_size: int) -> Column
     def dart_sketch(texts: pa.Array) -> pa.Array:
         return by_chunks(of_chunk, texts)
 
-    return dart_sketch(text)
+    return dart_sketch(decodable(text))
 
 
 def weighted_shingles(text: Column | str, width: int) -> Column:
@@ -118,7 +119,7 @@ def weighted_shingles(text: Column | str, width: int) -> Column:
     def shingles(texts: pa.Array) -> pa.Array:
         return by_chunks(of_chunk, texts)
 
-    return shingles(text)
+    return shingles(decodable(text))
 
 
 def similarity(one: Column | str, other: Column | str, width: int) -> Column:
@@ -135,4 +136,4 @@ def similarity(one: Column | str, other: Column | str, width: int) -> Column:
     def weighted_jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
         return by_chunks(of_chunk, left, right)
 
-    return weighted_jaccard(one, other)
+    return weighted_jaccard(decodable(one), decodable(other))

@@ -16,6 +16,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark keeps and Python refuses."""
+    return F.make_valid_utf8(text)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")

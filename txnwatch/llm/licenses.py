@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import evaluate_once, record
-from txnwatch.llm.expressions import constant
+from txnwatch.llm.expressions import constant, decodable
 from txnwatch.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from txnwatch.llm.license_wording import confirm, plain_words
 from txnwatch.primitives.lanes import join_back, lanes_used
@@ -61,7 +61,7 @@ def _blocks(text: Column, stride: int) -> Column:
     def candidate_blocks(texts: pd.Series) -> pd.Series:
         return texts.map(lambda whole: list(cut(whole)))
 
-    return candidate_blocks(text)
+    return candidate_blocks(decodable(text))
 
 
 def _plain(text: str) -> bytes:

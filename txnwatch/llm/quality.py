@@ -22,7 +22,7 @@ from txnwatch.llm.batches import (
     list_array,
     struct_array,
 )
-from txnwatch.llm.expressions import WORD, or_empty, uniform
+from txnwatch.llm.expressions import WORD, decodable, or_empty, uniform
 from txnwatch.storage import materialize
 
 FEATURE_BITS = 17
@@ -120,7 +120,7 @@ def _measures(model: QualityModel) -> Column:
     def measure_quality(texts: pa.Array) -> pa.Array:
         return by_chunks(of_chunk, texts)
 
-    return measure_quality("text")
+    return measure_quality(decodable("text"))
 
 
 def _fails_rules(measures: Column, limits: QualityThresholds) -> Column:
@@ -243,7 +243,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.min(or_empty("text")).alias("text"))
+        .agg(F.min(decodable(or_empty("text"))).alias("text"))
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnwatch import storage
 from txnwatch.functions.columns import evaluate_once, fingerprint, record, sum_or_zero
 from txnwatch.llm import warc_files
-from txnwatch.llm.expressions import constant, or_empty, uniform
+from txnwatch.llm.expressions import constant, decodable, or_empty, uniform
 from txnwatch.primitives.lanes import join_back, lanes_used
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -57,7 +57,7 @@ def sha1_base32(data: Column) -> Column:
 
 def _target_uri() -> Column:
     """The URL with white space and control characters percent-encoded, so it can't end a header."""
-    unsafe, url = r"[\x00-\x20\x7F]", or_empty("url")
+    unsafe, url = r"[\x00-\x20\x7F]", decodable(or_empty("url"))
 
     def encoded(character: Column) -> Column:
         code = F.format_string("%%%02X", F.ascii(character))
