@@ -5,6 +5,7 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id, table, with_clashing_columns
@@ -104,3 +105,11 @@ def test_rows_are_gathered_in_a_defined_order(spark):
 def test_markers_that_could_not_be_read_back_are_refused(opening, closing):
     with pytest.raises(ValueError):
         ChatTemplate(opening, closing)
+
+
+def test_a_turn_of_many_million_characters_is_formatted_whole(spark):
+    text = F.repeat(F.lit("abc "), (F.col("id") + 5_300_000).cast("int"))
+    record = F.to_json(F.struct(F.lit("go").alias("prompt"), text.alias("completion")))
+    records = spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))
+    chat = read_back(format_chats(records)).first()
+    assert (chat.n_turns, chat.loss_chars) == (2, 21_200_000)

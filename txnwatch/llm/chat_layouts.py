@@ -16,6 +16,12 @@ from txnwatch.primitives.lanes import join_counted
 from txnwatch.storage import materialize
 
 
+def _parsed(text: Column | str) -> Column:
+    """A JSON text as a variant, or null. ``try_parse_json`` would refuse very long strings."""
+    options = {"singleVariantColumn": "value", "maxStringLen": str(2**31 - 1)}
+    return F.from_json(text, "value variant", options).value
+
+
 def _get(value: Column, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, f"$.{path}" if path else "$", kind)
 
@@ -124,7 +130,7 @@ def _fingerprinted(records: DataFrame, column: str, layouts: Layouts) -> DataFra
     row = F.struct(records.drop("layout", "turns")["*"]).alias("row")
     paths = F.sort_array(_field_paths(F.col("value"), F.lit("$"), depth))
     return (
-        records.select(row, evaluate_once(F.try_parse_json(column)).alias("value"))
+        records.select(row, evaluate_once(_parsed(column)).alias("value"))
         .withColumn("paths", evaluate_once(paths))
         .withColumn("fingerprint", F.xxhash64("paths"))
     )
@@ -152,8 +158,9 @@ def canonical_turns(
     """Add each JSON record's ``layout`` and its ``turns``, an array of ``(role, text)``.
 
     Null roles and texts become empty, and fields that the layout does not name are ignored. Both
-    columns are null for a record that is null, is not JSON or fits no layout. Every row is kept,
-    repeats included, and columns of these two names are replaced.
+    columns are null for a record that is null, is not JSON, has a key twice, exceeds the 128 MiB
+    of a Spark variant or fits no layout. Every row is kept, repeats included, and columns of these
+    two names are replaced.
     """
     catalog = materialize(layout_catalog(records, column, layouts).drop("paths"))
     converted = (
