@@ -1,13 +1,14 @@
 """The lookup table's balance and stability, and the placement of made-up rows."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 from tests.rows import physical_plan
-from txnwatch.llm.sharding import ShardTable, assign_shards, write_shards
+from txnwatch.llm.sharding import ShardTable, assign_shards, gather_shards, write_shards
 from txnwatch.llm.tables import DOCUMENTS
 
 
@@ -41,6 +42,15 @@ def test_every_row_gets_the_owner_of_its_slot_without_a_shuffle(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Python" not in plan
 
 
+def test_scattered_repeats_keep_their_shard_and_lie_apart(spark):
+    rows = with_clashing_columns(table(spark, DOCUMENTS, [(n // 2, "text") for n in range(1000)]))
+    shards = ShardTable(range(2))
+    gathered = gather_shards(rows, shards, scatter_repeats=True)
+
+    assert_same_rows(gathered, assign_shards(rows, shards))
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(gathered.collect())) < 10
+
+
 def test_written_shards_hold_all_rows_and_are_never_overwritten(spark, folder):
     rows, shards = documents(spark, map(str, range(400))), ShardTable(range(4))
     write_shards(rows, f"{folder}/shards", shards)

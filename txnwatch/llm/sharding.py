@@ -77,14 +77,25 @@ def assign_shards(
 
 
 def gather_shards(
-    rows: DataFrame, table: ShardTable = ShardTable(), keys: Sequence[str] = ("doc_id",)
+    rows: DataFrame,
+    table: ShardTable = ShardTable(),
+    keys: Sequence[str] = ("doc_id",),
+    scatter_repeats: bool = False,
 ) -> DataFrame:
     """``assign_shards``, with each shard's rows brought together in a pseudo-random order.
 
+    The order depends on the keys alone, so rows with equal keys follow each other. With
+    ``scatter_repeats`` it also depends on a row's place in the input, which sets them apart.
     A shard that a hot key makes too large for one task is split over several.
     """
-    placed = assign_shards(rows, table, keys).hint("rebalance", "shard")
-    return placed.sortWithinPartitions("shard", F.xxhash64(*keys))
+    place = [F.monotonically_increasing_id()] if scatter_repeats else []
+    return (
+        assign_shards(rows, table, keys)
+        .select(F.struct("*").alias("row"), "shard", F.xxhash64(*keys, *place).alias("order"))
+        .hint("rebalance", "shard")
+        .sortWithinPartitions("shard", "order")
+        .select("row.*")
+    )
 
 
 def write_shards(
