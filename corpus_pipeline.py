@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard``, and bring the rows of a shard together."""
-    return sharding.gather_shards(docs)
+    """Add each row's ``shard``, and shuffle every shard so that the mix's repeats lie apart."""
+    return sharding.gather_shards(docs, scatter_repeats=True)
 
 
 STAGES = [
