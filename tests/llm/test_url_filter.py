@@ -1,6 +1,7 @@
 """Rules and reputation on a made-up web."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,6 +88,44 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert_same_rows(judged.select("page_id", "verdict"), expected)
 
 
+def verdicts_by_domain(spark, web: dict[str, list[str]], steps: int):
+    """How many pages of each domain get each verdict, given the hosts that each page links to."""
+    pages = [(n, f"http://{page}", anchors(*hosts)) for n, (page, hosts) in enumerate(web.items())]
+    settings = ReputationSettings(steps=steps)
+    judged = judge_urls(table(spark, PAGES, pages), rule_table(spark, RULES), settings)
+    return Counter((".".join(row.host.split(".")[-2:]), row.verdict) for row in judged.collect())
+
+
+@pytest.mark.parametrize("size", [10, 10_000])
+def test_the_size_of_a_farm_does_not_change_its_verdict(spark, size):
+    papers = [f"{n}.news.org" for n in range(size)]
+    web = {
+        "example.net/en/": ["directory.org", *papers],
+        "directory.org/": ["0.farm.org", *(f"{n}.shop.org" for n in range(99))],
+        "doorway.org/": ["spam.net"],
+        **{f"{paper}/": ["spam.net"] for paper in papers},
+        **{f"{n}.farm.org/": ["spam.net"] for n in range(size)},
+        **{f"{n}.feeder.org/": [f"{n}.farm.org"] for n in range(size)},
+        **{f"{n}.hidden.org/": ["doorway.org"] for n in range(size)},
+    }
+    assert verdicts_by_domain(spark, web, steps=3) == {
+        ("example.net", ALLOW): 1,
+        ("directory.org", ALLOW): 1,
+        ("doorway.org", BLOCK): 1,
+        ("news.org", ALLOW): size,
+        **{(domain, BLOCK): size for domain in ("farm.org", "feeder.org", "hidden.org")},
+    }
+
+
+def test_distrust_that_is_shared_at_every_hop_is_not_rounded_away(spark):
+    web = {
+        f"{n}.{tier}.farm.org/": [f"0.{tier - 1}.farm.org" if tier else "spam.net"]
+        for tier in range(4)
+        for n in range(1_000)
+    }
+    assert verdicts_by_domain(spark, web, steps=4) == {("farm.org", BLOCK): 4_000}
+
+
 def test_no_pages_and_no_rules(spark):
     settings = ReputationSettings(steps=1)
     assert judge_urls(table(spark, PAGES, []), rule_table(spark, RULES), settings).collect() == []

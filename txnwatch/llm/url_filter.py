@@ -29,15 +29,15 @@ _STEPS_PER_CHECKPOINT = 4
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """Every seed feeds one unit into its walk, so scores do not shrink as the graph grows.
+    """A host is blocked if its distrust exceeds ``trust_factor`` times its trust.
 
-    A host is blocked if its distrust reaches ``min_distrust`` and exceeds ``trust_factor`` times
-    its trust. After the ``steps``, a share of ``damping ** (steps + 1)`` is still under way.
+    Only this ratio counts: the hosts that link to one host share its distrust, so a large enough
+    farm would get under any fixed floor. A host without trust is thus blocked by any distrust.
+    After the ``steps``, a share of ``damping ** (steps + 1)`` is still under way.
     """
 
     damping: float = 0.85
     steps: int = 20
-    min_distrust: float = 0.01
     trust_factor: float = 2.0
 
     def __post_init__(self) -> None:
@@ -114,13 +114,22 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def _rounded(score: Column) -> Column:
+    """Nine significant digits, which hide the order of summing but turn no small score into 0."""
+    return F.format_string("%.8e", score).cast("double")
+
+
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, settings: ReputationSettings = ReputationSettings()
+    links: DataFrame,
+    seeds: DataFrame,
+    settings: ReputationSettings = ReputationSettings(),
+    per_link: bool = False,
 ) -> DataFrame:
     """``(host, trust, distrust)`` for the hosts that a walk reaches from ``(host, verdict)`` seeds.
 
     Both walks run together on a graph that holds every host twice, once with its links reversed.
-    A walk ends at a host without links.
+    A walk ends at a host without links. Every seed feeds one unit into its walk, or with
+    ``per_link`` one for each of its links, so a neighbour gets the same however many there are.
     """
 
     def node(host: str, verdict: Column | str) -> Column:
@@ -139,10 +148,12 @@ def host_reputation(
     )
     weighted = materialize(join_back(edges, shares, ["node"], by="target"))
     graph = SaltedRows(weighted, "node", by="target")
+    starts, units = seeds.select(node("host", F.col("verdict")).alias("node")).distinct(), F.lit(1)
+    if per_link:
+        starts = starts.join(edges.groupBy("node").count(), "node", "left")
+        units = F.coalesce("count", units)
     scores = restarts = materialize(
-        seeds.select(node("host", F.col("verdict")).alias("node"))
-        .distinct()
-        .withColumn("score", F.lit(1 - settings.damping))
+        starts.select("node", (units * (1 - settings.damping)).alias("score"))
     )
     for step in range(1, settings.steps + 1):
         passed = graph.join(scores).select("target", F.col("score") * F.col("share"))
@@ -151,7 +162,7 @@ def host_reputation(
             scores = materialize(scores)
     return scores.groupBy("node.host").agg(
         *(
-            F.round(sum_or_zero("score", F.col("node.verdict") == verdict), 9).alias(name)
+            _rounded(sum_or_zero("score", F.col("node.verdict") == verdict)).alias(name)
             for verdict, name in ((ALLOW, "trust"), (BLOCK, "distrust"))
         )
     )
@@ -187,11 +198,9 @@ def judge_urls(
     """
     ruled = materialize(apply_rules(pages, rules))
     links = materialize(host_links(pages if crawl is None else crawl))
-    reputation = host_reputation(links, _seeds(ruled, links, rules), settings)
+    reputation = host_reputation(links, _seeds(ruled, links, rules), settings, per_link=True)
     scored = reputation.join(ruled.groupBy("host").agg(lanes_used("page_id")), "host")
-    is_suspect = (F.col("distrust") >= settings.min_distrust) & (
-        F.col("distrust") > settings.trust_factor * F.col("trust")
-    )
+    is_suspect = F.col("distrust") > settings.trust_factor * F.col("trust")
     return (
         join_back(ruled, scored, ["host"], "left", by="page_id")
         .fillna(0.0, ["trust", "distrust"])
