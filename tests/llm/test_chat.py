@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id, table, with_clashing_columns
-from txnwatch.llm.chat_format import ChatTemplate, format_chats, gather_turns, read_back
+from txnwatch.llm import chat_layouts
+from txnwatch.llm.chat_format import (
+    ChatTemplate,
+    format_chats,
+    gather_runs,
+    gather_turns,
+    read_back,
+    read_back_runs,
+    split_by_length,
+)
 from txnwatch.llm.chat_layouts import Messages, canonical_turns, layout_catalog
 from txnwatch.llm.tables import CONVERSATIONS
 
@@ -113,3 +122,41 @@ def test_a_turn_of_many_million_characters_is_formatted_whole(spark):
     records = spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))
     chat = read_back(format_chats(records)).first()
     assert (chat.n_turns, chat.loss_chars) == (2, 21_200_000)
+
+
+def test_a_record_that_exceeds_a_variant_is_formatted_whole(spark):
+    text = F.repeat(F.lit("abc "), (F.col("id") + 34_000_000).cast("int"))
+    record = F.to_json(F.struct(F.lit("go").alias("prompt"), text.alias("completion")))
+    records = spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))
+    chat = read_back(format_chats(records)).first()
+    assert (chat.layout, chat.n_turns, chat.loss_chars) == ("prompt_completion", 2, 136_000_000)
+    assert chat.loss_sha256 == sha256(b"abc " * 34_000_000).hexdigest()
+
+
+def test_records_give_the_same_turns_without_a_variant(spark, monkeypatch):
+    odd = [None, 7, 1.5, True, {"b": [1], "a": "é"}, ["x", {"text": "y"}, {}, 3, None], "\ud83d"]
+    values = [
+        {"system": "S", **messages((text, text) for text in odd)},
+        {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt"}, None]},
+        *({"instruction": "Q", "input": text, "output": text} for text in odd),
+        *(None, "", "{cut", "[1]", messages([]), '{"prompt": 1, "prompt": 2, "completion": 3}'),
+    ]
+    expected = by_id(canonical_turns(records(spark, values)))
+    monkeypatch.setattr(chat_layouts, "_parsed", lambda text: F.lit(None).cast("variant"))
+    monkeypatch.setattr(chat_layouts, "_LARGE_RECORD_BYTES", 0)
+    assert by_id(canonical_turns(records(spark, values))) == expected
+
+
+def test_runs_are_short_and_read_back_like_the_whole_conversation(spark):
+    draw = random.Random(3)
+    choices = [1, None], [None, *range(9)], ["user", "assistant", None], ["é</turn>", "\\", None]
+    rows = [*(tuple(map(draw.choice, choices)) for _ in range(300)), (2, 0, "user", "Q")]
+    short, long = split_by_length(with_clashing_columns(table(spark, CONVERSATIONS, rows)), 500)
+    assert (short.count(), long.count()) == (1, 300)
+
+    runs, record = gather_runs(long, 500), F.to_json(F.struct("turns"))
+    assert runs.agg(F.max(F.size("turns"))).first()[0] <= 10
+    assert_same_rows(
+        read_back_runs(format_chats(runs.withColumn("record", record))),
+        read_back(format_chats(gather_turns(long).withColumn("record", record))),
+    )

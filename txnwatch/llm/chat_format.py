@@ -1,16 +1,30 @@
 """Chats as training text with a loss mask, in a template that can be read back exactly."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from txnwatch.functions.columns import record
 from txnwatch.llm.chat_layouts import LAYOUTS, Layouts, canonical_turns
-from txnwatch.llm.expressions import or_empty
+from txnwatch.llm.expressions import broadcast_if_short, or_empty
+from txnwatch.storage import materialize
+
+# A longer conversation is formatted in runs of about this size.
+RUN_BYTES = 1 << 20
+
+# About what a turn takes beside its role and text.
+_TURN_BYTES = 64
+
+_DIGESTS = {"plain": "turns_sha256", "masked": "loss_sha256"}
 
 
 @dataclass(frozen=True)
@@ -98,18 +112,51 @@ class ChatTemplate:
         return self.unescape(join_spans(formatted, spans.start, spans.end))
 
 
+def _turn_bytes() -> Column:
+    return F.octet_length(or_empty("role")) + F.octet_length(or_empty("text")) + _TURN_BYTES
+
+
+def _turns_in_order() -> Column:
+    role, text = (or_empty(name).alias(name) for name in ("role", "text"))
+    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
+    in_order = F.sort_array(F.collect_list(entry))
+    return F.transform(in_order, lambda turn: record(role=turn.role, text=turn.text)).alias("turns")
+
+
+def split_by_length(rows: DataFrame, run_bytes: int = RUN_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The rows of short conversations, for ``gather_turns``, and the rest, for ``gather_runs``."""
+    sizes = rows.groupBy("conv_id").agg(F.sum(_turn_bytes()).alias("bytes"))
+    long = materialize(sizes.where(F.col("bytes") > run_bytes).select("conv_id"))
+    turns, ids = rows.alias("turns"), broadcast_if_short(long).alias("long")
+    same = F.col("turns.conv_id").eqNullSafe(F.col("long.conv_id"))
+    return turns.join(ids, same, "left_anti"), turns.join(ids, same, "left_semi")
+
+
 def gather_turns(rows: DataFrame) -> DataFrame:
     """``(conv_id, turns)`` from a table with a row ``(conv_id, turn, role, text)`` per turn.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text,
-    and repeated rows are repeated turns. The rows without an id form one conversation. A
-    conversation becomes one training text, so it has to fit into one row.
+    and repeated rows are repeated turns. The rows without an id form one conversation. Each
+    conversation becomes one row; ``gather_runs`` is for those that are too long for that.
     """
-    role, text = (or_empty(name).alias(name) for name in ("role", "text"))
-    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
-    in_order = F.sort_array(F.collect_list(entry))
-    return rows.groupBy("conv_id").agg(
-        F.transform(in_order, lambda turn: record(role=turn.role, text=turn.text)).alias("turns")
+    return rows.groupBy("conv_id").agg(_turns_in_order())
+
+
+def gather_runs(rows: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """``(conv_id, run, turns)``: the turns of ``gather_turns``, cut into runs of rising number.
+
+    A run exceeds ``run_bytes`` by at most two turns. The first two turns stay together, so that a
+    single exchange is never cut. The runs of one conversation are spread over the tasks.
+    """
+    turns = rows.select("conv_id", "turn", *(or_empty(n).alias(n) for n in ("role", "text")))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    passed = F.sum(_turn_bytes()).over(in_order.rowsBetween(Window.unboundedPreceding, -2))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        turns.withColumn("run", F.floor(F.coalesce(passed, F.lit(0)) / run_bytes))
+        .repartition(tasks, "conv_id", "run")
+        .groupBy("conv_id", "run")
+        .agg(_turns_in_order())
     )
 
 
@@ -130,25 +177,68 @@ def format_chats(
     )
 
 
-def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and digests of what the ``formatted`` text and ``loss_spans`` of each chat hold.
-
-    They come from those two columns alone, so they show what a trainer would see.
-    """
+def _contents(chats: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
+    """The counts of ``read_back``, and the ``plain`` and ``masked`` bytes that it digests."""
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     return chats.select(
-        "conv_id",
+        *keys,
         "layout",
         template.parse(formatted).alias("turns"),
         template.masked_text(formatted, F.col("loss_spans")).alias("masked"),
         F.length(formatted).cast("long").alias("formatted_chars"),
     ).select(
-        "conv_id",
+        *keys,
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").cast("binary").alias("plain"),
         F.length("masked").cast("long").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
+        F.col("masked").cast("binary"),
         "formatted_chars",
         "layout",
     )
+
+
+def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Counts and digests of what the ``formatted`` text and ``loss_spans`` of each chat hold.
+
+    They come from those two columns alone, so they show what a trainer would see.
+    """
+    digests = {name: F.sha2(name, 256) for name in _DIGESTS}
+    return _contents(chats, template, "conv_id").withColumns(digests).withColumnsRenamed(_DIGESTS)
+
+
+def _joined(runs: Iterator[dict]) -> dict:
+    """The counts and digests of one conversation, taking in one run at a time."""
+    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    digests, layout = {name: sha256() for name in _DIGESTS}, None
+    for run in runs:
+        if run["layout"] is None:
+            return {}
+        layout = layout or run["layout"]
+        for name in counts:
+            counts[name] += run[name]
+        for name, digest in digests.items():
+            digest.update(run[name])
+    written = {_DIGESTS[name]: digest.hexdigest() for name, digest in digests.items()}
+    return {**counts, **written, "layout": layout}
+
+
+def read_back_runs(runs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``read_back`` for conversations that were formatted in runs, as if each were one text.
+
+    The layout is that of the first run. A conversation with a run that has none gets nulls.
+    """
+    schema = read_back(runs, template).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, own in groupby(rows, lambda row: row["conv_id"]):
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **_joined(own)}], arrow_schema)
+
+    return (
+        _contents(runs, template, "conv_id", "run")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "run")
+        .mapInArrow(digest, schema)
+    )

@@ -1,20 +1,26 @@
 """Conversion of JSON chat records in many layouts into canonical turns.
 
 A record's fingerprint is the hash of its nested field paths, such as ``$.messages[].role``. A
-layout is chosen once per distinct fingerprint, and declares how fields become turns.
+layout is chosen once per distinct fingerprint, and declares how fields become turns. A record
+that is too large for a Spark variant is read in Python, by the same declarations.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import evaluate_once, record
-from txnwatch.llm.expressions import or_empty
+from txnwatch.llm.expressions import decodable, or_empty
 from txnwatch.primitives.lanes import join_counted
 from txnwatch.storage import materialize
 
+# A variant holds 128 MiB, and can be several times the size of its JSON. Shorter records all fit.
+_LARGE_RECORD_BYTES = 16 << 20
+
 
 def _parsed(text: Column | str) -> Column:
     """A JSON text as a variant, or null. ``try_parse_json`` would refuse very long strings."""
@@ -26,6 +32,18 @@ def _get(value: Column, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, f"$.{path}" if path else "$", kind)
 
 
+def _find(value, path: str):
+    for name in path.split("."):
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
+
+
+def _text(value) -> str:
+    if value is None or isinstance(value, str):
+        return value or ""
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+
+
 @dataclass(frozen=True)
 class Turn:
     """One turn, whose text is the non-empty fields at ``paths`` with a blank line between them.
@@ -46,6 +64,11 @@ class Turn:
         turns = F.array(record(role=self.role, text=text))
         return F.filter(turns, lambda turn: turn.text != "") if self.optional else turns
 
+    def read(self, value) -> list[tuple[str, str]]:
+        """``turns`` for a record that Python has parsed."""
+        text = "\n\n".join(filter(None, (_text(_find(value, path)) for path in self.paths)))
+        return [(self.role, text)] if text or not self.optional else []
+
 
 @dataclass(frozen=True)
 class Messages:
@@ -77,6 +100,19 @@ class Messages:
         text = F.coalesce(parts, or_empty(_get(message, self.text)))
         return record(role=F.coalesce(*renamed, role), text=text)
 
+    def read(self, value) -> list[tuple[str, str]]:
+        """``turns`` for a record that Python has parsed."""
+
+        def said(part) -> str:
+            return part if isinstance(part, str) else _text(_find(part, "text"))
+
+        def turn(message) -> tuple[str, str]:
+            role, text = _text(_find(message, self.role)), _find(message, self.text)
+            text = "".join(map(said, text)) if isinstance(text, list) else _text(text)
+            return self.roles.get(role, role), text
+
+        return [turn(message) for message in _find(value, self.path) or ()]
+
 
 Layouts = Mapping[str, Sequence[Turn | Messages]]
 
@@ -123,14 +159,62 @@ def _required(parts: Sequence[Turn | Messages]) -> list[str]:
     return [path for part in parts for path in part.required]
 
 
-def _fingerprinted(records: DataFrame, column: str, layouts: Layouts) -> DataFrame:
-    """``(row, value, paths, fingerprint)``, with paths as deep as any layout looks."""
+def _depth(layouts: Layouts) -> int:
     needed = (path for parts in layouts.values() for path in _required(parts))
-    depth = max((path.count(".") + path.count("[]") for path in needed), default=1)
+    return max((path.count(".") + path.count("[]") for path in needed), default=1)
+
+
+def _read_large(text: Column, layouts: Layouts) -> Column:
+    """``(layout, turns)`` of a JSON record, found without a variant."""
+
+    def paths(value, path: str, depth: int) -> set[str]:
+        found = {path}
+        if depth and isinstance(value, dict):
+            for name, child in value.items():
+                found |= paths(child, f"{path}.{name}", depth - 1)
+        elif depth and isinstance(value, list):
+            for child in value:
+                found |= paths(child, f"{path}[]", depth - 1)
+        return found
+
+    def without_repeats(pairs: list[tuple]) -> dict:
+        if len(fields := dict(pairs)) < len(pairs):
+            raise ValueError("a key occurs twice")
+        return fields
+
+    def read(text: str) -> tuple | None:
+        try:
+            value = json.loads(text, object_pairs_hook=without_repeats)
+        except (ValueError, RecursionError):
+            return None
+        found = paths(value, "$", _depth(layouts))
+        for name, parts in layouts.items():
+            if found.issuperset(_required(parts)):
+                turns = (turn for part in parts for turn in part.read(value))
+                # Half a surrogate pair becomes "?", as in Spark.
+                return name, [tuple(s.encode(errors="replace") for s in turn) for turn in turns]
+        return None
+
+    @F.arrow_udf("layout string, turns array<struct<role: string, text: string>>")
+    def read_all(texts: pa.Array) -> pa.Array:
+        turns = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+        chats = [text and read(text) for text in texts.to_pylist()]
+        return pa.array(chats, pa.struct({"layout": pa.string(), "turns": turns}))
+
+    return read_all(decodable(text))
+
+
+def _fingerprinted(records: DataFrame, column: str, layouts: Layouts) -> DataFrame:
+    """``(row, value, paths, fingerprint)``, with paths as deep as any layout looks.
+
+    ``large`` is the text of a record that may have been too large to get a ``value``.
+    """
     row = F.struct(records.drop("layout", "turns")["*"]).alias("row")
-    paths = F.sort_array(_field_paths(F.col("value"), F.lit("$"), depth))
+    paths = F.sort_array(_field_paths(F.col("value"), F.lit("$"), _depth(layouts)))
+    large = F.when(F.octet_length(column) > _LARGE_RECORD_BYTES, F.col(column)).alias("large")
     return (
-        records.select(row, evaluate_once(_parsed(column)).alias("value"))
+        records.select(row, large, evaluate_once(_parsed(column)).alias("value"))
+        .withColumn("large", F.when(F.col("value").isNull(), F.col("large")))
         .withColumn("paths", evaluate_once(paths))
         .withColumn("fingerprint", F.xxhash64("paths"))
     )
@@ -158,15 +242,20 @@ def canonical_turns(
     """Add each JSON record's ``layout`` and its ``turns``, an array of ``(role, text)``.
 
     Null roles and texts become empty, and fields that the layout does not name are ignored. Both
-    columns are null for a record that is null, is not JSON, has a key twice, exceeds the 128 MiB
-    of a Spark variant or fits no layout. Every row is kept, repeats included, and columns of these
-    two names are replaced.
+    columns are null for a record that is null, is not JSON, has a key twice or fits no layout.
+    Every row is kept, repeats included, and columns of these two names are replaced.
     """
     catalog = materialize(layout_catalog(records, column, layouts).drop("paths"))
     converted = (
         F.when(F.col("layout") == name, F.concat(*(part.turns(F.col("value")) for part in parts)))
         for name, parts in layouts.items()
     )
-    return join_counted(_fingerprinted(records, column, layouts), catalog, "fingerprint").select(
-        "row.*", "layout", F.coalesce(*converted).alias("turns")
+    return (
+        join_counted(_fingerprinted(records, column, layouts), catalog, "fingerprint")
+        .withColumn("large", _read_large(F.col("large"), layouts))
+        .select(
+            "row.*",
+            F.coalesce("layout", "large.layout").alias("layout"),
+            F.coalesce(*converted, "large.turns").alias("turns"),
+        )
     )
