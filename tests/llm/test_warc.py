@@ -61,6 +61,15 @@ def test_files_are_sorted_rolled_listed_and_valid(spark, tmp_path):
         assert page_of[fields.get("WARC-Refers-To", fields["WARC-Record-ID"])] == page_id % 70
 
 
+def test_urls_with_a_long_common_start_are_sorted_across_shards(spark, tmp_path):
+    pages = [(n, f"http://host/{'a' * 3_000}/{n * 7 % 60:02d}", f"page {n}") for n in range(60)]
+    manifest = write_archive(table(spark, PAGES, pages), f"{tmp_path}/a", SMALL_FILES).collect()
+    assert {entry.shard for entry in manifest} == {0, 1, 2}
+    files = (members(tmp_path / "a" / entry.file)[1:] for entry in sorted(manifest))
+    written = [fields["WARC-Target-URI"] for records in files for fields, _ in records]
+    assert written == sorted(url for _, url, _ in pages)
+
+
 def test_the_bytes_do_not_depend_on_order_or_partitioning(spark, folder):
     inputs = table(spark, PAGES, CRAWL), table(spark, PAGES, CRAWL[::-1]).repartition(7)
     assert_same_rows(*(write_archive(inputs[n], f"{folder}/{n}", SMALL_FILES) for n in (0, 1)))

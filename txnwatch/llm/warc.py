@@ -26,8 +26,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _RFC_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
-# Ranges are cut at sampled keys, each a URL's start and a page id. These bound the sample.
-_KEY_CHARACTERS = 200
+# Ranges are cut at sampled keys, each a whole URL and a page id. These bound the sample.
 _SAMPLES_PER_SHARD = 32
 _MAX_SHARDS = 16_384
 
@@ -68,22 +67,26 @@ def _target_uri() -> Column:
 
 
 def _range_key() -> Column:
-    return record(uri=F.substring("uri", 1, _KEY_CHARACTERS), page_id=F.col("page_id"))
+    return record(uri=F.col("uri"), page_id=F.col("page_id"))
 
 
 def _range_cuts(index: DataFrame, settings: ArchiveSettings) -> list[dict]:
     """The keys at which the ranges after the first begin.
 
     Pages are sampled by their hash, in proportion to their size. Unlike the sample of
-    ``repartitionByRange``, this one is the same in every run.
+    ``repartitionByRange``, this one is the same in every run. URLs can be long, so only the cuts
+    are collected.
     """
     size = F.col("size") + _HEADER_BYTES
     total = max(index.agg(sum_or_zero(size)).first()[0], 1)
     shards = min(max(settings.min_shards, total // settings.shard_bytes + 1), _MAX_SHARDS)
     is_sampled = uniform("page_id", "uri") < size * (_SAMPLES_PER_SHARD * shards / total)
-    sample = index.where(is_sampled).select(_range_key().alias("key")).distinct().orderBy("key")
-    keys = [row.key.asDict() for row in sample.collect()]
-    return [keys[len(keys) * cut // shards] for cut in range(1, shards) if keys]
+    sample = index.where(is_sampled).select(_range_key().alias("key")).distinct()
+    sampled = sample.count()
+    places = [sampled * cut // shards for cut in range(1, shards) if sampled]
+    ranked = sample.withColumn("place", F.row_number().over(Window.orderBy("key")) - 1)
+    keys = {row.place: row.key for row in ranked.where(F.col("place").isin(places)).collect()}
+    return [keys[place].asDict() for place in places]
 
 
 def _shard(cuts: list[dict]) -> Column:
