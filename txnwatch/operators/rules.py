@@ -82,8 +82,13 @@ class WindowRule:
     looks_at: Column
     fires: Callable[[Totals], Column]
     risk: Callable[[Totals], Column]
-    # Over a block of panes: false only if no window in the block can fire.
-    could_fire: Callable[[Totals, WindowSpec], Column]
+    # Over a block of panes or single events: false only if no window in the block can fire.
+    # Without a window specification it is an aggregate, for rows that are grouped by block.
+    could_fire: Callable[[Totals, WindowSpec | None], Column]
+
+
+def _over(block: WindowSpec | None, aggregate: Column) -> Column:
+    return aggregate if block is None else aggregate.over(block)
 
 
 def rapid_fire(rules: Rules = DEFAULT_RULES) -> WindowRule:
@@ -94,7 +99,7 @@ def rapid_fire(rules: Rules = DEFAULT_RULES) -> WindowRule:
         looks_at=F.lit(True),
         fires=lambda window: window.count > limit,
         risk=lambda window: F.least(F.lit(MAX_RISK), window.count * float(points)),
-        could_fire=lambda pane, block: F.sum(pane.count).over(block) > limit,
+        could_fire=lambda pane, block: _over(block, F.sum(pane.count)) > limit,
     )
 
 
@@ -104,8 +109,8 @@ def drains(amount: Column, balance: Column, share: Column | float) -> Column:
 
 def drain_account(rules: Rules = DEFAULT_RULES) -> WindowRule:
     def could_fire(pane: Totals, block: WindowSpec) -> Column:
-        most_spent = F.sum(F.when(pane.amount > 0, pane.amount)).over(block)
-        least_owned = F.min(F.when(pane.balance > 0, pane.balance)).over(block)
+        most_spent = _over(block, F.sum(F.when(pane.amount > 0, pane.amount)))
+        least_owned = _over(block, F.min(F.when(pane.balance > 0, pane.balance)))
         return most_spent * _SUM_SLACK > least_owned * rules.drain_share
 
     return WindowRule(
@@ -130,7 +135,7 @@ def split_amount(rules: Rules = DEFAULT_RULES) -> WindowRule:
         looks_at=is_outflow() & (amount > 0) & (amount <= threshold),
         fires=lambda window: window.amount > threshold,
         risk=lambda window: _amount_risk(window.amount, rules),
-        could_fire=lambda pane, block: F.sum(pane.amount).over(block) * _SUM_SLACK > threshold,
+        could_fire=lambda pane, block: _over(block, F.sum(pane.amount)) * _SUM_SLACK > threshold,
     )
 
 

@@ -50,10 +50,12 @@ def _rule_alerts(
     rule: Callable[[DataFrame], DataFrame],
     pairs: bool = False,
     deliveries: Iterable[int] = (0,),
+    windows: Sequence[rules.WindowRule] = (),
 ) -> DataFrame:
     """Run a stateful rule into a new table, resuming after each delivery, and read the table."""
     spark = events.sparkSession
-    job, run = RuleStream(events, rule, new_folder(spark, "rule"), pairs), _new_run(spark)
+    job = RuleStream(events, rule, new_folder(spark, "rule"), pairs, windows=windows)
+    run = _new_run(spark)
     for _ in deliveries:
         job.start(run)
     return job.read()
@@ -133,7 +135,8 @@ def stream_type_pattern(
 
 def stream_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four rules in one query over a stream of events that are decoded already."""
-    return _rule_alerts(EVENTS.stream(spark, data_dir), rule_streams.all_alerts, pairs=True)
+    events, windows = EVENTS.stream(spark, data_dir), rules.window_rules()
+    return _rule_alerts(events, rule_streams.all_alerts, pairs=True, windows=windows)
 
 
 def stream_late_metrics(

@@ -1,16 +1,17 @@
 """The fraud detector: from the transaction topic to the alert table, alert topic and metrics."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnwatch.config import DEFAULT_DELAY_SECONDS, DEFAULT_RULES, Rules
 from txnwatch.operators.checked import Checked
 from txnwatch.operators.messages import decode_transactions
-from txnwatch.operators.rules import detected_now
+from txnwatch.operators.rules import WindowRule, detected_now, window_rules
 from txnwatch.operators.tracing import RULE_INPUTS
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sinks.quarantine import Quarantine
@@ -18,6 +19,7 @@ from txnwatch.sources.tables import file_stream
 from txnwatch.streaming.ordering import EventTimeOrder, Slicing
 from txnwatch.streaming.rules import all_alerts, minute_metrics, on_event_time
 from txnwatch.streaming.runtime import Run, Stages, append_to_files, fan_out
+from txnwatch.streaming.screening import WindowScreen
 from txnwatch.streaming.spread import HotAccounts
 
 # Progress is saved with every micro-batch, so this also bounds the work that a restart repeats.
@@ -33,7 +35,7 @@ class Detector:
 
     1. ``decode`` reads each message once and lands it as Parquet beside the checkpoint. Spark reads
        a source once per branch of a query, and the rules, metric and quarantine make seven.
-    2. ``order`` sorts all that has landed by event time, and marks the hot accounts.
+    2. ``order`` sorts all that has landed by event time, and marks hot accounts and quiet windows.
     3. ``detect`` takes the sorted rows slice by slice, and feeds the sinks.
     """
 
@@ -75,7 +77,10 @@ class Detector:
         landed = file_stream(spark).schema(self._decoded.rows.schema).parquet(f"{folder}/decoded")
         hot_accounts = HotAccounts(spark, f"{folder}/hot_accounts", self.rules, self.delay_seconds)
         late, delay = self.outputs.late_events, self.delay_seconds
-        return EventTimeOrder(landed, f"{folder}/ordered", late, self.slicing, hot_accounts, delay)
+        screen = WindowScreen(window_rules(self.rules), F.col("reason").isNull())
+        return EventTimeOrder(
+            landed, f"{folder}/ordered", late, self.slicing, hot_accounts, delay, screen
+        )
 
     def _decode(self, run: Run) -> StreamingQuery:
         return append_to_files(self._decoded.rows, f"{self.checkpoint}/decoded", run)
@@ -99,7 +104,8 @@ class RuleStream:
     """Stateful rules over decoded events, ordered and sliced as in the detector, into a folder.
 
     ``rule`` is a function of ``streaming.rules``. ``pairs`` says whether it includes the pair rule,
-    whose hot accounts are then spread.
+    whose hot accounts are then spread. ``windows`` lists window rules that it includes, with the
+    same thresholds; their quiet windows then take no state.
     """
 
     def __init__(
@@ -109,11 +115,15 @@ class RuleStream:
         folder: str,
         pairs: bool = True,
         slicing: Slicing = Slicing(),
+        windows: Sequence[WindowRule] = (),
     ):
         hot_accounts = HotAccounts(events.sparkSession, f"{folder}/hot_accounts") if pairs else None
         inputs = events.select("transaction_id", *(n for n in RULE_INPUTS if n in events.columns))
         late = Quarantine(events.sparkSession, f"{folder}/late_events")
-        self._ordered = EventTimeOrder(inputs, f"{folder}/ordered", late, slicing, hot_accounts)
+        screen = WindowScreen(windows, F.lit(True)) if windows else None
+        self._ordered = EventTimeOrder(
+            inputs, f"{folder}/ordered", late, slicing, hot_accounts, screen=screen
+        )
         self._alerts, self._path = rule(on_event_time(self._ordered.stream())), f"{folder}/alerts"
 
     def start(self, run: Run) -> Stages:

@@ -8,6 +8,7 @@ late. Sorted first, it can be cut anywhere: state follows the slice, and no row
 import json
 import re
 import time
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,8 +24,11 @@ from txnwatch.sinks.quarantine import Quarantine
 from txnwatch.sinks.versions import Versions
 from txnwatch.sources.tables import stream_parquet
 from txnwatch.streaming.runtime import Run, for_each_batch
+from txnwatch.streaming.screening import Edges, WindowScreen
 from txnwatch.streaming.spread import SPREAD, HotAccounts
 
+_BEFORE_ALL_MS = -(1 << 62)
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -41,6 +45,7 @@ class EventTimeOrder:
     A row that is ``delay_seconds`` or more behind an earlier delivery may find its windows closed.
     It is handed on all the same, and a copy goes to ``late_events``, to show which days need a
     backfill. With ``hot_accounts``, the rows also get the ``spread`` that the pair rule needs.
+    With ``screen``, they get the list of their windows that need state.
     """
 
     rows: DataFrame
@@ -49,6 +54,7 @@ class EventTimeOrder:
     slicing: Slicing = Slicing()
     hot_accounts: HotAccounts | None = None
     delay_seconds: int = DEFAULT_DELAY_SECONDS
+    screen: WindowScreen | None = None
 
     def start(self, run: Run) -> StreamingQuery:
         deliveries = Versions(self.rows.sparkSession, self.folder)
@@ -61,7 +67,8 @@ class EventTimeOrder:
 
     def stream(self) -> DataFrame:
         spark = self.rows.sparkSession
-        schema = StructType([*self.rows.schema, StructField("spread", SPREAD)])
+        windows = self.screen.fields if self.screen else []
+        schema = StructType([*self.rows.schema, StructField("spread", SPREAD), *windows])
         folder = storage.make_folder(spark, self.folder)
         return stream_parquet(spark, folder, schema, self.slicing.bytes_per_core)
 
@@ -70,7 +77,8 @@ class EventTimeOrder:
         before = json.loads(storage.read_text(spark, f"{earlier[-1]}/_latest")) if earlier else None
         is_late = ms + self.delay_seconds * SECOND_MS <= F.lit(before)
         latest = F.greatest(F.max(ms), F.lit(before))
-        latest_ms, any_late = batch.agg(latest, F.some(is_late)).first()
+        latest_event = F.max(F.when(self.screen.is_event, ms) if self.screen else ms)
+        latest_ms, event_ms, any_late = batch.agg(latest, latest_event, F.some(is_late)).first()
         if any_late:
             self.late_events.add(batch.where(is_late), load_id)
 
@@ -78,11 +86,24 @@ class EventTimeOrder:
         order = ["event_time", F.xxhash64(*batch.columns)]
         if self.hot_accounts and latest_ms is not None:
             batch = self.hot_accounts.mark(batch, latest_ms, load_id)
-        writer = batch.orderBy(order).write.option("maxRecordsPerFile", self.slicing.rows_per_file)
-        writer.parquet(folder)
+        edges = self._edges(earlier, before, event_ms)
+        with self.screen.marked(batch, edges) if self.screen else nullcontext(batch) as marked:
+            writer = marked.orderBy(order).write
+            writer.option("maxRecordsPerFile", self.slicing.rows_per_file).parquet(folder)
         storage.write_text(spark, f"{folder}/_latest", json.dumps(latest_ms))
+        storage.write_text(spark, f"{folder}/_closed", json.dumps(edges.closed_ms))
         _date_in_order(spark, folder)
 
+    def _edges(self, earlier: list[str], seen_ms: int | None, event_ms: int | None) -> Edges:
+        """Where a delivery whose latest event is at ``event_ms`` borders on the others."""
+        spark, closed_before_ms = self.rows.sparkSession, _BEFORE_ALL_MS
+        if earlier and storage.exists(spark, note := f"{earlier[-1]}/_closed"):
+            closed_before_ms = json.loads(storage.read_text(spark, note))
+        closed_ms = closed_before_ms
+        if event_ms is not None:
+            closed_ms = max(closed_ms, event_ms - self.delay_seconds * SECOND_MS)
+        return Edges(_BEFORE_ALL_MS if seen_ms is None else seen_ms, closed_before_ms, closed_ms)
+
 
 def _date_in_order(spark: SparkSession, folder: str) -> None:
     """Date sorted files a millisecond apart, because a file stream takes the oldest first."""

@@ -14,6 +14,7 @@ from txnwatch.functions.times import DAY_MS, MINUTE_MS, from_millis, to_millis
 from txnwatch.operators import rules as batch_rules
 from txnwatch.operators.metrics import as_metric_rows, metric_measures
 from txnwatch.operators.rules import Totals, WindowRule
+from txnwatch.streaming.screening import windows_column
 from txnwatch.streaming.spread import SPREAD, stripes
 
 # Spark's watermark starts at 1970 and would count all earlier events as late. So it runs on a
@@ -44,10 +45,17 @@ def _window_start_ms() -> Column:
 
 
 def window_alerts(events: DataFrame, rule: WindowRule) -> DataFrame:
-    """The alerts of a window rule. Spark sums each task's rows before they reach the state."""
+    """The alerts of a window rule. Spark sums each task's rows before they reach the state.
+
+    Events that a ``WindowScreen`` has marked enter only the windows that it lists.
+    """
+    listed = windows_column(rule)
+    starts = F.col(listed) if listed in events.columns else F.lit(None).cast("array<long>")
     fired = (
-        events.where(rule.looks_at)
-        .groupBy("name_orig", _windows(rule.hop))
+        events.where(rule.looks_at & (starts.isNull() | (F.size(starts) > 0)))
+        .withColumn("window", _windows(rule.hop))
+        .where(starts.isNull() | F.array_contains(starts, _window_start_ms()))
+        .groupBy("name_orig", "window")
         .agg(*batch_rules.event_totals(), *batch_rules.window_labels())
         .where(rule.fires(Totals.named()))
     )

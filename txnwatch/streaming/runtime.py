@@ -22,6 +22,16 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By itself Spark keeps the state changes of 100 micro-batches, and shuffle files until it collects
+# garbage, so both would pile up over a backlog. A restart needs only the last micro-batch.
+_DISK_DEFAULTS = {
+    "spark.sql.streaming.minBatchesToRetain": "2",
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": "4",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "15s",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 # On a local disk the standard file manager starts shell processes for every file that it saves.
 _LOCAL_FILE_MANAGER = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -102,7 +112,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(run.every_seconds * 1000)} milliseconds")
-    defaults = dict(_STATE_DEFAULTS)
+    defaults = _STATE_DEFAULTS | _DISK_DEFAULTS
     if is_single_machine(spark):
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_FILE_MANAGER
     overrides = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
