@@ -37,6 +37,9 @@ _LOCAL_FILE_MANAGER = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
+# A stream may start before its executors have registered, and then keeps its partitions for good.
+_LEAST_CLUSTER_CORES = 8
+
 # Takes the rows of a micro-batch and its load id, which a repeat of that micro-batch keeps.
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -101,10 +104,16 @@ class Stages:
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """They are never coalesced, so on one machine more of them than cores only adds overhead."""
+    """One per core, as the size of a micro-batch also goes by the cores.
+
+    They are never coalesced, and every stateful task reports a metric for each partition of each
+    state store. So what a micro-batch sends back grows with the square of their number.
+    """
+    cores = spark.sparkContext.defaultParallelism
     if is_single_machine(spark):
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cores
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(cores, _LEAST_CLUSTER_CORES), most)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
