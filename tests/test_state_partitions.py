@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_tables
-from tests.rows import cash_out, column, message, transfer
+from tests.rows import at, cash_out, column, message, transfer
 from txnwatch.plans import streams
 from txnwatch.streaming.runtime import state_partitions
 
@@ -39,3 +39,10 @@ def test_state_has_no_more_partitions_than_a_shuffle(cluster):
 def test_the_detector_keeps_few_state_partitions(cluster, pair_dir):
     assert column(streams.detect_fraud(cluster, pair_dir), "rule_triggered") == ["TYPE_PATTERN"]
     assert saved_partitions(pair_dir) == 8
+
+
+def test_a_resumed_detector_keeps_few_state_partitions(cluster, pair_dir):
+    totals = streams.detect_fraud_restart(cluster, pair_dir, stop_at=at(1))
+    assert column(totals, "sink") == ["alert_table", "alert_topic"]
+    assert column(totals, "row_count") == [1, 1]
+    assert saved_partitions(pair_dir) == 8
