@@ -46,3 +46,9 @@ def test_a_resumed_detector_keeps_few_state_partitions(cluster, pair_dir):
     assert column(totals, "sink") == ["alert_table", "alert_topic"]
     assert column(totals, "row_count") == [1, 1]
     assert saved_partitions(pair_dir) == 8
+
+
+def test_the_live_detector_keeps_few_state_partitions(cluster, pair_dir):
+    alerts = streams.detect_fraud_live(cluster, pair_dir)
+    assert column(alerts, "rule_triggered") == ["TYPE_PATTERN"]
+    assert saved_partitions(pair_dir) == 8
