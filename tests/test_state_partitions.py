@@ -52,3 +52,9 @@ def test_the_live_detector_keeps_few_state_partitions(cluster, pair_dir):
     alerts = streams.detect_fraud_live(cluster, pair_dir)
     assert column(alerts, "rule_triggered") == ["TYPE_PATTERN"]
     assert saved_partitions(pair_dir) == 8
+
+
+def test_the_pair_rule_keeps_few_state_partitions(cluster, pair_dir):
+    alerts = streams.stream_type_pattern(cluster, pair_dir, stop_at=at(1))
+    assert column(alerts, "account_dest") == ["mule"]
+    assert saved_partitions(pair_dir) == 8
