@@ -123,6 +123,15 @@ def test_trailing_spans_exclude_their_start(points, short, long):
     assert_same_rows(scans.trailing(table, ["key"], spans), expected)
 
 
+def test_more_trailing_points_make_more_tasks_and_not_larger_ones(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    table = session.range(900_000).selectExpr("id % 1000 AS key", "id AS ms", "1 AS value")
+    scanned = scans.trailing(table, ["key"], [(60_000, {"sum": scans.total("value")})])
+    sizes = [size for _, size in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900_000 and max(sizes) < 220_000
+
+
 def test_sessions_continue_through_blocks_and_split_where_spans_only_touch(spark):
     starts = [*range(0, 1000), 1001, *range(2000, 2010, 2)]
     spans = [("a", start, start + 2, 1) for start in starts]

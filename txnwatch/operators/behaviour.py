@@ -52,7 +52,7 @@ def trailing_velocity(
         (count_span // millisecond, {"recent_count": total("count")}),
         (outflow_span // millisecond, outflows),
     ]
-    instants = trailing(instants, sender, spans)
+    instants = trailing(instants, sender, spans, most_points=events.count())
     return join_back(transactions, instants, [*sender, "ms"]).select(
         "transaction_id",
         "name_orig",

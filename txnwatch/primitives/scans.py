@@ -1,5 +1,6 @@
 """Running and sliding aggregates per key that never put a whole key into one task."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -11,6 +12,10 @@ from txnwatch.storage import checkpoint
 
 _SPANS_PER_BLOCK = 12
 
+# A task holds its points in three sorts per span at once, which takes many times their shuffled
+# size. Spark goes by that size alone when it merges partitions.
+_POINTS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -170,12 +175,16 @@ def _add_trailing(
 
 
 def trailing(
-    points: DataFrame, keys: Sequence[str], spans: Sequence[tuple[int, Mapping[str, Fold]]]
+    points: DataFrame,
+    keys: Sequence[str],
+    spans: Sequence[tuple[int, Mapping[str, Fold]]],
+    most_points: int | None = None,
 ) -> DataFrame:
     """For each ``(span_ms, folds)``, add the folds over ``(ms - span_ms, ms]`` to each point.
 
     ``points`` has one row per key and millisecond ``ms``, and is shuffled once. Each point
-    also gets the ``previous_ms`` of its key, however long ago.
+    also gets the ``previous_ms`` of its key, however long ago. The number of tasks follows the
+    number of points, which are counted unless ``most_points`` bounds it.
 
     A sliding window frame would add up its whole content again for every row. Instead, time is
     cut into cells as long as the span, so that each range is the end of one cell and the start of
@@ -183,7 +192,9 @@ def trailing(
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy("ms")
     blocks = _with_lead_up(points, keys, max(span_ms for span_ms, _ in spans))
-    blocks = blocks.repartition(*keys, "_block")
+    tasks = math.ceil((points.count() if most_points is None else most_points) / _POINTS_PER_TASK)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks.repartition(max(tasks, cores), *keys, "_block")
     for span_ms, folds in spans:
         blocks = _add_trailing(blocks, [*keys, "_block"], span_ms, folds)
     blocks = blocks.withColumn("previous_ms", F.lag("ms").over(in_block))
