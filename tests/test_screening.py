@@ -38,6 +38,10 @@ def test_quiet_senders_leave_no_state_of_any_rule_on_disk(spark, folder):
     assert 0 < state_bytes_for_one_burst(spark, folder, streams.stream_all_alerts) < 200_000
 
 
+def test_quiet_senders_cost_the_rapid_fire_stream_no_state(spark, folder):
+    assert 0 < state_bytes_for_one_burst(spark, folder, streams.stream_rapid_fire) < 200_000
+
+
 def test_windows_across_blocks_and_deliveries_keep_all_their_events(spark, folder):
     draw = random.Random(5)
     outflows = [

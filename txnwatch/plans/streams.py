@@ -61,6 +61,10 @@ def _rule_alerts(
     return job.read()
 
 
+def _window_alerts(events: DataFrame, rule: rules.WindowRule) -> DataFrame:
+    return _rule_alerts(events, partial(rule_streams.window_alerts, rule=rule), windows=[rule])
+
+
 def _new_detector(messages: DataFrame) -> Detector:
     spark = messages.sparkSession
     return Detector(messages, new_outputs(spark), _new_run(spark).checkpoint)
@@ -113,14 +117,12 @@ def stream_high_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rapid_fire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on bursts of transactions as each sliding minute closes."""
-    rule = partial(rule_streams.window_alerts, rule=rules.rapid_fire())
-    return _rule_alerts(EVENTS.stream(spark, data_dir), rule)
+    return _window_alerts(EVENTS.stream(spark, data_dir), rules.rapid_fire())
 
 
 def stream_drain_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on drained accounts as each sliding ten minutes close."""
-    rule = partial(rule_streams.window_alerts, rule=rules.drain_account())
-    return _rule_alerts(EVENTS.stream(spark, data_dir), rule)
+    return _window_alerts(EVENTS.stream(spark, data_dir), rules.drain_account())
 
 
 def stream_type_pattern(
