@@ -7,10 +7,11 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tests.awkward_data import write_tables
-from tests.compare import assert_same_rows
-from tests.rows import Inbox, cash_out, column, event, frame, message
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import Inbox, at, cash_out, column, event, frame, message
 from txnwatch.operators import rules as batch_rules
 from txnwatch.plans import streams
+from txnwatch.plans.streams_sql import DETECT_FRAUD_RESTART_SQL
 from txnwatch.schemas import MESSAGE
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sinks.quarantine import Quarantine
@@ -86,3 +87,30 @@ def test_a_rejected_message_closes_no_window(spark, folder):
         inbox.deliver([message(event("A", 0)), message(event("A", 1)), last])
         Detector(inbox.stream, outputs, f"{folder}/checkpoint").run_available()
     assert column(outputs.alert_table.read(), "rule_triggered") == ["RAPID_FIRE"] * 6
+
+
+def test_a_resumed_detector_puts_no_quiet_window_into_state(spark, folder):
+    inbox, outputs = Inbox(spark, folder, MESSAGE), Outputs.in_folder(spark, f"{folder}/out")
+    detector = Detector(inbox.stream, outputs, f"{folder}/checkpoint")
+    quiet, half_burst = [event(f"A{n}", n) for n in range(4000)], [event("burst", 1999)] * 2
+    too_late, states = [event("A500", 500)] * 4, []
+    for rows in ([*quiet[:2000], *half_burst], [*too_late, *half_burst, *quiet[2000:]]):
+        inbox.deliver([*map(message, rows)])
+        for progress in detector.run_available().queries["detect"].recentProgress:
+            states += progress["stateOperators"]
+    assert column(outputs.alert_table.read(), "account_orig") == ["burst"] * 6
+    assert sum(state["numRowsUpdated"] for state in states) < len(quiet)
+
+
+def test_a_resumed_detector_keeps_the_windows_of_odd_and_repeated_events(spark, folder):
+    events = [
+        cash_out(sender, seconds, amount, old_balance_orig=100.0)
+        for sender in (None, "", "A")
+        for seconds in (None, 0, 5999, 6001, 12_000)
+        for amount in (None, 45.0)
+    ]
+    messages = [*map(message, [*events, *events, event("clock", 20_000)]), {"payload": ""}, {}]
+    data_dir = write_tables(folder, {"txn_messages": messages})
+    totals = streams.detect_fraud_restart(spark, data_dir, stop_at=at(6000))
+    assert_matches_sql(totals, DETECT_FRAUD_RESTART_SQL, data_dir)
+    assert {"RAPID_FIRE", "DRAIN_ACCOUNT"} <= set(column(totals, "label"))

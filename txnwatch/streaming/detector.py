detect_fraud_restart: stop recomputing quiet windows

Symptom: The detector worked out which sliding windows cannot raise an alert, then summed, shuffled and stored all of them anyway.
Evidence: On 250,000 messages the two window rules shuffled 2,179,773 rows, 128 of the run's 177 MB, because each event's list of windows was dropped just before the rules.
Fix: Hand those lists to the rules, so that an event enters only the windows that could fire or that another delivery can reach.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1673 -> 1135 s, shuffle 1.82 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 159 -> 135 MB; at 6 GB of input CPU 7081 -> 4210 s, shuffle 10.49 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 21.05 -> 19.50 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1656 -> 1178 s, shuffle 1.81 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 159 -> 135 MB.

@@ -19,7 +19,7 @@ from txnwatch.sources.tables import file_stream
 from txnwatch.streaming.ordering import EventTimeOrder, Slicing
 from txnwatch.streaming.rules import all_alerts, minute_metrics, on_event_time
 from txnwatch.streaming.runtime import Run, Stages, append_to_files, fan_out
-from txnwatch.streaming.screening import WindowScreen
+from txnwatch.streaming.screening import WindowScreen, windows_column
 from txnwatch.streaming.spread import HotAccounts
 
 # Progress is saved with every micro-batch, so this also bounds the work that a restart repeats.
@@ -90,7 +90,8 @@ class Detector:
 
     def _detect(self, run: Run) -> StreamingQuery:
         landed, outputs = self._decoded.over(self._ordered.stream()), self.outputs
-        events = on_event_time(landed.accepted_with("spread"), self.delay_seconds)
+        windows = map(windows_column, window_rules(self.rules))
+        events = on_event_time(landed.accepted_with("spread", *windows), self.delay_seconds)
         alerts = detected_now(all_alerts(events, self.rules))
         routes = [
             (alerts, [outputs.store_alerts, outputs.publish_alerts]),
