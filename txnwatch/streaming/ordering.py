detect_fraud: find times and hot accounts in one scan

Symptom: Before sorting a delivery, the detector scanned it once for its latest time and late rows, and again for its hot accounts.
Evidence: On 250,000 messages, six stages of the ordering step each read all 250,000 rows, and the first of them only returned three values.
Fix: Take those values as an observation on the scan that counts hot accounts. A delivery with no account to count still gets the plain aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1411 -> 1145 s, shuffle 1.81 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.77 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 159 -> 136 MB; at 6 GB of input CPU 7020 -> 4020 s, shuffle 10.49 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 18.56 -> 17.03 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1432 -> 961 s, shuffle 1.81 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 159 -> 135 MB.

@@ -8,11 +8,12 @@ late. Sorted first, it can be cut anywhere: state follows the slice, and no row
 import json
 import re
 import time
-from contextlib import nullcontext
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
@@ -25,7 +26,7 @@ from txnwatch.sinks.versions import Versions
 from txnwatch.sources.tables import stream_parquet
 from txnwatch.streaming.runtime import Run, for_each_batch
 from txnwatch.streaming.screening import Edges, WindowScreen
-from txnwatch.streaming.spread import SPREAD, HotAccounts
+from txnwatch.streaming.spread import SPREAD, HotAccounts, StripeCounts
 
 _BEFORE_ALL_MS = -(1 << 62)
 
@@ -76,16 +77,20 @@ class EventTimeOrder:
         spark, ms = batch.sparkSession, to_millis("event_time")
         before = json.loads(storage.read_text(spark, f"{earlier[-1]}/_latest")) if earlier else None
         is_late = ms + self.delay_seconds * SECOND_MS <= F.lit(before)
-        latest = F.greatest(F.max(ms), F.lit(before))
-        latest_event = F.max(F.when(self.screen.is_event, ms) if self.screen else ms)
-        latest_ms, event_ms, any_late = batch.agg(latest, latest_event, F.some(is_late)).first()
-        if any_late:
+        times, stripes = self._size_up(
+            batch,
+            F.greatest(F.max(ms), F.lit(before)).alias("latest_ms"),
+            F.max(F.when(self.screen.is_event, ms) if self.screen else ms).alias("event_ms"),
+            F.some(is_late).alias("any_late"),
+        )
+        latest_ms, event_ms = times["latest_ms"], times["event_ms"]
+        if times["any_late"]:
             self.late_events.add(batch.where(is_late), load_id)
 
         # The hash lets the rows of one crowded instant go to several tasks.
         order = ["event_time", F.xxhash64(*batch.columns)]
         if self.hot_accounts and latest_ms is not None:
-            batch = self.hot_accounts.mark(batch, latest_ms, load_id)
+            batch = self.hot_accounts.mark(batch, latest_ms, load_id, stripes)
         edges = self._edges(earlier, before, event_ms)
         with self.screen.marked(batch, edges) if self.screen else nullcontext(batch) as marked:
             writer = marked.orderBy(order).write
@@ -94,6 +99,17 @@ class EventTimeOrder:
         storage.write_text(spark, f"{folder}/_closed", json.dumps(edges.closed_ms))
         _date_in_order(spark, folder)
 
+    def _size_up(self, batch: DataFrame, *aggregates: Column) -> tuple[dict, StripeCounts]:
+        """Aggregates over a delivery and the stripes of its hot accounts, from the same pass."""
+        observed, stripes = {}, {}
+        if self.hot_accounts:
+            observation = Observation()
+            stripes = self.hot_accounts.count_stripes(batch.observe(observation, *aggregates))
+            # With no account to count, Spark drops the empty stage and has no values to hand out.
+            with suppress(Py4JJavaError):
+                observed = observation.get
+        return observed or batch.agg(*aggregates).first().asDict(), stripes
+
     def _edges(self, earlier: list[str], seen_ms: int | None, event_ms: int | None) -> Edges:
         """Where a delivery whose latest event is at ``event_ms`` borders on the others."""
         spark, closed_before_ms = self.rows.sparkSession, _BEFORE_ALL_MS

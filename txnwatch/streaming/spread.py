@@ -34,6 +34,9 @@ _LEAST_ROWS_PER_STRIPE = 20
 
 _NOTHING_SETTLED = {"until_ms": -(1 << 62), "accounts": {}}
 
+# For each hot account, its number of stripes as receiver and as sender.
+StripeCounts = dict[str, dict[str, int]]
+
 
 class HotAccounts:
     """Learns the hot accounts from the stream itself, and remembers its decisions in a folder."""
@@ -49,14 +52,30 @@ class HotAccounts:
         self._cell_ms = rules.cash_out_ms + 1
         self._memory_ms = 2 * self._cell_ms + delay_seconds * SECOND_MS + HOUR_MS
 
-    def mark(self, events: DataFrame, latest_ms: int, load_id: str) -> DataFrame:
-        """Add ``spread`` to a micro-batch of events up to ``latest_ms``. Repeats get the same."""
+    def count_stripes(self, events: DataFrame) -> StripeCounts:
+        """Stripes in proportion to each hot account's share. Reads all of the events once."""
+        partitions, stripes = state_partitions(self._spark), defaultdict(dict)
+        legs = events.where(is_outflow()).select(_pair_accounts())
+        for role, account, rows, role_rows in heavy_accounts(legs, _LEAST_SHARE).collect():
+            in_proportion = math.ceil(2 * partitions * rows / role_rows)
+            if (needed := min(in_proportion, rows // _LEAST_ROWS_PER_STRIPE, _MOST_STRIPES)) > 1:
+                stripes[account][role] = needed
+        return stripes
+
+    def mark(
+        self, events: DataFrame, latest_ms: int, load_id: str, counts: StripeCounts | None = None
+    ) -> DataFrame:
+        """Add ``spread`` to a micro-batch of events up to ``latest_ms``. Repeats get the same.
+
+        ``counts`` saves a pass where the caller has run ``count_stripes`` on the events already.
+        """
         folders = self._versions.folders()
         settled = self._read(folders[-1]) if folders else _NOTHING_SETTLED
         # A transfer also waits in the cell after its own.
         until_ms = (latest_ms // self._cell_ms + 2) * self._cell_ms
         if until_ms > settled["until_ms"]:
-            text = json.dumps(self._extended(settled, events, until_ms))
+            counts = self.count_stripes(events) if counts is None else counts
+            text = json.dumps(self._extended(settled, counts, until_ms))
             folder = self._versions.publish(
                 lambda new: write_text(self._spark, f"{new}/spread.json", text), load_id
             )
@@ -67,15 +86,8 @@ class HotAccounts:
     def _read(self, folder: str) -> dict:
         return json.loads(read_text(self._spark, f"{folder}/spread.json"))
 
-    def _extended(self, settled: dict, events: DataFrame, until_ms: int) -> dict:
-        """Stripe the new cells in proportion to the events, and forget cells long closed."""
-        partitions, stripes = state_partitions(self._spark), defaultdict(dict)
-        legs = events.where(is_outflow()).select(_pair_accounts())
-        for role, account, rows, role_rows in heavy_accounts(legs, _LEAST_SHARE).collect():
-            in_proportion = math.ceil(2 * partitions * rows / role_rows)
-            if (needed := min(in_proportion, rows // _LEAST_ROWS_PER_STRIPE, _MOST_STRIPES)) > 1:
-                stripes[account][role] = needed
-
+    def _extended(self, settled: dict, stripes: StripeCounts, until_ms: int) -> dict:
+        """Stripe the new cells, and forget cells long closed."""
         accounts, new_cells = defaultdict(list), {"from_ms": settled["until_ms"], "to_ms": until_ms}
         for account, ranges in settled["accounts"].items():
             for cells in ranges:
