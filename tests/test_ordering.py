@@ -1,11 +1,19 @@
 """How often a delivery is read, and what is handed on. All events and messages are made up."""
 
+from pathlib import Path
+
+from tests.awkward_data import write_tables
+from tests.compare import assert_matches_sql
 from tests.rows import Inbox, at, cash_out, column, event, message, transfer
+from txnwatch.operators.transactions import is_outflow
+from txnwatch.plans.streams import stream_type_pattern
+from txnwatch.plans.streams_sql import STREAM_TYPE_PATTERN_SQL
 from txnwatch.schemas import MESSAGE
 from txnwatch.sinks.outputs import Outputs
 from txnwatch.sinks.quarantine import Quarantine
-from txnwatch.streaming.detector import Detector
+from txnwatch.streaming.detector import Detector, RuleStream
 from txnwatch.streaming.ordering import EventTimeOrder
+from txnwatch.streaming.rules import type_pattern_alerts
 from txnwatch.streaming.runtime import Run, Stages
 from txnwatch.streaming.spread import HotAccounts
 
@@ -38,3 +46,43 @@ def test_late_events_are_found_with_and_without_accounts_to_count(spark, folder)
         inbox.deliver(rows)
         ordered.start(Run(f"{folder}/checkpoint")).awaitTermination()
     assert column(late.read(inbox.stream.schema), "event_time") == [at(95), at(95), at(195)]
+
+
+def test_the_pair_stream_sorts_only_outflows_and_each_latest_event(spark, folder):
+    outflows = [
+        row
+        for account in (None, "", "mule")
+        for row in (
+            transfer(None, account, 40),
+            transfer("A", account, None),
+            cash_out(account, 60),
+            cash_out(account, 61, None),
+        )
+    ] * 2
+    others = [event("mule", n, txn_type="PAYMENT" if n % 2 else None) for n in range(100)]
+    data_dir = write_tables(folder, {"txn_events": [*outflows, *others]})
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/ordered"))
+    alerts = stream_type_pattern(spark, data_dir, stop_at=at(50))
+    assert_matches_sql(alerts, STREAM_TYPE_PATTERN_SQL, data_dir)
+    assert column(alerts, "account_dest") == [""] * 4 + ["mule"] * 4
+
+    (ordered,) = set(shared.glob("*/ordered")) - earlier
+    handed_on = spark.read.option("recursiveFileLookup", True).parquet(str(ordered))
+    assert handed_on.count() == len(outflows) + 2
+
+
+def test_events_that_cannot_pair_still_advance_time_and_are_reported_late(spark, folder):
+    inbox = Inbox(spark, folder)
+    job = RuleStream(inbox.stream, type_pattern_alerts, folder, looks_at=is_outflow())
+    late = [transfer("A", "late", 10), cash_out("late", 11), event("shopper", 12)]
+    for rows in (
+        [event("no time", None)],
+        [transfer("A", "mule", 0), transfer("B", "mule", 900), event("clock", 1000)],
+        [*late, cash_out("mule", 990), cash_out("mule", 999)],
+    ):
+        inbox.deliver(rows)
+        job.start(Run(f"{folder}/checkpoint"))
+    assert column(job.read(), "event_time") == [at(999)]
+    reported = spark.read.parquet(f"{folder}/late_events")
+    assert column(reported, "event_time") == [at(10), at(11), at(12), at(990)]

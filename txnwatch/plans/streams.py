stream_type_pattern: sort only events that can pair

Symptom: Events of every type were sorted, stored and read by both sides of the join, though only transfers and cash-outs can match.
Evidence: On 1,000,000 events, all of them went through the sort's shuffle (80 MB) and the join read 2,000,000 rows. Only 40% were transfers or cash-outs.
Fix: Filter before the sort. Each delivery's latest event is kept whatever its type, so time advances as before, and late events of every type are still recorded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 850 -> 786 s, shuffle 1.20 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.77 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3642 -> 2913 s, shuffle 7.18 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 25.34 -> 17.00 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 986 -> 755 s, shuffle 1.18 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.72 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.times import time_literal
@@ -13,6 +13,7 @@ from txnwatch.jobs.training import train_model
 from txnwatch.operators import rules, watchlist
 from txnwatch.operators.messages import decoded_event_time
 from txnwatch.operators.tracing import PAIR_INPUTS
+from txnwatch.operators.transactions import is_outflow
 from txnwatch.plans.common import new_outputs, new_quarantine
 from txnwatch.schemas import ALERT_COLUMNS, METRIC_COLUMNS
 from txnwatch.sources.replay import Replay
@@ -51,10 +52,11 @@ def _rule_alerts(
     pairs: bool = False,
     deliveries: Iterable[int] = (0,),
     windows: Sequence[rules.WindowRule] = (),
+    looks_at: Column | None = None,
 ) -> DataFrame:
     """Run a stateful rule into a new table, resuming after each delivery, and read the table."""
-    spark = events.sparkSession
-    job = RuleStream(events, rule, new_folder(spark, "rule"), pairs, windows=windows)
+    spark, folder = events.sparkSession, new_folder(events.sparkSession, "rule")
+    job = RuleStream(events, rule, folder, pairs, windows=windows, looks_at=looks_at)
     run = _new_run(spark)
     for _ in deliveries:
         job.start(run)
@@ -132,7 +134,7 @@ def stream_type_pattern(
     events = EVENTS.read(spark, data_dir).select("transaction_id", *PAIR_INPUTS)
     replay = Replay.split(events, F.col("event_time") < time_literal(stop_at))
     rule = rule_streams.type_pattern_alerts
-    return _rule_alerts(replay.stream, rule, pairs=True, deliveries=replay)
+    return _rule_alerts(replay.stream, rule, pairs=True, deliveries=replay, looks_at=is_outflow())
 
 
 def stream_all_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

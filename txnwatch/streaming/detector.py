@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -106,7 +106,8 @@ class RuleStream:
 
     ``rule`` is a function of ``streaming.rules``. ``pairs`` says whether it includes the pair rule,
     whose hot accounts are then spread. ``windows`` lists window rules that it includes, with the
-    same thresholds; their quiet windows then take no state.
+    same thresholds; their quiet windows then take no state. ``looks_at`` picks the events that can
+    be part of an alert; the others still advance time, but are not sorted and read again.
     """
 
     def __init__(
@@ -117,13 +118,15 @@ class RuleStream:
         pairs: bool = True,
         slicing: Slicing = Slicing(),
         windows: Sequence[WindowRule] = (),
+        looks_at: Column | None = None,
     ):
         hot_accounts = HotAccounts(events.sparkSession, f"{folder}/hot_accounts") if pairs else None
         inputs = events.select("transaction_id", *(n for n in RULE_INPUTS if n in events.columns))
         late = Quarantine(events.sparkSession, f"{folder}/late_events")
         screen = WindowScreen(windows, F.lit(True)) if windows else None
+        ordered = f"{folder}/ordered"
         self._ordered = EventTimeOrder(
-            inputs, f"{folder}/ordered", late, slicing, hot_accounts, screen=screen
+            inputs, ordered, late, slicing, hot_accounts, screen=screen, looks_at=looks_at
         )
         self._alerts, self._path = rule(on_event_time(self._ordered.stream())), f"{folder}/alerts"
 

@@ -46,7 +46,8 @@ class EventTimeOrder:
     A row that is ``delay_seconds`` or more behind an earlier delivery may find its windows closed.
     It is handed on all the same, and a copy goes to ``late_events``, to show which days need a
     backfill. With ``hot_accounts``, the rows also get the ``spread`` that the pair rule needs.
-    With ``screen``, they get the list of their windows that need state.
+    With ``screen``, they get the list of their windows that need state. With ``looks_at``, only
+    the rows that meet it are handed on, and each delivery's latest, which move the watermark.
     """
 
     rows: DataFrame
@@ -56,6 +57,7 @@ class EventTimeOrder:
     hot_accounts: HotAccounts | None = None
     delay_seconds: int = DEFAULT_DELAY_SECONDS
     screen: WindowScreen | None = None
+    looks_at: Column | None = None
 
     def start(self, run: Run) -> StreamingQuery:
         deliveries = Versions(self.rows.sparkSession, self.folder)
@@ -86,6 +88,8 @@ class EventTimeOrder:
         latest_ms, event_ms = times["latest_ms"], times["event_ms"]
         if times["any_late"]:
             self.late_events.add(batch.where(is_late), load_id)
+        if self.looks_at is not None:
+            batch = batch.where(self.looks_at | (ms == F.lit(event_ms)))
 
         # The hash lets the rows of one crowded instant go to several tasks.
         order = ["event_time", F.xxhash64(*batch.columns)]
